@@ -36,12 +36,12 @@ def norm(value, places: int = 6):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, dict):
         return tuple(sorted((norm(k), norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
     return value
 
 
