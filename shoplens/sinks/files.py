@@ -39,9 +39,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
                      fmt: str = "parquet", replace_touched: bool = True,
                      sort_cols: list[str] | None = None) -> None:
     """Write partitioned files. With ``replace_touched`` only the partitions
-    present in ``df`` are replaced (dynamic partition overwrite); others stay."""
+    present in ``df`` are replaced (dynamic partition overwrite); others stay.
+    Rows are rebalanced on the partition columns first, so adaptive execution
+    merges small partitions into one file and splits large ones."""
     if sort_cols:
-        df = df.repartition(*[F.col(c) for c in partition_cols]).sortWithinPartitions(*partition_cols, *sort_cols)
+        df = df.repartitionByRange(*partition_cols, *sort_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+    else:
+        df = df.hint("rebalance", *partition_cols)
     writer = df.write.format(fmt).partitionBy(*partition_cols)
     if replace_touched:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
