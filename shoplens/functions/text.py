@@ -64,20 +64,22 @@ def lenient_url_decode(text: Column) -> Column:
     return F.try_url_decode(escaped)
 
 
+def last_key_wins(spark) -> None:
+    """Maps built from entries keep the last value of a repeated key
+    (``spark.sql.mapKeyDedupPolicy``), as query strings require."""
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+
+
 def query_params(query: Column) -> Column:
-    """Parse ``k=v&k=v`` into a map.
+    """Parse ``k=v&k=v`` into a map, in one linear pass per row.
 
     Pieces split at their first '='; pieces without '=' or with an empty value
     are dropped; keys and values are URL-decoded afterwards; the last value of a
-    repeated key wins.
+    repeated key wins (the session must use ``last_key_wins``).
     """
     pairs = F.transform(F.split(query, "&", -1), lambda p: F.split(p, "=", 2))
     kept = F.filter(pairs, lambda kv: (F.size(kv) == 2) & (F.get(kv, 1) != ""))
     decoded = F.transform(kept, lambda kv: F.struct(
         lenient_url_decode(F.get(kv, 0)).alias("key"),
         lenient_url_decode(F.get(kv, 1)).alias("value")))
-    named = F.filter(decoded, lambda e: e["key"].isNotNull())
-    last_wins = F.filter(named, lambda e, i: ~F.exists(
-        F.slice(named, i + 2, F.greatest(F.size(named), F.lit(1))),
-        lambda later: later["key"] == e["key"]))
-    return F.map_from_entries(last_wins)
+    return F.map_from_entries(F.filter(decoded, lambda e: e["key"].isNotNull()))

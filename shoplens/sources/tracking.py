@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.text import fields, query_params
+from shoplens.functions.text import fields, last_key_wins, query_params
 
 SEPARATOR = "\u0001"
 _SECONDS = r"^[0-9]+(\.[0-9]*)?$"
@@ -26,6 +26,8 @@ def split_tracking_line(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def with_params(split: DataFrame) -> DataFrame:
+    """Add the decoded ``params`` map of lines with a query."""
+    last_key_wins(split.sparkSession)
     query = F.substr(F.col("request"), F.instr(F.col("request"), "?") + 1)
     return split.withColumn("params", F.when(F.col("has_query"), query_params(query)))
 
