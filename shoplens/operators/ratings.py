@@ -91,12 +91,15 @@ def ranked_lists(ranked: DataFrame, key: str, item: str, score: str,
                 e["i"].alias(item_name), e["s"].alias("score"))).alias("recs")))
 
 
-def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20) -> DataFrame:
+def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20,
+                      edges: DataFrame | None = None) -> DataFrame:
     """For each trigger (a user rating a product) the ``n`` products most
     similar to the rated one that the user never rated; the user's rated
     products are removed before the cut. Triggers are keyed by
-    ``host, service, line_no``."""
-    edges = similarity_edges(ratings, triggers.select("product_id"))
+    ``host, service, line_no``. ``edges`` must cover the triggered products
+    (built from them when not given)."""
+    if edges is None:
+        edges = similarity_edges(ratings, triggers.select("product_id"))
     rated = ratings.select("user_id", F.col("product_id").alias("candidate_id")).distinct()
     cand = (triggers.select("host", "service", "line_no", "user_id", "product_id")
             .join(edges.select("product_id", F.col("other_id").alias("candidate_id"), "sim"), "product_id")
@@ -108,18 +111,25 @@ def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20) -> D
 
 
 def candidate_scores(candidates: DataFrame, ratings: DataFrame, recent_n: int = 20,
-                     min_sim: float = 0.05, like_above: float = 3.0) -> DataFrame:
+                     min_sim: float = 0.05, like_above: float = 3.0, edges: DataFrame | None = None,
+                     recent: DataFrame | None = None) -> DataFrame:
     """Score candidates against the user's ``recent_n`` latest rated products:
     ``avg(sim * score) + log10(max(high, 1)) - log10(max(low, 1))`` over recent
     ratings with ``sim(candidate, rated) > min_sim``; ``high`` counts scores
-    above ``like_above``. Candidates without such a pair drop out."""
-    recent = (recent_user_ratings(ratings, recent_n, drop_null_scores=True)
-              .select("user_id", F.col("product_id").alias("rated_id"), "score"))
-    edges = similarity_edges(ratings, candidates.select(F.col("candidate_id").alias("product_id")))
+    above ``like_above``. Candidates without such a pair drop out.
+
+    Similarity is symmetric, so ``edges`` may be keyed by either product of a
+    pair; when given they must start at the users' recent products."""
+    if recent is None:
+        recent = recent_user_ratings(ratings, recent_n, drop_null_scores=True)
+    recent = recent.select("user_id", F.col("product_id").alias("rated_id"), "score")
+    if edges is None:
+        rated = recent.join(candidates.select("user_id").distinct(), "user_id", "left_semi")
+        edges = similarity_edges(ratings, rated.select(F.col("rated_id").alias("product_id")))
     joined = (candidates.select("host", "service", "line_no", "user_id", "candidate_id")
               .join(recent, "user_id")
-              .join(edges.select(F.col("product_id").alias("candidate_id"),
-                                 F.col("other_id").alias("rated_id"), "sim"), ["candidate_id", "rated_id"])
+              .join(edges.select(F.col("product_id").alias("rated_id"),
+                                 F.col("other_id").alias("candidate_id"), "sim"), ["candidate_id", "rated_id"])
               .where(F.col("sim") > min_sim))
     agg = (joined.groupBy("host", "service", "line_no", "candidate_id")
            .agg(F.avg(F.col("sim") * F.col("score")).alias("base"),
@@ -130,6 +140,20 @@ def candidate_scores(candidates: DataFrame, ratings: DataFrame, recent_n: int =
     return agg.select("host", "service", "line_no", "candidate_id", score.alias("score"))
 
 
+def online_scores(triggers: DataFrame, ratings: DataFrame, n: int = 20, recent_n: int = 20,
+                  min_sim: float = 0.05) -> DataFrame:
+    """Candidates and their scores for each trigger with one similarity
+    computation: pairs are built only from the triggered products and the
+    triggering users' recent products, and serve both steps."""
+    recent = recent_user_ratings(ratings, recent_n, drop_null_scores=True)
+    users = triggers.select("user_id").distinct()
+    sources = (triggers.select("product_id")
+               .unionByName(recent.join(users, "user_id", "left_semi").select("product_id")).distinct())
+    edges = similarity_edges(ratings, sources)
+    candidates = unseen_candidates(triggers, ratings, n, edges)
+    return candidate_scores(candidates, ratings, recent_n, min_sim, edges=edges, recent=recent)
+
+
 def prediction_rmse(actual: DataFrame, predicted: DataFrame) -> DataFrame:
     """RMSE of ``predicted(user_id, product_id, prediction)`` against
     ``actual(user_id, product_id, score)`` over their inner join."""

@@ -86,8 +86,7 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     20 latest ratings."""
     ratings = _ratings(spark, data_dir)
     triggers = extract_ratings(read_table(spark, data_dir, "service_log_lines"))
-    candidates = rt.unseen_candidates(triggers, ratings, 20)
-    return rt.candidate_scores(candidates, ratings, recent_n=20, min_sim=0.05)
+    return rt.online_scores(triggers, ratings, n=20, recent_n=20, min_sim=0.05)
 
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
