@@ -66,15 +66,16 @@ def ad_click_trend(clicks: DataFrame, horizon_minutes: int = 60) -> DataFrame:
 
 
 def blacklist_step(clicks: DataFrame, counts: DataFrame | None, bans: DataFrame | None,
-                   threshold: int = 100) -> tuple[DataFrame, DataFrame]:
+                   threshold: int = 100, delta: bool = False) -> tuple[DataFrame, DataFrame]:
     """Advance the dynamic blacklist over ``clicks``, whose arrival minutes are
     the logical batches, in order.
 
     Clicks of users banned before are dropped. A user is banned after the
     first minute in which some (day, user, ad) count, including earlier
     batches, exceeds ``threshold``; later clicks of that user are ignored.
-    Returns the new (counts, bans); ``banned_at`` is the start of the minute
-    after which the ban was made. Clicks are first reduced to counts per
+    Returns the new (counts, bans), or with ``delta`` only this batch's
+    kept-click counts; ``banned_at`` is the start of the minute after which
+    the ban was made. Clicks are first reduced to counts per
     (day, user, ad, minute), so a hot user costs a few rows per minute.
     """
     spark = clicks.sparkSession
@@ -96,6 +97,9 @@ def blacklist_step(clicks: DataFrame, counts: DataFrame | None, bans: DataFrame
     counted = (running.join(new_bans, "user_id", "left")
                .where(F.col("banned_at").isNull() | (F.col("minute") <= F.col("banned_at")))
                .groupBy("day", "user_id", "ad_id").agg(F.sum("n").alias("n")))
+    if delta:
+        return (counted.select("day", "user_id", "ad_id", F.col("n").cast("bigint").alias("click_count")),
+                bans.unionByName(new_bans.select("user_id", "banned_at")))
     merged = (counts.join(counted, ["day", "user_id", "ad_id"], "full")
               .select("day", "user_id", "ad_id",
                       (F.coalesce(F.col("click_count"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0)))

@@ -1,8 +1,9 @@
 """Live ad-click statistics on a stream of click lines.
 
 Every job reads ``arrival_ts, line`` rows as a stream, parses them, and keeps
-its results in versioned tables updated by checkpointed micro-batches:
-replaying a batch after a failure rewrites the same version.
+its results in a per-batch log (``sinks.batchlog``) written by checkpointed
+micro-batches: a batch writes only what it changed, and replaying a batch
+after a failure rewrites the same folder.
 """
 
 from __future__ import annotations
@@ -11,109 +12,128 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import ads as ops
-from shoplens.sinks.versioned import VersionedTable
+from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.ads import CLICK_COLUMNS, parse_ad_clicks
-from shoplens.streaming.runner import add_handler, latest, run_until_done, upsert_handler
+from shoplens.streaming.runner import log_handler, run_until_done
+
+CLICK_SCHEMA = "arrival_ts timestamp, event_ts timestamp, province string, city string, user_id bigint, ad_id bigint"
+USER_COUNTS_SCHEMA = "user_id bigint, ad_id bigint, click_count bigint, day string"
+GEO_COUNTS_SCHEMA = "province string, city string, ad_id bigint, click_count bigint, day string"
+TOP_SCHEMA = "province string, rank int, ad_id bigint, click_count bigint, day string"
+TREND_SCHEMA = "hour string, minute string, ad_id bigint, click_count bigint, date string"
+BANS_SCHEMA = "user_id bigint, banned_at timestamp"
 
 
 def ad_click_stream(spark: SparkSession, log_stream: DataFrame, out: str) -> DataFrame:
     """Parsed clicks appended to Parquet files; the checkpoint makes a
     restarted stream neither lose nor repeat lines. Returns the files read."""
     run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", sink_path=f"{out}/clicks")
-    schema = "arrival_ts timestamp, event_ts timestamp, province string, city string, user_id bigint, ad_id bigint"
-    return spark.read.schema(schema).parquet(f"{out}/clicks").select(*CLICK_COLUMNS)
+    return spark.read.schema(CLICK_SCHEMA).parquet(f"{out}/clicks").select(*CLICK_COLUMNS)
+
+
+def _day_counts(clicks: DataFrame, watermark: str | None, *keys: str) -> DataFrame:
+    if watermark:
+        clicks = clicks.withWatermark("event_ts", watermark)
+    return clicks.groupBy(F.window("event_ts", "1 day").alias("w"), *keys).count()
 
 
 def user_ad_daily_counts(spark: SparkSession, log_stream: DataFrame, out: str,
                          watermark: str | None = "3 hours") -> DataFrame:
-    """Running clicks per event day, user and ad. Counts are stateful with a
+    """Running clicks per event day, user and ad. Counting is stateful with a
     watermark on event time (clicks up to ``watermark`` late still count;
-    state of older days is dropped). Changed totals replace stored ones."""
-    clicks = parse_ad_clicks(log_stream)
-    if watermark:
-        clicks = clicks.withWatermark("event_ts", watermark)
-    counts = clicks.groupBy(F.window("event_ts", "1 day").alias("w"), "user_id", "ad_id").count()
-    table = VersionedTable(spark, f"{out}/user_ad_counts")
+    state of closed days is dropped); each batch logs the totals it changed."""
+    counts = _day_counts(parse_ad_clicks(log_stream), watermark, "user_id", "ad_id")
+    log = BatchLog(spark, f"{out}/user_ad_counts", USER_COUNTS_SCHEMA, ["day"])
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select(F.date_format("w.start", "yyyyMMdd").alias("day"), "user_id", "ad_id",
-                            F.col("count").alias("click_count"))
-    run_until_done(counts, f"{out}/_checkpoint", handler=upsert_handler(table, ["day", "user_id", "ad_id"], prepare))
-    return latest(spark, table, "day string, user_id bigint, ad_id bigint, click_count bigint")
+        return batch.select("user_id", "ad_id", F.col("count").alias("click_count"),
+                            F.date_format("w.start", "yyyyMMdd").alias("day"))
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    return log.latest(["day", "user_id", "ad_id"]).select("day", "user_id", "ad_id", "click_count")
 
 
 def geo_ad_running_counts(spark: SparkSession, log_stream: DataFrame, out: str,
                           watermark: str | None = None) -> DataFrame:
     """Running clicks per day, province, city and ad; without a watermark every
-    late arrival counts (state is kept), with one old days are closed."""
-    clicks = parse_ad_clicks(log_stream)
-    if watermark:
-        clicks = clicks.withWatermark("event_ts", watermark)
-    counts = clicks.groupBy(F.window("event_ts", "1 day").alias("w"), "province", "city", "ad_id").count()
-    table = VersionedTable(spark, f"{out}/geo_counts")
+    late arrival counts (state is kept), with one closed days are dropped."""
+    counts = _day_counts(parse_ad_clicks(log_stream), watermark, "province", "city", "ad_id")
+    log = BatchLog(spark, f"{out}/geo_counts", GEO_COUNTS_SCHEMA, ["day"])
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select(F.date_format("w.start", "yyyyMMdd").alias("day"), "province", "city", "ad_id",
-                            F.col("count").alias("click_count"))
-    run_until_done(counts, f"{out}/_checkpoint",
-                   handler=upsert_handler(table, ["day", "province", "city", "ad_id"], prepare))
-    return latest(spark, table, "day string, province string, city string, ad_id bigint, click_count bigint")
+        return batch.select("province", "city", "ad_id", F.col("count").alias("click_count"),
+                            F.date_format("w.start", "yyyyMMdd").alias("day"))
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    return log.latest(["day", "province", "city", "ad_id"]).select(
+        "day", "province", "city", "ad_id", "click_count")
+
+
+def _days_filter(days: list[str]) -> F.Column:
+    return F.col("day").isin(days) if days else F.lit(False)
 
 
 def province_top_ads(spark: SparkSession, log_stream: DataFrame, out: str, n: int = 3) -> DataFrame:
-    """Top ``n`` ads per day and province. Each batch adds its counts to the
-    stored per-city totals, re-ranks only the (day, province) groups it
-    touched and replaces those groups whole in the top table."""
-    counts_table = VersionedTable(spark, f"{out}/geo_counts")
-    top_table = VersionedTable(spark, f"{out}/province_top")
-    keys = ["day", "province", "city", "ad_id"]
-    add_counts = add_handler(counts_table, keys, "click_count", ops.geo_ad_counts)
+    """Top ``n`` ads per day and province. Each batch logs its per-city counts,
+    re-ranks only the (day, province) groups it touched from the summed counts
+    of those days, and logs those groups whole; readers take each group from
+    the newest batch that ranked it."""
+    counts = BatchLog(spark, f"{out}/geo_counts", GEO_COUNTS_SCHEMA, ["day"])
+    tops = BatchLog(spark, f"{out}/province_top", TOP_SCHEMA, ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add_counts(batch, batch_id)
-        touched = ops.geo_ad_counts(batch).select("day", "province").distinct()
-        merged = counts_table.read(batch_id).join(touched, ["day", "province"], "left_semi")
-        ranked = ops.province_top_ads(merged, n)
-        prior = top_table.read_before(batch_id)
-        table = ranked if prior is None else prior.join(touched, ["day", "province"], "left_anti").unionByName(ranked)
-        top_table.write(table, batch_id)
+        delta = ops.geo_ad_counts(batch).persist()
+        counts.write(delta.select("province", "city", "ad_id", "click_count", "day"), batch_id)
+        touched = delta.select("day", "province").distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        merged = (counts.totals(["day", "province", "city", "ad_id"], "click_count", before=batch_id + 1,
+                                where=_days_filter(days))
+                  .join(touched, ["day", "province"], "left_semi"))
+        tops.write(ops.province_top_ads(merged, n).select("province", "rank", "ad_id", "click_count", "day"),
+                   batch_id)
+        delta.unpersist()
     run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append")
-    return latest(spark, top_table, "day string, province string, rank int, ad_id bigint, click_count bigint")
+    return tops.latest_groups(["day", "province"]).select("day", "province", "rank", "ad_id", "click_count")
 
 
 def ad_click_trend(spark: SparkSession, log_stream: DataFrame, out: str, horizon_minutes: int = 60) -> DataFrame:
     """Per-minute clicks per ad by event time; a click counts only if it
     arrives within ``horizon_minutes`` of the end of its minute, so a
-    watermark of the same length closes old minutes. Stored minute totals are
-    replaced after every batch."""
+    watermark of the same length closes old minutes. Each batch logs the
+    minute totals it changed."""
     eligible = ops.trend_eligible(parse_ad_clicks(log_stream), horizon_minutes) \
         .withWatermark("event_ts", f"{horizon_minutes} minutes")
     counts = eligible.groupBy(F.window("event_ts", "1 minute").alias("w"), "ad_id").count()
-    table = VersionedTable(spark, f"{out}/trend")
+    log = BatchLog(spark, f"{out}/trend", TREND_SCHEMA, ["date"])
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return ops.trend_labels(batch.select(F.col("w.start").alias("minute_ts"), "ad_id",
-                                             F.col("count").alias("click_count")))
-    run_until_done(counts, f"{out}/_checkpoint",
-                   handler=upsert_handler(table, ["date", "hour", "minute", "ad_id"], prepare))
-    return latest(spark, table, "date string, hour string, minute string, ad_id bigint, click_count bigint")
+        labelled = ops.trend_labels(batch.select(F.col("w.start").alias("minute_ts"), "ad_id",
+                                                 F.col("count").alias("click_count")))
+        return labelled.select("hour", "minute", "ad_id", "click_count", "date")
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    return log.latest(["date", "hour", "minute", "ad_id"]).select("date", "hour", "minute", "ad_id", "click_count")
 
 
 def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, threshold: int = 100) -> DataFrame:
     """Ban users whose clicks on one ad in one day exceed ``threshold``; later
-    clicks of banned users are ignored and bans never expire. Count and
-    blacklist tables get one version per micro-batch; batch ``n`` reads
-    version ``n - 1``, so a replayed batch changes nothing."""
-    counts_table = VersionedTable(spark, f"{out}/user_ad_counts")
-    bans_table = VersionedTable(spark, f"{out}/blacklist")
+    clicks of banned users are ignored and bans never expire.
+
+    The count and blacklist tables are logs with one version per batch: batch
+    ``n`` reads the versions before ``n`` (only the event days it touches),
+    logs its kept-click counts and new bans, so a replay changes nothing."""
+    counts = BatchLog(spark, f"{out}/user_ad_counts", USER_COUNTS_SCHEMA, ["day"])
+    bans = BatchLog(spark, f"{out}/blacklist", BANS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts, bans = ops.blacklist_step(batch, counts_table.read_before(batch_id),
-                                          bans_table.read_before(batch_id), threshold)
-        counts_table.write(counts, batch_id)
-        bans_table.write(bans, batch_id)
+        batch = batch.persist()
+        days = [r.day for r in batch.select(ops.event_day().alias("day")).distinct().collect()]
+        prior_counts = counts.totals(["day", "user_id", "ad_id"], "click_count", before=batch_id,
+                                     where=_days_filter(days))
+        prior_bans = bans.rows(before=batch_id).drop("batch_id")
+        new_counts, all_bans = ops.blacklist_step(batch, prior_counts, prior_bans, threshold, delta=True)
+        counts.write(new_counts.select("user_id", "ad_id", "click_count", "day"), batch_id)
+        bans.write(all_bans.join(prior_bans.select("user_id"), "user_id", "left_anti"), batch_id)
+        batch.unpersist()
     run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append")
-    return latest(spark, bans_table, "user_id bigint, banned_at timestamp")
+    return bans.rows().drop("batch_id")
 
 
 def blacklist_filter(spark: SparkSession, log_stream: DataFrame, blacklist_path: str, out: str) -> DataFrame:
@@ -124,5 +144,4 @@ def blacklist_filter(spark: SparkSession, log_stream: DataFrame, blacklist_path:
         current = spark.read.parquet(blacklist_path)
         ops.blacklist_filter(batch, current).write.mode("overwrite").parquet(f"{out}/clicks/batch={batch_id}")
     run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append")
-    schema = "arrival_ts timestamp, event_ts timestamp, province string, city string, user_id bigint, ad_id bigint"
-    return spark.read.schema(schema).parquet(f"{out}/clicks").select(*CLICK_COLUMNS)
+    return spark.read.schema(CLICK_SCHEMA).parquet(f"{out}/clicks").select(*CLICK_COLUMNS)

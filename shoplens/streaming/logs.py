@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import monitoring as ops
-from shoplens.sinks.versioned import VersionedTable
+from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.service_logs import service_log_records
-from shoplens.streaming.runner import ReloadingTable, add_handler, latest, run_until_done, upsert_handler
+from shoplens.streaming.runner import ReloadingTable, log_handler, run_until_done
 
 RECORD_SCHEMA = "host string, service string, line_no bigint, log_ts timestamp, level string, info string"
 
@@ -31,47 +31,46 @@ def log_level_window_counts(spark: SparkSession, line_stream: DataFrame, out: st
     if watermark:
         records = records.withWatermark("log_ts", watermark)
     counts = records.groupBy(F.window("log_ts", size, slide).alias("w"), "host", "level").count()
-    table = VersionedTable(spark, f"{out}/level_counts")
+    log = BatchLog(spark, f"{out}/level_counts", "window_start timestamp, window_end timestamp, host string, "
+                                                 "level string, record_count bigint")
 
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             "host", "level", F.col("count").alias("record_count"))
-    run_until_done(counts, f"{out}/_checkpoint",
-                   handler=upsert_handler(table, ["window_start", "host", "level"], prepare))
-    return latest(spark, table, "window_start timestamp, window_end timestamp, host string, level string, "
-                                "record_count bigint")
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    return log.latest(["window_start", "host", "level"]).select(
+        "window_start", "window_end", "host", "level", "record_count")
 
 
 def alert_keyword_counts(spark: SparkSession, line_stream: DataFrame, keywords_path: str, out: str,
                          size: str = "15 seconds", slide: str = "5 seconds", max_age: float = 10.0) -> DataFrame:
     """Sliding counts per host of messages containing each alert keyword. The
     keyword table (one ``keyword`` column) is re-read once it is ``max_age``
-    seconds old; each batch's counts are added to the stored ones."""
+    seconds old; each batch logs its partial counts, which readers sum."""
     keywords = ReloadingTable(spark, keywords_path, max_age)
-    table = VersionedTable(spark, f"{out}/keyword_counts")
-    keys = ["window_start", "window_end", "host", "keyword"]
+    log = BatchLog(spark, f"{out}/keyword_counts", "window_start timestamp, window_end timestamp, host string, "
+                                                   "keyword string, match_count bigint")
 
     def prepare(batch: DataFrame) -> DataFrame:
         words = [r.keyword for r in keywords.get().collect()]
         return ops.keyword_window_counts(batch, words, size, slide)
     run_until_done(service_log_records(line_stream), f"{out}/_checkpoint",
-                   handler=add_handler(table, keys, "match_count", prepare), output_mode="append")
-    return latest(spark, table, "window_start timestamp, window_end timestamp, host string, keyword string, "
-                                "match_count bigint")
+                   handler=log_handler(log, prepare), output_mode="append")
+    return log.totals(["window_start", "window_end", "host", "keyword"], "match_count")
 
 
 def metric_series_sink(spark: SparkSession, line_stream: DataFrame, out: str, keywords: list[str] | None = None,
                        size: str = "15 seconds", slide: str = "5 seconds") -> DataFrame:
-    """Level and keyword window counts upserted into one series table keyed
-    by (measurement, time, host, tag) after every batch; replays rewrite the
-    same version."""
+    """Level and keyword window counts as one series keyed by (measurement,
+    time, host, tag): every batch logs its partial counts (a replay rewrites
+    its own folder) and the series is their sum per key."""
     words = ops.ALERT_KEYWORDS if keywords is None else keywords
-    table = VersionedTable(spark, f"{out}/series")
-    keys = ["measurement", "time", "host", "tag"]
+    log = BatchLog(spark, f"{out}/series", "measurement string, time timestamp, host string, tag string, "
+                                           "value bigint")
 
     def prepare(batch: DataFrame) -> DataFrame:
         return ops.metric_series(ops.level_window_counts(batch, size, slide),
                                  ops.keyword_window_counts(batch, words, size, slide))
     run_until_done(service_log_records(line_stream), f"{out}/_checkpoint",
-                   handler=add_handler(table, keys, "value", prepare), output_mode="append")
-    return latest(spark, table, "measurement string, time timestamp, host string, tag string, value bigint")
+                   handler=log_handler(log, prepare), output_mode="append")
+    return log.totals(["measurement", "time", "host", "tag"], "value")

@@ -6,9 +6,8 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplens.sinks.versioned import VersionedTable
+from shoplens.sinks.batchlog import BatchLog
 
 
 def start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
@@ -34,39 +33,13 @@ def run_until_done(stream: DataFrame, checkpoint: str, **kwargs) -> None:
         raise query.exception()
 
 
-def upsert_handler(table: VersionedTable, keys: list[str], prepare: Callable[[DataFrame], DataFrame]):
-    """foreachBatch handler: replace the rows of the keys a batch updated.
-    Version ``batch_id`` is rebuilt from the newest earlier version, so a
-    replayed batch writes the same table."""
+def log_handler(log: BatchLog, prepare: Callable[[DataFrame], DataFrame]):
+    """foreachBatch handler: write the batch's prepared rows to its log folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = prepare(batch)
-        prior = table.read_before(batch_id)
-        merged = updates if prior is None else prior.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        table.write(merged, batch_id)
+        log.write(prepare(batch), batch_id)
     return handle
 
 
-def add_handler(table: VersionedTable, keys: list[str], value: str,
-                prepare: Callable[[DataFrame], DataFrame]):
-    """foreachBatch handler: add a batch's partial counts to the stored ones."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = prepare(batch)
-        prior = table.read_before(batch_id)
-        if prior is None:
-            merged = delta
-        else:
-            merged = (prior.withColumnRenamed(value, "_old").join(delta, keys, "full")
-                      .select(*keys, (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col(value), F.lit(0)))
-                              .cast("bigint").alias(value)))
-        table.write(merged, batch_id)
-    return handle
-
-
-def latest(spark: SparkSession, table: VersionedTable, empty_schema: str) -> DataFrame:
-    found = table.read()
-    return found if found is not None else spark.createDataFrame([], empty_schema)
-
-
 class ReloadingTable:
     """A small lookup table re-read once it is older than ``max_age`` seconds."""
 
