@@ -58,17 +58,34 @@ def event_validate(parsed_lines: DataFrame) -> DataFrame:
 
 
 def gap_sessionize(events: DataFrame, visitor: str = "visitor_id", ts_ms: str = "event_ms",
-                   gap_seconds: int = 360) -> DataFrame:
+                   gap_seconds: int = 360, chunk_ms: int = 86_400_000) -> DataFrame:
     """Per visitor in time order, a new session starts at the first event and
-    after an idle gap strictly longer than ``gap_seconds``."""
-    w = Window.partitionBy(visitor).orderBy(ts_ms)
-    gap = F.col(ts_ms) - F.lag(ts_ms).over(w)
-    starts = events.select(visitor, ts_ms, F.when(gap.isNull() | (gap > gap_seconds * 1000), 1).otherwise(0).alias("s"))
-    numbered = starts.withColumn("session_no", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy(visitor, "session_no")
-            .agg(F.min(ts_ms).alias("start_ms"), F.max(ts_ms).alias("end_ms"),
-                 F.count(F.lit(1)).alias("event_count"))
-            .select(visitor, F.col("session_no").cast("int").alias("session_no"),
+    after an idle gap strictly longer than ``gap_seconds``.
+
+    Events are ordered within (visitor, time chunk) only, so a visitor with a
+    huge history is spread over one task per chunk. Two small per-chunk
+    tables carry what crosses chunk borders: the last event time of earlier
+    chunks (for the first gap of a chunk) and the number of sessions started
+    in earlier chunks (to number sessions).
+    """
+    gap = gap_seconds * 1000
+    rows = events.select(F.col(visitor).alias("v"), F.col(ts_ms).alias("t"),
+                         F.floor(F.col(ts_ms) / chunk_ms).alias("chunk"))
+    before = Window.partitionBy("v").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_last = rows.groupBy("v", "chunk").agg(F.max("t").alias("last_t"))
+    carried = chunk_last.select("v", "chunk", F.max("last_t").over(before).alias("prev_chunk_t"))
+    in_chunk = Window.partitionBy("v", "chunk").orderBy("t")
+    flagged = (rows.join(carried, ["v", "chunk"])
+               .withColumn("prev", F.coalesce(F.lag("t").over(in_chunk), F.col("prev_chunk_t")))
+               .withColumn("s", F.when(F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap), 1).otherwise(0)))
+    starts = flagged.groupBy("v", "chunk").agg(F.sum("s").alias("n_starts"))
+    offsets = starts.select("v", "chunk", F.coalesce(F.sum("n_starts").over(before), F.lit(0)).alias("offset"))
+    numbered = (flagged.join(offsets, ["v", "chunk"])
+                .withColumn("session_no", F.col("offset") + F.sum("s").over(
+                    in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("v", "session_no")
+            .agg(F.min("t").alias("start_ms"), F.max("t").alias("end_ms"), F.count(F.lit(1)).alias("event_count"))
+            .select(F.col("v").alias(visitor), F.col("session_no").cast("int").alias("session_no"),
                     "start_ms", "end_ms", "event_count"))
 
 

@@ -64,6 +64,14 @@ def test_gap_boundary(spark):
     assert got == [("v", 1, 0, 360_000, 2), ("v", 2, 721_000, 721_000, 1)]
 
 
+def test_small_chunks_give_the_same_sessions(spark, sf001):
+    events = (web.tracking_log_parse(spark, sf001).where(ops.present("u_ud"))
+              .select(ops.param("u_ud").alias("visitor_id"), F.col("server_ms").alias("event_ms")))
+    whole = {tuple(r) for r in ops.gap_sessionize(events, chunk_ms=10**13).collect()}
+    chunked = {tuple(r) for r in ops.gap_sessionize(events, chunk_ms=60_000).collect()}
+    assert chunked == whole
+
+
 def _valid(params, server_ms):
     def has(k):
         return not blank(params.get(k))
