@@ -12,7 +12,7 @@ from shoplens.operators.monitoring import ALERT_KEYWORDS
 from shoplens.session import run_dir, use_utc
 from shoplens.sources.ads import parse_ad_clicks
 from shoplens.sources.tables import read_stream, read_table
-from shoplens.streaming import ads, calls, logs
+from shoplens.streaming import ads, calls, logs, recommend
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -76,3 +76,10 @@ def metric_series_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "call_stream")
     return calls.call_stream_ingest(spark, _stream(spark, data_dir, "call_log"), f"{out}/store", f"{out}/_checkpoint")
+
+
+def online_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user recommendation lists refreshed by rating events in the logs."""
+    ratings = read_table(spark, data_dir, "product_ratings")
+    return recommend.online_recommendations(spark, _stream(spark, data_dir, "service_log_lines"), ratings,
+                                            run_dir(spark, "online_recs"))

@@ -176,3 +176,24 @@ def test_service_records_and_windows(spark, sf001, tmp_path):
     want_series = {("log_level",) + k: v for k, v in levels.items()}
     want_series.update({("alert_keyword",) + k: v for k, v in kw.items()})
     assert series == want_series
+
+
+def test_online_recommendations_match_batch_composition(spark, sf001, tmp_path):
+    from shoplens.operators import ratings as rt
+    from shoplens.sources.service_logs import rating_log_extract
+    from shoplens.streaming import recommend
+    src = str(tmp_path / "lines")
+    os.makedirs(src)
+    pq.write_table(pq.read_table(f"{sf001}/service_log_lines.parquet"), os.path.join(src, "a.parquet"))
+    lines = spark.readStream.schema("host string, service string, line_no bigint, line string").parquet(src)
+    ratings = spark.read.parquet(f"{sf001}/product_ratings.parquet")
+    got = {r.user_id: [(e.product_id, round(e.score, 9)) for e in r.recs]
+           for r in recommend.online_recommendations(spark, lines, ratings, str(tmp_path / "o")).collect()}
+    triggers = recommend.latest_triggers(rating_log_extract(spark.read.parquet(f"{sf001}/service_log_lines.parquet")))
+    scores = rt.online_scores(triggers, ratings).join(triggers.select("host", "service", "line_no", "user_id"),
+                                                      ["host", "service", "line_no"]).collect()
+    want = defaultdict(list)
+    for r in scores:
+        want[r.user_id].append((-r.score, r.candidate_id))
+    want = {u: [(c, round(-s, 9)) for s, c in sorted(v)] for u, v in want.items()}
+    assert got == want and len(got) > 0
