@@ -53,3 +53,15 @@ def ms_of_date(day: Column) -> Column:
 
 def is_leap_year(year: Column) -> Column:
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+
+
+def period_start(day: Column, grain: str, offset: int = 0, first_day: str = "monday") -> Column:
+    """Start date of the day, week or month holding ``day``, moved by
+    ``offset`` whole periods (negative for earlier ones)."""
+    if grain == "day":
+        return F.date_add(day, offset)
+    if grain == "week":
+        return F.date_add(week_start(day, first_day), 7 * offset)
+    if grain == "month":
+        return F.add_months(F.trunc(day, "MM"), offset)
+    raise ValueError(f"unknown grain: {grain}")

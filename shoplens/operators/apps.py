@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.times import ms_of_date, week_start
+from shoplens.functions.times import ms_of_date, period_start
 
 # Routing rules for serialised records, first match wins: (field name, type).
 ROUTE_RULES = [
@@ -58,17 +58,18 @@ def new_devices_by_day(startups: DataFrame, as_of: str, app_id: str = "shopapp")
             .agg(F.count(F.lit(1)).alias("new_devices")))
 
 
-def period_bucket(df: DataFrame, ms_col: str) -> DataFrame:
+def period_bucket(df: DataFrame, ms_col: str, offset: int = 0, label_format: str = "yyyy/MM/dd") -> DataFrame:
     """Day, Sunday- and Monday-based week and month starts of an epoch-ms
-    column, as epoch ms at 00:00 UTC, plus the yyyy/MM/dd day label."""
+    column, moved by ``offset`` periods, as epoch ms at 00:00 UTC, plus the
+    day label in ``label_format``."""
     day = F.to_date(F.timestamp_millis(ms_col))
     return df.select(
         ms_col,
-        ms_of_date(day).alias("day_start_ms"),
-        ms_of_date(week_start(day, "sunday")).alias("week_sun_start_ms"),
-        ms_of_date(week_start(day, "monday")).alias("week_mon_start_ms"),
-        ms_of_date(F.trunc(day, "MM")).alias("month_start_ms"),
-        F.date_format(day, "yyyy/MM/dd").alias("day_label"))
+        ms_of_date(period_start(day, "day", offset)).alias("day_start_ms"),
+        ms_of_date(period_start(day, "week", offset, "sunday")).alias("week_sun_start_ms"),
+        ms_of_date(period_start(day, "week", offset, "monday")).alias("week_mon_start_ms"),
+        ms_of_date(period_start(day, "month", offset)).alias("month_start_ms"),
+        F.date_format(period_start(day, "day", offset), label_format).alias("day_label"))
 
 
 PERIOD_BUCKET_SQL = """

@@ -119,9 +119,13 @@ def load_days(spark: SparkSession, rows: DataFrame, table: str, first: bool, loc
     view = f"incoming_{uuid.uuid4().hex}"
     ordered.createOrReplaceTempView(view)
     columns = ", ".join(c for c in ACTION_COLUMNS if c != "date")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date) SELECT {columns}, date FROM {view}")
-    spark.catalog.dropTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date) SELECT {columns}, date FROM {view}")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.catalog.dropTempView(view)
 
 
 def action_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,15 @@ def test_period_bucket_week_rules(spark):
         return int(dt.datetime(y, m, d, tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert row.week_sun_start_ms == day(2024, 3, 3) and row.week_mon_start_ms == day(2024, 2, 26)
     assert row.month_start_ms == day(2024, 3, 1) and row.day_label == "2024/03/03"
+
+
+def test_period_offsets(spark):
+    from shoplens.operators.apps import period_bucket
+    ms = int(dt.datetime(2024, 1, 7, 12, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    row = period_bucket(spark.createDataFrame([(ms,)], "received_ms long"), "received_ms", offset=-1).first()
+
+    def day(y, m, d):
+        return int(dt.datetime(y, m, d, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert row.day_start_ms == day(2024, 1, 6)
+    assert row.week_sun_start_ms == day(2023, 12, 31) and row.week_mon_start_ms == day(2023, 12, 25)
+    assert row.month_start_ms == day(2023, 12, 1)
