@@ -177,3 +177,10 @@ def test_daily_store_replaces_only_its_day(spark, sf001, tmp_path):
     assert first == again and {"2024-03-15", "2024-03-16"} <= days
     stored = spark.read.parquet(store).where(F.col("day") == "2024-03-15")
     assert stored.where(F.map_contains_key("params", "b_iev")).count() == 0
+
+
+def test_dense_ids_follow_sort_order_across_partitions(spark):
+    from shoplens.functions.ids import dense_ids
+    keys = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k")).repartition(5)
+    got = [tuple(r) for r in dense_ids(keys, ["k"], "id", start=10).orderBy("id").collect()]
+    assert got == [(k, k + 10) for k in range(5000)]
