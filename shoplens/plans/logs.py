@@ -3,6 +3,7 @@ service log assembly, catalog loads and the calendar dimension."""
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from shoplens.sources import access, service_logs
 from shoplens.sources.tables import ACTION_COLUMNS, read_table
 from shoplens.functions.times import action_ts
 
+log = logging.getLogger(__name__)
+
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -39,6 +42,7 @@ def hourly_load(spark: SparkSession, lines: DataFrame, path: str, load_time: str
                 .select("id", "name", "salary", "time_ms", "day", "hour", F.lit(load_time).alias("load_time")))
     write_partitions(accepted, path, ["day", "hour", "load_time"])
     counts = observation.get
+    log.info("access load %s: %s lines, %s rejected", load_time, counts["total"], counts["rejected"])
     spark.createDataFrame([(load_time, int(counts["total"]), int(counts["rejected"]))],
                           "load_time string, total long, rejected long") \
         .write.mode("append").parquet(f"{path}_load_counts")
@@ -74,6 +78,7 @@ def cdn_orc_etl(spark: SparkSession, data_dir: str) -> DataFrame:
      .hint("rebalance", "d", "h", "m5")
      .write.mode("overwrite").partitionBy("d", "h", "m5").orc(path))
     counts = observation.get
+    log.info("cdn load: %s lines, %s rejected", counts["total"], counts["rejected"])
     spark.createDataFrame([(int(counts["total"]), int(counts["rejected"]))], "total long, rejected long") \
         .write.mode("overwrite").parquet(f"{path}_counts")
     stored = spark.read.schema(
