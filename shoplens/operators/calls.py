@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sinks.files import read_back
 from shoplens.sinks.versioned import VersionedTable
 
 CALL_COLUMNS = ["caller", "callee", "call_time", "duration", "flag"]
@@ -60,7 +61,7 @@ def write_call_store(rows: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 
 def read_call_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    return read_back(spark, path, STORE_SCHEMA)
 
 
 def months_between(start: dt.datetime, stop: dt.datetime) -> list[int]:

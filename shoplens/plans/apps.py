@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import apps as ops
 from shoplens.session import run_dir, use_utc
+from shoplens.sinks.files import read_back
 from shoplens.sources import apps as src
 from shoplens.sources.tables import read_table
 
@@ -39,8 +40,9 @@ def app_log_collect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = src.typed_records(src.envelope_records(envelopes))
     corrected = ops.clock_skew_correct(typed)
     routed = corrected.withColumn("client_address", F.when(F.col("log_type") == "startup", F.col("client_ip")))
-    routed.drop("client_ip", "client_send_ms").write.mode("overwrite").partitionBy("log_type").parquet(f"{out}/records")
-    stored = spark.read.parquet(f"{out}/records")
+    routed = routed.drop("client_ip", "client_send_ms")
+    routed.write.mode("overwrite").partitionBy("log_type").parquet(f"{out}/records")
+    stored = read_back(spark, f"{out}/records", routed.schema)
     return stored.select("log_type", "device_id", "created_at_ms", "corrected_ms")
 
 
@@ -53,7 +55,7 @@ def log_type_route(spark: SparkSession, data_dir: str) -> DataFrame:
                             ops.log_type_route(F.col("record")).alias("log_type"), "record")
     path = run_dir(spark, "routed_logs")
     routed.write.mode("overwrite").partitionBy("log_type").parquet(path)
-    return spark.read.parquet(path).select("device_id", "created_at_ms", "log_type")
+    return read_back(spark, path, routed.schema).select("device_id", "created_at_ms", "log_type")
 
 
 def topic_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def topic_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     fanned = ops.topic_fanout(records)
     path = run_dir(spark, "topics")
     fanned.write.mode("overwrite").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("topic", "device_id", "value")
+    return read_back(spark, path, fanned.schema).select("topic", "device_id", "value")
 
 
 def new_devices_by_day(spark: SparkSession, data_dir: str, as_of: str = "2024-03-13") -> DataFrame:

@@ -13,7 +13,7 @@ from shoplens.operators import calendar as cal
 from shoplens.operators import text as txt
 from shoplens.session import run_dir, use_utc
 from shoplens.sinks.compaction import compact_partitions as compact
-from shoplens.sinks.files import write_partitions
+from shoplens.sinks.files import read_back, write_partitions
 from shoplens.sources import access, service_logs
 from shoplens.sources.tables import ACTION_COLUMNS, read_table
 from shoplens.functions.times import action_ts
@@ -57,8 +57,8 @@ def hourly_parquet_etl(spark: SparkSession, data_dir: str, load_time: str = "202
     lines = read_table(spark, data_dir, "access_log_lines")
     path = path or run_dir(spark, "access_hourly")
     hourly_load(spark, lines, path, load_time)
-    stored = spark.read.schema("id int, name string, salary double, time_ms bigint, day string, hour string, "
-                               "load_time string").parquet(path)
+    stored = read_back(spark, path, "id int, name string, salary double, time_ms bigint, day string, "
+                                    "hour string, load_time string")
     return stored.where(F.col("load_time") == load_time)
 
 
@@ -81,9 +81,8 @@ def cdn_orc_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("cdn load: %s lines, %s rejected", counts["total"], counts["rejected"])
     spark.createDataFrame([(int(counts["total"]), int(counts["rejected"]))], "total long, rejected long") \
         .write.mode("overwrite").parquet(f"{path}_counts")
-    stored = spark.read.schema(
-        "time_ms bigint, domain string, path string, response_size bigint, request_size bigint, "
-        "use_time int, d string, h string, m5 string").orc(path)
+    stored = read_back(spark, path, "time_ms bigint, domain string, path string, response_size bigint, "
+                                    "request_size bigint, use_time int, d string, h string, m5 string", "orc")
     return stored.select("time_ms", "domain", "path", "response_size", "request_size", "use_time", "d", "h", "m5")
 
 

@@ -9,7 +9,7 @@ from shoplens.functions.ids import extend_dimension
 from shoplens.operators import calls as call_ops
 from shoplens.operators import web as ops
 from shoplens.session import run_dir, use_utc
-from shoplens.sinks.files import write_partitions
+from shoplens.sinks.files import read_back, write_partitions
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.tables import read_table
 from shoplens.sources.tracking import split_tracking_line, tracking_log_parse as parse, with_params
@@ -82,8 +82,9 @@ def daily_event_store(spark: SparkSession, data_dir: str, ranges: DataFrame | No
         enriched = ops.ip_geo_enrich(enriched, ranges.select("start_ip", "end_ip", "country"))
     else:
         enriched = enriched.withColumn("country", F.lit(None).cast("string"))
-    write_partitions(enriched.withColumn("day", F.lit(day)), store, ["day"])
-    stored = spark.read.parquet(store).where(F.col("day") == day)
+    rows = enriched.withColumn("day", F.lit(day))
+    write_partitions(rows, store, ["day"])
+    stored = read_back(spark, store, rows.schema).where(F.col("day") == day)
     return stored.select("server_ms", "ip", "visitor", "event", "params")
 
 

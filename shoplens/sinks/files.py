@@ -25,6 +25,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def read_back(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read written output with its known schema, so partitioned output with
+    no rows (no files to infer from) reads as an empty frame."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
 def append_report(df: DataFrame, path: str, task_id: str, fmt: str = "parquet") -> None:
     """Append a result to a report table, each row stamped with the run's task id."""
     df.withColumn("task_id", F.lit(task_id)).write.mode("append").format(fmt).save(path)
