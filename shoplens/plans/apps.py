@@ -18,6 +18,7 @@ def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_envelope_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per record of every well-formed upload envelope."""
     return src.app_envelope_explode(_envelopes(spark, data_dir))
 
 
@@ -69,10 +70,12 @@ def topic_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_devices_by_day(spark: SparkSession, data_dir: str, as_of: str = "2024-03-13") -> DataFrame:
+    """Devices whose first start-up falls in the Sunday-based week of a date, counted per day."""
     records = src.typed_records(src.envelope_records(
         _envelopes(spark, data_dir).select("received_ms", "body")).where(F.col("log_type") == "startup"))
     return ops.new_devices_by_day(records, as_of)
 
 
 def period_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, Sunday/Monday week and month starts of every upload's receive time."""
     return ops.period_bucket(_envelopes(spark, data_dir), "received_ms")

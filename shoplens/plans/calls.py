@@ -24,10 +24,12 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid call lines as typed calls (caller, callee, start time, duration)."""
     return _calls(spark, data_dir)
 
 
 def call_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid call plus its callee-side copy, so both parties find it under their number."""
     return ops.call_mirror(_calls(spark, data_dir))
 
 
@@ -35,7 +37,8 @@ def call_store_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls written partitioned by month and bucket, read back."""
     path = run_dir(spark, "call_store")
     ops.write_call_store(ops.call_store_rows(_calls(spark, data_dir)), path)
-    return ops.read_call_store(spark, path).select("bucket", "month", "caller", "call_time", "callee", "flag", "duration")
+    store = ops.read_call_store(spark, path)
+    return store.select("bucket", "month", "caller", "call_time", "callee", "flag", "duration")
 
 
 def call_range_lookup(spark: SparkSession, data_dir: str, phone: str = REPORT_PHONE,
@@ -49,14 +52,17 @@ def call_range_lookup(spark: SparkSession, data_dir: str, phone: str = REPORT_PH
 
 
 def call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call count and duration per phone by day, month and year, crediting both parties."""
     return ops.call_rollup(_calls(spark, data_dir))
 
 
 def contact_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every phone seen in calls with its member name (NULL when unknown)."""
     return ops.contact_enrich(ops.call_phones(_calls(spark, data_dir)), read_table(spark, data_dir, "user_info"))
 
 
 def call_report(spark: SparkSession, data_dir: str, phone: str = REPORT_PHONE, year: int = 2024) -> DataFrame:
+    """One subscriber's monthly call counts and durations for a year, with the subscriber's name."""
     return ops.call_report(_calls(spark, data_dir), read_table(spark, data_dir, "user_info"), phone, year)
 
 

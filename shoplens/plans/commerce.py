@@ -65,6 +65,7 @@ def action_date_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session: member, first and last action, length, steps, keywords and clicked categories."""
     return ses.session_summary(_actions(spark, data_dir))
 
 
@@ -85,10 +86,12 @@ def filtered_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_stratified_sample(spark: SparkSession, data_dir: str, total: int = 1000,
                               seed: int = 42) -> DataFrame:
+    """About 1,000 sessions spread over days and start hours in proportion to traffic, reproducible by seed."""
     return ses.session_stratified_sample(ses.session_summary(_actions(spark, data_dir)), total, seed)
 
 
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click, order and payment counts per category (list elements counted each), zero-filled."""
     return cat.category_action_counts(_actions(spark, data_dir))
 
 
@@ -109,10 +112,12 @@ def category_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories touched by actions; each row contributes its clicks, else orders, else payments."""
     return cat.category_universe(_actions(spark, data_dir))
 
 
 def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every consecutive page pair within time-ordered sessions."""
     return ses.page_transition_counts(_actions(spark, data_dir))
 
 
@@ -154,15 +159,18 @@ def session_analysis_job(spark: SparkSession, data_dir: str, task_json: str = DE
 
 
 def click_area_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product clicks with the name and area of the city they happened in; unknown cities drop."""
     return prod.click_area_join(_actions(spark, data_dir), read_table(spark, data_dir, "city_info"))
 
 
 def area_product_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per area and product with the distinct 'city_id:city_name' list of the cities they came from."""
     clicks = prod.click_area_join(_actions(spark, data_dir), read_table(spark, data_dir, "city_info"))
     return prod.area_product_clicks(clicks)
 
 
 def product_status_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per catalogued product with its name and whether the shop or a third party sells it."""
     counts = (prod.product_clicks(_actions(spark, data_dir))
               .groupBy(F.col("click_product_id").alias("product_id"))
               .agg(F.count(F.lit(1)).alias("click_count")))

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines as typed rows with UTC day and hour, or the reason they were rejected."""
     use_utc(spark)
     return access.access_log_parse(read_table(spark, data_dir, "access_log_lines"))
 
@@ -63,6 +64,7 @@ def hourly_parquet_etl(spark: SparkSession, data_dir: str, load_time: str = "202
 
 
 def cdn_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CDN lines as typed columns with time buckets, or the reason they were rejected."""
     use_utc(spark)
     return access.cdn_log_parse(read_table(spark, data_dir, "cdn_log_lines"))
 
@@ -87,18 +89,22 @@ def cdn_orc_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of a CDN load per outcome: accepted or the reject reason."""
     return access.cdn_quality_counts(read_table(spark, data_dir, "cdn_log_lines"))
 
 
 def salted_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies over all documents, counted in two salted stages."""
     return txt.salted_token_count(read_table(spark, data_dir, "documents"), salts=10)
 
 
 def multiline_log_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-line service log records assembled per file in line order."""
     return service_logs.multiline_log_assemble(read_table(spark, data_dir, "service_log_lines"))
 
 
 def log_origin_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines with a level word prefixed by host and service; empty lines dropped."""
     return service_logs.log_origin_tag(read_table(spark, data_dir, "service_log_lines"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import content, factors, ratings as rt
@@ -37,28 +37,33 @@ def rating_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per product, most rated first; replaces the stored most-rated collection."""
     result = rt.product_rating_counts(_ratings(spark, data_dir))
     replace_snapshot(result, run_dir(spark, "rate_more_products"))
     return result
 
 
 def product_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per month and product, newest month and most rated first; replaces the stored collection."""
     result = rt.product_monthly_counts(_ratings(spark, data_dir))
     replace_snapshot(result, run_dir(spark, "rate_more_recently_products"))
     return result
 
 
 def product_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per product, best first; also replaces the stored best-average collection."""
     result = rt.product_average_score(_ratings(spark, data_dir))
     replace_snapshot(result, run_dir(spark, "average_products"))
     return result
 
 
 def recent_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's 20 latest ratings, the short-term interest online scoring uses."""
     return rt.recent_user_ratings(_ratings(spark, data_dir), 20)
 
 
 def item_cooccurrence_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most co-rated products per product, with co-occurrence counts and normalised similarity."""
     return rt.item_cooccurrence_similarity(_ratings(spark, data_dir), 10)
 
 
@@ -71,6 +76,7 @@ def item_cf_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_log_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating events (user, product, score, time) carried by service log lines."""
     use_utc(spark)
     return extract_ratings(read_table(spark, data_dir, "service_log_lines"))
 
@@ -96,6 +102,7 @@ def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weight of every tag term of every product over the catalogue."""
     use_utc(spark)
     return content.tag_tfidf(read_table(spark, data_dir, "product_info")).select(
         "product_id", "term", "tf", "idf", "weight")
@@ -109,7 +116,6 @@ def content_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "content_pairs")
     replace_snapshot(pairs, path)
     pairs = spark.read.parquet(path)
-    from pyspark.sql import Window
     ranked = pairs.withColumn("rank", F.row_number().over(
         Window.partitionBy("product_id").orderBy(F.col("score").desc(), F.col("other_id"))))
     replace_snapshot(rt.ranked_lists(ranked, "product_id", "other_id", "score"), run_dir(spark, "content_recs"))

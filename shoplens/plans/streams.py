@@ -21,14 +21,17 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def ad_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad-click stream parsed into typed clicks and stored with exactly-once file output."""
     return ads.ad_click_stream(spark, _stream(spark, data_dir, "ad_click_log"), run_dir(spark, "ad_clicks"))
 
 
 def user_ad_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running clicks per event day, user and ad."""
     return ads.user_ad_daily_counts(spark, _stream(spark, data_dir, "ad_click_log"), run_dir(spark, "ad_user_counts"))
 
 
 def dynamic_blacklist(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+    """Users banned once their clicks on one ad in one day exceed the threshold."""
     return ads.dynamic_blacklist(spark, _stream(spark, data_dir, "ad_click_log"),
                                  run_dir(spark, "ad_blacklist"), threshold)
 
@@ -43,37 +46,45 @@ def blacklist_filter(spark: SparkSession, data_dir: str, threshold: int = 100) -
 
 
 def geo_ad_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running clicks per day, province, city and ad."""
     return ads.geo_ad_running_counts(spark, _stream(spark, data_dir, "ad_click_log"), run_dir(spark, "ad_geo"))
 
 
 def province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three ads per day and province, kept current as clicks arrive."""
     return ads.province_top_ads(spark, _stream(spark, data_dir, "ad_click_log"), run_dir(spark, "ad_top"), 3)
 
 
 def ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute clicks per ad by event time, counting clicks arriving within the hour."""
     return ads.ad_click_trend(spark, _stream(spark, data_dir, "ad_click_log"), run_dir(spark, "ad_trend"), 60)
 
 
 def service_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed JSON service log records with time, level and message, as a stream."""
     return logs.service_log_stream(spark, _stream(spark, data_dir, "service_log_lines"), run_dir(spark, "log_records"))
 
 
 def log_level_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding 15 s counts per host and level, advancing every 5 s."""
     return logs.log_level_window_counts(spark, _stream(spark, data_dir, "service_log_lines"),
                                         run_dir(spark, "log_levels"))
 
 
 def alert_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding 15 s counts per host of messages containing each alert keyword."""
     out = run_dir(spark, "log_keywords")
     spark.createDataFrame([(k,) for k in ALERT_KEYWORDS], "keyword string").write.parquet(f"{out}/keywords")
     return logs.alert_keyword_counts(spark, _stream(spark, data_dir, "service_log_lines"), f"{out}/keywords", out)
 
 
 def metric_series_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level and keyword window counts stored as one (measurement, time, tags, value) series."""
     return logs.metric_series_sink(spark, _stream(spark, data_dir, "service_log_lines"), run_dir(spark, "log_series"))
 
 
 def call_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call lines ingested continuously into the bucketed call store with mirrors."""
     out = run_dir(spark, "call_stream")
     return calls.call_stream_ingest(spark, _stream(spark, data_dir, "call_log"), f"{out}/store", f"{out}/_checkpoint")
 

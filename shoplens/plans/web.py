@@ -28,6 +28,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracking_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted tracking lines as address, server time in ms, event and decoded parameters."""
     return _parsed(spark, data_dir)
 
 
@@ -56,6 +57,7 @@ def ip_geo_enrich(spark: SparkSession, data_dir: str, ranges: DataFrame) -> Data
 
 
 def user_agent_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser name, version and operating system of every distinct user agent."""
     agents = _parsed(spark, data_dir).select(ops.param("b_iev").alias("user_agent"))
     return ops.user_agent_enrich(agents, "user_agent")
 
@@ -113,6 +115,7 @@ def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RU
 
 
 def new_users_by_browser(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """New users per period, platform, browser name and browser version."""
     launches = ops.launch_events(_parsed(spark, data_dir))
     name, version = ops.browser_of(F.col("agent"), missing_version="")
     labelled = launches.select("visitor", "event_day", "platform",
@@ -139,4 +142,5 @@ def column_filter_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per day (HyperLogLog sketches, within about 1%)."""
     return ops.daily_visitors_approx(_parsed(spark, data_dir))
