@@ -55,3 +55,12 @@ def test_factor_similarity_exact(spark):
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
     assert all(got[(a, b)] == got[(b, a)] for a, b in got)
+
+
+def test_grid_search_shape(spark, tiny):
+    scored = spark.read.parquet(f"{tiny}/product_ratings.parquet").where("score is not null")
+    grid = factors.als_grid_search(scored, ranks=(2, 3), regs=(0.1, 0.01), iters=3).collect()
+    assert len(grid) == 4 and sum(r.is_best for r in grid) == 1
+    best = [r for r in grid if r.is_best][0]
+    assert all(np.isfinite(r.rmse) and r.rmse > 0 for r in grid)
+    assert best.rmse == min(r.rmse for r in grid)

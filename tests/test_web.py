@@ -184,3 +184,92 @@ def test_dense_ids_follow_sort_order_across_partitions(spark):
     keys = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k")).repartition(5)
     got = [tuple(r) for r in dense_ids(keys, ["k"], "id", start=10).orderBy("id").collect()]
     assert got == [(k, k + 10) for k in range(5000)]
+
+
+def _browser(agent):
+    agent = agent or ""
+    rules = [("Firefox", ["Firefox/"], "Firefox/"), ("Internet Explorer", ["MSIE "], "MSIE "),
+             ("Internet Explorer", ["Trident/"], None), ("Chrome", ["Chrome/"], "Chrome/"),
+             ("Safari", ["Version/", "Safari/"], "Version/")]
+    for name, needles, marker in rules:
+        if all(n in agent for n in needles):
+            if marker is None:
+                return name, ""
+            rest = agent.split(marker, 1)[1]
+            end = min([i for i in (rest.find(" "), rest.find(";"), rest.find(")")) if i >= 0], default=len(rest))
+            return name, rest[:end]
+    return "unknown", ""
+
+
+def test_new_users_by_browser_exact(spark, sf001, lines):
+    run = dt.date(2024, 3, 20)
+    starts = {"day": run, "week": run - dt.timedelta(days=run.weekday()), "month": run.replace(day=1)}
+    sets = defaultdict(set)
+    for line in lines:
+        parsed = parse_line(line)
+        if not parsed:
+            continue
+        _, ms, p = parsed
+        if p.get("en") != "e_l" or blank(p.get("u_ud")) or blank(p.get("pl")):
+            continue
+        day = dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date()
+        for period, start in starts.items():
+            if start <= day <= run:
+                sets[(period, start, p["pl"]) + _browser(p.get("b_iev"))].add(p["u_ud"])
+    want = {k + (len(v),) for k, v in sets.items()}
+    assert {tuple(r) for r in web.new_users_by_browser(spark, sf001).collect()} == want
+
+
+def test_platform_keys_exact(spark, sf001, lines):
+    keys = set()
+    for line in lines:
+        parsed = parse_line(line)
+        if parsed:
+            p = parsed[2]
+            keys.add(("java_server", "1") if blank(p.get("pl")) or blank(p.get("ver")) else (p["pl"], p["ver"]))
+    want = {(i + 1,) + k for i, k in enumerate(sorted(keys, key=lambda k: (k[0].encode(), k[1].encode())))}
+    assert {tuple(r) for r in web.dimension_key_resolve(spark, sf001).collect()} == want
+
+
+def test_column_filter_exact(spark, sf001, lines):
+    import re as regex
+
+    def number(text):
+        try:
+            return float(text) if text is not None and regex.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*", text) else None
+        except ValueError:
+            return None
+    want = Counter()
+    for line in lines:
+        parsed = parse_line(line)
+        if not parsed:
+            continue
+        ip, ms, p = parsed
+        cua = number(p.get("cua"))
+        keep = ((p.get("en") == "e_crt" and cua is not None and cua > 1000)
+                or (p.get("en") == "e_e" and "du" not in p)
+                or ("/cart/" in (p.get("p_url") or "") and p.get("p_ref") is not None
+                    and regex.search(r"q=[a-z]{4}$", p["p_ref"]) is not None))
+        if keep:
+            want[(ip, ms, tuple(sorted(p.items())))] += 1
+    got = Counter((r.ip, r.server_ms, tuple(sorted(r.params.items())))
+                  for r in web.column_filter_scan(spark, sf001).collect())
+    assert got == want
+
+
+def test_daily_store_exact(spark, sf001, lines, tmp_path):
+    start = dt.datetime(2024, 3, 15, tzinfo=dt.timezone.utc).timestamp() * 1000
+    groups = {}
+    for line in lines:
+        parsed = parse_line(line)
+        if not parsed or not _valid(parsed[2], parsed[1]) or not start <= parsed[1] < start + 86_400_000:
+            continue
+        ip, ms, p = parsed
+        kept = tuple(sorted((k, v) for k, v in p.items() if k != "b_iev" and not blank(v)))
+        visitor = dict(kept).get("u_ud")
+        key = (ms, visitor, kept)
+        groups[key] = min(groups.get(key, ip), ip)
+    want = Counter((ms, ip, visitor, dict(kept).get("en"), kept) for (ms, visitor, kept), ip in groups.items())
+    got = Counter((r.server_ms, r.ip, r.visitor, r.event, tuple(sorted(r.params.items())))
+                  for r in web.daily_event_store(spark, sf001, store=str(tmp_path / "s")).collect())
+    assert got == want and sum(want.values()) > 0
