@@ -127,3 +127,32 @@ def test_period_offsets(spark):
     assert row.day_start_ms == day(2024, 1, 6)
     assert row.week_sun_start_ms == day(2023, 12, 31) and row.week_mon_start_ms == day(2023, 12, 25)
     assert row.month_start_ms == day(2023, 12, 1)
+
+
+def test_fanout_stream_matches_batch(spark, sf001, tmp_path):
+    import os
+    import shutil
+    from shoplens.streaming.apps import topic_fanout_stream
+    src = tmp_path / "env"
+    os.makedirs(src)
+    shutil.copy(f"{sf001}/app_envelopes.parquet", src / "a.parquet")
+    stream = spark.readStream.schema("received_ms long, client_send_ms long, client_ip string, body string") \
+        .parquet(str(src))
+    query = topic_fanout_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    query.processAllAvailable()
+    query.stop()
+    got = Counter(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select("topic", "device_id", "value").collect())
+    assert got == Counter(tuple(r) for r in apps.topic_fanout(spark, sf001).collect())
+
+
+def test_raw_catalogue_and_rating_lines(spark):
+    from shoplens.sources.commerce import parse_product_lines, parse_rating_lines
+    # Made-up export lines for the test.
+    products = spark.createDataFrame([("7^ Tea pot ^1|2^B00X^http://img/7.jpg^Kitchen| Tea ^green|pot||",),
+                                      ("x^bad^^^^^",)], "value string")
+    row = parse_product_lines(products).collect()
+    assert len(row) == 1 and (row[0].product_id, row[0].name, row[0].tags) == (7, "Tea pot", ["green", "pot"])
+    assert row[0].categories == ["Kitchen", "Tea"]
+    ratings = spark.createDataFrame([("1,2,4.5,1709251200",), ("oops",), ("3|4|1.0|1709251200",)], "value string")
+    assert [tuple(r) for r in parse_rating_lines(ratings).collect()] == [(1, 2, 4.5, 1709251200)]
+    assert [tuple(r) for r in parse_rating_lines(ratings, sep="|").collect()] == [(3, 4, 1.0, 1709251200)]
