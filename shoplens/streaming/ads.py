@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import ads as ops
 from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.ads import CLICK_COLUMNS, parse_ad_clicks
+from shoplens.streaming import state
 from shoplens.streaming.runner import log_handler, run_until_done
 
 CLICK_SCHEMA = "arrival_ts timestamp, event_ts timestamp, province string, city string, user_id bigint, ad_id bigint"
@@ -67,30 +68,19 @@ def geo_ad_running_counts(spark: SparkSession, log_stream: DataFrame, out: str,
         "day", "province", "city", "ad_id", "click_count")
 
 
-def _days_filter(days: list[str]) -> F.Column:
-    return F.col("day").isin(days) if days else F.lit(False)
-
-
 def province_top_ads(spark: SparkSession, log_stream: DataFrame, out: str, n: int = 3) -> DataFrame:
-    """Top ``n`` ads per day and province. Each batch logs its per-city counts,
-    re-ranks only the (day, province) groups it touched from the summed counts
-    of those days, and logs those groups whole; readers take each group from
-    the newest batch that ranked it."""
-    counts = BatchLog(spark, f"{out}/geo_counts", GEO_COUNTS_SCHEMA, ["day"])
+    """Top ``n`` ads per day and province. Running counts per ad are keyed
+    state of each (day, province) group (at most one entry per ad); a batch
+    updates only the groups it touches and logs their new top ``n`` whole,
+    so readers take each group from the newest batch that ranked it."""
+    clicks = parse_ad_clicks(log_stream).select(ops.event_day().alias("day"), "province", "ad_id")
+    ranked = clicks.groupBy("day", "province").applyInPandasWithState(
+        state.top_updater(n), state.TOP_OUTPUT, state.TOP_STATE, "update", "NoTimeout")
     tops = BatchLog(spark, f"{out}/province_top", TOP_SCHEMA, ["day"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = ops.geo_ad_counts(batch).persist()
-        counts.write(delta.select("province", "city", "ad_id", "click_count", "day"), batch_id)
-        touched = delta.select("day", "province").distinct()
-        days = [r.day for r in touched.select("day").distinct().collect()]
-        merged = (counts.totals(["day", "province", "city", "ad_id"], "click_count", before=batch_id + 1,
-                                where=_days_filter(days))
-                  .join(touched, ["day", "province"], "left_semi"))
-        tops.write(ops.province_top_ads(merged, n).select("province", "rank", "ad_id", "click_count", "day"),
-                   batch_id)
-        delta.unpersist()
-    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append")
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.select("province", "rank", "ad_id", "click_count", "day")
+    run_until_done(ranked, f"{out}/_checkpoint", handler=log_handler(tops, prepare))
     return tops.latest_groups(["day", "province"]).select("day", "province", "rank", "ad_id", "click_count")
 
 
@@ -116,24 +106,17 @@ def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, thre
     """Ban users whose clicks on one ad in one day exceed ``threshold``; later
     clicks of banned users are ignored and bans never expire.
 
-    The count and blacklist tables are logs with one version per batch: batch
-    ``n`` reads the versions before ``n`` (only the event days it touches),
-    logs its kept-click counts and new bans, so a replay changes nothing."""
-    counts = BatchLog(spark, f"{out}/user_ad_counts", USER_COUNTS_SCHEMA, ["day"])
-    bans = BatchLog(spark, f"{out}/blacklist", BANS_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        days = [r.day for r in batch.select(ops.event_day().alias("day")).distinct().collect()]
-        prior_counts = counts.totals(["day", "user_id", "ad_id"], "click_count", before=batch_id,
-                                     where=_days_filter(days))
-        prior_bans = bans.rows(before=batch_id).drop("batch_id")
-        new_counts, all_bans = ops.blacklist_step(batch, prior_counts, prior_bans, threshold, delta=True)
-        counts.write(new_counts.select("user_id", "ad_id", "click_count", "day"), batch_id)
-        bans.write(all_bans.join(prior_bans.select("user_id"), "user_id", "left_anti"), batch_id)
-        batch.unpersist()
-    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append")
-    return bans.rows().drop("batch_id")
+    Arrival minutes are the logical batches, in order. Each user's counts per
+    (event day, ad) and ban are keyed state, versioned per micro-batch by the
+    state store; every batch logs only the bans it made, so a replayed batch
+    changes nothing."""
+    clicks = parse_ad_clicks(log_stream).select(
+        "user_id", ops.event_day().alias("day"), "ad_id", F.date_trunc("minute", "arrival_ts").alias("minute"))
+    bans = clicks.groupBy("user_id").applyInPandasWithState(
+        state.ban_updater(threshold), state.BAN_OUTPUT, state.BAN_STATE, "update", "NoTimeout")
+    log = BatchLog(spark, f"{out}/blacklist", BANS_SCHEMA)
+    run_until_done(bans, f"{out}/_checkpoint", handler=log_handler(log, lambda batch: batch))
+    return log.rows().drop("batch_id")
 
 
 def blacklist_filter(spark: SparkSession, log_stream: DataFrame, blacklist_path: str, out: str) -> DataFrame:

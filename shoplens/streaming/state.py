@@ -1,0 +1,62 @@
+"""Keyed state for the ad-click streams (``applyInPandasWithState``).
+
+Each micro-batch brings only its own rows per key; the running counts live in
+Spark's state store, which is versioned per batch, so a replayed batch
+starts from the same state and emits the same rows.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+BAN_STATE = "days array<string>, ads array<bigint>, counts array<bigint>, banned_at timestamp"
+BAN_OUTPUT = "user_id bigint, banned_at timestamp"
+TOP_STATE = "ads array<bigint>, counts array<bigint>"
+TOP_OUTPUT = "day string, province string, rank int, ad_id bigint, click_count bigint"
+
+
+def ban_updater(threshold: int):
+    """Per user: add the batch's clicks minute by minute (arrival order) to the
+    counts per (event day, ad); the first minute a count exceeds
+    ``threshold`` bans the user, and later clicks are ignored."""
+    def update(key, batches, state):
+        (user,) = key
+        if state.exists:
+            days, ads, counts, banned = state.get
+            totals = {(d, int(a)): int(c) for d, a, c in zip(days, ads, counts)}
+        else:
+            totals, banned = {}, None
+        if banned is not None:
+            for _ in batches:
+                pass
+            return
+        clicks = pd.concat(list(batches), ignore_index=True)
+        per_minute = clicks.groupby(["minute", "day", "ad_id"]).size().reset_index(name="n").sort_values("minute")
+        for minute, rows in per_minute.groupby("minute", sort=True):
+            for day, ad, n in zip(rows["day"], rows["ad_id"], rows["n"]):
+                totals[(day, int(ad))] = totals.get((day, int(ad)), 0) + int(n)
+            if any(totals[(d, int(a))] > threshold for d, a in zip(rows["day"], rows["ad_id"])):
+                banned = pd.Timestamp(minute).to_pydatetime()
+                break
+        keys = list(totals)
+        state.update(([k[0] for k in keys], [k[1] for k in keys], [totals[k] for k in keys], banned))
+        if banned is not None:
+            yield pd.DataFrame({"user_id": [int(user)], "banned_at": [pd.Timestamp(banned)]})
+    return update
+
+
+def top_updater(n: int):
+    """Per (day, province): add the batch's clicks per ad to the running
+    counts (at most one entry per ad) and emit the group's current top ``n``."""
+    def update(key, batches, state):
+        day, province = key
+        totals = {int(a): int(c) for a, c in zip(*state.get)} if state.exists else {}
+        for batch in batches:
+            for ad, c in batch.groupby("ad_id").size().items():
+                totals[int(ad)] = totals.get(int(ad), 0) + int(c)
+        state.update((list(totals), [totals[a] for a in totals]))
+        top = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+        yield pd.DataFrame({"day": [day] * len(top), "province": [province] * len(top),
+                            "rank": list(range(1, len(top) + 1)), "ad_id": [a for a, _ in top],
+                            "click_count": [c for _, c in top]})
+    return update
