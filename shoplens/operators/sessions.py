@@ -161,15 +161,27 @@ def session_stratified_sample(sessions: DataFrame, total: int = 1000, seed: int
                          "search_keywords", "click_category_ids")
 
 
-def page_transitions(actions: DataFrame) -> DataFrame:
+def page_transitions(actions: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
     """Consecutive (from_page, to_page) pairs within each session ordered by
-    action time, ties by page; rows with an unparseable time are left out."""
+    action time, ties by page; rows with an unparseable time are left out.
+
+    Rows are ordered within (session, time chunk) only, so one enormous
+    session is spread over one task per chunk. The last row of a chunk is
+    paired with the first row of the session's next chunk, found in a small
+    per-chunk table.
+    """
     rows = (actions.select("session_id", "page_id", action_ts(F.col("action_time")).alias("ts"))
-            .where(F.col("ts").isNotNull()))
-    w = Window.partitionBy("session_id").orderBy("ts", "page_id")
-    return (rows.select(F.col("page_id").alias("from_page"),
-                        F.lead("page_id").over(w).alias("to_page"))
-            .where(F.col("to_page").isNotNull()))
+            .where(F.col("ts").isNotNull())
+            .withColumn("chunk", F.floor(F.unix_seconds("ts") / chunk_seconds)))
+    firsts = rows.groupBy("session_id", "chunk").agg(F.min(F.struct("ts", "page_id")).alias("first"))
+    following = firsts.select("session_id", "chunk", F.lead("first").over(
+        Window.partitionBy("session_id").orderBy("chunk"))["page_id"].alias("next_chunk_page"))
+    w = Window.partitionBy("session_id", "chunk").orderBy("ts", "page_id")
+    paired = (rows.withColumn("to_page", F.lead("page_id").over(w))
+              .join(following, ["session_id", "chunk"])
+              .select(F.col("page_id").alias("from_page"),
+                      F.coalesce(F.col("to_page"), F.col("next_chunk_page")).alias("to_page")))
+    return paired.where(F.col("to_page").isNotNull())
 
 
 def page_transition_counts(actions: DataFrame) -> DataFrame:

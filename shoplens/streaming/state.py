@@ -30,13 +30,21 @@ def ban_updater(threshold: int):
             for _ in batches:
                 pass
             return
-        clicks = pd.concat(list(batches), ignore_index=True)
-        per_minute = clicks.groupby(["minute", "day", "ad_id"]).size().reset_index(name="n").sort_values("minute")
-        for minute, rows in per_minute.groupby("minute", sort=True):
-            for day, ad, n in zip(rows["day"], rows["ad_id"], rows["n"]):
-                totals[(day, int(ad))] = totals.get((day, int(ad)), 0) + int(n)
-            if any(totals[(d, int(a))] > threshold for d, a in zip(rows["day"], rows["ad_id"])):
-                banned = pd.Timestamp(minute).to_pydatetime()
+        # Fold each Arrow chunk into counts per (minute, day, ad): memory follows
+        # the distinct minutes and ads of the user, not the number of clicks.
+        per_minute = {}
+        for chunk in batches:
+            for (minute, day, ad), n in chunk.groupby(["minute", "day", "ad_id"]).size().items():
+                key = (pd.Timestamp(minute), day, int(ad))
+                per_minute[key] = per_minute.get(key, 0) + int(n)
+        by_minute = {}
+        for (minute, day, ad), n in per_minute.items():
+            by_minute.setdefault(minute, []).append((day, ad, n))
+        for minute in sorted(by_minute):
+            for day, ad, n in by_minute[minute]:
+                totals[(day, ad)] = totals.get((day, ad), 0) + n
+            if any(totals[(day, ad)] > threshold for day, ad, _ in by_minute[minute]):
+                banned = minute.to_pydatetime()
                 break
         keys = list(totals)
         state.update(([k[0] for k in keys], [k[1] for k in keys], [totals[k] for k in keys], banned))

@@ -106,3 +106,10 @@ def test_category_lists_and_universe(spark):
     assert sorted(r.category_id for r in cat.category_universe(df).collect()) == [3, 4, 5, 7]
     top = [r.category_id for r in cat.top_categories(cat.category_action_counts(df), 2).collect()]
     assert top == [4, 7]
+
+
+def test_transitions_cross_chunk_borders(spark, sf001):
+    actions = spark.read.parquet(f"{sf001}/visit_actions.parquet")
+    whole = ses.page_transitions(actions, chunk_seconds=10**9).groupBy("from_page", "to_page").count()
+    hourly = ses.page_transitions(actions, chunk_seconds=60).groupBy("from_page", "to_page").count()
+    assert {tuple(r) for r in whole.collect()} == {tuple(r) for r in hourly.collect()}
