@@ -196,6 +196,31 @@ def new_user_counts(launches: DataFrame, run_date: str, dims: list[str]) -> Data
             .agg(F.countDistinct("visitor").alias("new_users")))
 
 
+def new_user_kpis(launches: DataFrame, run_date: str) -> DataFrame:
+    """Both new-user KPIs from one scan: ``kpi`` 'platform' rows are keyed by
+    platform and version, 'browser' rows by platform, browser name and
+    browser version (the other key columns are NULL). ``launches`` carries
+    ``visitor``, ``event_day``, ``platform``, ``version`` and ``agent``."""
+    end = dt.date.fromisoformat(run_date)
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), F.lit(start).alias("period_start"))
+                        for name, start in run_periods(run_date)])
+    window_start = min(start for _, start in run_periods(run_date))
+    name, version = browser_of(F.col("agent"), missing_version="")
+    scoped = (launches.where((F.col("event_day") >= F.lit(window_start)) & (F.col("event_day") <= F.lit(end)))
+              .select("visitor", "event_day", "platform", "version", name.alias("browser_name"),
+                      version.alias("browser_version"), F.inline(periods))
+              .where(F.col("event_day") >= F.col("period_start")))
+    grouped = scoped.groupingSets(
+        [["period", "period_start", "platform", "version"],
+         ["period", "period_start", "platform", "browser_name", "browser_version"]],
+        "period", "period_start", "platform", "version", "browser_name", "browser_version")
+    counted = grouped.agg(F.countDistinct("visitor").alias("new_users"),
+                          F.grouping("version").alias("_no_version"))
+    return counted.select(F.when(F.col("_no_version") == 1, "browser").otherwise("platform").alias("kpi"),
+                          "period", "period_start", "platform", "version", "browser_name", "browser_version",
+                          "new_users")
+
+
 def launch_events(parsed: DataFrame) -> DataFrame:
     """Launch events with a non-blank visitor and platform."""
     return (parsed.where((param("en") == "e_l") & present("u_ud") & present("pl"))

@@ -91,11 +91,16 @@ def daily_event_store(spark: SparkSession, data_dir: str, ranges: DataFrame | No
 
 
 def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """New users per period, platform and version. The run's date, platform
-    and KPI dimensions get stable ids and the statistics rows are upserted by
-    key into a versioned table."""
+    """New users per period, platform and version. Both KPIs (platform and
+    browser) are counted in one scan; the run's date, platform and KPI
+    dimensions get stable ids and the statistics rows are upserted by key into
+    a versioned table. Returns the platform KPI."""
     launches = ops.launch_events(_parsed(spark, data_dir))
-    stats = ops.new_user_counts(launches, run_date, ["platform", "version"]).persist()
+    kpis = ops.new_user_kpis(launches, run_date).persist()
+    out_browser = run_dir(spark, "new_install_user_browser")
+    kpis.where(F.col("kpi") == "browser").drop("kpi", "version").write.mode("overwrite").parquet(out_browser)
+    stats = kpis.where(F.col("kpi") == "platform").select("period", "period_start", "platform", "version",
+                                                          "new_users").persist()
     out = run_dir(spark, "new_install_user")
     platforms = extend_dimension(None, stats.select("platform", "version"), ["platform", "version"])
     dates = extend_dimension(None, stats.select("period", "period_start"), ["period", "period_start"])
@@ -111,6 +116,7 @@ def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RU
     table = VersionedTable(spark, f"{out}/stats_user")
     call_ops.merge_into_versions(spark, table, keyed, ["platform_id", "date_id", "kpi_id"], "replace")
     stats.unpersist()
+    kpis.unpersist()
     return table.read().select("period", "period_start", "platform", "version", "new_users")
 
 

@@ -25,6 +25,17 @@ def has_level(line: F.Column, levels: list[str] | None = None) -> F.Column:
     return cond
 
 
+def read_log_files(spark, path: str) -> DataFrame:
+    """Raw log files as ``(source, line_no, line)`` rows in file order (1-based
+    line numbers), ready for ``multiline_log_assemble`` keyed by source.
+    Each file is read whole by one task, so a file must fit in a task's
+    memory; keep rotated files to a bounded size."""
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source"), "value")
+    text = F.regexp_replace(F.col("value"), "\n$", "")
+    lines = files.select("source", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
+    return lines.select("source", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def service_log_records(lines: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """Lines with a level word that are exactly one JSON object with string
     ``time`` (yyyy-MM-dd HH:mm:ss,SSS), ``logtype`` and ``loginfo``."""

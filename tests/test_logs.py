@@ -159,3 +159,15 @@ def test_calendar_edges(spark):
     assert rows[("day", dt.date(2024, 3, 3))].weekday == 7
     assert rows[("quarter", dt.date(2024, 1, 1))].next_start == dt.date(2024, 4, 1)
     assert len([k for k in rows if k[0] == "day"]) == 6
+
+
+def test_raw_log_files_keep_line_order(spark, tmp_path):
+    # Made-up log file for the test.
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "a.log").write_text('{"logtype":"INFO","loginfo":"x"}\nplain\n\n{"logtype":"ERROR","loginfo":"y"}\n\tat z\n')
+    lines = service_logs.read_log_files(spark, str(folder))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5]
+    records = service_logs.multiline_log_assemble(lines.withColumnRenamed("source", "host").withColumn("service", F.lit("s")))
+    got = {r.line_no: r.record for r in records.collect()}
+    assert got == {1: '{"logtype":"INFO","loginfo":"x"}<@@@>plain', 4: '{"logtype":"ERROR","loginfo":"y"}<@@@>    at z'}

@@ -273,3 +273,14 @@ def test_daily_store_exact(spark, sf001, lines, tmp_path):
     got = Counter((r.server_ms, r.ip, r.visitor, r.event, tuple(sorted(r.params.items())))
                   for r in web.daily_event_store(spark, sf001, store=str(tmp_path / "s")).collect())
     assert got == want and sum(want.values()) > 0
+
+
+def test_both_kpis_in_one_scan(spark, sf001):
+    launches = ops.launch_events(web.tracking_log_parse(spark, sf001))
+    kpis = ops.new_user_kpis(launches, "2024-03-20")
+    platform = {tuple(r) for r in kpis.where("kpi = 'platform'").select(
+        "period", "period_start", "platform", "version", "new_users").collect()}
+    browser = {tuple(r) for r in kpis.where("kpi = 'browser'").select(
+        "period", "period_start", "platform", "browser_name", "browser_version", "new_users").collect()}
+    assert platform == {tuple(r) for r in web.new_users_by_platform(spark, sf001).collect()}
+    assert browser == {tuple(r) for r in web.new_users_by_browser(spark, sf001).collect()}
