@@ -80,9 +80,12 @@ def gap_sessionize(events: DataFrame, visitor: str = "visitor_id", ts_ms: str =
                .withColumn("s", F.when(F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap), 1).otherwise(0)))
     starts = flagged.groupBy("v", "chunk").agg(F.sum("s").alias("n_starts"))
     offsets = starts.select("v", "chunk", F.coalesce(F.sum("n_starts").over(before), F.lit(0)).alias("offset"))
+    # Events with equal times may come in any order; a session start sorts
+    # first among them so its copies join the session it starts.
+    running = Window.partitionBy("v", "chunk").orderBy(F.col("t"), F.col("s").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
     numbered = (flagged.join(offsets, ["v", "chunk"])
-                .withColumn("session_no", F.col("offset") + F.sum("s").over(
-                    in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
+                .withColumn("session_no", F.col("offset") + F.sum("s").over(running)))
     return (numbered.groupBy("v", "session_no")
             .agg(F.min("t").alias("start_ms"), F.max("t").alias("end_ms"), F.count(F.lit(1)).alias("event_count"))
             .select(F.col("v").alias(visitor), F.col("session_no").cast("int").alias("session_no"),
