@@ -1,4 +1,4 @@
-"""Running streaming queries and merging micro-batches into versioned tables."""
+"""Running streaming queries, logging micro-batch results, reloading lookups."""
 
 from __future__ import annotations
 
