@@ -25,10 +25,11 @@ TREND_SCHEMA = "hour string, minute string, ad_id bigint, click_count bigint, da
 BANS_SCHEMA = "user_id bigint, banned_at timestamp"
 
 
-def ad_click_stream(spark: SparkSession, log_stream: DataFrame, out: str) -> DataFrame:
+def ad_click_stream(spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None) -> DataFrame:
     """Parsed clicks appended to Parquet files; the checkpoint makes a
     restarted stream neither lose nor repeat lines. Returns the files read."""
-    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", sink_path=f"{out}/clicks")
+    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", sink_path=f"{out}/clicks",
+                   trigger=trigger)
     return spark.read.schema(CLICK_SCHEMA).parquet(f"{out}/clicks").select(*CLICK_COLUMNS)
 
 
@@ -39,7 +40,7 @@ def _day_counts(clicks: DataFrame, watermark: str | None, *keys: str) -> DataFra
 
 
 def user_ad_daily_counts(spark: SparkSession, log_stream: DataFrame, out: str,
-                         watermark: str | None = "3 hours") -> DataFrame:
+                         watermark: str | None = "3 hours", trigger: str | None = None) -> DataFrame:
     """Running clicks per event day, user and ad. Counting is stateful with a
     watermark on event time (clicks up to ``watermark`` late still count;
     state of closed days is dropped); each batch logs the totals it changed."""
@@ -49,12 +50,13 @@ def user_ad_daily_counts(spark: SparkSession, log_stream: DataFrame, out: str,
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select("user_id", "ad_id", F.col("count").alias("click_count"),
                             F.date_format("w.start", "yyyyMMdd").alias("day"))
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
+                   trigger=trigger)
     return log.latest(["day", "user_id", "ad_id"]).select("day", "user_id", "ad_id", "click_count")
 
 
 def geo_ad_running_counts(spark: SparkSession, log_stream: DataFrame, out: str,
-                          watermark: str | None = None) -> DataFrame:
+                          watermark: str | None = None, trigger: str | None = None) -> DataFrame:
     """Running clicks per day, province, city and ad; without a watermark every
     late arrival counts (state is kept), with one closed days are dropped."""
     counts = _day_counts(parse_ad_clicks(log_stream), watermark, "province", "city", "ad_id")
@@ -63,12 +65,14 @@ def geo_ad_running_counts(spark: SparkSession, log_stream: DataFrame, out: str,
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select("province", "city", "ad_id", F.col("count").alias("click_count"),
                             F.date_format("w.start", "yyyyMMdd").alias("day"))
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
+                   trigger=trigger)
     return log.latest(["day", "province", "city", "ad_id"]).select(
         "day", "province", "city", "ad_id", "click_count")
 
 
-def province_top_ads(spark: SparkSession, log_stream: DataFrame, out: str, n: int = 3) -> DataFrame:
+def province_top_ads(spark: SparkSession, log_stream: DataFrame, out: str, n: int = 3,
+                     trigger: str | None = None) -> DataFrame:
     """Top ``n`` ads per day and province. Running counts per ad are keyed
     state of each (day, province) group (at most one entry per ad); a batch
     updates only the groups it touches and logs their new top ``n`` whole,
@@ -80,11 +84,13 @@ def province_top_ads(spark: SparkSession, log_stream: DataFrame, out: str, n: in
 
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select("province", "rank", "ad_id", "click_count", "day")
-    run_until_done(ranked, f"{out}/_checkpoint", handler=log_handler(tops, prepare))
+    run_until_done(ranked, f"{out}/_checkpoint", handler=log_handler(tops, prepare),
+                   trigger=trigger)
     return tops.latest_groups(["day", "province"]).select("day", "province", "rank", "ad_id", "click_count")
 
 
-def ad_click_trend(spark: SparkSession, log_stream: DataFrame, out: str, horizon_minutes: int = 60) -> DataFrame:
+def ad_click_trend(spark: SparkSession, log_stream: DataFrame, out: str, horizon_minutes: int = 60,
+                   trigger: str | None = None) -> DataFrame:
     """Per-minute clicks per ad by event time; a click counts only if it
     arrives within ``horizon_minutes`` of the end of its minute, so a
     watermark of the same length closes old minutes. Each batch logs the
@@ -98,11 +104,13 @@ def ad_click_trend(spark: SparkSession, log_stream: DataFrame, out: str, horizon
         labelled = ops.trend_labels(batch.select(F.col("w.start").alias("minute_ts"), "ad_id",
                                                  F.col("count").alias("click_count")))
         return labelled.select("hour", "minute", "ad_id", "click_count", "date")
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
+                   trigger=trigger)
     return log.latest(["date", "hour", "minute", "ad_id"]).select("date", "hour", "minute", "ad_id", "click_count")
 
 
-def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, threshold: int = 100) -> DataFrame:
+def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, threshold: int = 100,
+                      trigger: str | None = None) -> DataFrame:
     """Ban users whose clicks on one ad in one day exceed ``threshold``; later
     clicks of banned users are ignored and bans never expire.
 
@@ -115,16 +123,19 @@ def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, thre
     bans = clicks.groupBy("user_id").applyInPandasWithState(
         state.ban_updater(threshold), state.BAN_OUTPUT, state.BAN_STATE, "update", "NoTimeout")
     log = BatchLog(spark, f"{out}/blacklist", BANS_SCHEMA)
-    run_until_done(bans, f"{out}/_checkpoint", handler=log_handler(log, lambda batch: batch))
+    run_until_done(bans, f"{out}/_checkpoint", handler=log_handler(log, lambda batch: batch),
+                   trigger=trigger)
     return log.rows().drop("batch_id")
 
 
-def blacklist_filter(spark: SparkSession, log_stream: DataFrame, blacklist_path: str, out: str) -> DataFrame:
+def blacklist_filter(spark: SparkSession, log_stream: DataFrame, blacklist_path: str, out: str,
+                     trigger: str | None = None) -> DataFrame:
     """Drop clicks of blacklisted users; the blacklist is re-read for every
     micro-batch. Each batch's output is written under its batch id, so a
     replay replaces rather than duplicates it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = spark.read.parquet(blacklist_path)
         ops.blacklist_filter(batch, current).write.mode("overwrite").parquet(f"{out}/clicks/batch={batch_id}")
-    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append")
+    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append",
+                   trigger=trigger)
     return spark.read.schema(CLICK_SCHEMA).parquet(f"{out}/clicks").select(*CLICK_COLUMNS)

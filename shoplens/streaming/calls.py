@@ -11,7 +11,8 @@ from shoplens.sources.calls import call_record_parse
 from shoplens.streaming.runner import run_until_done
 
 
-def call_stream_ingest(spark: SparkSession, line_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
+def call_stream_ingest(spark: SparkSession, line_stream: DataFrame, store: str, checkpoint: str,
+                       trigger: str | None = None) -> DataFrame:
     """Parse call lines, add callee mirrors and append new rows to the store
     partitioned by month and bucket. Each batch is de-duplicated and checked
     against the store partitions it touches only, so a replayed batch adds
@@ -35,6 +36,7 @@ def call_stream_ingest(spark: SparkSession, line_stream: DataFrame, store: str,
             fresh_rows = fresh
         ops.write_call_store(fresh_rows, store, mode="append")
         fresh.unpersist()
-    run_until_done(rows, checkpoint, handler=handle, output_mode="append")
+    run_until_done(rows, checkpoint, handler=handle, output_mode="append",
+                   trigger=trigger)
     return ops.read_call_store(spark, store).select("bucket", "month", "caller", "call_time", "callee", "flag",
                                                     "duration")

@@ -14,16 +14,17 @@ from shoplens.streaming.runner import ReloadingTable, log_handler, run_until_don
 RECORD_SCHEMA = "host string, service string, line_no bigint, log_ts timestamp, level string, info string"
 
 
-def service_log_stream(spark: SparkSession, line_stream: DataFrame, out: str) -> DataFrame:
+def service_log_stream(spark: SparkSession, line_stream: DataFrame, out: str, trigger: str | None = None) -> DataFrame:
     """Well-formed JSON records appended to Parquet files; the checkpoint makes
     a restart neither lose nor repeat lines."""
-    run_until_done(service_log_records(line_stream), f"{out}/_checkpoint", sink_path=f"{out}/records")
+    run_until_done(service_log_records(line_stream), f"{out}/_checkpoint", sink_path=f"{out}/records",
+                   trigger=trigger)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
 
 
 def log_level_window_counts(spark: SparkSession, line_stream: DataFrame, out: str,
                             size: str = "15 seconds", slide: str = "5 seconds",
-                            watermark: str | None = None) -> DataFrame:
+                            watermark: str | None = None, trigger: str | None = None) -> DataFrame:
     """Sliding counts per host and level kept current after every batch. With
     no watermark late records still count in their own windows (state is
     kept); a watermark closes old windows and bounds the state."""
@@ -37,13 +38,15 @@ def log_level_window_counts(spark: SparkSession, line_stream: DataFrame, out: st
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             "host", "level", F.col("count").alias("record_count"))
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare))
+    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
+                   trigger=trigger)
     return log.latest(["window_start", "host", "level"]).select(
         "window_start", "window_end", "host", "level", "record_count")
 
 
 def alert_keyword_counts(spark: SparkSession, line_stream: DataFrame, keywords_path: str, out: str,
-                         size: str = "15 seconds", slide: str = "5 seconds", max_age: float = 10.0) -> DataFrame:
+                         size: str = "15 seconds", slide: str = "5 seconds", max_age: float = 10.0,
+                         trigger: str | None = None) -> DataFrame:
     """Sliding counts per host of messages containing each alert keyword. The
     keyword table (one ``keyword`` column) is re-read once it is ``max_age``
     seconds old; each batch logs its partial counts, which readers sum."""
@@ -55,12 +58,14 @@ def alert_keyword_counts(spark: SparkSession, line_stream: DataFrame, keywords_p
         words = [r.keyword for r in keywords.get().collect()]
         return ops.keyword_window_counts(batch, words, size, slide)
     run_until_done(service_log_records(line_stream), f"{out}/_checkpoint",
-                   handler=log_handler(log, prepare), output_mode="append")
+                   handler=log_handler(log, prepare), output_mode="append",
+                   trigger=trigger)
     return log.totals(["window_start", "window_end", "host", "keyword"], "match_count")
 
 
 def metric_series_sink(spark: SparkSession, line_stream: DataFrame, out: str, keywords: list[str] | None = None,
-                       size: str = "15 seconds", slide: str = "5 seconds") -> DataFrame:
+                       size: str = "15 seconds", slide: str = "5 seconds",
+                       trigger: str | None = None) -> DataFrame:
     """Level and keyword window counts as one series keyed by (measurement,
     time, host, tag): every batch logs its partial counts (a replay rewrites
     its own folder) and the series is their sum per key."""
@@ -72,5 +77,6 @@ def metric_series_sink(spark: SparkSession, line_stream: DataFrame, out: str, ke
         return ops.metric_series(ops.level_window_counts(batch, size, slide),
                                  ops.keyword_window_counts(batch, words, size, slide))
     run_until_done(service_log_records(line_stream), f"{out}/_checkpoint",
-                   handler=log_handler(log, prepare), output_mode="append")
+                   handler=log_handler(log, prepare), output_mode="append",
+                   trigger=trigger)
     return log.totals(["measurement", "time", "host", "tag"], "value")

@@ -32,7 +32,8 @@ def recommendation_lists(triggers: DataFrame, ratings: DataFrame, n: int = 20, r
 
 
 def online_recommendations(spark: SparkSession, line_stream: DataFrame, ratings: DataFrame, out: str,
-                           n: int = 20, recent_n: int = 20, min_sim: float = 0.05) -> DataFrame:
+                           n: int = 20, recent_n: int = 20, min_sim: float = 0.05,
+                           trigger: str | None = None) -> DataFrame:
     """For every micro-batch of log lines: take each user's last rating event,
     find the unseen products most similar to the rated one, score them
     against the user's recent ratings and replace the user's stored list.
@@ -42,5 +43,6 @@ def online_recommendations(spark: SparkSession, line_stream: DataFrame, ratings:
     def handle(batch: DataFrame, batch_id: int) -> None:
         triggers = latest_triggers(rating_log_extract(batch))
         log.write(recommendation_lists(triggers, ratings, n, recent_n, min_sim), batch_id)
-    run_until_done(line_stream, f"{out}/_checkpoint", handler=handle, output_mode="append")
+    run_until_done(line_stream, f"{out}/_checkpoint", handler=handle, output_mode="append",
+                   trigger=trigger)
     return log.latest(["user_id"])

@@ -26,7 +26,11 @@ def start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int]
     return writer.start()
 
 
-def run_until_done(stream: DataFrame, checkpoint: str, **kwargs) -> None:
+def run_until_done(stream: DataFrame, checkpoint: str, trigger: str | None = None, **kwargs) -> None:
+    """Run a query: with no ``trigger`` process what is available and return;
+    with a processing-time ``trigger`` (e.g. "5 seconds") run until stopped."""
+    if trigger is not None:
+        kwargs.update(available_now=False, processing_time=trigger)
     query = start(stream, checkpoint, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:

@@ -197,3 +197,24 @@ def test_online_recommendations_match_batch_composition(spark, sf001, tmp_path):
         want[r.user_id].append((-r.score, r.candidate_id))
     want = {u: [(c, round(-s, 9)) for s, c in sorted(v)] for u, v in want.items()}
     assert got == want and len(got) > 0
+
+
+def test_continuous_trigger_runs_until_stopped(spark, click_rows, tmp_path):
+    import threading
+    folder = str(tmp_path / "clicks")
+    split_files(click_rows, folder, 1)
+    stream = stream_of(spark, folder, "arrival_ts timestamp, line string")
+    done = threading.Event()
+
+    def run():
+        try:
+            ads.geo_ad_running_counts(spark, stream, str(tmp_path / "out"), trigger="1 second")
+        except Exception:
+            pass
+        done.set()
+    threading.Thread(target=run, daemon=True).start()
+    assert not done.wait(8)
+    for query in spark.streams.active:
+        query.processAllAvailable()
+        query.stop()
+    assert done.wait(30)
