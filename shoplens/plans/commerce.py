@@ -13,7 +13,7 @@ from shoplens.operators import categories as cat
 from shoplens.operators import products as prod
 from shoplens.operators import sessions as ses
 from shoplens.session import run_dir, use_utc
-from shoplens.sinks.files import append_report, replace_snapshot
+from shoplens.sinks.files import append_report, read_back, replace_snapshot
 from shoplens.sources.commerce import action_date_scan as scan_actions
 from shoplens.sources.tables import ACTION_COLUMNS, read_table
 
@@ -86,8 +86,13 @@ def filtered_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_stratified_sample(spark: SparkSession, data_dir: str, total: int = 1000,
                               seed: int = 42) -> DataFrame:
-    """About 1,000 sessions spread over days and start hours in proportion to traffic, reproducible by seed."""
-    return ses.session_stratified_sample(ses.session_summary(_actions(spark, data_dir)), total, seed)
+    """About 1,000 sessions spread over days and start hours in proportion to
+    traffic, reproducible by seed; appended to the session sample report with
+    a task id and returned as stored."""
+    sample = ses.session_stratified_sample(ses.session_summary(_actions(spark, data_dir)), total, seed)
+    path = run_dir(spark, "session_sample_report")
+    append_report(sample, path, uuid.uuid4().hex)
+    return read_back(spark, path, sample.schema.add("task_id", "string")).drop("task_id")
 
 
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
