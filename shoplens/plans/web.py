@@ -70,6 +70,7 @@ def daily_event_store(spark: SparkSession, data_dir: str, ranges: DataFrame | No
     before it is dropped. Returns the day read back."""
     split = with_params(split_tracking_line(_lines(spark, data_dir)))
     checked = split.withColumn("valid", (F.col("n_fields") == 3) & F.col("has_query") & ops.valid_event())
+    checked = checked.persist()
     store = store or run_dir(spark, "tracking_events")
     checked.where(~F.coalesce(F.col("valid"), F.lit(False))).select("line").write.mode("append").parquet(
         f"{store}_quarantine/day={day}")
@@ -86,6 +87,7 @@ def daily_event_store(spark: SparkSession, data_dir: str, ranges: DataFrame | No
         enriched = enriched.withColumn("country", F.lit(None).cast("string"))
     rows = enriched.withColumn("day", F.lit(day))
     write_partitions(rows, store, ["day"])
+    checked.unpersist()
     stored = read_back(spark, store, rows.schema).where(F.col("day") == day)
     return stored.select("server_ms", "ip", "visitor", "event", "params")
 
