@@ -252,3 +252,20 @@ UNION ALL
 SELECT * FROM inc WHERE NOT EXISTS (
   SELECT 1 FROM ex WHERE ex.phone = inc.phone AND ex.y = inc.year AND ex.m = inc.month AND ex.d = inc.day)
 """
+
+CALL_STREAM_INGEST_SQL = """
+WITH c AS (
+  SELECT DISTINCT trim(p[1]) AS caller, trim(p[2]) AS callee, strptime(trim(p[3]), '%Y-%m-%d %H:%M:%S') AS call_time,
+         CAST(trim(p[4]) AS INTEGER) AS duration
+  FROM (SELECT string_split(line, ',') AS p FROM call_log)
+  WHERE len(p) = 4 AND try_strptime(trim(p[3]), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND regexp_full_match(trim(p[3]), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND regexp_full_match(trim(p[4]), '[0-9]+')
+), s AS (
+  SELECT caller, callee, call_time, duration, 1 AS flag FROM c
+  UNION SELECT callee, caller, call_time, duration, 0 FROM c
+)
+SELECT lpad(CAST(xor(TRY_CAST(right(caller, 4) AS INTEGER), CAST(strftime(call_time, '%Y%m') AS INTEGER)) % 6 AS VARCHAR), 2, '0') AS bucket,
+       CAST(strftime(call_time, '%Y%m') AS INTEGER) AS month, caller, call_time, callee, flag, duration
+FROM s
+"""

@@ -20,6 +20,9 @@ from shoplens.functions.times import action_ts
 
 log = logging.getLogger(__name__)
 
+# After the three loads the table holds every shop action exactly once.
+ACTION_TABLE_LOAD_SQL = "SELECT * FROM visit_actions"
+
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access lines as typed rows with UTC day and hour, or the reason they were rejected."""
