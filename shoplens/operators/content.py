@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.skew import split_hot_join
+
 # Tags are split on any Unicode white space after '|' becomes a space.
 _WHITESPACE = r"(?U)\s+"
 
@@ -28,7 +30,7 @@ def tag_tfidf(products: DataFrame) -> DataFrame:
             .select("product_id", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("weight"), "df"))
 
 
-def content_similarity(weights: DataFrame, min_sim: float = 0.6) -> DataFrame:
+def content_similarity(weights: DataFrame, min_sim: float = 0.6, max_items: int = 2048) -> DataFrame:
     """Every ordered pair of different products whose tag vectors have cosine
     strictly above ``min_sim``. Exact, without comparing all pairs.
 
@@ -38,7 +40,8 @@ def content_similarity(weights: DataFrame, min_sim: float = 0.6) -> DataFrame:
     share no prefix term of the first, their cosine is at most the suffix
     norm, so candidates are the pairs where a prefix term of one occurs in the
     other. Common terms then only seed pairs for products made mostly of
-    them. Candidates are scored exactly on all shared terms.
+    them, and a term shared by more than ``max_items`` products is split over
+    several tasks. Candidates are scored exactly on all shared terms.
     """
     norms = weights.groupBy("product_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     unit = (weights.join(norms.where(F.col("norm") > 0), "product_id")
@@ -50,7 +53,8 @@ def content_similarity(weights: DataFrame, min_sim: float = 0.6) -> DataFrame:
     prefix = (unit.withColumn("remaining", remaining)
               .where(F.col("remaining") > min_sim - 1e-9).select("product_id", "term"))
     others = unit.select(F.col("product_id").alias("other_id"), "term")
-    candidates = (prefix.join(others, "term").where(F.col("product_id") != F.col("other_id"))
+    candidates = (split_hot_join(prefix, others, ["term"], "product_id", max_items)
+                  .where(F.col("product_id") != F.col("other_id"))
                   .select("product_id", "other_id").distinct())
     left = unit.select("product_id", "term", F.col("w").alias("wa"))
     right = unit.select(F.col("product_id").alias("other_id"), "term", F.col("w").alias("wb"))

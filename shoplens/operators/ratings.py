@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.skew import split_hot_join
+
 
 def product_rating_counts(ratings: DataFrame) -> DataFrame:
     """Ratings per product (null scores and repeats included), most first."""
@@ -49,20 +51,22 @@ def _multiplicity(ratings: DataFrame) -> DataFrame:
     return per_pair.join(counts, "product_id")
 
 
-def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None,
+                     max_items: int = 2048) -> DataFrame:
     """Item similarity ``co / sqrt(count_a * count_b)`` for every co-rated pair.
 
     ``co(a, b)`` counts same-user pairs of rating rows. With ``sources`` (a
     frame with ``product_id``) only pairs whose first product is listed are
-    built. Pairs come from a self-join on the user; a heavy user's partition
-    is split by adaptive skew-join handling, and pairs are aggregated
+    built. Pairs come from a self-join on the user; a user with more than
+    ``max_items`` rated products is split over several tasks (their pairs
+    grow with the square of the user's products), and pairs are aggregated
     map-side before the shuffle.
     """
     m = _multiplicity(ratings)
     left = m if sources is None else m.join(sources.select("product_id").distinct(), "product_id", "left_semi")
     a = left.select("user_id", F.col("product_id").alias("a"), F.col("m").alias("ma"), F.col("n").alias("na"))
     b = m.select("user_id", F.col("product_id").alias("b"), F.col("m").alias("mb"), F.col("n").alias("nb"))
-    pairs = a.join(b, "user_id").where(F.col("a") != F.col("b"))
+    pairs = split_hot_join(a, b, ["user_id"], "a", max_items).where(F.col("a") != F.col("b"))
     co = (pairs.groupBy("a", "b")
           .agg(F.sum(F.col("ma") * F.col("mb")).alias("co_count"),
                F.first("na").alias("na"), F.first("nb").alias("nb")))

@@ -64,3 +64,18 @@ def test_grid_search_shape(spark, tiny):
     best = [r for r in grid if r.is_best][0]
     assert all(np.isfinite(r.rmse) and r.rmse > 0 for r in grid)
     assert best.rmse == min(r.rmse for r in grid)
+
+
+def test_hot_user_split_gives_same_edges(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/product_ratings.parquet")
+    whole = {(r.product_id, r.other_id, r.co_count) for r in rt.similarity_edges(ratings, max_items=10**9).collect()}
+    split = {(r.product_id, r.other_id, r.co_count) for r in rt.similarity_edges(ratings, max_items=3).collect()}
+    assert split == whole
+
+
+def test_hot_term_split_gives_same_pairs(spark, sf001):
+    from shoplens.operators import content
+    weights = content.tag_tfidf(spark.read.parquet(f"{sf001}/product_info.parquet"))
+    whole = {(r.product_id, r.other_id) for r in content.content_similarity(weights, 0.6, max_items=10**9).collect()}
+    split = {(r.product_id, r.other_id) for r in content.content_similarity(weights, 0.6, max_items=2).collect()}
+    assert split == whole and whole
