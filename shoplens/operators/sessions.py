@@ -161,7 +161,7 @@ def session_stratified_sample(sessions: DataFrame, total: int = 1000, seed: int
                          "search_keywords", "click_category_ids")
 
 
-def page_transitions(actions: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
+def page_transitions(actions: DataFrame, chunk_seconds: int = 3_600) -> DataFrame:
     """Consecutive (from_page, to_page) pairs within each session ordered by
     action time, ties by page; rows with an unparseable time are left out.
 
