@@ -318,3 +318,9 @@ FROM s JOIN u ON s.user_id = u.user_id
 WHERE u.age BETWEEN 20 AND 50 AND u.professional IN ('engineer', 'teacher', 'student')
   AND u.sex = 'female' AND list_has_any(s.kws, ['phone', 'tea', 'laptop'])
 """
+
+SESSION_LENGTH_DISTRIBUTION_SQL = SESSION_ANALYSIS_SQL.replace(
+    "FROM visit_actions WHERE date BETWEEN '2024-03-01' AND '2024-03-31' GROUP BY session_id",
+    "FROM visit_actions GROUP BY session_id").replace(
+    "j AS (SELECT s.* FROM s JOIN u ON s.user_id = u.user_id WHERE u.age BETWEEN 20 AND 50),",
+    "j AS (SELECT s.* FROM s),")

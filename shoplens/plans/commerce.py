@@ -163,6 +163,12 @@ def session_analysis_job(spark: SparkSession, data_dir: str, task_json: str = DE
     return result
 
 
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of all sessions per duration and step bucket, without member
+    filters: overall engagement next to the task-filtered statistics."""
+    return ses.session_length_distribution(ses.session_summary(_actions(spark, data_dir)))
+
+
 def click_area_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product clicks with the name and area of the city they happened in; unknown cities drop."""
     return prod.click_area_join(_actions(spark, data_dir), read_table(spark, data_dir, "city_info"))
