@@ -39,3 +39,10 @@ def test_reports_and_snapshots(spark, tmp_path):
     replace_snapshot(df.union(df), str(tmp_path / "s"))
     assert spark.read.parquet(str(tmp_path / "s")).count() == 2
     assert read_back(spark, str(tmp_path / "missing"), "x int").count() == 0
+
+
+def test_command_line_runs_a_job(spark, tiny, tmp_path):
+    from shoplens.__main__ import main
+    out = str(tmp_path / "top3")
+    main(["commerce.area_top3_product_job", tiny, out])
+    assert spark.read.parquet(out).count() > 0
