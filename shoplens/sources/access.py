@@ -109,3 +109,54 @@ SELECT CASE WHEN len(f) <> 72 THEN 'fields'
             ELSE 'accepted' END AS outcome, count(*) AS line_count
 FROM p GROUP BY 1
 """
+
+_ACCESS_STAGED_SQL = """
+  SELECT line, f, len(f) AS n,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+         coalesce(
+           CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN timezone('UTC', try_strptime(f[3], '%Y-%m-%d %H:%M:%S')) END,
+           try_strptime(f[3], '[%d/%b/%Y:%H:%M:%S %z]')) AS ts,
+         CASE WHEN regexp_full_match(f[4], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(f[4] AS DOUBLE) END AS salary
+  FROM (SELECT line, string_split(line, chr(9)) AS f FROM access_log_lines)
+"""
+
+_ACCESS_REASON_SQL = """
+  CASE WHEN n <> 4 THEN 'fields' WHEN id IS NULL THEN 'id' WHEN ts IS NULL THEN 'time'
+       WHEN salary IS NULL THEN 'salary' END
+"""
+
+ACCESS_LOG_PARSE_SQL = f"""
+WITH s AS ({_ACCESS_STAGED_SQL}), r AS (SELECT *, {_ACCESS_REASON_SQL} AS reason FROM s)
+SELECT line,
+       CASE WHEN reason IS NULL THEN id END AS id, CASE WHEN reason IS NULL THEN f[2] END AS name,
+       CASE WHEN reason IS NULL THEN salary END AS salary,
+       CASE WHEN reason IS NULL THEN epoch_ms(ts) END AS time_ms,
+       CASE WHEN reason IS NULL THEN strftime(ts, '%Y%m%d') END AS day,
+       CASE WHEN reason IS NULL THEN strftime(ts, '%H') END AS hour,
+       reason AS reject_reason
+FROM r
+"""
+
+HOURLY_PARQUET_ETL_SQL = f"""
+WITH s AS ({_ACCESS_STAGED_SQL})
+SELECT id, f[2] AS name, salary, epoch_ms(ts) AS time_ms, strftime(ts, '%Y%m%d') AS day, strftime(ts, '%H') AS hour,
+       '2024040100' AS load_time
+FROM s WHERE n = 4 AND id IS NOT NULL AND ts IS NOT NULL AND salary IS NOT NULL
+"""
+
+_CDN_ACCEPTED_SQL = """
+  SELECT f, try_strptime(f[5], '[%d/%b/%Y:%H:%M:%S %z]') AS ts
+  FROM (SELECT string_split(line, chr(9)) AS f FROM cdn_log_lines)
+  WHERE len(f) = 72 AND try_strptime(f[5], '[%d/%b/%Y:%H:%M:%S %z]') IS NOT NULL
+    AND regexp_full_match(f[10], '[+-]?[0-9]+') AND regexp_full_match(f[20], '[+-]?[0-9]+')
+    AND regexp_full_match(f[21], '[+-]?[0-9]+')
+"""
+
+CDN_ORC_ETL_SQL = f"""
+SELECT epoch_ms(ts) AS time_ms, lower(split_part(f[11], ':', 1)) AS domain, f[13] AS path,
+       CAST(f[20] AS BIGINT) AS response_size, CAST(f[10] AS BIGINT) AS request_size,
+       coalesce(CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END, 0) AS use_time,
+       strftime(ts, '%y%m%d') AS d, strftime(ts, '%H') AS h, lpad(CAST(minute(ts) // 5 * 5 AS VARCHAR), 2, '0') AS m5
+FROM ({_CDN_ACCEPTED_SQL})
+"""
