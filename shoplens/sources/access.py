@@ -160,3 +160,30 @@ SELECT epoch_ms(ts) AS time_ms, lower(split_part(f[11], ':', 1)) AS domain, f[13
        strftime(ts, '%y%m%d') AS d, strftime(ts, '%H') AS h, lpad(CAST(minute(ts) // 5 * 5 AS VARCHAR), 2, '0') AS m5
 FROM ({_CDN_ACCEPTED_SQL})
 """
+
+_CDN_FIELDS_SQL = {
+    "cdn": "f[1]", "region": "f[2]", "type": "f[3]", "level": "f[4]", "time_ms": "epoch_ms(ts)",
+    "use_time": "coalesce(CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END, 0)",
+    "x_forwarded_for": "f[8]", "request_size": "CAST(f[10] AS BIGINT)",
+    "domain": "lower(split_part(f[11], ':', 1))", "method": "f[12]", "path": "f[13]", "version": "f[14]",
+    "range": "f[15]", "content_range": "f[16]", "extend1": "f[18]", "data_type": "f[19]",
+    "response_size": "CAST(f[20] AS BIGINT)", "request_body_size": "CAST(f[21] AS BIGINT)",
+    "server": "f[30]", "referer": "f[31]", "user_agent": "f[32]", "cookie": "f[33]",
+    "d": "strftime(ts, '%y%m%d')", "h": "strftime(ts, '%H')",
+    "m5": "lpad(CAST(minute(ts) // 5 * 5 AS VARCHAR), 2, '0')",
+    "timezone": "regexp_extract(f[5], ' ([+-][0-9]{4})\\]$', 1)",
+}
+
+CDN_LOG_PARSE_SQL = f"""
+WITH p AS (
+  SELECT f, try_strptime(f[5], '[%d/%b/%Y:%H:%M:%S %z]') AS ts,
+         CASE WHEN len(f) <> 72 THEN 'fields'
+              WHEN try_strptime(f[5], '[%d/%b/%Y:%H:%M:%S %z]') IS NULL THEN 'time'
+              WHEN NOT (regexp_full_match(f[10], '[+-]?[0-9]+') AND regexp_full_match(f[20], '[+-]?[0-9]+')
+                        AND regexp_full_match(f[21], '[+-]?[0-9]+')) THEN 'size' END AS reject_reason
+  FROM (SELECT string_split(line, chr(9)) AS f FROM cdn_log_lines)
+)
+SELECT {", ".join(f"CASE WHEN reject_reason IS NULL THEN {expr} END AS {name}" for name, expr in _CDN_FIELDS_SQL.items())},
+       reject_reason
+FROM p
+"""
