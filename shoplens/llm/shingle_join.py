@@ -30,6 +30,9 @@ from shoplens.llm.words import mix, sequence_hashes, text_chunks, word_hashes
 
 #: Bytes of text whose prefix n-grams one task compares in the first filter.
 RANGE_BYTES = 1 << 25
+#: Bits of the bitmap of ids that tells a scan which texts to look at. Its size
+#: is fixed; with more ids than it can tell apart, more rows reach the exact join.
+ID_BITS = 1 << 26
 
 
 def _sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
@@ -131,6 +134,17 @@ def with_possible_partner(docs: DataFrame, words: int = 5, percent: int = 75) ->
             .where("found >= need").select("doc_id"))
 
 
+def id_bitmap(ids: DataFrame) -> np.ndarray:
+    """A bitmap of hashed ``doc_id``, as bytes."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1  # Spark numbers the bits from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros(ID_BITS // 8 + 4096, np.uint8)
+    for row in parts.toLocalIterator():
+        at = (row["bucket"] - 1) * 4096
+        out[at:at + 4096] = np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough, compared exactly."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("set_a"))
@@ -161,15 +175,24 @@ def similar_text_components(docs: DataFrame, words: int = 5, percent: int = 75)
     candidates = with_possible_partner(docs, words, percent).join(
         first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
+    candidates = stored(candidates, "text_candidates")
+    bits = docs.sparkSession.sparkContext.broadcast(id_bitmap(candidates))
+
+    def wanted(batches):
+        for rows in batches:
+            slot = rows.column("slot").to_numpy()
+            yield rows.filter(pa.array((bits.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+
     def grams(batches):
-        for rows, texts in text_chunks(batches):
+        for rows, texts in text_chunks(wanted(batches)):
             sets = [x.view(np.int64) for x in _sets(texts, words)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
                                              ["doc_id", "grams"])
 
-    # An id that stands on several texts takes part with each of its n-grams.
-    own = stored(docs.join(candidates, "doc_id", "left_semi").mapInArrow(grams, "doc_id long, grams array<long>")
-                 .dropDuplicates(["doc_id"]), "text_grams")
+    # An id that stands on several texts is compared by one of them.
+    slotted = docs.where("doc_id is not null").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)))
+    own = stored(slotted.mapInArrow(grams, "doc_id long, grams array<long>").join(candidates, "doc_id", "left_semi")
+                 .groupBy("doc_id").agg(F.first("grams").alias("grams")), "text_grams")
     single = own.select("doc_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     counts = single.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     ranked = (single.join(counts, "gram").groupBy("doc_id", "n")
