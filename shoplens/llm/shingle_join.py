@@ -146,12 +146,12 @@ def id_bitmap(ids: DataFrame) -> np.ndarray:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough, compared exactly."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("set_b"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where((100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
+    """The pairs ``(a, b)`` that share a prefix n-gram in the third order and whose
+    sets are similar enough, compared exactly."""
+    left, right = (sets.select(F.col("doc_id").alias(side), F.struct("n", "shared", "other_prefix").alias(f"set_{side}")) for side in "ab")
+    both = F.size(F.array_intersect("set_a.shared", "set_b.shared"))
+    return (pairs.join(left, "a").join(right, "b").where(F.arrays_overlap("set_a.other_prefix", "set_b.other_prefix"))
+            .where((100 + percent) * both >= percent * (F.col("set_a.n") + F.col("set_b.n"))).select("a", "b"))
 
 
 def _prefix(order: Column) -> Column:
@@ -212,17 +212,16 @@ def similar_text_components(docs: DataFrame, words: int = 5, percent: int = 75)
                  .where("a != b").distinct())
     family = stored(connected_components(_linked(to_leader, sets, percent)), "text_families")
 
-    # What is left: pairs between families that pass both rare-first orders.
+    # What is left: pairs between families that share a rare n-gram.
     member = sets.join(family.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").select(
-        "doc_id", "n", "other_prefix", F.coalesce("component_id", "doc_id").alias("family"), F.explode("prefix").alias("gram"))
+        "doc_id", "n", F.coalesce("component_id", "doc_id").alias("family"), F.explode("prefix").alias("gram"))
     member = stored(member, "text_members")
     mixed = member.groupBy("gram").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
     member = member.join(mixed.select("gram"), "gram", "left_semi")
-    left, right = (member.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "other_prefix", "family")])
+    left, right = (member.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "family")])
                    for side in "ab")
     across = (left.join(right, "gram").where("family_a < family_b")
-              .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                     & F.arrays_overlap("other_prefix_a", "other_prefix_b"))
+              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
               .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     links = _linked(across, sets, percent).union(family.select("id", "component_id"))
     joined = connected_components(links)
