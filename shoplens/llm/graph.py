@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,15 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
             return small.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(roots)
         edges = small
     raise RuntimeError(f"components not settled after {max_rounds} rounds")
+
+
+def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest index that links ``(a, b)`` reach from each of ``n`` indexes."""
+    low = np.arange(n)
+    while True:
+        before = low.copy()
+        np.minimum.at(low, a, low[b])
+        np.minimum.at(low, b, low[a])
+        low = low[low]
+        if (low == before).all():
+            return low

@@ -12,7 +12,8 @@ that loses no pair. Several orders are used, and a pair must pass all:
 
 Pairs that pass are compared exactly. Equal sets are joined once, by a common
 representative. Large families of near copies are first linked to their most
-typical members, so that only pairs between different families are left to try.
+typical members, so that only documents of different families are left to compare;
+that happens in blocks, which return links and not pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.graph import connected_components
+from shoplens.llm.graph import connected_components, roots
 from shoplens.llm.tables import stored
 from shoplens.llm.words import mix, sequence_hashes, text_chunks, word_hashes
 
@@ -33,6 +34,8 @@ RANGE_BYTES = 1 << 25
 #: Bits of the bitmap of ids that tells a scan which texts to look at. Its size
 #: is fixed; with more ids than it can tell apart, more rows reach the exact join.
 ID_BITS = 1 << 26
+#: Documents of a cluster in each of the two blocks that one task compares.
+CLUSTER_BLOCK = 1024
 
 
 def _sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
@@ -123,15 +126,25 @@ def with_possible_partner(docs: DataFrame, words: int = 5, percent: int = 75) ->
         key, owner = key[order], owner[order]
         same = key[1:] == key[:-1]
         found = np.bincount(owner[np.concatenate(([False], same)) | np.concatenate((same, [False]))], minlength=at)
-        has = found > 0
-        return pa.table({"doc_id": np.concatenate(ids)[has], "need": np.concatenate(needs)[has].astype(np.int64),
-                         "found": found[has].astype(np.int64)})
+        doc, need = np.concatenate(ids), np.concatenate(needs)
+        group = (mix(doc.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        order = order[found[order] > 0]
+        cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1)).tolist()
+        rows = [(int(group[own[0]]), doc[own].tobytes(), need[own].tobytes(), found[own].astype(np.int32).tobytes())
+                for own in (order[a:b] for a, b in zip(cuts, cuts[1:]))]
+        return pa.table([pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(4)], ["part", "ids", "needs", "found"])
+
+    def passing(table: pa.Table) -> pa.Table:
+        ids, needs, found = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+                             for c, kind in (("ids", np.int64), ("needs", np.int32), ("found", np.int32)))
+        doc, first, where = np.unique(ids, return_index=True, return_inverse=True)
+        return pa.table({"doc_id": doc[np.bincount(where, found) >= needs[first]]})
 
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         emit, "part long, steps binary, owners binary, ids binary, needs binary")
-    return (blocks.groupBy("part").applyInArrow(shared, "doc_id long, need long, found long")
-            .groupBy("doc_id").agg(F.sum("found").alias("found"), F.min("need").alias("need"))
-            .where("found >= need").select("doc_id"))
+    return (blocks.groupBy("part").applyInArrow(shared, "part long, ids binary, needs binary, found binary")
+            .groupBy("part").applyInArrow(passing, "doc_id long"))
 
 
 def id_bitmap(ids: DataFrame) -> np.ndarray:
@@ -154,6 +167,60 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where((100 + percent) * both >= percent * (F.col("set_a.n") + F.col("set_b.n"))).select("a", "b"))
 
 
+def common(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many n-grams each two of ``n`` sets share. N-grams of many sets are
+    counted by a matrix product, the others by walking along their owners."""
+    order = np.lexsort((owner, grams))
+    grams, owner = grams[order], owner[order]
+    _, where, size = np.unique(grams, return_inverse=True, return_counts=True)
+    total = np.zeros((n, n), np.float32)
+    often = size > 64
+    column = (np.cumsum(often) - 1)[where]
+    for at in range(0, int(often.sum()), 4096):
+        some = often[where] & (column >= at) & (column < at + 4096)
+        member = np.zeros((n, min(4096, int(often.sum()) - at)), np.float32)
+        member[owner[some], column[some] - at] = 1
+        total += member @ member.T
+    few = ~often[where] & (size[where] > 1)
+    gram, own = where[few], owner[few].astype(np.int64)
+    for step in range(1, int(size[~often].max(initial=1))):
+        same = gram[step:] == gram[:-step]
+        pair = np.bincount(own[:-step][same] * n + own[step:][same], minlength=n * n).reshape(n, n)
+        total += pair + pair.T
+    return total
+
+
+def _linked_in_clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join the families of ``sets(doc_id, n, shared, prefix,
+    other_prefix, family)``.
+
+    Families that share a prefix n-gram form a cluster. Two documents of a cluster
+    are compared if they also share one in the third order. A task compares two
+    blocks of a cluster at once and returns a link or two for each document.
+    """
+    member = sets.select("family", F.explode("prefix").alias("gram")).distinct()
+    lowest = member.groupBy("gram").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+    near = member.join(lowest, "gram").where("family != low").select(F.col("family").alias("a"), F.col("low").alias("b")).distinct()
+    cluster = connected_components(near).select(F.col("id").alias("family"), F.col("component_id").alias("cluster"))
+    rows = stored(sets.join(cluster, "family").select("cluster", "family", "doc_id", "n", "shared", "other_prefix"), "text_clusters")
+    sizes = rows.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
+        "pair", F.struct(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))).drop("own", "other", "blocks")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, n, family = (table.column(c).to_numpy() for c in ("doc_id", "n", "family"))
+        at_least_one, both = (common(lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy())), len(ids))
+                              for lists in (table.column(c).combine_chunks() for c in ("other_prefix", "shared")))
+        close = (100 + percent) * both >= percent * (n[:, None] + n[None])
+        i, j = np.nonzero(np.triu(close & (at_least_one > 0) & (family[:, None] != family[None]), 1))
+        root = roots(len(ids), i, j)
+        new = root != np.arange(len(ids))
+        return pa.table({"a": ids[new], "b": ids[root[new]]})
+
+    return dealt.groupBy("cluster", "pair").applyInArrow(compare, "a long, b long")
+
+
 def _prefix(order: Column) -> Column:
     """The first n-grams of a document in a rare-first order with ties by
     ``order``; those that no other document has come first and are left out."""
@@ -212,18 +279,10 @@ def similar_text_components(docs: DataFrame, words: int = 5, percent: int = 75)
                  .where("a != b").distinct())
     family = stored(connected_components(_linked(to_leader, sets, percent)), "text_families")
 
-    # What is left: pairs between families that share a rare n-gram.
-    member = sets.join(family.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").select(
-        "doc_id", "n", F.coalesce("component_id", "doc_id").alias("family"), F.explode("prefix").alias("gram"))
-    member = stored(member, "text_members")
-    mixed = member.groupBy("gram").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
-    member = member.join(mixed.select("gram"), "gram", "left_semi")
-    left, right = (member.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "family")])
-                   for side in "ab")
-    across = (left.join(right, "gram").where("family_a < family_b")
-              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-              .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    links = _linked(across, sets, percent).union(family.select("id", "component_id"))
+    # What is left: links between families.
+    sets = sets.join(family.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").withColumn(
+        "family", F.coalesce("component_id", "doc_id"))
+    links = _linked_in_clusters(sets, percent).union(family.select("id", "component_id"))
     joined = connected_components(links)
 
     root = (first.join(joined, first["first"] == joined["id"], "left")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.graph import connected_components
+from shoplens.llm.graph import connected_components, roots
 from shoplens.llm.tables import stored
 
 #: Vectors that fit the centroids and codes, and the most of one list or of its
@@ -72,18 +72,6 @@ class Codebook:
         return np.sqrt(np.maximum(total, 0))
 
 
-def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that links ``(a, b)`` reach from each of ``n`` indexes."""
-    low = np.arange(n)
-    while True:
-        before = low.copy()
-        np.minimum.at(low, a, low[b])
-        np.minimum.at(low, b, low[a])
-        low = low[low]
-        if (low == before).all():
-            return low
-
-
 def _units(column: pa.Array) -> np.ndarray:
     rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     values = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), -1)
