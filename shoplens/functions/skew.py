@@ -18,15 +18,14 @@ def split_hot_join(left: DataFrame, right: DataFrame, keys: list[str], left_item
     column. The per-key sizes are counted from ``right``.
     """
     sizes = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # Only hot keys need slices; there are at most rows(right) / max_items of
-    # them, which bounds the broadcast table.
+    # Only hot keys need slices. Spark chooses the join by the table's size.
     hot = sizes.where(F.col("_n") > max_items).select(
         *keys, F.ceil(F.col("_n") / max_items).cast("int").alias("_slices"))
     slices = F.coalesce(F.col("_slices"), F.lit(1))
-    salted_left = (left.join(F.broadcast(hot), keys, "left")
+    salted_left = (left.join(hot, keys, "left")
                    .withColumn("_slice", F.pmod(F.xxhash64(F.col(left_item)), slices).cast("int"))
                    .drop("_slices"))
-    salted_right = (right.join(F.broadcast(hot), keys, "left")
+    salted_right = (right.join(hot, keys, "left")
                     .withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
                     .drop("_slices"))
     return salted_left.join(salted_right, [*keys, "_slice"]).drop("_slice")

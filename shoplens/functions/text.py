@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-UNSIGNED_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# \z and not $, which also matches before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+UNSIGNED_PATTERN = r"^[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def fields(col: Column | str, sep: str) -> Column:

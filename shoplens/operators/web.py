@@ -94,7 +94,7 @@ def gap_sessionize(events: DataFrame, visitor: str = "visitor_id", ts_ms: str =
 
 def ipv4_number(ip: F.Column) -> F.Column:
     """Dotted IPv4 as a number; anything but four decimal parts 0-255 is NULL."""
-    pattern = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+    pattern = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
     parts = [F.regexp_extract(ip, pattern, i).try_cast("bigint") for i in range(1, 5)]
     ok = ip.rlike(pattern)
     for p in parts:

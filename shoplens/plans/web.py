@@ -106,10 +106,10 @@ def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RU
     out = run_dir(spark, "new_install_user")
     platforms = extend_dimension(None, stats.select("platform", "version"), ["platform", "version"])
     dates = extend_dimension(None, stats.select("period", "period_start"), ["period", "period_start"])
-    kpis = extend_dimension(None, spark.createDataFrame([("new_install_user",)], "kpi string"), ["kpi"])
+    names = extend_dimension(None, spark.createDataFrame([("new_install_user",)], "kpi string"), ["kpi"])
     platforms.write.mode("overwrite").parquet(f"{out}/dimension_platform")
     dates.write.mode("overwrite").parquet(f"{out}/dimension_date")
-    kpis.write.mode("overwrite").parquet(f"{out}/dimension_kpi")
+    names.write.mode("overwrite").parquet(f"{out}/dimension_kpi")
     keyed = (stats.join(spark.read.parquet(f"{out}/dimension_platform").withColumnRenamed("id", "platform_id"),
                         ["platform", "version"])
              .join(spark.read.parquet(f"{out}/dimension_date").withColumnRenamed("id", "date_id"),

@@ -20,10 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream: new files under ``data_dir`` named
-    ``<name>.parquet`` (or matching it as a glob) are picked up in order."""
+    """The same table as a file stream, whether ``<name>.parquet`` is one file or
+    a folder of part files; files that are added later are picked up in order."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # As a pattern, the path may name a single file, which a stream otherwise refuses.
+    return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")

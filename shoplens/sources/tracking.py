@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import fields, last_key_wins, query_params
 
 SEPARATOR = "\u0001"
-_SECONDS = r"^[0-9]+(\.[0-9]*)?$"
+_SECONDS = r"^[0-9]+(\.[0-9]*)?\z"
 
 
 def split_tracking_line(lines: DataFrame, line_col: str = "line") -> DataFrame:

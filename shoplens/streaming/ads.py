@@ -1,26 +1,27 @@
 """Live ad-click statistics on a stream of click lines.
 
-Every job reads ``arrival_ts, line`` rows as a stream, parses them, and keeps
-its results in a per-batch log (``sinks.batchlog``) written by checkpointed
-micro-batches: a batch writes only what it changed, and replaying a batch
-after a failure rewrites the same folder.
+Every job reads ``arrival_ts, line`` rows as a stream, parses them, and logs
+each micro-batch's own counts (``sinks.batchlog``), which readers add up. No
+state is held and no watermark is set, so a click counts however late it comes
+and a click dated in the future costs no other click. Replaying a batch after a
+failure rewrites its folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import ads as ops
 from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.ads import CLICK_COLUMNS, parse_ad_clicks
-from shoplens.streaming import state
 from shoplens.streaming.runner import log_handler, run_until_done
 
 CLICK_SCHEMA = "arrival_ts timestamp, event_ts timestamp, province string, city string, user_id bigint, ad_id bigint"
 USER_COUNTS_SCHEMA = "user_id bigint, ad_id bigint, click_count bigint, day string"
 GEO_COUNTS_SCHEMA = "province string, city string, ad_id bigint, click_count bigint, day string"
-TOP_SCHEMA = "province string, rank int, ad_id bigint, click_count bigint, day string"
 TREND_SCHEMA = "hour string, minute string, ad_id bigint, click_count bigint, date string"
 BANS_SCHEMA = "user_id bigint, banned_at timestamp"
 
@@ -33,80 +34,42 @@ def ad_click_stream(spark: SparkSession, log_stream: DataFrame, out: str, trigge
     return spark.read.schema(CLICK_SCHEMA).parquet(f"{out}/clicks").select(*CLICK_COLUMNS)
 
 
-def _day_counts(clicks: DataFrame, watermark: str | None, *keys: str) -> DataFrame:
-    if watermark:
-        clicks = clicks.withWatermark("event_ts", watermark)
-    return clicks.groupBy(F.window("event_ts", "1 day").alias("w"), *keys).count()
-
+def _counted(spark: SparkSession, log_stream: DataFrame, out: str, name: str, schema: str, day: str,
+             count: Callable[[DataFrame], DataFrame], trigger: str | None) -> DataFrame:
+    """Log ``count`` of every batch's clicks and return the totals per key."""
+    log = BatchLog(spark, f"{out}/{name}", schema, [day])
+    columns = [c.split()[0] for c in schema.split(", ")]
+    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", output_mode="append", trigger=trigger,
+                   handler=log_handler(log, lambda batch: count(batch).select(*columns)))
+    return log.totals([c for c in columns if c != "click_count"], "click_count")
 
-def user_ad_daily_counts(spark: SparkSession, log_stream: DataFrame, out: str,
-                         watermark: str | None = "3 hours", trigger: str | None = None) -> DataFrame:
-    """Running clicks per event day, user and ad. Counting is stateful with a
-    watermark on event time (clicks up to ``watermark`` late still count;
-    state of closed days is dropped); each batch logs the totals it changed."""
-    counts = _day_counts(parse_ad_clicks(log_stream), watermark, "user_id", "ad_id")
-    log = BatchLog(spark, f"{out}/user_ad_counts", USER_COUNTS_SCHEMA, ["day"])
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select("user_id", "ad_id", F.col("count").alias("click_count"),
-                            F.date_format("w.start", "yyyyMMdd").alias("day"))
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
-                   trigger=trigger)
-    return log.latest(["day", "user_id", "ad_id"]).select("day", "user_id", "ad_id", "click_count")
+def user_ad_daily_counts(spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None) -> DataFrame:
+    """Running clicks per event day, user and ad."""
+    totals = _counted(spark, log_stream, out, "user_ad_counts", USER_COUNTS_SCHEMA, "day", ops.user_ad_daily_counts, trigger)
+    return totals.select("day", "user_id", "ad_id", "click_count")
 
 
-def geo_ad_running_counts(spark: SparkSession, log_stream: DataFrame, out: str,
-                          watermark: str | None = None, trigger: str | None = None) -> DataFrame:
-    """Running clicks per day, province, city and ad; without a watermark every
-    late arrival counts (state is kept), with one closed days are dropped."""
-    counts = _day_counts(parse_ad_clicks(log_stream), watermark, "province", "city", "ad_id")
-    log = BatchLog(spark, f"{out}/geo_counts", GEO_COUNTS_SCHEMA, ["day"])
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select("province", "city", "ad_id", F.col("count").alias("click_count"),
-                            F.date_format("w.start", "yyyyMMdd").alias("day"))
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
-                   trigger=trigger)
-    return log.latest(["day", "province", "city", "ad_id"]).select(
-        "day", "province", "city", "ad_id", "click_count")
+def geo_ad_running_counts(spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None) -> DataFrame:
+    """Running clicks per day, province, city and ad."""
+    totals = _counted(spark, log_stream, out, "geo_counts", GEO_COUNTS_SCHEMA, "day", ops.geo_ad_counts, trigger)
+    return totals.select("day", "province", "city", "ad_id", "click_count")
 
 
 def province_top_ads(spark: SparkSession, log_stream: DataFrame, out: str, n: int = 3,
                      trigger: str | None = None) -> DataFrame:
-    """Top ``n`` ads per day and province. Running counts per ad are keyed
-    state of each (day, province) group (at most one entry per ad); a batch
-    updates only the groups it touches and logs their new top ``n`` whole,
-    so readers take each group from the newest batch that ranked it."""
-    clicks = parse_ad_clicks(log_stream).select(ops.event_day().alias("day"), "province", "ad_id")
-    ranked = clicks.groupBy("day", "province").applyInPandasWithState(
-        state.top_updater(n), state.TOP_OUTPUT, state.TOP_STATE, "update", "NoTimeout")
-    tops = BatchLog(spark, f"{out}/province_top", TOP_SCHEMA, ["day"])
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select("province", "rank", "ad_id", "click_count", "day")
-    run_until_done(ranked, f"{out}/_checkpoint", handler=log_handler(tops, prepare),
-                   trigger=trigger)
-    return tops.latest_groups(["day", "province"]).select("day", "province", "rank", "ad_id", "click_count")
+    """Top ``n`` ads per day and province, ranked from the running counts."""
+    totals = _counted(spark, log_stream, out, "province_counts", GEO_COUNTS_SCHEMA, "day", ops.geo_ad_counts, trigger)
+    return ops.province_top_ads(totals, n)
 
 
 def ad_click_trend(spark: SparkSession, log_stream: DataFrame, out: str, horizon_minutes: int = 60,
                    trigger: str | None = None) -> DataFrame:
-    """Per-minute clicks per ad by event time; a click counts only if it
-    arrives within ``horizon_minutes`` of the end of its minute, so a
-    watermark of the same length closes old minutes. Each batch logs the
-    minute totals it changed."""
-    eligible = ops.trend_eligible(parse_ad_clicks(log_stream), horizon_minutes) \
-        .withWatermark("event_ts", f"{horizon_minutes} minutes")
-    counts = eligible.groupBy(F.window("event_ts", "1 minute").alias("w"), "ad_id").count()
-    log = BatchLog(spark, f"{out}/trend", TREND_SCHEMA, ["date"])
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        labelled = ops.trend_labels(batch.select(F.col("w.start").alias("minute_ts"), "ad_id",
-                                                 F.col("count").alias("click_count")))
-        return labelled.select("hour", "minute", "ad_id", "click_count", "date")
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
-                   trigger=trigger)
-    return log.latest(["date", "hour", "minute", "ad_id"]).select("date", "hour", "minute", "ad_id", "click_count")
+    """Per-minute clicks per ad by event time; a click counts if it arrives
+    within ``horizon_minutes`` of the end of its minute."""
+    totals = _counted(spark, log_stream, out, "trend", TREND_SCHEMA, "date",
+                      lambda clicks: ops.ad_click_trend(clicks, horizon_minutes), trigger)
+    return totals.select("date", "hour", "minute", "ad_id", "click_count")
 
 
 def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, threshold: int = 100,
@@ -114,18 +77,22 @@ def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, thre
     """Ban users whose clicks on one ad in one day exceed ``threshold``; later
     clicks of banned users are ignored and bans never expire.
 
-    Arrival minutes are the logical batches, in order. Each user's counts per
-    (event day, ad) and ban are keyed state, versioned per micro-batch by the
-    state store; every batch logs only the bans it made, so a replayed batch
-    changes nothing."""
-    clicks = parse_ad_clicks(log_stream).select(
-        "user_id", ops.event_day().alias("day"), "ad_id", F.date_trunc("minute", "arrival_ts").alias("minute"))
-    bans = clicks.groupBy("user_id").applyInPandasWithState(
-        state.ban_updater(threshold), state.BAN_OUTPUT, state.BAN_STATE, "update", "NoTimeout")
-    log = BatchLog(spark, f"{out}/blacklist", BANS_SCHEMA)
-    run_until_done(bans, f"{out}/_checkpoint", handler=log_handler(log, lambda batch: batch),
-                   trigger=trigger)
-    return log.rows().drop("batch_id")
+    Arrival minutes are the logical batches, in order. Each micro-batch logs its
+    counts and its new bans, and builds on those of earlier batches only, so a
+    replayed batch changes nothing."""
+    counts = BatchLog(spark, f"{out}/counts", USER_COUNTS_SCHEMA, ["day"])
+    bans = BatchLog(spark, f"{out}/blacklist", BANS_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = bans.rows(before=batch_id).drop("batch_id")
+        days = [r["day"] for r in batch.select(ops.event_day().alias("day")).distinct().collect()]
+        prior = counts.totals(["day", "user_id", "ad_id"], "click_count", before=batch_id, where=F.col("day").isin(days))
+        counted, banned = ops.blacklist_step(batch, prior, before, threshold, delta=True)
+        counts.write(counted, batch_id)
+        bans.write(banned.join(before.select("user_id"), "user_id", "left_anti"), batch_id)
+
+    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append", trigger=trigger)
+    return bans.rows().drop("batch_id")
 
 
 def blacklist_filter(spark: SparkSession, log_stream: DataFrame, blacklist_path: str, out: str,

@@ -29,9 +29,10 @@ def call_stream_ingest(spark: SparkSession, line_stream: DataFrame, store: str,
         if path_exists(spark, store) and touched:
             in_touched = F.lit(False)
             for month, bucket in touched:
-                in_touched = in_touched | ((F.col("month") == month) & (F.col("bucket") == bucket))
+                in_touched = in_touched | (F.col("month").eqNullSafe(month) & F.col("bucket").eqNullSafe(bucket))
             existing = ops.read_call_store(spark, store).where(in_touched).select(*ops.STORE_KEY)
-            fresh_rows = fresh.join(existing, ops.STORE_KEY, "left_anti")
+            same = [fresh[c].eqNullSafe(existing[c]) for c in ops.STORE_KEY]
+            fresh_rows = fresh.join(existing, same, "left_anti")
         else:
             fresh_rows = fresh
         ops.write_call_store(fresh_rows, store, mode="append")

@@ -23,25 +23,14 @@ def service_log_stream(spark: SparkSession, line_stream: DataFrame, out: str, tr
 
 
 def log_level_window_counts(spark: SparkSession, line_stream: DataFrame, out: str,
-                            size: str = "15 seconds", slide: str = "5 seconds",
-                            watermark: str | None = None, trigger: str | None = None) -> DataFrame:
-    """Sliding counts per host and level kept current after every batch. With
-    no watermark late records still count in their own windows (state is
-    kept); a watermark closes old windows and bounds the state."""
-    records = service_log_records(line_stream)
-    if watermark:
-        records = records.withWatermark("log_ts", watermark)
-    counts = records.groupBy(F.window("log_ts", size, slide).alias("w"), "host", "level").count()
+                            size: str = "15 seconds", slide: str = "5 seconds", trigger: str | None = None) -> DataFrame:
+    """Sliding counts per host and level, current after every batch. Each batch
+    logs its own counts, so late records still count in their windows."""
     log = BatchLog(spark, f"{out}/level_counts", "window_start timestamp, window_end timestamp, host string, "
                                                  "level string, record_count bigint")
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "host", "level", F.col("count").alias("record_count"))
-    run_until_done(counts, f"{out}/_checkpoint", handler=log_handler(log, prepare),
-                   trigger=trigger)
-    return log.latest(["window_start", "host", "level"]).select(
-        "window_start", "window_end", "host", "level", "record_count")
+    run_until_done(service_log_records(line_stream), f"{out}/_checkpoint", output_mode="append", trigger=trigger,
+                   handler=log_handler(log, lambda batch: ops.level_window_counts(batch, size, slide)))
+    return log.totals(["window_start", "window_end", "host", "level"], "record_count")
 
 
 def alert_keyword_counts(spark: SparkSession, line_stream: DataFrame, keywords_path: str, out: str,

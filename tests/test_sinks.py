@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from shoplens.sinks.batchlog import BatchLog
+from shoplens.sinks.compaction import compact_partitions, partition_bytes
 from shoplens.sinks.files import append_report, read_back, replace_snapshot
 from shoplens.sinks.versioned import VersionedTable
 
@@ -46,3 +47,13 @@ def test_command_line_runs_a_job(spark, tiny, tmp_path):
     out = str(tmp_path / "top3")
     main(["commerce.area_top3_product_job", tiny, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_compaction_writes_the_planned_number_of_files(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), tmp_path / "dst"
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("value"), (F.col("id") % 7).cast("int").alias("day"))
+    rows.write.partitionBy("day").parquet(src)
+    planned = {day: -(-size // 6_000) for day, size in partition_bytes(spark, src, "day").items()}
+    assert compact_partitions(spark, src, str(dst), "day", target_bytes=6_000).count() == 20_000
+    assert {day: len(list((dst / f"day={day}").glob("*.parquet"))) for day in planned} == planned
+    assert min(planned.values()) > 1

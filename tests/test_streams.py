@@ -9,6 +9,7 @@ import pytest
 
 from shoplens.operators import ads as ad_ops
 from shoplens.sources.ads import parse_ad_clicks
+from shoplens.plans import streams
 from shoplens.streaming import ads, logs
 
 LEVELS = ["INFO", "WARN", "ERROR", "DEBUG", "FATAL"]
@@ -218,3 +219,25 @@ def test_continuous_trigger_runs_until_stopped(spark, click_rows, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert done.wait(30)
+
+
+@pytest.mark.parametrize("job", [ads.user_ad_daily_counts, ads.ad_click_trend])
+def test_future_click_costs_no_other_click(spark, tmp_path, job):
+    # Made-up clicks, one per file; the second is dated a day ahead of its arrival.
+    base = dt.datetime(2024, 3, 5, 10, 0, tzinfo=UTC)
+    rows = [{"arrival_ts": base + dt.timedelta(minutes=i),
+             "line": f"{int((base + dt.timedelta(minutes=i, days=ahead)).timestamp() * 1000)} P C 9 7"}
+            for i, ahead in enumerate([0, 1, 0])]
+    folder = str(tmp_path / "clicks")
+    split_files(rows, folder, 3)
+    got = job(spark, stream_of(spark, folder, "arrival_ts timestamp, line string"), str(tmp_path / "out"))
+    assert sum(r.click_count for r in got.collect()) == 3
+
+
+@pytest.mark.parametrize("job", [streams.ad_click_stream, streams.user_ad_daily_counts, streams.call_stream_ingest,
+                                 streams.log_level_window_counts])
+def test_table_may_be_a_folder_of_parts(spark, tiny, tmp_path, job):
+    for name in ("ad_click_log", "call_log", "service_log_lines"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    want, got = (Counter(map(tuple, job(spark, folder).collect())) for folder in (tiny, str(tmp_path)))
+    assert want and got == want
