@@ -171,7 +171,7 @@ def mixture_weights(shares: np.ndarray, types: int, rounds: int = 40) -> np.ndar
         part = weights[bucket] * share
         part *= (shares[:, 3] / part.sum(1))[:, None]
         # A token for each estimate keeps all weights above zero.
-        weights = np.stack([np.bincount(bucket, part[:, i], BUCKETS) for i in range(3)], 1) + 1
+        weights = np.stack([np.bincount(bucket, part[:, i], BUCKETS) for i in range(3)], 1) + 1.0
         weights /= weights.sum(1, keepdims=True)
     return weights
 
