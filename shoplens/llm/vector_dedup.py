@@ -6,7 +6,8 @@ the stored codes of its own list and of every list that can hold a neighbour:
 one whose border lies within the link distance. Distances come from a table of
 the vector's distances to all codes. As each code's own error is known, the
 triangle inequality says which pairs may link, and only these are compared
-exactly. So the codes save work but lose no link.
+exactly. So the codes save work but lose no link. Equal vectors are compared as
+one, however many there are.
 """
 
 from __future__ import annotations
@@ -94,9 +95,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample: int = SAMPLE)
                   .groupBy("vec_id").agg(F.min("v").alias("v")).select("vec_id", "v.*"), "vectors")
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & fine & F.exists("embedding", lambda x: x != 0))
+    # Vectors with equal label and values, by two independent hashes.
+    keyed = usable.select("vec_id", F.xxhash64("label", "embedding").alias("k1"), F.xxhash64(F.lit(1), "label", "embedding").alias("k2"))
+    equal = stored(keyed.groupBy("k1", "k2").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "equal_vectors")
+    different = stored(usable.join(equal.select("vec_id", "copies"), "vec_id"), "different_vectors")
     links = None
-    for (dim, n) in usable.groupBy(F.size("embedding").alias("dim")).count().collect():
-        same = usable.where(F.size("embedding") == dim)
+    for (dim, n) in different.groupBy(F.size("embedding").alias("dim")).count().collect():
+        same = different.where(F.size("embedding") == dim)
         chosen = same.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toArrow()
         book = spark.sparkContext.broadcast(Codebook(_units(chosen.column(0)), lists=max(4, min(256, n // 20_000))))
         found = _links(same, book, cosine)
@@ -107,15 +112,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample: int = SAMPLE)
     links = stored(links, "vector_links")
     number = links.groupBy("vec_id").agg(F.sum("n").alias("n"))
     component = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "vec_id")
+    found = (equal.join(number, "vec_id", "left").join(component, "vec_id", "left")
+             .select("k1", "k2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component_id", "vec_id").alias("component_id")))
     own = F.coalesce("component_id", "vec_id")
-    return (rows.join(number, "vec_id", "left").join(component, "vec_id", "left")
+    return (rows.select("vec_id").join(keyed.join(found, ["k1", "k2"]), "vec_id", "left")
             .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), own.alias("component_id"),
                     F.coalesce(F.col("vec_id") == own, F.lit(False)).alias("kept")))
 
 
 def _links(vectors: DataFrame, book, cosine: float) -> DataFrame:
     """``(vec_id, n, root)``: links of each vector found in one pair of blocks,
-    and the smallest vector that these links reach."""
+    counting the ``copies`` of the other, and the smallest vector they reach."""
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-6
 
     def deal(batches):
@@ -126,14 +133,14 @@ def _links(vectors: DataFrame, book, cosine: float) -> DataFrame:
                 lists = book.value.reachable(unit, cell, reach)
                 visits = [np.flatnonzero(x[c:]) + c for x, c in zip(lists, cell)]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("vec_id"), rows.column("label").cast(pa.string()), pa.array(cell, pa.int32()),
+                    [rows.column("vec_id"), rows.column("copies"), rows.column("label").cast(pa.string()), pa.array(cell, pa.int32()),
                      pa.array(visits, pa.list_(pa.int32())), pa.array([x.tobytes() for x in unit], pa.binary())],
-                    ["vec_id", "label", "cell", "visits", "unit"])
+                    ["vec_id", "copies", "label", "cell", "visits", "unit"])
 
-    dealt = stored(vectors.select("vec_id", F.col("label").cast("string").alias("label"), "embedding").mapInArrow(
-        deal, "vec_id long, label string, cell int, visits array<int>, unit binary"), "vector_lists")
-    members = dealt.select("vec_id", "label", F.col("cell").alias("list"), "unit", F.lit(False).alias("visitor"), F.lit(True).alias("home"))
-    visits = dealt.select("vec_id", "label", F.explode("visits").alias("list"), "unit", F.lit(True).alias("visitor"),
+    dealt = stored(vectors.select("vec_id", "copies", F.col("label").cast("string").alias("label"), "embedding").mapInArrow(
+        deal, "vec_id long, copies long, label string, cell int, visits array<int>, unit binary"), "vector_lists")
+    members = dealt.select("vec_id", "copies", "label", F.col("cell").alias("list"), "unit", F.lit(False).alias("visitor"), F.lit(True).alias("home"))
+    visits = dealt.select("vec_id", "copies", "label", F.explode("visits").alias("list"), "unit", F.lit(True).alias("visitor"),
                           (F.col("list") == F.col("cell")).alias("home"))
     met = members.union(visits)
     sizes = met.groupBy("label", "list").agg(*[
@@ -146,7 +153,7 @@ def _links(vectors: DataFrame, book, cosine: float) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         visitor, home = (table.column(c).to_numpy() for c in ("visitor", "home"))
-        ids = table.column("vec_id").to_numpy()
+        ids, copies = (table.column(c).to_numpy() for c in ("vec_id", "copies"))
         unit = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(len(ids), -1)
         cell = table.column("list")[0].as_py()
         visitors, held = np.flatnonzero(visitor), np.flatnonzero(~visitor)
@@ -162,9 +169,9 @@ def _links(vectors: DataFrame, book, cosine: float) -> DataFrame:
                 part = pairs[k:k + 65_536]
                 links.append(part[np.einsum("ij,ij->i", unit[part[:, 0]], unit[part[:, 1]]) >= cosine])
         i, j = np.concatenate(links).T
-        n = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+        n = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         root = ids[roots(len(ids), i, j)]
         return pa.table({"vec_id": ids[n > 0], "n": n[n > 0].astype(np.int64), "root": root[n > 0]})
 
-    return (met.select("label", "list", "pair", "vec_id", "unit", "visitor", "home").groupBy("label", "list", "pair")
+    return (met.select("label", "list", "pair", "vec_id", "copies", "unit", "visitor", "home").groupBy("label", "list", "pair")
             .applyInArrow(compare, "vec_id long, n long, root long"))

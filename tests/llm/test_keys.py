@@ -9,7 +9,7 @@ from shoplens.llm import url_filter, vector_dedup
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
-    values = np.concatenate([base, base[:40] + rng.normal(scale=0.25, size=(40, 16)), base[:5] * 7])
+    values = np.concatenate([base, base[:40] + rng.normal(scale=0.25, size=(40, 16)), base[:5] * 7, np.repeat(base[:1], 9, 0)])
     rows = [(i, v.tolist(), i % 3 if i < 60 else (i - 60) % 3 if i < 100 else None if i == 104 else (i - 100) % 3) for i, v in enumerate(values)]
     odd = [(200, None, 1), (201, [0.0] * 16, 1), (202, [float("nan")] + [1.0] * 15, 1), (203, [None] + [1.0] * 15, 1), (204, [1.0] * 4, 1), (205, [], 1)]
     unit = values / np.linalg.norm(values, axis=1)[:, None]
