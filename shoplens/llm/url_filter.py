@@ -97,7 +97,7 @@ def key_cascades(keys: DataFrame) -> tuple[DataFrame, int]:
         rows = [[dict(zip(("bits", "hashes", "data"), level)) for level in levels]]
         return pa.table({"shard": table.column("shard")[:1], "levels": pa.array(rows, kind)})
 
-    hashed = keys.select(F.xxhash64("key").alias("a"), F.xxhash64("key", F.lit(1)).alias("b"), "listed")
+    hashed = keys.select(F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b"), "listed")
     out = hashed.withColumn("shard", F.pmod("a", F.lit(shards))).groupBy("shard").applyInArrow(
         build, "shard long, levels array<struct<bits: long, hashes: int, data: binary>>")
     return stored(out, "url_cascades"), shards
@@ -108,7 +108,7 @@ def with_membership(rows: DataFrame, key: str, cascades: DataFrame, shards: int)
     sizes = cascades.select("shard", F.aggregate("levels", F.lit(0), lambda s, x: s + F.length(x["data"])).alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     passes = total // SENT_BYTES + 1
-    names, out = rows.columns, rows.withColumns({"listed": F.lit(False), "_a": F.xxhash64(key), "_b": F.xxhash64(key, F.lit(1))})
+    names, out = rows.columns, rows.withColumns({"listed": F.lit(False), "_a": F.xxhash64(key), "_b": F.xxhash64(F.lit(1), key)})
     for turn in range(passes):
         some = {r["shard"]: [tuple(x) for x in r["levels"]] for r in cascades.where(F.col("shard") % passes == turn).toLocalIterator()}
         sent = rows.sparkSession.sparkContext.broadcast(some)
