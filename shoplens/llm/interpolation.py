@@ -192,9 +192,7 @@ def score_texts(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
     sums = totals.where("block = -1 and kind = 0").agg(F.sum("tokens"), F.sum("types")).first()
     n, types = (int(x or 0) for x in sums)
     answers = totals.where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("kind", "part", "totals")).alias("answers"))
-    # Every eighth block is enough to learn a few weights, and as many as there are in a small corpus.
-    eighth = F.pmod("block", F.lit(1 << 32)) % 8 == 0
-    shares = held_out_shares(blocks.where(eighth).join(answers, "block"), n).toArrow()
+    shares = held_out_shares(blocks.join(answers, "block"), n).toArrow()
     weights = mixture_weights(np.column_stack([shares.column(c).to_numpy() for c in ("bucket", "pair", "word", "n")]).astype(float), types)
 
     def score(batches):
