@@ -125,17 +125,21 @@ def call_phones(calls: DataFrame) -> DataFrame:
     return calls.select(F.explode(F.array("caller", "callee")).alias("phone")).distinct()
 
 
-def call_report(calls: DataFrame, users: DataFrame, phone: str, year: int) -> DataFrame:
-    """A subscriber's monthly rows of one year, with name, ordered by month.
+def call_report(calls: DataFrame, users: DataFrame, phone: str, year: int,
+                month: int | None = None) -> DataFrame:
+    """A subscriber's monthly rows of one year, or daily rows of one month, with
+    name and in order of time.
     Calls are narrowed to the phone before the rollup."""
     mine = calls.where((F.col("caller") == phone) | (F.col("callee") == phone))
-    monthly = (_credited(mine).where((F.col("phone") == phone) & (F.col("year") == year))
-               .groupBy("phone", "year", "month")
+    chosen = (F.col("phone") == phone) & (F.col("year") == year)
+    grain = ["year", "month"]
+    if month is not None:
+        chosen, grain = chosen & (F.col("month") == month), [*grain, "day"]
+    periods = (_credited(mine).where(chosen).groupBy("phone", *grain)
                .agg(F.count(F.lit(1)).alias("call_count"), F.sum("duration").cast("bigint").alias("duration_sum")))
-    named = monthly.join(contact_names(users).where(F.col("phone") == phone), "phone", "left")
-    return (named.select("phone", "name", F.col("year").cast("int").alias("year"),
-                         F.col("month").cast("int").alias("month"), "call_count", "duration_sum")
-            .orderBy("year", "month"))
+    named = periods.join(contact_names(users).where(F.col("phone") == phone), "phone", "left")
+    return (named.select("phone", "name", *[F.col(c).cast("int").alias(c) for c in grain], "call_count", "duration_sum")
+            .orderBy(*grain))
 
 
 def fact_merge(existing: DataFrame | None, incoming: DataFrame, keys: list[str],

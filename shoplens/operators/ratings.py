@@ -66,10 +66,15 @@ def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None,
     left = m if sources is None else m.join(sources.select("product_id").distinct(), "product_id", "left_semi")
     a = left.select("user_id", F.col("product_id").alias("a"), F.col("m").alias("ma"), F.col("n").alias("na"))
     b = m.select("user_id", F.col("product_id").alias("b"), F.col("m").alias("mb"), F.col("n").alias("nb"))
-    pairs = split_hot_join(a, b, ["user_id"], "a", max_items).where(F.col("a") != F.col("b"))
+    pairs = split_hot_join(a, b, ["user_id"], "a", max_items)
+    # All pairs are needed in both orders: build one and mirror it.
+    pairs = pairs.where(F.col("a") < F.col("b") if sources is None else F.col("a") != F.col("b"))
     co = (pairs.groupBy("a", "b")
           .agg(F.sum(F.col("ma") * F.col("mb")).alias("co_count"),
                F.first("na").alias("na"), F.first("nb").alias("nb")))
+    if sources is None:
+        co = co.select(F.inline(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b"), "co_count", "na", "nb")
+                                          for x, y in (("a", "b"), ("b", "a"))])))
     return co.select(F.col("a").alias("product_id"), F.col("b").alias("other_id"), "co_count",
                      (F.col("co_count") / F.sqrt(F.col("na") * F.col("nb"))).alias("sim"))
 
@@ -145,15 +150,16 @@ def candidate_scores(candidates: DataFrame, ratings: DataFrame, recent_n: int =
 
 
 def online_scores(triggers: DataFrame, ratings: DataFrame, n: int = 20, recent_n: int = 20,
-                  min_sim: float = 0.05) -> DataFrame:
-    """Candidates and their scores for each trigger with one similarity
-    computation: pairs are built only from the triggered products and the
-    triggering users' recent products, and serve both steps."""
+                  min_sim: float = 0.05, edges: DataFrame | None = None) -> DataFrame:
+    """Candidates and their scores for each trigger. ``edges`` holds the stored
+    similarities; without it, pairs are built once for both steps, from only the
+    triggered products and the triggering users' recent products."""
     recent = recent_user_ratings(ratings, recent_n, drop_null_scores=True)
-    users = triggers.select("user_id").distinct()
-    sources = (triggers.select("product_id")
-               .unionByName(recent.join(users, "user_id", "left_semi").select("product_id")).distinct())
-    edges = similarity_edges(ratings, sources)
+    if edges is None:
+        users = triggers.select("user_id").distinct()
+        sources = (triggers.select("product_id")
+                   .unionByName(recent.join(users, "user_id", "left_semi").select("product_id")).distinct())
+        edges = similarity_edges(ratings, sources)
     candidates = unseen_candidates(triggers, ratings, n, edges)
     return candidate_scores(candidates, ratings, recent_n, min_sim, edges=edges, recent=recent)
 

@@ -162,21 +162,24 @@ def stored_params(params: F.Column) -> F.Column:
     return F.map_filter(params, lambda k, v: (k != "b_iev") & ~is_blank(v))
 
 
+def in_day(ms: F.Column, day: str) -> F.Column:
+    """Whether a time in ms falls on a UTC day."""
+    start = int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    return (ms >= start) & (ms < start + 86_400_000)
+
+
 def daily_events(valid: DataFrame, day: str) -> DataFrame:
     """One UTC day's valid events, one row per distinct (time, visitor,
-    parameters), keeping the smallest address."""
-    start = dt.datetime.fromisoformat(day)
-    stop = start + dt.timedelta(days=1)
-    ms0, ms1 = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), \
-        int(stop.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    rows = (valid.where((F.col("server_ms") >= ms0) & (F.col("server_ms") < ms1))
-            .select("ip", "server_ms", stored_params(F.col("params")).alias("params")))
-    keyed = rows.select("ip", "server_ms", F.col("params")["u_ud"].alias("visitor"),
+    parameters), keeping the smallest address and user agent."""
+    rows = (valid.where(in_day(F.col("server_ms"), day))
+            .select("ip", "server_ms", param("b_iev").alias("agent"), stored_params(F.col("params")).alias("params")))
+    keyed = rows.select("ip", "server_ms", "agent", F.col("params")["u_ud"].alias("visitor"),
                         F.array_sort(F.map_entries("params")).alias("entries"))
-    dedup = keyed.groupBy("server_ms", "visitor", "entries").agg(F.min("ip").alias("ip"))
-    return dedup.select("server_ms", "ip", "visitor", F.map_from_entries("entries").alias("params")) \
+    dedup = keyed.groupBy("server_ms", "visitor", "entries").agg(
+        F.min("ip").alias("ip"), F.min("agent").alias("agent"))
+    return dedup.select("server_ms", "ip", "visitor", "agent", F.map_from_entries("entries").alias("params")) \
         .withColumn("event", F.col("params")["en"]) \
-        .select("server_ms", "ip", "visitor", "event", "params")
+        .select("server_ms", "ip", "visitor", "event", "params", "agent")
 
 
 def run_periods(run_date: str) -> list[tuple[str, dt.date]]:

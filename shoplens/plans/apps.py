@@ -23,11 +23,12 @@ def app_envelope_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity of every body; rejected envelopes are written unchanged to a
-    quarantine folder."""
+    """Validity of every body. Envelopes are stored unchanged and apart: the
+    rejected ones are the quarantine."""
     checked = src.body_valid(_envelopes(spark, data_dir))
-    checked.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(run_dir(spark, "app_quarantine"))
-    return checked.select("received_ms", "client_ip", "valid")
+    path = run_dir(spark, "checked_envelopes")
+    checked.write.partitionBy("valid").parquet(path)
+    return read_back(spark, path, checked.schema).select("received_ms", "client_ip", "valid")
 
 
 def app_log_collect_job(spark: SparkSession, data_dir: str) -> DataFrame:

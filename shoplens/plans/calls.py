@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ids import extend_dimension
 from shoplens.operators import calls as ops
-from shoplens.session import run_dir, use_utc
+from shoplens.session import run_dir, store_dir, use_utc
 from shoplens.sinks.files import jdbc_report_append
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.calls import call_record_parse as parse_calls
@@ -61,9 +61,11 @@ def contact_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.contact_enrich(ops.call_phones(_calls(spark, data_dir)), read_table(spark, data_dir, "user_info"))
 
 
-def call_report(spark: SparkSession, data_dir: str, phone: str = REPORT_PHONE, year: int = 2024) -> DataFrame:
-    """One subscriber's monthly call counts and durations for a year, with the subscriber's name."""
-    return ops.call_report(_calls(spark, data_dir), read_table(spark, data_dir, "user_info"), phone, year)
+def call_report(spark: SparkSession, data_dir: str, phone: str = REPORT_PHONE, year: int = 2024,
+                month: int | None = None) -> DataFrame:
+    """One subscriber's call counts and durations with the subscriber's name: the
+    months of a year or, with ``month``, the days of that month."""
+    return ops.call_report(_calls(spark, data_dir), read_table(spark, data_dir, "user_info"), phone, year, month)
 
 
 def fact_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 3, 16)) -> DataFrame:
@@ -79,14 +81,14 @@ def fact_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.date
 
 
 def call_analysis_job(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
-                      jdbc_properties: dict | None = None) -> DataFrame:
+                      jdbc_properties: dict | None = None, store: str | None = None) -> DataFrame:
     """Roll calls up per phone and date grain, resolve contact and date
     dimensions to stable ids, and insert the facts (keeping stored values of
     existing keys). With ``jdbc_url`` the facts are also appended to the
     ``tb_call`` table in batches of 500 rows."""
     rollup = ops.call_rollup(_calls(spark, data_dir)).persist()
     users = read_table(spark, data_dir, "user_info")
-    out = run_dir(spark, "call_analysis")
+    out = store_dir(spark, "call_analysis", store)
     contacts_table = VersionedTable(spark, f"{out}/dimension_contact")
     dates_table = VersionedTable(spark, f"{out}/dimension_date")
     contacts = extend_dimension(contacts_table.read(), rollup.select("phone"), ["phone"])

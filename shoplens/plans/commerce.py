@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from shoplens.operators import categories as cat
 from shoplens.operators import products as prod
 from shoplens.operators import sessions as ses
-from shoplens.session import run_dir, use_utc
-from shoplens.sinks.files import append_report, read_back, replace_snapshot
+from shoplens.session import store_dir, use_utc
+from shoplens.sinks.files import append_report
+from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.commerce import action_date_scan as scan_actions
 from shoplens.sources.tables import ACTION_COLUMNS, read_table
 
@@ -85,14 +86,12 @@ def filtered_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_stratified_sample(spark: SparkSession, data_dir: str, total: int = 1000,
-                              seed: int = 42) -> DataFrame:
+                              seed: int = 42, store: str | None = None) -> DataFrame:
     """About 1,000 sessions spread over days and start hours in proportion to
     traffic, reproducible by seed; appended to the session sample report with
     a task id and returned as stored."""
     sample = ses.session_stratified_sample(ses.session_summary(_actions(spark, data_dir)), total, seed)
-    path = run_dir(spark, "session_sample_report")
-    append_report(sample, path, uuid.uuid4().hex)
-    return read_back(spark, path, sample.schema.add("task_id", "string")).drop("task_id")
+    return append_report(sample, store_dir(spark, "session_sample_report", store), uuid.uuid4().hex)
 
 
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,20 +99,18 @@ def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.category_action_counts(_actions(spark, data_dir))
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Top ten categories, appended to the category report with a task id."""
     top = cat.top_categories(cat.category_action_counts(_actions(spark, data_dir)), 10)
-    append_report(top, f"{run_dir(spark, 'category_report')}", uuid.uuid4().hex)
-    return top
+    return append_report(top, store_dir(spark, "category_report", store), uuid.uuid4().hex).orderBy("rank")
 
 
-def category_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_top_sessions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ten busiest sessions per top-ten category, appended to the report."""
     actions = _actions(spark, data_dir)
     top = cat.top_categories(cat.category_action_counts(actions), 10)
     result = cat.category_top_sessions(actions, top, 10)
-    append_report(result, run_dir(spark, "top_session_report"), uuid.uuid4().hex)
-    return result
+    return append_report(result, store_dir(spark, "top_session_report", store), uuid.uuid4().hex)
 
 
 def category_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,17 +123,20 @@ def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ses.page_transition_counts(_actions(spark, data_dir))
 
 
-def page_convert_job(spark: SparkSession, data_dir: str, task_json: str = DEFAULT_TASK) -> DataFrame:
+def page_convert_job(spark: SparkSession, data_dir: str, task_json: str = DEFAULT_TASK,
+                     store: str | None = None) -> DataFrame:
     """Conversion rate of each step of the task's page flow within its dates,
     appended to the conversion report with the task id."""
     task = AnalysisTask.from_json(task_json)
     actions = scan_actions(_actions(spark, data_dir), task.start_date, task.end_date)
     rates = ses.page_conversion_rates(actions, task.page_flow)
-    append_report(rates, run_dir(spark, "page_convert_report"), task.task_id)
-    return rates
+    stored = append_report(rates, store_dir(spark, "page_convert_report", store), task.task_id)
+    steps = F.array(*[F.lit(f"{a}_{b}") for a, b in zip(task.page_flow, task.page_flow[1:])])
+    return stored.orderBy(F.array_position(steps, F.col("step")))
 
 
-def session_analysis_job(spark: SparkSession, data_dir: str, task_json: str = DEFAULT_TASK) -> DataFrame:
+def session_analysis_job(spark: SparkSession, data_dir: str, task_json: str = DEFAULT_TASK,
+                         store: str | None = None) -> DataFrame:
     """The session statistics job of one task.
 
     Sessions within the task's dates are summarised, joined to member profiles
@@ -150,15 +150,14 @@ def session_analysis_job(spark: SparkSession, data_dir: str, task_json: str = DE
     passing = ses.session_filter(ses.session_user_join(ses.session_summary(actions), users), task.criteria)
     passing = passing.persist()
     shares = ses.session_length_distribution(passing)
-    out = run_dir(spark, "session_analysis")
-    append_report(shares, f"{out}/session_aggr_stat", task.task_id)
+    out = store_dir(spark, "session_analysis", store)
+    result = append_report(shares, f"{out}/session_aggr_stat", task.task_id)
     append_report(ses.session_stratified_sample(passing, 1000, seed=7), f"{out}/session_random_extract", task.task_id)
     scoped = ses.filtered_session_actions(actions, passing).persist()
     top = cat.top_categories(cat.category_action_counts(scoped), 10)
     append_report(top, f"{out}/top10_category", task.task_id)
     append_report(cat.category_top_sessions(scoped, top, 10), f"{out}/top10_session", task.task_id)
     scoped.unpersist()
-    result = spark.read.parquet(f"{out}/session_aggr_stat").drop("task_id")
     passing.unpersist()
     return result
 
@@ -197,10 +196,8 @@ def area_top3_product(spark: SparkSession, data_dir: str, start: str = "2024-03-
                                   read_table(spark, data_dir, "product_info"), 3)
 
 
-def area_top3_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_top3_product_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The regional ranking job: replaces the area top-3 result table, rows
     stamped with the task id, and returns the table read back."""
-    out = f"{run_dir(spark, 'area_top3_product')}"
     result = area_top3_product(spark, data_dir).withColumn("task_id", F.lit(uuid.uuid4().hex))
-    replace_snapshot(result, out)
-    return spark.read.parquet(out).drop("task_id")
+    return VersionedTable(spark, store_dir(spark, "area_top3_product", store)).publish(result).drop("task_id")

@@ -13,7 +13,8 @@ from shoplens.operators import calendar as cal
 from shoplens.operators import text as txt
 from shoplens.session import run_dir, use_utc
 from shoplens.sinks.compaction import compact_partitions as compact
-from shoplens.sinks.files import read_back, write_partitions
+from shoplens.sinks.files import read_back
+from shoplens.sinks.loads import LoadTable
 from shoplens.sources import access, service_logs
 from shoplens.sources.tables import ACTION_COLUMNS, read_table
 from shoplens.functions.times import action_ts
@@ -37,33 +38,35 @@ def _load_counts(parsed: DataFrame, name: str):
     return observed, observation
 
 
+def hourly_table(spark: SparkSession, path: str) -> LoadTable:
+    """The access rows of all hourly loads stored at ``path``."""
+    return LoadTable(spark, path, "id int, name string, salary double, time_ms bigint, day string, hour string, "
+                                  "load_time string", "load_time")
+
+
 def hourly_load(spark: SparkSession, lines: DataFrame, path: str, load_time: str) -> dict:
-    """Parse one load and write its accepted rows partitioned by day, hour and
-    load; a rerun replaces only this load's partitions. Returns the load's
+    """Parse one load and write its accepted rows partitioned by load, day and
+    hour; a rerun replaces the load and leaves others. Returns the load's
     total and rejected line counts, taken while writing."""
     parsed, observation = _load_counts(access.access_log_parse(lines), f"load_{uuid.uuid4().hex}")
     accepted = (parsed.where(F.col("reject_reason").isNull())
                 .select("id", "name", "salary", "time_ms", "day", "hour", F.lit(load_time).alias("load_time")))
-    write_partitions(accepted, path, ["day", "hour", "load_time"])
+    hourly_table(spark, path).write(accepted, [load_time], ["day", "hour"], observation)
     counts = observation.get
     log.info("access load %s: %s lines, %s rejected", load_time, counts["total"], counts["rejected"])
-    spark.createDataFrame([(load_time, int(counts["total"]), int(counts["rejected"]))],
-                          "load_time string, total long, rejected long") \
-        .write.mode("append").parquet(f"{path}_load_counts")
     return counts
 
 
 def hourly_parquet_etl(spark: SparkSession, data_dir: str, load_time: str = "2024040100",
                        path: str | None = None) -> DataFrame:
     """The whole access table as one hourly load; returns the load read back.
-    Running it again on the same ``path`` replaces the load's partitions."""
+    Running it again on the same ``path`` replaces the load."""
     use_utc(spark)
     lines = read_table(spark, data_dir, "access_log_lines")
     path = path or run_dir(spark, "access_hourly")
     hourly_load(spark, lines, path, load_time)
-    stored = read_back(spark, path, "id int, name string, salary double, time_ms bigint, day string, "
-                                    "hour string, load_time string")
-    return stored.where(F.col("load_time") == load_time)
+    return hourly_table(spark, path).read(load_time).select(
+        "id", "name", "salary", "time_ms", "day", "hour", "load_time")
 
 
 def cdn_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

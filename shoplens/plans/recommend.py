@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import content, factors, ratings as rt
-from shoplens.session import run_dir, use_utc
-from shoplens.sinks.files import replace_snapshot
+from shoplens.session import store_dir, use_utc
+from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources import commerce as src
 from shoplens.sources.service_logs import rating_log_extract as extract_ratings
 from shoplens.sources.tables import read_table
@@ -18,43 +18,39 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_ratings")
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace a stored collection and return it read back."""
-    path = run_dir(spark, name)
-    replace_snapshot(df, path)
-    return spark.read.parquet(path)
+def _stored(spark: SparkSession, df: DataFrame, name: str, store: str | None) -> DataFrame:
+    """Replace a stored collection by its next version and return it read back."""
+    return VersionedTable(spark, store_dir(spark, name, store)).publish(df)
 
 
-def product_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_catalog_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Catalogue for the recommender, replacing the stored product collection."""
     use_utc(spark)
-    return _stored(spark, src.product_catalog_load(read_table(spark, data_dir, "product_info")), "products")
+    return _stored(spark, src.product_catalog_load(read_table(spark, data_dir, "product_info")), "products", store)
 
 
-def rating_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ratings with typed times, replacing the stored rating collection."""
-    return _stored(spark, src.rating_load(_ratings(spark, data_dir)), "ratings")
+    return _stored(spark, src.rating_load(_ratings(spark, data_dir)), "ratings", store)
 
 
-def product_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_rating_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ratings per product, most rated first; replaces the stored most-rated collection."""
     result = rt.product_rating_counts(_ratings(spark, data_dir))
-    replace_snapshot(result, run_dir(spark, "rate_more_products"))
-    return result
+    return _stored(spark, result, "rate_more_products", store).orderBy(F.col("rating_count").desc(), "product_id")
 
 
-def product_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_monthly_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ratings per month and product, newest month and most rated first; replaces the stored collection."""
     result = rt.product_monthly_counts(_ratings(spark, data_dir))
-    replace_snapshot(result, run_dir(spark, "rate_more_recently_products"))
-    return result
+    return _stored(spark, result, "rate_more_recently_products", store).orderBy(
+        F.col("year_month").desc(), F.col("rating_count").desc(), "product_id")
 
 
-def product_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_average_score(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Mean score per product, best first; also replaces the stored best-average collection."""
     result = rt.product_average_score(_ratings(spark, data_dir))
-    replace_snapshot(result, run_dir(spark, "average_products"))
-    return result
+    return _stored(spark, result, "average_products", store).orderBy(F.col("avg_score").desc_nulls_last(), "product_id")
 
 
 def recent_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +63,12 @@ def item_cooccurrence_similarity(spark: SparkSession, data_dir: str) -> DataFram
     return rt.item_cooccurrence_similarity(_ratings(spark, data_dir), 10)
 
 
-def item_cf_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cf_recommender_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ten most co-rated products per product as one best-first list,
     replacing the stored item-based recommendation collection."""
     ranked = rt.item_cooccurrence_similarity(_ratings(spark, data_dir), 10)
     lists = rt.ranked_lists(ranked, "product_id", "other_id", "sim")
-    return _stored(spark, lists, "item_cf_recs")
+    return _stored(spark, lists, "item_cf_recs", store)
 
 
 def rating_log_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,43 +104,38 @@ def tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "term", "tf", "idf", "weight")
 
 
-def content_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_similarity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Product pairs with tag TF-IDF cosine above 0.6; also replaces the stored
     content-based collection of best-first lists."""
     use_utc(spark)
     pairs = content.content_similarity(content.tag_tfidf(read_table(spark, data_dir, "product_info")), 0.6)
-    path = run_dir(spark, "content_pairs")
-    replace_snapshot(pairs, path)
-    pairs = spark.read.parquet(path)
+    pairs = _stored(spark, pairs, "content_pairs", store)
     ranked = pairs.withColumn("rank", F.row_number().over(
         Window.partitionBy("product_id").orderBy(F.col("score").desc(), F.col("other_id"))))
-    replace_snapshot(rt.ranked_lists(ranked, "product_id", "other_id", "score"), run_dir(spark, "content_recs"))
+    _stored(spark, rt.ranked_lists(ranked, "product_id", "other_id", "score"), "content_recs", store)
     return pairs
 
 
-def als_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_user_recs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Explicit ALS (rank 5, 10 iterations, reg 0.001): each user's top 20
     products. Stores the user lists and the product factor similarities."""
     scored = src.scored_ratings(_ratings(spark, data_dir))
     model, users, products, indexed = factors.train_als(scored, 5, 10, 0.001)
     recs = factors.user_recommendations(model, users, products, 20)
-    out = run_dir(spark, "als")
-    replace_snapshot(recs, f"{out}/user_recs_rows")
-    replace_snapshot(rt.ranked_lists(spark.read.parquet(f"{out}/user_recs_rows"), "user_id", "product_id", "score"),
-                     f"{out}/user_recs")
-    replace_snapshot(factors.factor_similarity(factors.product_factors(model, products), 0.6),
-                     f"{out}/product_sims")
+    stored = _stored(spark, recs, "user_recs_rows", store)
+    _stored(spark, rt.ranked_lists(stored, "user_id", "product_id", "score"), "user_recs", store)
+    _stored(spark, factors.factor_similarity(factors.product_factors(model, products), 0.6), "product_sims", store)
     indexed.unpersist()
-    return spark.read.parquet(f"{out}/user_recs_rows")
+    return stored
 
 
-def factor_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_similarity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Product pairs whose ALS factor cosine exceeds 0.6, replacing the stored
     product similarity collection."""
     scored = src.scored_ratings(_ratings(spark, data_dir))
     model, _, products, indexed = factors.train_als(scored, 5, 10, 0.001)
     sims = factors.factor_similarity(factors.product_factors(model, products), 0.6)
-    result = _stored(spark, sims, "product_sims")
+    result = _stored(spark, sims, "product_sims", store)
     indexed.unpersist()
     return result
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import ads as ad_ops
 from shoplens.operators.monitoring import ALERT_KEYWORDS
+from shoplens.operators.ratings import similarity_edges
 from shoplens.session import run_dir, use_utc
+from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.ads import parse_ad_clicks
 from shoplens.sources.tables import read_stream, read_table
 from shoplens.streaming import ads, calls, logs, recommend
@@ -90,7 +92,11 @@ def call_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user recommendation lists refreshed by rating events in the logs."""
-    ratings = read_table(spark, data_dir, "product_ratings")
-    return recommend.online_recommendations(spark, _stream(spark, data_dir, "service_log_lines"), ratings,
-                                            run_dir(spark, "online_recs"))
+    """Per-user recommendation lists refreshed by rating events in the logs, from
+    product similarities that are stored before the stream starts."""
+    def ratings() -> DataFrame:
+        return read_table(spark, data_dir, "product_ratings")
+
+    out = run_dir(spark, "online_recs")
+    edges = VersionedTable(spark, f"{out}/similar_products").publish(similarity_edges(ratings()))
+    return recommend.online_recommendations(spark, _stream(spark, data_dir, "service_log_lines"), ratings, edges, out)

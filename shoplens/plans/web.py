@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.ids import extend_dimension
+from shoplens.functions.text import is_blank
 from shoplens.operators import calls as call_ops
 from shoplens.operators import web as ops
-from shoplens.session import run_dir, use_utc
-from shoplens.sinks.files import read_back, write_partitions
+from shoplens.session import run_dir, store_dir, use_utc
+from shoplens.sinks.files import read_back
+from shoplens.sinks.loads import LoadTable
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.tables import read_table
 from shoplens.sources.tracking import split_tracking_line, tracking_log_parse as parse, with_params
 
 RUN_DATE = "2024-03-20"
 STORE_DAY = "2024-03-15"
+NO_TIME = "unknown"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +36,12 @@ def tracking_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity of every line; invalid lines also go to a quarantine folder."""
+    """Validity of every line, stored apart: the invalid lines are the quarantine."""
     split = with_params(split_tracking_line(_lines(spark, data_dir)))
     checked = ops.event_validate(split)
-    path = run_dir(spark, "tracking_quarantine")
-    checked.where(~F.col("valid")).select("line").write.mode("overwrite").parquet(path)
-    return checked
+    path = run_dir(spark, "checked_tracking_lines")
+    checked.write.partitionBy("valid").parquet(path)
+    return read_back(spark, path, checked.schema).select("line", "valid")
 
 
 def gap_sessionize(spark: SparkSession, data_dir: str, gap_seconds: int = 360) -> DataFrame:
@@ -64,62 +67,67 @@ def user_agent_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_event_store(spark: SparkSession, data_dir: str, ranges: DataFrame | None = None,
                       day: str = STORE_DAY, store: str | None = None) -> DataFrame:
-    """Store one day's valid events, partitioned by day: the day's partition is
-    replaced, other days stay. Invalid lines go to quarantine. Stored rows gain
-    country (from ``ranges``, when given) and browser and OS from the agent
-    before it is dropped. Returns the day read back."""
-    split = with_params(split_tracking_line(_lines(spark, data_dir)))
-    checked = split.withColumn("valid", (F.col("n_fields") == 3) & F.col("has_query") & ops.valid_event())
-    checked = checked.persist()
+    """Store one day's valid events with country (from ``ranges``, when given),
+    browser and operating system. A rerun replaces the day, even by nothing;
+    other days stay. The day's invalid lines go to quarantine, and those
+    without a readable time to a part of their own. Returns the day read back."""
     store = store or run_dir(spark, "tracking_events")
-    checked.where(~F.coalesce(F.col("valid"), F.lit(False))).select("line").write.mode("append").parquet(
-        f"{store}_quarantine/day={day}")
-    valid = checked.where(F.col("valid"))
-    events = ops.daily_events(valid, day)
-    agents = (valid.select("server_ms", F.col("params")["u_ud"].alias("visitor"), ops.param("b_iev").alias("agent"))
-              .groupBy("server_ms", "visitor").agg(F.min("agent").alias("agent")))
-    labels = ops.user_agent_enrich(agents.select(F.col("agent").alias("user_agent")), "user_agent")
-    enriched = (events.join(agents, ["server_ms", "visitor"], "left")
-                .join(labels, F.col("agent") == F.col("user_agent"), "left").drop("user_agent", "agent"))
+    lines = split_tracking_line(_lines(spark, data_dir))
+    part = F.when(F.col("server_ms").isNull(), NO_TIME).when(ops.in_day(F.col("server_ms"), day), day)
+    split = with_params(lines.where(part.isNotNull()))
+    valid = (F.col("n_fields") == 3) & F.col("has_query") & ops.valid_event()
+    checked = split.withColumn("valid", F.coalesce(valid, F.lit(False))).persist()
+    event_quarantine(spark, store).write(checked.where(~F.col("valid")).select("line", part.alias("day")), [day, NO_TIME])
+    events = ops.daily_events(checked.where(F.col("valid")), day)
+    name, version = ops.browser_of(F.col("agent"))
+    known = ~is_blank(F.col("agent"))
+    labels = {"browser_name": name, "browser_version": version, "os_name": ops.os_of(F.col("agent"))}
+    events = events.withColumns({c: F.when(known, label) for c, label in labels.items()}).drop("agent")
     if ranges is not None:
-        enriched = ops.ip_geo_enrich(enriched, ranges.select("start_ip", "end_ip", "country"))
+        events = ops.ip_geo_enrich(events, ranges.select("start_ip", "end_ip", "country"))
     else:
-        enriched = enriched.withColumn("country", F.lit(None).cast("string"))
-    rows = enriched.withColumn("day", F.lit(day))
-    write_partitions(rows, store, ["day"])
+        events = events.withColumn("country", F.lit(None).cast("string"))
+    event_table(spark, store).write(events.withColumn("day", F.lit(day)), [day])
     checked.unpersist()
-    stored = read_back(spark, store, rows.schema).where(F.col("day") == day)
-    return stored.select("server_ms", "ip", "visitor", "event", "params")
+    return event_table(spark, store).read(day).select("server_ms", "ip", "visitor", "event", "params")
+
+
+def event_table(spark: SparkSession, store: str) -> LoadTable:
+    """The valid events stored at ``store``, by day."""
+    return LoadTable(spark, store, "server_ms bigint, ip string, visitor string, event string, params map<string,string>, "
+                                   "browser_name string, browser_version string, os_name string, country string, day string", "day")
 
 
-def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def event_quarantine(spark: SparkSession, store: str) -> LoadTable:
+    """The invalid lines kept beside the events of ``store``, by day."""
+    return LoadTable(spark, f"{store}_quarantine", "line string, day string", "day")
+
+
+def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE,
+                          store: str | None = None) -> DataFrame:
     """New users per period, platform and version. Both KPIs (platform and
     browser) are counted in one scan; the run's date, platform and KPI
     dimensions get stable ids and the statistics rows are upserted by key into
-    a versioned table. Returns the platform KPI."""
-    launches = ops.launch_events(_parsed(spark, data_dir))
-    kpis = ops.new_user_kpis(launches, run_date).persist()
-    out_browser = run_dir(spark, "new_install_user_browser")
-    kpis.where(F.col("kpi") == "browser").drop("kpi", "version").write.mode("overwrite").parquet(out_browser)
-    stats = kpis.where(F.col("kpi") == "platform").select("period", "period_start", "platform", "version",
-                                                          "new_users").persist()
-    out = run_dir(spark, "new_install_user")
-    platforms = extend_dimension(None, stats.select("platform", "version"), ["platform", "version"])
-    dates = extend_dimension(None, stats.select("period", "period_start"), ["period", "period_start"])
-    names = extend_dimension(None, spark.createDataFrame([("new_install_user",)], "kpi string"), ["kpi"])
-    platforms.write.mode("overwrite").parquet(f"{out}/dimension_platform")
-    dates.write.mode("overwrite").parquet(f"{out}/dimension_date")
-    names.write.mode("overwrite").parquet(f"{out}/dimension_kpi")
-    keyed = (stats.join(spark.read.parquet(f"{out}/dimension_platform").withColumnRenamed("id", "platform_id"),
-                        ["platform", "version"])
-             .join(spark.read.parquet(f"{out}/dimension_date").withColumnRenamed("id", "date_id"),
-                   ["period", "period_start"])
-             .withColumn("kpi_id", F.lit(1)))
+    a versioned table. Returns the platform KPI of the run's periods."""
+    out = store_dir(spark, "new_install_user", store)
+    kpis = ops.new_user_kpis(ops.launch_events(_parsed(spark, data_dir)), run_date).persist()
+    VersionedTable(spark, f"{out}/stats_browser").publish(kpis.where(F.col("kpi") == "browser").drop("kpi", "version"))
+    stats = kpis.where(F.col("kpi") == "platform").select("period", "period_start", "platform", "version", "new_users")
+
+    def dimension(name: str, keys: DataFrame, columns: list[str]) -> DataFrame:
+        table = VersionedTable(spark, f"{out}/dimension_{name}")
+        return table.publish(extend_dimension(table.read(), keys, columns)).withColumnRenamed("id", f"{name}_id")
+
+    names = dimension("kpi", spark.createDataFrame([("new_install_user",)], "kpi string"), ["kpi"])
+    keyed = (stats.join(dimension("platform", stats, ["platform", "version"]), ["platform", "version"])
+             .join(dimension("date", stats, ["period", "period_start"]), ["period", "period_start"])
+             .withColumn("kpi_id", F.lit(names.where(F.col("kpi") == "new_install_user").first().kpi_id)))
     table = VersionedTable(spark, f"{out}/stats_user")
     call_ops.merge_into_versions(spark, table, keyed, ["platform_id", "date_id", "kpi_id"], "replace")
-    stats.unpersist()
     kpis.unpersist()
-    return table.read().select("period", "period_start", "platform", "version", "new_users")
+    periods = spark.createDataFrame(ops.run_periods(run_date), "period string, period_start date")
+    return (table.read().join(periods, ["period", "period_start"], "left_semi")
+            .select("period", "period_start", "platform", "version", "new_users"))
 
 
 def new_users_by_browser(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -131,13 +139,14 @@ def new_users_by_browser(spark: SparkSession, data_dir: str, run_date: str = RUN
     return ops.new_user_counts(labelled, run_date, ["platform", "browser_name", "browser_version"])
 
 
-def dimension_key_resolve(spark: SparkSession, data_dir: str, existing: DataFrame | None = None) -> DataFrame:
+def dimension_key_resolve(spark: SparkSession, data_dir: str, existing: DataFrame | None = None,
+                          store: str | None = None) -> DataFrame:
     """Platform dimension with stable ids, written as a new version so that
-    existing ids never change."""
+    existing ids (of ``existing``, or else of ``store``) never change."""
     keys = ops.platform_keys(_parsed(spark, data_dir))
-    table = VersionedTable(spark, run_dir(spark, "dimension_platform"))
-    table.write(extend_dimension(existing, keys, ["platform", "version"]), 1)
-    return table.read().select(F.col("id").cast("int").alias("id"), "platform", "version")
+    table = VersionedTable(spark, store_dir(spark, "dimension_platform", store))
+    known = table.read() if existing is None else existing
+    return table.publish(extend_dimension(known, keys, ["platform", "version"])).select(F.col("id").cast("int").alias("id"), "platform", "version")
 
 
 def column_filter_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,5 +61,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, job: str, store: str | None = None) -> str:
+    """The folder of a job's results: under ``store``, where runs build on
+    earlier ones, or without it a fresh folder for this run."""
+    return f"{store.rstrip('/')}/{job}" if store else run_dir(spark, job)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

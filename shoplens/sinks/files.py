@@ -33,33 +33,12 @@ def read_back(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> D
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def append_report(df: DataFrame, path: str, task_id: str, fmt: str = "parquet") -> None:
-    """Append a result to a report table, each row stamped with the run's task id."""
-    df.withColumn("task_id", F.lit(task_id)).write.mode("append").format(fmt).save(path)
-
-
-def replace_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a whole result collection (nested lists included)."""
-    df.write.mode("overwrite").format(fmt).save(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                     fmt: str = "parquet", replace_touched: bool = True,
-                     sort_cols: list[str] | None = None) -> None:
-    """Write partitioned files. With ``replace_touched`` only the partitions
-    present in ``df`` are replaced (dynamic partition overwrite); others stay.
-    Rows are rebalanced on the partition columns first, so adaptive execution
-    merges small partitions into one file and splits large ones."""
-    if sort_cols:
-        df = df.repartitionByRange(*partition_cols, *sort_cols).sortWithinPartitions(*partition_cols, *sort_cols)
-    else:
-        df = df.hint("rebalance", *partition_cols)
-    writer = df.write.format(fmt).partitionBy(*partition_cols)
-    if replace_touched:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.save(path)
+def append_report(df: DataFrame, path: str, task_id: str, fmt: str = "parquet") -> DataFrame:
+    """Append a result to a report table, each row stamped with the run's task
+    id. Returns the run's rows as stored."""
+    stamped = df.withColumn("task_id", F.lit(task_id))
+    stamped.write.mode("append").format(fmt).save(path)
+    return read_back(df.sparkSession, path, stamped.schema, fmt).where(F.col("task_id") == task_id).drop("task_id")
 
 
 def jdbc_report_append(df: DataFrame, url: str, table: str, task_id: str | None = None,

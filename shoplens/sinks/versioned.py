@@ -47,6 +47,13 @@ class VersionedTable:
         prior = self.latest_version(before=version)
         return None if prior is None else self.read(prior)
 
+    def publish(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it read back."""
+        taken = [int(n[1:]) for n in list_children(self.spark, self.root) if n.startswith("v") and n[1:].isdigit()]
+        version = 1 + max(taken, default=0)
+        self.write(df, version)
+        return self.read(version)
+
     def write(self, df: DataFrame, version: int, partition_cols: list[str] | None = None) -> None:
         writer = df.write.mode("overwrite").format(self.fmt)
         if partition_cols:

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sinks.batchlog import BatchLog
 from shoplens.sinks.compaction import compact_partitions, partition_bytes
-from shoplens.sinks.files import append_report, read_back, replace_snapshot
+from shoplens.sinks.files import append_report, read_back
 from shoplens.sinks.versioned import VersionedTable
 
 
@@ -36,9 +36,9 @@ def test_reports_and_snapshots(spark, tmp_path):
     append_report(df, str(tmp_path / "r"), "task-a")
     append_report(df, str(tmp_path / "r"), "task-b")
     assert sorted(r.task_id for r in spark.read.parquet(str(tmp_path / "r")).collect()) == ["task-a", "task-b"]
-    replace_snapshot(df, str(tmp_path / "s"))
-    replace_snapshot(df.union(df), str(tmp_path / "s"))
-    assert spark.read.parquet(str(tmp_path / "s")).count() == 2
+    table = VersionedTable(spark, str(tmp_path / "s"))
+    table.publish(df)
+    assert table.publish(df.union(df)).count() == 2 and table.read().count() == 2
     assert read_back(spark, str(tmp_path / "missing"), "x int").count() == 0
 
 

@@ -189,7 +189,7 @@ def test_online_recommendations_match_batch_composition(spark, sf001, tmp_path):
     lines = spark.readStream.schema("host string, service string, line_no bigint, line string").parquet(src)
     ratings = spark.read.parquet(f"{sf001}/product_ratings.parquet")
     got = {r.user_id: [(e.product_id, round(e.score, 9)) for e in r.recs]
-           for r in recommend.online_recommendations(spark, lines, ratings, str(tmp_path / "o")).collect()}
+           for r in recommend.online_recommendations(spark, lines, lambda: ratings, rt.similarity_edges(ratings), str(tmp_path / "o")).collect()}
     triggers = recommend.latest_triggers(rating_log_extract(spark.read.parquet(f"{sf001}/service_log_lines.parquet")))
     scores = rt.online_scores(triggers, ratings).join(triggers.select("host", "service", "line_no", "user_id"),
                                                       ["host", "service", "line_no"]).collect()

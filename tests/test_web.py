@@ -175,7 +175,11 @@ def test_daily_store_replaces_only_its_day(spark, sf001, tmp_path):
     again = web.daily_event_store(spark, sf001, day="2024-03-15", store=store).count()
     days = {r.day for r in spark.read.parquet(store).select(F.col("day").cast("string")).distinct().collect()}
     assert first == again and {"2024-03-15", "2024-03-16"} <= days
-    stored = spark.read.parquet(store).where(F.col("day") == "2024-03-15")
+    stored = web.event_table(spark, store).read("2024-03-15")
+    # Two labels and a country come with the agent and the address.
+    assert stored.where("browser_name is not null and os_name is not null").count() > 0
+    held = web.event_quarantine(spark, store).read().groupBy("line").agg(F.count_distinct("day").alias("days"))
+    assert held.where("days > 1").isEmpty() and not held.isEmpty()
     assert stored.where(F.map_contains_key("params", "b_iev")).count() == 0
 
 
