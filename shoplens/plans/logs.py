@@ -38,6 +38,15 @@ def _load_counts(parsed: DataFrame, name: str):
     return observed, observation
 
 
+def _line_counts(observation: Observation, lines: DataFrame, stored: DataFrame) -> dict:
+    """Total and rejected lines of a load. Spark may drop what it observed of a
+    plan without results; no line was accepted then."""
+    if stored.isEmpty():
+        n = lines.count()
+        return {"total": n, "rejected": n}
+    return observation.get
+
+
 def hourly_table(spark: SparkSession, path: str) -> LoadTable:
     """The access rows of all hourly loads stored at ``path``."""
     return LoadTable(spark, path, "id int, name string, salary double, time_ms bigint, day string, hour string, "
@@ -51,8 +60,9 @@ def hourly_load(spark: SparkSession, lines: DataFrame, path: str, load_time: str
     parsed, observation = _load_counts(access.access_log_parse(lines), f"load_{uuid.uuid4().hex}")
     accepted = (parsed.where(F.col("reject_reason").isNull())
                 .select("id", "name", "salary", "time_ms", "day", "hour", F.lit(load_time).alias("load_time")))
-    hourly_table(spark, path).write(accepted, [load_time], ["day", "hour"], observation)
-    counts = observation.get
+    table = hourly_table(spark, path)
+    table.write(accepted, [load_time], ["day", "hour"], lambda stored: _line_counts(observation, lines, stored))
+    counts = table.runs().where(F.col("load") == load_time).first().asDict()
     log.info("access load %s: %s lines, %s rejected", load_time, counts["total"], counts["rejected"])
     return counts
 
@@ -79,18 +89,18 @@ def cdn_orc_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted CDN lines written as ORC partitioned by d, h and m5; total and
     rejected counts are taken from the data while writing and logged."""
     use_utc(spark)
-    parsed, observation = _load_counts(access.cdn_log_parse(read_table(spark, data_dir, "cdn_log_lines")),
-                                       f"cdn_{uuid.uuid4().hex}")
+    lines = read_table(spark, data_dir, "cdn_log_lines")
+    parsed, observation = _load_counts(access.cdn_log_parse(lines), f"cdn_{uuid.uuid4().hex}")
     path = run_dir(spark, "cdn_orc")
     (parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
      .hint("rebalance", "d", "h", "m5")
      .write.mode("overwrite").partitionBy("d", "h", "m5").orc(path))
-    counts = observation.get
+    stored = read_back(spark, path, "time_ms bigint, domain string, path string, response_size bigint, "
+                                    "request_size bigint, use_time int, d string, h string, m5 string", "orc")
+    counts = _line_counts(observation, lines, stored)
     log.info("cdn load: %s lines, %s rejected", counts["total"], counts["rejected"])
     spark.createDataFrame([(int(counts["total"]), int(counts["rejected"]))], "total long, rejected long") \
         .write.mode("overwrite").parquet(f"{path}_counts")
-    stored = read_back(spark, path, "time_ms bigint, domain string, path string, response_size bigint, "
-                                    "request_size bigint, use_time int, d string, h string, m5 string", "orc")
     return stored.select("time_ms", "domain", "path", "response_size", "request_size", "use_time", "d", "h", "m5")
 
 

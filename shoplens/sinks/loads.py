@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sinks.files import read_back
@@ -26,13 +27,14 @@ class LoadTable:
         self.spark, self.path, self.schema, self.load_col = spark, path.rstrip("/"), schema, load_col
 
     def write(self, rows: DataFrame, loads: list[str], partition_cols: list[str] | None = None,
-              counts: Observation | None = None) -> None:
-        """Store ``rows`` as all there is of ``loads``. ``counts`` observes
-        ``total`` and ``rejected`` while the rows are written."""
+              counts: Callable[[DataFrame], dict] | None = None) -> None:
+        """Store ``rows`` as all there is of ``loads``. ``counts`` takes the stored
+        rows and returns the ``total`` and ``rejected`` lines to list."""
         run, folders = uuid.uuid4().hex, [self.load_col, *(partition_cols or [])]
         (rows.withColumn("run", F.lit(run)).hint("rebalance", *folders)
          .write.mode("append").partitionBy(self.load_col, "run", *(partition_cols or [])).parquet(self.path))
-        seen = counts.get if counts else {}
+        stored = read_back(self.spark, self.path, f"{self.schema}, run string").where(F.col("run") == run)
+        seen = counts(stored) if counts else {}
         done = [(load, run, time.time_ns(), seen.get("total"), seen.get("rejected")) for load in loads]
         self.spark.createDataFrame(done, RUNS).write.mode("append").parquet(f"{self.path}_runs")
 
