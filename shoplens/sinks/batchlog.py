@@ -6,6 +6,11 @@ so replays change nothing, and a batch costs what it touches rather than the
 size of the table. The table *as of* batch ``n`` is read from the batches up
 to ``n``: the newest row per key for running totals, the sum per key for
 partial counts.
+
+Partial counts are folded now and then into a snapshot with one row per key,
+beside the log in ``<root>_folded``. Totals then read the newest snapshot and the
+batches after it. Folders of older batches stay until the owner of the storage
+removes them.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sinks.files import path_exists
+from shoplens.sinks.versioned import VersionedTable
 
 
 class BatchLog:
@@ -22,6 +28,7 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_cols = partition_cols or []
+        self.folded = VersionedTable(spark, f"{self.root}_folded")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         writer = df.write.mode("overwrite")
@@ -51,8 +58,19 @@ class BatchLog:
     def totals(self, keys: list[str], value: str, before: int | None = None,
                where: F.Column | None = None) -> DataFrame:
         """The sum of the logged partial values per key."""
-        return (self.rows(before, where).groupBy(*keys)
-                .agg(F.sum(value).cast("bigint").alias(value)))
+        rows = self.rows(before, where)
+        version = self.folded.latest_version(None if before is None else before + 1)
+        if version is not None:
+            snapshot = self.folded.read(version, self.schema)
+            rows = (rows.where(F.col("batch_id") >= version).select(*keys, value)
+                    .unionByName((snapshot if where is None else snapshot.where(where)).select(*keys, value)))
+        return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+    def fold(self, keys: list[str], value: str, before: int) -> None:
+        """Store the totals of all batches before ``before`` as a snapshot. Those
+        batches are complete, so a snapshot that exists already is the same."""
+        if before not in self.folded.versions():
+            self.folded.write(self.totals(keys, value, before), before, self.partition_cols)
 
     def latest_groups(self, group_keys: list[str], before: int | None = None) -> DataFrame:
         """All rows of the newest batch that wrote each group."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import ads as ops
 from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.ads import CLICK_COLUMNS, parse_ad_clicks
-from shoplens.streaming.runner import log_handler, run_until_done
+from shoplens.streaming.runner import FOLD_EVERY, run_counts, run_until_done
 
 CLICK_SCHEMA = "arrival_ts timestamp, event_ts timestamp, province string, city string, user_id bigint, ad_id bigint"
 USER_COUNTS_SCHEMA = "user_id bigint, ad_id bigint, click_count bigint, day string"
@@ -39,9 +39,8 @@ def _counted(spark: SparkSession, log_stream: DataFrame, out: str, name: str, sc
     """Log ``count`` of every batch's clicks and return the totals per key."""
     log = BatchLog(spark, f"{out}/{name}", schema, [day])
     columns = [c.split()[0] for c in schema.split(", ")]
-    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", output_mode="append", trigger=trigger,
-                   handler=log_handler(log, lambda batch: count(batch).select(*columns)))
-    return log.totals([c for c in columns if c != "click_count"], "click_count")
+    return run_counts(parse_ad_clicks(log_stream), f"{out}/_checkpoint", log, [c for c in columns if c != "click_count"],
+                      "click_count", count, trigger)
 
 
 def user_ad_daily_counts(spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None) -> DataFrame:
@@ -85,6 +84,8 @@ def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, thre
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = bans.rows(before=batch_id).drop("batch_id")
+        if batch_id and batch_id % FOLD_EVERY == 0:
+            counts.fold(["day", "user_id", "ad_id"], "click_count", batch_id)
         days = [r["day"] for r in batch.select(ops.event_day().alias("day")).distinct().collect()]
         prior = counts.totals(["day", "user_id", "ad_id"], "click_count", before=batch_id, where=F.col("day").isin(days))
         counted, banned = ops.blacklist_step(batch, prior, before, threshold, delta=True)

@@ -3,41 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators import calls as ops
-from shoplens.sinks.files import path_exists
+from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.calls import call_record_parse
 from shoplens.streaming.runner import run_until_done
 
 
+def ingested_calls(spark: SparkSession, store: str) -> DataFrame:
+    """All ingested calls, each once. Filters on month and bucket reach the scan."""
+    rows = BatchLog(spark, store, ops.STORE_SCHEMA).rows()
+    return rows.select("bucket", "month", "caller", "call_time", "callee", "flag", "duration").distinct()
+
+
 def call_stream_ingest(spark: SparkSession, line_stream: DataFrame, store: str, checkpoint: str,
                        trigger: str | None = None) -> DataFrame:
-    """Parse call lines, add callee mirrors and append new rows to the store
-    partitioned by month and bucket. Each batch is de-duplicated and checked
-    against the store partitions it touches only, so a replayed batch adds
-    nothing and old months are never re-read."""
-    parsed = call_record_parse(line_stream)
-    mirrored = ops.call_mirror(parsed)
-    month = ops.call_month(F.col("call_time"))
-    rows = mirrored.select(ops.call_bucket(F.col("caller"), month).alias("bucket"), month.alias("month"),
-                           "caller", "call_time", "callee", "flag", "duration")
+    """Parse call lines, add callee mirrors and store them by month and bucket.
 
+    A batch writes its own folder and reads no stored calls. Calls that come again
+    in a later batch collapse when the store is read, and a replayed batch
+    replaces its folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(ops.STORE_KEY).persist()
-        touched = [(r.month, r.bucket) for r in fresh.select("month", "bucket").distinct().collect()]
-        if path_exists(spark, store) and touched:
-            in_touched = F.lit(False)
-            for month, bucket in touched:
-                in_touched = in_touched | (F.col("month").eqNullSafe(month) & F.col("bucket").eqNullSafe(bucket))
-            existing = ops.read_call_store(spark, store).where(in_touched).select(*ops.STORE_KEY)
-            same = [fresh[c].eqNullSafe(existing[c]) for c in ops.STORE_KEY]
-            fresh_rows = fresh.join(existing, same, "left_anti")
-        else:
-            fresh_rows = fresh
-        ops.write_call_store(fresh_rows, store, mode="append")
-        fresh.unpersist()
-    run_until_done(rows, checkpoint, handler=handle, output_mode="append",
+        ops.write_call_store(ops.call_store_rows(batch), f"{store}/batch_id={batch_id}")
+
+    run_until_done(ops.call_mirror(call_record_parse(line_stream)), checkpoint, handler=handle, output_mode="append",
                    trigger=trigger)
-    return ops.read_call_store(spark, store).select("bucket", "month", "caller", "call_time", "callee", "flag",
-                                                    "duration")
+    return ingested_calls(spark, store)

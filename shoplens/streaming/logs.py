@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import monitoring as ops
 from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.service_logs import service_log_records
-from shoplens.streaming.runner import ReloadingTable, log_handler, run_until_done
+from shoplens.streaming.runner import ReloadingTable, run_counts, run_until_done
 
 RECORD_SCHEMA = "host string, service string, line_no bigint, log_ts timestamp, level string, info string"
 
@@ -28,9 +28,9 @@ def log_level_window_counts(spark: SparkSession, line_stream: DataFrame, out: st
     logs its own counts, so late records still count in their windows."""
     log = BatchLog(spark, f"{out}/level_counts", "window_start timestamp, window_end timestamp, host string, "
                                                  "level string, record_count bigint")
-    run_until_done(service_log_records(line_stream), f"{out}/_checkpoint", output_mode="append", trigger=trigger,
-                   handler=log_handler(log, lambda batch: ops.level_window_counts(batch, size, slide)))
-    return log.totals(["window_start", "window_end", "host", "level"], "record_count")
+    return run_counts(service_log_records(line_stream), f"{out}/_checkpoint", log,
+                      ["window_start", "window_end", "host", "level"], "record_count",
+                      lambda batch: ops.level_window_counts(batch, size, slide), trigger)
 
 
 def alert_keyword_counts(spark: SparkSession, line_stream: DataFrame, keywords_path: str, out: str,
@@ -46,10 +46,8 @@ def alert_keyword_counts(spark: SparkSession, line_stream: DataFrame, keywords_p
     def prepare(batch: DataFrame) -> DataFrame:
         words = [r.keyword for r in keywords.get().collect()]
         return ops.keyword_window_counts(batch, words, size, slide)
-    run_until_done(service_log_records(line_stream), f"{out}/_checkpoint",
-                   handler=log_handler(log, prepare), output_mode="append",
-                   trigger=trigger)
-    return log.totals(["window_start", "window_end", "host", "keyword"], "match_count")
+    return run_counts(service_log_records(line_stream), f"{out}/_checkpoint", log,
+                      ["window_start", "window_end", "host", "keyword"], "match_count", prepare, trigger)
 
 
 def metric_series_sink(spark: SparkSession, line_stream: DataFrame, out: str, keywords: list[str] | None = None,
@@ -65,7 +63,5 @@ def metric_series_sink(spark: SparkSession, line_stream: DataFrame, out: str, ke
     def prepare(batch: DataFrame) -> DataFrame:
         return ops.metric_series(ops.level_window_counts(batch, size, slide),
                                  ops.keyword_window_counts(batch, words, size, slide))
-    run_until_done(service_log_records(line_stream), f"{out}/_checkpoint",
-                   handler=log_handler(log, prepare), output_mode="append",
-                   trigger=trigger)
-    return log.totals(["measurement", "time", "host", "tag"], "value")
+    return run_counts(service_log_records(line_stream), f"{out}/_checkpoint", log,
+                      ["measurement", "time", "host", "tag"], "value", prepare, trigger)

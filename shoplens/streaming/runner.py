@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sinks.batchlog import BatchLog
 
+#: Micro-batches after which logged counts are folded into one row per key.
+FOLD_EVERY = 100
+
 
 def start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "update", sink_path: str | None = None, available_now: bool = True,
@@ -37,11 +40,16 @@ def run_until_done(stream: DataFrame, checkpoint: str, trigger: str | None = Non
         raise query.exception()
 
 
-def log_handler(log: BatchLog, prepare: Callable[[DataFrame], DataFrame]):
-    """foreachBatch handler: write the batch's prepared rows to its log folder."""
+def run_counts(stream: DataFrame, checkpoint: str, log: BatchLog, keys: list[str], value: str,
+               count: Callable[[DataFrame], DataFrame], trigger: str | None = None,
+               fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Log ``count`` of every micro-batch and return the sum of ``value`` per key."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(prepare(batch), batch_id)
-    return handle
+        if batch_id and batch_id % fold_every == 0:
+            log.fold(keys, value, batch_id)
+        log.write(count(batch).select(*keys, value), batch_id)
+    run_until_done(stream, checkpoint, handler=handle, output_mode="append", trigger=trigger)
+    return log.totals(keys, value)
 
 
 class ReloadingTable:

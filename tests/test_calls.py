@@ -62,3 +62,17 @@ def test_fact_merge_modes(spark):
     keep = {tuple(r) for r in ops.fact_merge(old, new, ["k"], "keep").collect()}
     replace = {tuple(r) for r in ops.fact_merge(old, new, ["k"], "replace").collect()}
     assert keep == {("p", 1), ("q", 2), ("r", 30)} and replace == {("p", 1), ("q", 20), ("r", 30)}
+
+
+def test_calls_repeated_in_later_batches_collapse(spark, tiny, tmp_path):
+    from shoplens.streaming.calls import call_stream_ingest
+    lines = spark.read.parquet(f"{tiny}/call_log.parquet").limit(20)
+    # A made-up caller whose number ends in no four digits.
+    odd = lines.limit(1).withColumn("line", F.regexp_replace("line", r"^[^,]*", "hidden"))
+    want = None
+    for _ in range(2):
+        lines.union(odd).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+        got = sorted(map(str, call_stream_ingest(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt")).collect()))
+        assert got and (want is None or got == want)
+        want = got

@@ -17,6 +17,24 @@ def test_batch_log_replay_overwrites_its_batch(spark, tmp_path):
     assert log.rows(where=F.col("day") == "d2").count() == 1
 
 
+def test_folded_counts_equal_the_log(spark, tmp_path):
+    schema = "k string, v bigint, day string"
+    log = BatchLog(spark, str(tmp_path / "log"), schema, ["day"])
+    for i in range(4):
+        if i % 2 and i > 1:
+            log.fold(["day", "k"], "v", i)
+        log.write(spark.createDataFrame([("a", i, "d1"), (None, 1, f"d{i}")], schema), i)
+    assert log.folded.versions() == [3]
+    log.fold(["day", "k"], "v", 3)  # a replayed batch folds again
+    log.write(spark.createDataFrame([("a", 3, "d1"), (None, 1, "d3")], schema), 3)
+    want = {("d1", "a"): 6, ("d0", None): 1, ("d1", None): 1, ("d2", None): 1, ("d3", None): 1}
+    assert {(r.day, r.k): r.v for r in log.totals(["day", "k"], "v").collect()} == want
+    assert log.folded.read(3).count() == 4
+    assert {(r.k, r.v) for r in log.totals(["day", "k"], "v", before=2, where=F.col("day") == "d1").collect()} == {("a", 1), (None, 1)}
+    log.fold(["day", "k"], "v", 4)
+    assert {(r.day, r.k): r.v for r in log.totals(["day", "k"], "v").collect()} == want
+
+
 def test_empty_log_reads_empty(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "none"), "k string, v bigint")
     assert log.latest(["k"]).count() == 0 and log.totals(["k"], "v").count() == 0
