@@ -52,17 +52,18 @@ def _multiplicity(ratings: DataFrame) -> DataFrame:
 
 
 def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None,
-                     max_items: int = 2048) -> DataFrame:
+                     max_items: int = 2048, distinct: bool = False) -> DataFrame:
     """Item similarity ``co / sqrt(count_a * count_b)`` for every co-rated pair.
 
-    ``co(a, b)`` counts same-user pairs of rating rows. With ``sources`` (a
+    ``co(a, b)`` counts same-user pairs of rating rows, or with ``distinct`` the
+    users who rated both. With ``sources`` (a
     frame with ``product_id``) only pairs whose first product is listed are
     built. Pairs come from a self-join on the user; a user with more than
     ``max_items`` rated products is split over several tasks (their pairs
     grow with the square of the user's products), and pairs are aggregated
     map-side before the shuffle.
     """
-    m = _multiplicity(ratings)
+    m = _multiplicity(ratings.select("user_id", "product_id").distinct() if distinct else ratings)
     left = m if sources is None else m.join(sources.select("product_id").distinct(), "product_id", "left_semi")
     a = left.select("user_id", F.col("product_id").alias("a"), F.col("m").alias("ma"), F.col("n").alias("na"))
     b = m.select("user_id", F.col("product_id").alias("b"), F.col("m").alias("mb"), F.col("n").alias("nb"))
@@ -86,8 +87,10 @@ def top_similar(edges: DataFrame, n: int = 10) -> DataFrame:
             .select("product_id", F.col("rank").cast("int").alias("rank"), "other_id", "co_count", "sim"))
 
 
-def item_cooccurrence_similarity(ratings: DataFrame, n: int = 10) -> DataFrame:
-    return top_similar(similarity_edges(ratings), n)
+def item_cooccurrence_similarity(ratings: DataFrame, n: int = 10, distinct: bool = False) -> DataFrame:
+    """The ``n`` products most often rated together with each product. Repeated
+    ratings count again unless ``distinct``."""
+    return top_similar(similarity_edges(ratings, distinct=distinct), n)
 
 
 def ranked_lists(ranked: DataFrame, key: str, item: str, score: str,
@@ -110,8 +113,14 @@ def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20,
     if edges is None:
         edges = similarity_edges(ratings, triggers.select("product_id"))
     rated = ratings.select("user_id", F.col("product_id").alias("candidate_id")).distinct()
+    # A user who rated r products can lose at most r of the most similar ones, so
+    # the first n + r are enough.
+    by_sim = Window.partitionBy("product_id").orderBy(F.col("sim").desc(), F.col("other_id"))
+    near = edges.select("product_id", F.col("other_id").alias("candidate_id"), "sim", F.row_number().over(by_sim).alias("place"))
+    reach = rated.groupBy("user_id").agg((F.count(F.lit(1)) + n).alias("reach"))
     cand = (triggers.select("host", "service", "line_no", "user_id", "product_id")
-            .join(edges.select("product_id", F.col("other_id").alias("candidate_id"), "sim"), "product_id")
+            .join(reach, "user_id", "left").join(near, "product_id")
+            .where(F.col("place") <= F.coalesce("reach", F.lit(n))).drop("place", "reach")
             .join(rated, ["user_id", "candidate_id"], "left_anti"))
     w = Window.partitionBy("host", "service", "line_no").orderBy(F.col("sim").desc(), F.col("candidate_id"))
     return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

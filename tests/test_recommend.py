@@ -79,3 +79,9 @@ def test_hot_term_split_gives_same_pairs(spark, sf001):
     whole = {(r.product_id, r.other_id) for r in content.content_similarity(weights, 0.6, max_items=10**9).collect()}
     split = {(r.product_id, r.other_id) for r in content.content_similarity(weights, 0.6, max_items=2).collect()}
     assert split == whole and whole
+
+
+def test_repeated_ratings_count_once_when_distinct(spark):
+    rows = spark.createDataFrame([(1, 10), (1, 10), (1, 20), (2, 10)], "user_id long, product_id long")
+    assert {r.co_count for r in rt.item_cooccurrence_similarity(rows).collect()} == {2}
+    assert {(r.co_count, round(r.sim, 6)) for r in rt.item_cooccurrence_similarity(rows, distinct=True).collect()} == {(1, round(0.5 ** 0.5, 6))}
