@@ -144,17 +144,29 @@ def os_of(agent: F.Column) -> F.Column:
     return name.otherwise(F.lit(UNKNOWN))
 
 
+def os_version_of(agent: F.Column) -> F.Column:
+    """The number after the name of the operating system, with dots (``10.15.7``);
+    NULL where the agent gives none."""
+    version = F.lit(None).cast("string")
+    for needle, _ in reversed(OS_RULES):
+        number = F.nullif(F.regexp_extract(agent, _escape(needle) + r" ([0-9]+(?:[._][0-9]+)*)", 1), F.lit(""))
+        version = F.when(F.contains(agent, F.lit(needle)), F.translate(number, "_", ".")).otherwise(version)
+    return version
+
+
 def _escape(text: str) -> str:
     return re.escape(text)
 
 
-def user_agent_enrich(agents: DataFrame, agent_col: str = "user_agent") -> DataFrame:
+def user_agent_enrich(agents: DataFrame, agent_col: str = "user_agent", os_version: bool = False) -> DataFrame:
     """Browser and OS labels per distinct agent (rules are evaluated once per
-    distinct agent, then joined back where needed)."""
+    distinct agent, then joined back where needed); ``os_version`` adds a column
+    of that name."""
     distinct = agents.select(agent_col).where(~is_blank(F.col(agent_col))).distinct()
     name, version = browser_of(F.col(agent_col))
     return distinct.select(agent_col, name.alias("browser_name"), version.alias("browser_version"),
-                           os_of(F.col(agent_col)).alias("os_name"))
+                           os_of(F.col(agent_col)).alias("os_name"),
+                           *[os_version_of(F.col(agent_col)).alias("os_version")] * os_version)
 
 
 def stored_params(params: F.Column) -> F.Column:

@@ -288,3 +288,11 @@ def test_both_kpis_in_one_scan(spark, sf001):
         "period", "period_start", "platform", "browser_name", "browser_version", "new_users").collect()}
     assert platform == {tuple(r) for r in web.new_users_by_platform(spark, sf001).collect()}
     assert browser == {tuple(r) for r in web.new_users_by_browser(spark, sf001).collect()}
+
+
+def test_operating_system_versions(spark):
+    agents = {"Mozilla/5.0 (Macintosh; Intel Mac OS X 10_15_7) Safari/605": "10.15.7", "Mozilla/5.0 (Windows NT 6.1; rv:9)": "6.1",
+              "Mozilla/5.0 (Linux; Android 13; Pixel)": "13", "Mozilla/5.0 (X11; Linux x86_64)": None}
+    rows = spark.createDataFrame([(a,) for a in agents], "user_agent string")
+    assert {r.user_agent: r.os_version for r in ops.user_agent_enrich(rows, os_version=True).collect()} == agents
+    assert "os_version" not in ops.user_agent_enrich(rows).columns
