@@ -41,15 +41,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). Where the
-    session names none, a ``checkpoints`` folder beside the catalog warehouse is
-    registered as the checkpoint folder and used.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``). A local
+    session that names none uses a ``checkpoints`` folder in the catalog
+    warehouse; on a cluster that may be one machine's own disk, so there it is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
