@@ -28,14 +28,17 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
 }
-# A line without any of these words holds no notice.
+# Every notice has one of these words, and the line that holds its first one reports it.
 TRIGGER = r"(?i)licen[sc]e|copyright|permission|redistribut|creative commons"
 #: Share of a notice's words that a block may lack or have besides.
 MAX_DIFFERENCE = 0.15
+#: Characters before and after a line in which a wrapped notice may go on: more than any notice has.
+AROUND = 300
+WORD = re.compile(r"\w+(?:[-.]\w+)*")
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[-.]\w+)*", text.lower())
+    return WORD.findall(text.lower())
 
 
 @lru_cache(maxsize=4)
@@ -46,22 +49,22 @@ def _compressors(templates: tuple[tuple[str, tuple[str, ...]], ...]):
     return plain, made
 
 
-def wording_difference(block: str, notice: str) -> list[str]:
+def wording_difference(block: str, notice: str) -> tuple[list[str], int, int]:
     """Words of ``notice`` that the best place in ``block`` lacks (``-word``) and
-    words found among them instead (``+word``)."""
+    words found among them instead (``+word``); then the place's first and last word."""
     a, b = _words(notice), _words(block)
     same = [m for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks() if m.size]
     if not same:
-        return [f"-{w}" for w in a]
+        return [f"-{w}" for w in a], 0, 0
     kept_a = {i for m in same for i in range(m.a, m.a + m.size)}
     kept_b = {i for m in same for i in range(m.b, m.b + m.size)}
     return [f"-{w}" for i, w in enumerate(a) if i not in kept_a] + [
-        f"+{b[i]}" for i in range(min(kept_b), max(kept_b)) if i not in kept_b]
+        f"+{b[i]}" for i in range(min(kept_b), max(kept_b)) if i not in kept_b], min(kept_b), max(kept_b)
 
 
 @lru_cache(maxsize=10_000)
-def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[str, float, str] | None:
-    """License, saving and wording differences of a block, or None.
+def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[str, float, str, int, int] | None:
+    """License, saving, wording differences, first and last word of the notice in a block, or None.
 
     Licenses are tried in order of the bytes their text saves. The first whose
     notice stands in the block with few differences wins; names and versions
@@ -77,20 +80,40 @@ def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) ->
             return None
         tried = []
         for notice in notices[name]:
-            changed = wording_difference(block, notice)
-            exact = {w.lower() for w in re.findall(r"\w+(?:[-.]\w+)*", notice) if re.search(r"\d|[A-Z]{2}", w)}
+            changed, first, last = wording_difference(block, notice)
+            exact = {w.lower() for w in WORD.findall(notice) if re.search(r"\d|[A-Z]{2}", w)}
             if not any(c[1:] in exact or re.search(r"\d", c) for c in changed) and len(changed) <= MAX_DIFFERENCE * len(_words(notice)):
-                tried.append((len(changed), " ".join(changed)))
+                tried.append((len(changed), " ".join(changed), first, last))
         if tried:
-            return name, round(share, 4), min(tried)[1]
+            return name, round(share, 4), *min(tried)[1:]
+    return None
+
+
+def notice_at(before: str, line: str, after: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[str, float, str, str] | None:
+    """License, saving, wording differences and text of the notice that ``line``
+    holds, or of one wrapped over several lines whose first telling word it holds."""
+    found = identify(line, templates)
+    if found:
+        return *found[:3], line
+    block = f"{before}\n{line}\n{after}"
+    found = identify(block, templates)
+    if not found:
+        return None
+    places = [m.span() for m in WORD.finditer(block)]
+    start, end = places[found[3]][0], places[found[4]][1]
+    telling = re.compile(TRIGGER).search(block, start, end)
+    if telling and len(before) < telling.start() <= len(before) + len(line):
+        return *found[:3], block[start:end]
     return None
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
-    """``doc_id, line_no, license, saved, difference, line`` for every line of
-    ``docs(doc_id, text)`` that holds a license notice.
+    """``doc_id, line_no, license, saved, difference, line`` for every license
+    notice in ``docs(doc_id, text)``.
 
-    ``saved`` is the share of the line's compressed size that the license's text
+    ``line`` is the line that holds the notice; of a notice wrapped over several
+    lines it is the notice, and ``line_no`` that of its first telling word.
+    ``saved`` is the share of the block's compressed size that the license's text
     as a raw dictionary saves, ``difference`` lists the changed words. NULL and
     empty texts have no lines; repeated rows are reported again.
     """
@@ -98,14 +121,21 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
 
     def scan(batches):
         for rows in batches:
-            found = [identify(line, known) for line in rows.column("line").to_pylist()]
+            found = [notice_at(*block, known) for block in zip(*(rows.column(c).to_pylist() for c in ("before", "line", "after")))]
             hits = pa.array([i for i, x in enumerate(found) if x], pa.int64())
-            columns = [pa.array([x[i] for x in found if x], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.string()))]
+            columns = [pa.array([x[i] for x in found if x], kind)
+                       for i, kind in enumerate((pa.string(), pa.float64(), pa.string(), pa.string()))]
             some = rows.take(hits)
-            yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("line_no"), *columns, some.column("line")],
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("line_no"), *columns],
                                              ["doc_id", "line_no", "license", "saved", "difference", "line"])
 
-    lines = (docs.where(F.col("text").rlike(TRIGGER)).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-             .where(F.col("line").rlike(TRIGGER)))
-    return lines.select(F.col("doc_id").cast("long"), "line_no", "line").mapInArrow(
+    def block(i):
+        before = F.array_join(F.slice("lines", F.greatest(i - 3, F.lit(0)) + 1, F.least(i, F.lit(3))), "\n")
+        after = F.array_join(F.slice("lines", i + 2, F.lit(5)), "\n")
+        return F.struct(i.alias("line_no"), F.get("lines", i).alias("line"),
+                        F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after"))
+
+    lines = docs.where(F.col("text").rlike(TRIGGER)).select(F.col("doc_id").cast("long"), F.split("text", "\n", -1).alias("lines"))
+    telling = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(TRIGGER))
+    return lines.select("doc_id", F.inline(F.transform(telling, block))).mapInArrow(
         scan, "doc_id long, line_no int, license string, saved double, difference string, line string")

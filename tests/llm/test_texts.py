@@ -201,6 +201,19 @@ def test_licenses_are_told_apart(spark):
     assert all(r.line_no == 1 for r in got)
 
 
+def test_wrapped_license_notices(spark):
+    wrapped = ("# Our tool\n# This work is licensed under the GNU General Public\n# License, version 2.\n\nRead on.",
+               "x = 1\n * Redistribution and use in source and binary forms, with or\n * without modification, are permitted provided\n"
+               " * that the following conditions are met:", "All of it is released\nunder the MIT License.\nBuy a fishing license.",
+               "Bring your license\nand your rod.")
+    text = "\n".join(["word " * 50] * 20)
+    rows = [*enumerate(wrapped), (8, f"{text}\n{wrapped[0]}\n{text}\n{wrapped[1]}")]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line_no, r.license) for r in got) == [
+        (0, 1, "GPL-2.0"), (1, 1, "BSD-3-Clause"), (2, 1, "MIT"), (8, 21, "GPL-2.0"), (8, 46, "BSD-3-Clause")]
+    assert next(r.line for r in got if r.doc_id == 0) == "This work is licensed under the GNU General Public\n# License, version 2"
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOC)
     for operation in (shingle_join.similar_text_components, shingle_join.one_of_each, packing.pack_documents, interpolation.score_texts,
