@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -12,33 +13,98 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual notices of common licenses, and the openings of their full texts.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+# What licenses are called in notices such as "Licensed under the MIT License".
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPLv3", "AGPL-3.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD-3-Clause"],
+    "CC-BY-4.0": ["CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0-1.0", "Creative Commons Zero v1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL v2", "GPL version 2", "GPLv2", "GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL v3", "GPL version 3", "GPLv3", "GPL-3.0"],
+    "ISC": ["ISC License", "ISC"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPLv2.1", "LGPL-2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3", "LGPL-3.0"],
+    "MIT": ["MIT License", "MIT"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0", "MPL-2.0"],
+}
+GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License "
+       "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+# The standard headers of source files, and the openings of full texts.
+HEADERS = {
+    "AGPL-3.0": [GNU.format("program", "Affero General Public", 3)],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
+    "BSD-2-Clause": [BSD + " Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                     "in the documentation and/or other materials provided with the distribution. This software is provided by the copyright holders "
+                     "and contributors \"as is\" and any express or implied warranties"],
+    "BSD-3-Clause": [BSD],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "GPL-2.0": [GNU.format("program", "General Public", 2)],
+    "GPL-3.0": [GNU.format("program", "General Public", 3)],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": [GNU.format("library", "Lesser General Public", 2.1)],
+    "LGPL-3.0": [GNU.format("library", "Lesser General Public", 3)],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+TEMPLATES = {
+    license: [form.format(name) for name in names for form in (
+        "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.", "Licensed under {}.", "License: {}.")]
+    + [f"SPDX-License-Identifier: {tag}" for tag in (license, f"{license}-only", f"{license}-or-later", f"{license}+")]
+    + [f"is {names[-1]} licensed"] + HEADERS.get(license, [])
+    for license, names in NAMES.items()}
 # Every notice has one of these words, and the line that holds its first one reports it.
-TRIGGER = r"(?i)licen[sc]e|copyright|permission|redistribut|creative commons"
-#: Share of a notice's words that a block may lack or have besides.
+TRIGGER = (r"(?i)licen[sc]e|copyright|permission|redistribut|creative commons|\bCC0|\bCC[ -]BY|GPL"
+           r"|(?:released|distributed|published|available) under")
+#: Share of a long notice's words that a block may lack or have besides.
 MAX_DIFFERENCE = 0.15
-#: Characters before and after a line in which a wrapped notice may go on: more than any notice has.
-AROUND = 300
-WORD = re.compile(r"\w+(?:[-.]\w+)*")
+#: Words of a short notice that a block may lack, and have besides.
+SHORT_LACKS, SHORT_ADDS = 1, 3
+#: Characters and lines before and after a line in which a wrapped notice may go on: more than any notice has.
+AROUND, LINES = 1200, 20
+WORD = re.compile(r"\w+(?:[-.]\w+)*\+?")
+# Capitalised words of notices that are no part of a license's name.
+PLAIN = {"license", "licence", "version", "free", "software", "foundation", "source", "code", "form", "international", "universal"}
 
 
 def _words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [w.removesuffix(".0") if w[0].isdigit() or w[0] == "v" else w for w in WORD.findall(text.lower())]
+
+
+@dataclass(frozen=True)
+class Notice:
+    """A template's words, those that must all be there, and how many others may differ."""
+
+    license: str
+    words: tuple[str, ...]
+    exact: frozenset[str]
+    lacks: int
+    adds: int
+
+
+@lru_cache(maxsize=4)
+def _notices(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[list[Notice], frozenset[str]]:
+    """All templates, and the words of all licenses' names."""
+    out, names = [], set()
+    for name, texts in templates:
+        for text in texts:
+            words = tuple(_words(text))
+            # Names and versions: words with a digit or two capitals, or capitalised within a sentence.
+            inner = re.sub(r"(?:^|[.:] )\w(?=[a-z ])", "", text)
+            exact = {w for raw in WORD.findall(text) if re.search(r"\d|[A-Z]{2}", raw) for w in _words(raw)}
+            exact |= {w for raw in WORD.findall(inner) if raw[0].isupper() for w in _words(raw)} - PLAIN
+            names |= {w for w in exact if re.search("[a-z]", w)} - {"by"}
+            allowed = int(MAX_DIFFERENCE * len(words))
+            short = len(words) < 15
+            out.append(Notice(name, words, frozenset(exact | ({"under"} & set(words) if short else set())),
+                              (SHORT_LACKS if len(words) > 2 else 0) if short else allowed, (SHORT_ADDS if len(words) > 3 else 0) if short else allowed))
+    return out, frozenset(names)
 
 
 @lru_cache(maxsize=4)
@@ -49,62 +115,76 @@ def _compressors(templates: tuple[tuple[str, tuple[str, ...]], ...]):
     return plain, made
 
 
-def wording_difference(block: str, notice: str) -> tuple[list[str], int, int]:
-    """Words of ``notice`` that the best place in ``block`` lacks (``-word``) and
-    words found among them instead (``+word``); then the place's first and last word."""
-    a, b = _words(notice), _words(block)
-    same = [m for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks() if m.size]
+def wording_difference(words: Sequence[str], notice: Sequence[str]) -> tuple[list[str], int, int]:
+    """Words of ``notice`` that ``words`` lack (``-word``) and words found among
+    them instead (``+word``); then the first and last word of the place."""
+    same = [m for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
     if not same:
-        return [f"-{w}" for w in a], 0, 0
+        return [f"-{w}" for w in notice], 0, 0
     kept_a = {i for m in same for i in range(m.a, m.a + m.size)}
     kept_b = {i for m in same for i in range(m.b, m.b + m.size)}
-    return [f"-{w}" for i, w in enumerate(a) if i not in kept_a] + [
-        f"+{b[i]}" for i in range(min(kept_b), max(kept_b)) if i not in kept_b], min(kept_b), max(kept_b)
-
-
-@lru_cache(maxsize=10_000)
-def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[str, float, str, int, int] | None:
-    """License, saving, wording differences, first and last word of the notice in a block, or None.
-
-    Licenses are tried in order of the bytes their text saves. The first whose
-    notice stands in the block with few differences wins; names and versions
-    (words with a digit, or of capitals in the notice) must all be there.
+    return [f"-{w}" for i, w in enumerate(notice) if i not in kept_a] + [
+        f"+{words[i]}" for i in range(min(kept_b), max(kept_b)) if i not in kept_b], min(kept_b), max(kept_b)
+
+
+def _places(words: list[str], at: Mapping[str, list[int]], notice: Notice, names: frozenset[str]) -> Iterator[tuple[int, int, str]]:
+    """First word, last word and wording differences wherever ``notice`` stands in ``words``."""
+    if any(w not in at for w in notice.exact) or sum(w not in at for w in notice.words) > notice.lacks:
+        return
+    # One of these words must be there, so only their surroundings are compared.
+    anchors = sorted(notice.exact - {"under"}, key=lambda w: len(at[w]))[:1] or sorted(set(notice.words), key=lambda w: (-len(w), w))[:notice.lacks + 1]
+    room = notice.lacks + notice.adds
+    starts = sorted({i - j for w in anchors for j, own in enumerate(notice.words) if own == w for i in at.get(w, ())})
+    versioned = any(re.search(r"\d", w) for w in notice.exact)
+    for start in starts:
+        low = max(0, start - room)
+        changed, first, last = wording_difference(words[low:start + len(notice.words) + room], notice.words)
+        lacks = [c[1:] for c in changed if c[0] == "-"]
+        adds = [c[1:] for c in changed if c[0] == "+"]
+        if (len(lacks) <= notice.lacks and len(adds) <= notice.adds and notice.exact.isdisjoint(lacks) and names.isdisjoint(adds)
+                and not (versioned and any(re.search(r"\d", w) for w in adds))):
+            yield low + first, low + last, " ".join(changed)
+
+
+def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[str, float, str, int, int]]:
+    """License, saving, wording differences, start and end of the notices in a block.
+
+    A notice stands where the words of a template do with few differences, names
+    and versions all being there, and where the license's text saves bytes. Of
+    notices that overlap, the longest counts, then the one whose text saves most.
     """
+    notices, names = _notices(templates)
+    spans = [m.span() for m in WORD.finditer(block)]
+    words, at = _words(block), {}
+    for i, w in enumerate(words):
+        at.setdefault(w, []).append(i)
     plain, made = _compressors(templates)
-    data = block.encode()
-    size = len(plain.compress(data))
-    saved = sorted(((size - len(c.compress(data))) / size, name) for name, c in made.items())
-    notices = dict(templates)
-    for share, name in sorted(saved, key=lambda x: (-x[0], x[1])):
-        if share <= 0:
-            return None
-        tried = []
-        for notice in notices[name]:
-            changed, first, last = wording_difference(block, notice)
-            exact = {w.lower() for w in WORD.findall(notice) if re.search(r"\d|[A-Z]{2}", w)}
-            if not any(c[1:] in exact or re.search(r"\d", c) for c in changed) and len(changed) <= MAX_DIFFERENCE * len(_words(notice)):
-                tried.append((len(changed), " ".join(changed), first, last))
-        if tried:
-            return name, round(share, 4), *min(tried)[1:]
-    return None
-
-
-def notice_at(before: str, line: str, after: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[str, float, str, str] | None:
-    """License, saving, wording differences and text of the notice that ``line``
-    holds, or of one wrapped over several lines whose first telling word it holds."""
-    found = identify(line, templates)
-    if found:
-        return *found[:3], line
-    block = f"{before}\n{line}\n{after}"
-    found = identify(block, templates)
-    if not found:
-        return None
-    places = [m.span() for m in WORD.finditer(block)]
-    start, end = places[found[3]][0], places[found[4]][1]
-    telling = re.compile(TRIGGER).search(block, start, end)
-    if telling and len(before) < telling.start() <= len(before) + len(line):
-        return *found[:3], block[start:end]
-    return None
+    telling, found = re.compile(TRIGGER), []
+    for notice in notices:
+        for first, last, changed in _places(words, at, notice, names):
+            start, end = spans[first][0], spans[last][1]
+            if telling.search(block, start, end):
+                data = block[start:end].encode()
+                size = len(plain.compress(data))
+                share = (size - len(made[notice.license].compress(data))) / size
+                if share > 0:
+                    found.append((first - last, len(changed), -share, notice.license, changed, start, end))
+    out = []
+    for *_, share, license, changed, start, end in sorted(found):
+        if all(end <= x[3] or start >= x[4] for x in out):
+            out.append((license, round(-share, 4), changed, start, end))
+    return sorted(out, key=lambda x: x[3])
+
+
+def notices_at(before: str, line: str, after: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[str, float, str, str]]:
+    """License, saving, wording differences and text of the notices whose first
+    telling word ``line`` holds; the text is ``line`` unless a notice is wrapped."""
+    block, out = f"{before}\n{line}\n{after}", []
+    low, high = len(before) + 1, len(before) + 1 + len(line)
+    for license, share, changed, start, end in identify(block, templates):
+        if low <= re.compile(TRIGGER).search(block, start, end).start() < high:
+            out.append((license, share, changed, line if low <= start and end <= high else block[start:end]))
+    return out
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
@@ -113,7 +193,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
 
     ``line`` is the line that holds the notice; of a notice wrapped over several
     lines it is the notice, and ``line_no`` that of its first telling word.
-    ``saved`` is the share of the block's compressed size that the license's text
+    ``saved`` is the share of the notice's compressed size that the license's text
     as a raw dictionary saves, ``difference`` lists the changed words. NULL and
     empty texts have no lines; repeated rows are reported again.
     """
@@ -121,17 +201,18 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
 
     def scan(batches):
         for rows in batches:
-            found = [notice_at(*block, known) for block in zip(*(rows.column(c).to_pylist() for c in ("before", "line", "after")))]
-            hits = pa.array([i for i, x in enumerate(found) if x], pa.int64())
-            columns = [pa.array([x[i] for x in found if x], kind)
-                       for i, kind in enumerate((pa.string(), pa.float64(), pa.string(), pa.string()))]
+            blocks = zip(*(rows.column(c).to_pylist() for c in ("before", "line", "after")))
+            found = [(i, *x) for i, block in enumerate(blocks) for x in notices_at(*block, known)[:1]]
+            hits = pa.array([x[0] for x in found], pa.int64())
+            columns = [pa.array([x[i] for x in found], kind)
+                       for i, kind in enumerate((pa.string(), pa.float64(), pa.string(), pa.string()), 1)]
             some = rows.take(hits)
             yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("line_no"), *columns],
                                              ["doc_id", "line_no", "license", "saved", "difference", "line"])
 
     def block(i):
-        before = F.array_join(F.slice("lines", F.greatest(i - 3, F.lit(0)) + 1, F.least(i, F.lit(3))), "\n")
-        after = F.array_join(F.slice("lines", i + 2, F.lit(5)), "\n")
+        before = F.array_join(F.slice("lines", F.greatest(i - LINES, F.lit(0)) + 1, F.least(i, F.lit(LINES))), "\n")
+        after = F.array_join(F.slice("lines", i + 2, F.lit(LINES)), "\n")
         return F.struct(i.alias("line_no"), F.get("lines", i).alias("line"),
                         F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after"))
 

@@ -201,6 +201,24 @@ def test_licenses_are_told_apart(spark):
     assert all(r.line_no == 1 for r in got)
 
 
+def test_usual_wordings_of_licenses(spark):
+    gnu = ("/* This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}\n"
+           " * License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version. */")
+    bsd = licenses.HEADERS["BSD-2-Clause"][0]
+    texts = {
+        "Licensed under the MIT License.": "MIT", "Distributed under the terms of the MIT license": "MIT", "It is MIT licensed.": "MIT",
+        gnu.format("program", "General Public", "3"): "GPL-3.0", gnu.format("program", "General Public", "2"): "GPL-2.0",
+        gnu.format("library", "Lesser General Public", "2.1"): "LGPL-2.1", gnu.format("program", "Affero General Public", "3"): "AGPL-3.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "Released under CC0.": "CC0-1.0", "Released under the ISC license": "ISC",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": "MPL-2.0",
+        bsd.replace(": Redistributions", ":\n1. Redistributions").replace(". Redistributions in", ".\n2. Redistributions in"): "BSD-2-Clause",
+        bsd.replace("This software is", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                    "promote products derived from this software without specific prior written permission. This software is"): "BSD-3-Clause",
+        "Licensed under the Acme License, Version 2.0": None, "The MIT License is short.": None, "Work under MIT supervision": None}
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, x) for i, x in enumerate(texts.values()) if x]
+
+
 def test_wrapped_license_notices(spark):
     wrapped = ("# Our tool\n# This work is licensed under the GNU General Public\n# License, version 2.\n\nRead on.",
                "x = 1\n * Redistribution and use in source and binary forms, with or\n * without modification, are permitted provided\n"
