@@ -57,6 +57,7 @@ TEMPLATES = {
     license: [form.format(name) for name in names for form in (
         "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.", "Licensed under {}.", "License: {}.")]
     + [f"SPDX-License-Identifier: {tag}" for tag in (license, f"{license}-only", f"{license}-or-later", f"{license}+")]
+    + [f"{link} {name}" for name in names for link in ("or", "or the", "and", "and the")]
     + [f"is {names[-1]} licensed"] + HEADERS.get(license, [])
     for license, names in NAMES.items()}
 # Every notice has one of these words, and the line that holds its first one reports it.
@@ -66,6 +67,10 @@ TRIGGER = (r"(?i)licen[sc]e|copyright|permission|redistribut|creative commons|\b
 MAX_DIFFERENCE = 0.15
 #: Words of a short notice that a block may lack, and have besides.
 SHORT_LACKS, SHORT_ADDS = 1, 3
+# A notice that starts so goes on with another license of the notice right before it.
+LINKS = ("or", "and")
+#: Words that may stand between the two, such as "License" or a web address.
+GAP = 6
 #: Characters and lines before and after a line in which a wrapped notice may go on: more than any notice has.
 AROUND, LINES = 1200, 20
 WORD = re.compile(r"\w+(?:[-.]\w+)*\+?")
@@ -102,6 +107,9 @@ def _notices(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[list[N
             names |= {w for w in exact if re.search("[a-z]", w)} - {"by"}
             allowed = int(MAX_DIFFERENCE * len(words))
             short = len(words) < 15
+            if words[0] in LINKS:
+                out.append(Notice(name, words, frozenset(words), 0, 0))
+                continue
             out.append(Notice(name, words, frozenset(exact | ({"under"} & set(words) if short else set())),
                               (SHORT_LACKS if len(words) > 2 else 0) if short else allowed, (SHORT_ADDS if len(words) > 3 else 0) if short else allowed))
     return out, frozenset(names)
@@ -146,8 +154,14 @@ def _places(words: list[str], at: Mapping[str, list[int]], notice: Notice, names
             yield low + first, low + last, " ".join(changed)
 
 
-def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[str, float, str, int, int]]:
-    """License, saving, wording differences, start and end of the notices in a block.
+def _links(block: str, start: int) -> bool:
+    return WORD.match(block, start)[0].lower() in LINKS
+
+
+def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[str, float, str, int, int, int]]:
+    """License, saving, wording differences, start, end and first telling word of
+    all notices in a block. Where one names several licenses, each is a notice,
+    and they share the telling word.
 
     A notice stands where the words of a template do with few differences, names
     and versions all being there, and where the license's text saves bytes. Of
@@ -163,16 +177,20 @@ def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) ->
     for notice in notices:
         for first, last, changed in _places(words, at, notice, names):
             start, end = spans[first][0], spans[last][1]
-            if telling.search(block, start, end):
+            if notice.words[0] in LINKS or telling.search(block, start, end):
                 data = block[start:end].encode()
                 size = len(plain.compress(data))
                 share = (size - len(made[notice.license].compress(data))) / size
                 if share > 0:
                     found.append((first - last, len(changed), -share, notice.license, changed, start, end))
     out = []
-    for *_, share, license, changed, start, end in sorted(found):
+    for *_, share, license, changed, start, end in sorted(x for x in found if not _links(block, x[-2])):
         if all(end <= x[3] or start >= x[4] for x in out):
-            out.append((license, round(-share, 4), changed, start, end))
+            out.append((license, round(-share, 4), changed, start, end, telling.search(block, start, end).start()))
+    for *_, share, license, changed, start, end in sorted((x for x in found if _links(block, x[-2])), key=lambda x: (x[-2], x)):
+        before = max((x for x in out if x[3] < start), key=lambda x: x[4], default=None)
+        if before and before[4] <= start and len(WORD.findall(block, before[4], start)) <= GAP and all(end <= x[3] or start >= x[4] for x in out):
+            out.append((license, round(-share, 4), changed, start, end, before[5]))
     return sorted(out, key=lambda x: x[3])
 
 
@@ -181,8 +199,8 @@ def notices_at(before: str, line: str, after: str, templates: tuple[tuple[str, t
     telling word ``line`` holds; the text is ``line`` unless a notice is wrapped."""
     block, out = f"{before}\n{line}\n{after}", []
     low, high = len(before) + 1, len(before) + 1 + len(line)
-    for license, share, changed, start, end in identify(block, templates):
-        if low <= re.compile(TRIGGER).search(block, start, end).start() < high:
+    for license, share, changed, start, end, telling in identify(block, templates):
+        if low <= telling < high:
             out.append((license, share, changed, line if low <= start and end <= high else block[start:end]))
     return out
 
@@ -193,6 +211,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
 
     ``line`` is the line that holds the notice; of a notice wrapped over several
     lines it is the notice, and ``line_no`` that of its first telling word.
+    A line with several notices has a row for each.
     ``saved`` is the share of the notice's compressed size that the license's text
     as a raw dictionary saves, ``difference`` lists the changed words. NULL and
     empty texts have no lines; repeated rows are reported again.
@@ -202,7 +221,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     def scan(batches):
         for rows in batches:
             blocks = zip(*(rows.column(c).to_pylist() for c in ("before", "line", "after")))
-            found = [(i, *x) for i, block in enumerate(blocks) for x in notices_at(*block, known)[:1]]
+            found = [(i, *x) for i, block in enumerate(blocks) for x in notices_at(*block, known)]
             hits = pa.array([x[0] for x in found], pa.int64())
             columns = [pa.array([x[i] for x in found], kind)
                        for i, kind in enumerate((pa.string(), pa.float64(), pa.string(), pa.string()), 1)]

@@ -219,6 +219,17 @@ def test_usual_wordings_of_licenses(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [(i, x) for i, x in enumerate(texts.values()) if x]
 
 
+def test_every_license_of_a_line(spark):
+    texts = {"Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+             "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+             "Code: licensed under the MIT License. Texts: released under CC BY 4.0. " + "More words. " * 200: ["CC-BY-4.0", "MIT"],
+             "Licensed under the MIT License.\nThis work is licensed under the GNU General Public\nLicense, version 2.": ["GPL-2.0", "MIT"],
+             "Read about cats or the MIT License.": []}
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, x) for i, names in enumerate(texts.values()) for x in names]
+    assert {(r.license, r.line_no) for r in got if r.doc_id == 3} == {("MIT", 0), ("GPL-2.0", 1)}
+
+
 def test_wrapped_license_notices(spark):
     wrapped = ("# Our tool\n# This work is licensed under the GNU General Public\n# License, version 2.\n\nRead on.",
                "x = 1\n * Redistribution and use in source and binary forms, with or\n * without modification, are permitted provided\n"
