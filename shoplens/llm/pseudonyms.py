@@ -13,15 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What may be personal, by kind. Values that fail their kind's check stay.
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_PHONES = [
+    # With a country code: North America, three-digit area codes, then any other grouping of 8 to 15 digits.
+    r"\+1[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}",
+    r"\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}",
+    rf"\+[1-9](?:[ ./()-]{{0,2}}(?!{_DATE})[0-9]){{7,14}}(?<=[0-9]{{2}})",
+    # Without one: area code in brackets, North American numbers, then those with a leading 0.
+    r"(?:1[ .-])?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}",
+    *[rf"(?:1{sep})?[2-9][0-9]{{2}}{sep}[2-9][0-9]{{2}}{sep}[0-9]{{4}}" for sep in ("-", r"\.", " ")],
+    *[rf"0[1-9](?:{sep}[0-9]{{2}}){{4}}" for sep in ("-", r"\.", " ")],
+    r"\(?0[1-9][0-9]{1,3}\)?[ /-][0-9]{6,8}",
+    r"\(?0[1-9][0-9]{0,3}\)?[ -][0-9]{3,4}[ -][0-9]{3,4}",
+]
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{40}|[0-9A-F]{40})(?![A-Za-z0-9])",
-    "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9A-Za-z])",
-    "date": r"(?<![0-9A-Za-z-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9A-Za-z-])",
+    "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])",
+    "phone": rf"(?<![0-9A-Za-z])(?<![0-9][.-])(?:{'|'.join(_PHONES)})(?![0-9A-Za-z]|\.[0-9])",
+    "social": (r"(?<![0-9A-Za-z])(?<![0-9]-)(?!000|666|9)[0-9]{3}(?:-(?!00)[0-9]{2}-| (?!00)[0-9]{2} )(?!0000)[0-9]{4}"
+               r"(?![0-9A-Za-z]|-[0-9])"),
+    "date": rf"(?<![0-9A-Za-z-]){_DATE}(?:(?![0-9A-Za-z-])|(?=[Tt][0-9]{{2}}))",
     "address": r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
-    "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
 }
 ANY = "|".join(KINDS.values())
+# Country codes of phone numbers have one digit, two, or else three.
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 FIRST_DAY, DAYS = "1900-01-01", (270, 271)  # 73,170 days, up to 2100-05-01
 
 
@@ -106,12 +123,39 @@ def _date(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     def turned(digits: Column) -> Column:
-        country = F.length(digits) - 10
-        return F.concat(F.substr(digits, F.lit(1), country), permuted_digits(F.substr(digits, country + 1, F.lit(10)), key))
+        code = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(
+            F.when(digits.startswith("1"), 1).otherwise(0))
+        return bound(F.struct(F.substr(digits, F.lit(1), code).alias("code"), F.substr(digits, code + 1).alias("own")), national)
+
+    def national(number: Column) -> Column:
+        own = number["own"]
+        # Ten digits have an area code and an exchange, whose first digits say whether they are valid.
+        ten = (F.length(own) == 10) & ~own.startswith("0")
+        first = F.when(own.startswith("0"), 2).otherwise(1)
+        rest = F.when(ten, F.concat(F.substr(own, F.lit(2), F.lit(2)), F.substr(own, F.lit(5)))).otherwise(F.substr(own, first + 1))
+        return F.concat(number["code"], F.substr(own, F.lit(1), first), bound(permuted_digits(rest, key), lambda new: F.when(
+            ten, F.concat(F.substr(new, F.lit(1), F.lit(2)), F.substr(own, F.lit(4), F.lit(1)), F.substr(new, F.lit(3)))).otherwise(new)))
 
     return bound(bound(_digits(value), turned), lambda new: refilled(value, new))
 
 
+def _social(value: Column, key: str) -> Column:
+    """Areas 001 to 899 without 666, groups 01 to 99, serial numbers 0001 to 9999."""
+    def number(digits: Column) -> Column:
+        area = F.substr(digits, F.lit(1), F.lit(3)).cast("long")
+        area = area - F.when(area > 666, 2).otherwise(1)
+        group, serial = F.substr(digits, F.lit(4), F.lit(2)).cast("long") - 1, F.substr(digits, F.lit(6), F.lit(4)).cast("long") - 1
+        return permuted((area * 99 + group) * 9999 + serial, 99 * 9999, 898, key)
+
+    def written(n: Column) -> Column:
+        area = F.floor(n / (99 * 9999)) + 1
+        area = area + F.when(area >= 666, 1).otherwise(0)
+        parts = ((area, 3), (F.floor(n / 9999) % 99 + 1, 2), (n % 9999 + 1, 4))
+        return F.concat(*[F.lpad(x.cast("string"), size, "0") for x, size in parts])
+
+    return bound(bound(bound(_digits(value), number), written), lambda new: refilled(value, new))
+
+
 def _secret(value: Column, key: str) -> Column:
     code = F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256), 1, 40)
     return F.when(value == F.lower(value), code).otherwise(F.upper(code))
@@ -122,7 +166,7 @@ def _email(value: Column, key: str) -> Column:
 
 
 PSEUDONYM: dict[str, Callable[[Column, str], Column]] = {
-    "email": _email, "secret": _secret, "phone": _phone, "date": _date, "address": _address, "card": _card}
+    "email": _email, "secret": _secret, "card": _card, "phone": _phone, "social": _social, "date": _date, "address": _address}
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -130,8 +174,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     how many values were, as a long.
 
     Card numbers must pass Luhn's check and stay valid; network addresses and
-    dates (1900 to 2100) must exist and do so afterwards; phone numbers keep
-    their country code and punctuation. Mail addresses and 40-digit hexadecimal
+    dates (1900 to 2100) must exist and do so afterwards, as must the parts of
+    social security numbers. Phone numbers keep their country code, punctuation
+    and the digits that make them valid, so a number has the same pseudonym with
+    and without the code +1. Mail addresses and 40-digit hexadecimal
     secrets have no numbering to permute and get keyed hashes of a fixed form.
     Anything else, and NULL or empty texts, stays as it is. Other columns are
     kept; one already named ``replaced`` is overwritten. Keep ``key`` secret:

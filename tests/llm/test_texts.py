@@ -191,6 +191,27 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert numbers.agg(F.count_distinct("v"), F.min("v"), F.max("v")).first()[:] == (73_170, 0, 73_169)
 
 
+def test_pseudonyms_of_other_formats(spark):
+    # Made-up personal data: phone numbers, times, test card numbers and social security numbers.
+    hidden = ["(212) 555-0100", "212-555-0100", "212.555.0100", "1-212-555-0100", "+1 212 555 0100", "+12125550100", "+49 30 1234567",
+              "+44 20 7946 0958", "+33 1 23 45 67 89", "01 23 45 67 89", "030 1234567", "0171/1234567", "020 7946 0958", "+49 (0)30 1234567",
+              "(017) 555-7713", "+1 (017) 555-7713", "3782 822463 10005", "3782-822463-10005", "123-45-6789", "665-99-9999", "899 01 0001", "2024-02-29"]
+    kept = ["666-45-6789", "900-45-6789", "123-00-6789", "123-45-0000", "3782 822463 10006", "1234-56-789", "100-200-3000", "2024-02-30",
+            "978-3-16-148410-0", "12 345 678", "v1.212.555.0100"]
+    rows = [(i, f"Ask {x}, please {x}.") for i, x in enumerate(hidden + kept)] + [(99, "At 2024-02-29T10:00:00Z, +49 30 1234567 2024-02-29 5 people")]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    new = {}
+    for i, value in enumerate(hidden):
+        assert (got[i].replaced, value in got[i].text) == (2, False), (value, got[i])
+        assert re.sub("[0-9]", "0", got[i].text) == re.sub("[0-9]", "0", rows[i][1])
+        new[value] = re.sub("[^0-9]", "", got[i].text.split(",")[0])
+    assert len({new[x][-10:] for x in hidden[:6]}) == 1
+    assert [x for i, x in enumerate(kept, len(hidden)) if got[i].text != rows[i][1]] == []
+    assert got[99].replaced == 3 and got[99].text.endswith(" 5 people") and "T10:00:00Z, +49 " in got[99].text
+    again = spark.createDataFrame([(i, r.text) for i, r in got.items()], "doc_id long, text string")
+    assert {r.doc_id: r.replaced for r in pseudonyms.pseudonymise(again, "key").collect()} == {i: r.replaced for i, r in got.items()}
+
+
 def test_licenses_are_told_apart(spark):
     lines = {"Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Released under the MIT License.": "MIT",
              "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
