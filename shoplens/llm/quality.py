@@ -2,9 +2,9 @@
 
 Perplexity comes from a modified Kneser-Ney model of letter sequences, one for
 each language. Spark counts the n-grams of bytes of all texts and derives the
-probabilities with joins. The finished model is a sorted array of n-gram hashes
-for each order, sent to every task. Hashes have ``SLOT_BITS`` bits, which bounds
-its size for any corpus; of n-grams that meet in a slot, the most frequent stays.
+probabilities with joins. The model covers the texts that it measures, so each of
+their n-grams is in it, under its own code. Tasks get it in parts of limited size
+and look their distinct n-grams up in one part after another.
 A document whose perplexity lies far outside what is usual for its language, on
 either side, is rejected: babble and markup above, endless repetition below.
 """
@@ -15,13 +15,16 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import stored
 from shoplens.llm.words import SPACE, mix, sequence_hashes, text_chunks, word_hashes
 
-ORDER, SLOT_BITS = 5, 21
+ORDER = 5
+#: About how many n-grams a part of the model has.
+PART_GRAMS = 4_000_000
 #: How many quartile distances beyond the quartiles a document's value may lie.
 FENCE = 2.0
 SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -78,15 +81,14 @@ def _part(gram: Column, size: int, skip: int = 0) -> Column:
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """``(size, gram, n, p, back)``: for n-grams of every size, the interpolated
-    probability of the last byte after the others, and the share that a longer
-    n-gram leaves to this one's successors when it is their context."""
+    """``(gram, n, p)``: the interpolated probability of the last byte of every
+    n-gram after the others."""
     levels, grams = {}, counts
     for size in range(ORDER, 0, -1):
         levels[size] = grams
         # Shorter n-grams count the different bytes that they follow.
         grams = grams.groupBy(_part(F.col("gram"), size - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    lower, out = None, None
+    lower = None
     for size in range(1, ORDER + 1):
         own = levels[size].withColumn("context", _part(F.col("gram"), size - 1, 1))
         n = [float(x) for x in own.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()]
@@ -103,61 +105,48 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
             below = lower.select(F.col("gram").alias("shorter"), F.col("p").alias("p_below"))
             level = (own.withColumn("shorter", _part(F.col("gram"), size - 1)).join(below, "shorter")
                      .select("gram", "n", (share + F.col("left") * F.col("p_below")).alias("p")))
-            back = around.select(F.col("context").alias("gram"), F.col("left").alias("back"))
-            done = lower.join(back, "gram", "left").select(F.lit(size - 1).alias("size"), "gram", "n", "p", F.coalesce("back", F.lit(1.0)).alias("back"))
-            out = done if out is None else out.union(done)
         lower = stored(level, "letter_model")
-    return out.union(lower.select(F.lit(ORDER).alias("size"), "gram", "n", "p", F.lit(1.0).alias("back")))
-
-
-def _slots(gram: np.ndarray) -> np.ndarray:
-    return (mix(gram.view(np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-
-
-class LetterModel:
-    """For each size, sorted hashes with log2 probabilities and back-off shares."""
-
-    def __init__(self, table: pa.Table):
-        size = table.column("size").to_numpy()
-        gram, n, p, back = (table.column(c).to_numpy() for c in ("gram", "n", "p", "back"))
-        self.levels = []
-        for k in range(1, ORDER + 1):
-            own = np.flatnonzero(size == k)
-            slot = _slots(gram[own])
-            order = np.lexsort((-n[own], slot))
-            order = order[np.diff(slot[order], prepend=-1) > 0]
-            own = own[order]
-            self.levels.append((slot[order], np.log2(p[own]).astype(np.float32), np.log2(back[own]).astype(np.float32)))
-
-    def _find(self, size: int, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots = self.levels[size - 1][0]
-        if not len(slots):
-            return np.zeros(len(gram), int), np.zeros(len(gram), bool)
-        want = _slots(gram)
-        at = np.minimum(np.searchsorted(slots, want), len(slots) - 1)
-        return at, slots[at] == want
-
-    def log2(self, gram: np.ndarray) -> np.ndarray:
-        """Log2 probability of the last byte of each n-gram after the others."""
-        out, rest = np.full(len(gram), 0.0), np.arange(len(gram))
-        lang, low = gram >> 40 << 40, gram & ((1 << 40) - 1)
-        for size in range(ORDER, 0, -1):
-            at, found = self._find(size, lang[rest] | low[rest] & ((1 << 8 * size) - 1))
-            out[rest[found]] += self.levels[size - 1][1][at[found]]
-            rest = rest[~found]
-            if size > 1 and len(rest):
-                at, known = self._find(size - 1, lang[rest] | low[rest] >> 8 & ((1 << 8 * (size - 1)) - 1))
-                out[rest[known]] += self.levels[size - 2][2][at[known]]
-        out[rest] -= 8
-        return out
-
-
-def letter_model(docs: DataFrame) -> LetterModel:
-    """The model of all texts of ``docs(text, lang)``."""
-    grams = kneser_ney(stored(count_grams(docs), "letter_counts"))
-    slot = F.pmod(F.xxhash64("gram"), F.lit(1 << SLOT_BITS))
-    best = grams.groupBy("size", slot.alias("slot")).agg(F.max_by(F.struct("gram", "n", "p", "back"), F.struct("n", "gram")).alias("x"))
-    return LetterModel(best.select("size", "x.*").toArrow())
+    return lower
+
+
+def letter_model(docs: DataFrame, part_grams: int = PART_GRAMS) -> list[Broadcast]:
+    """All n-grams of ``docs(text, lang)``, sorted, with the bits of their last
+    byte, in parts made of whole files of the stored model."""
+    grams, file = kneser_ney(stored(count_grams(docs), "letter_counts")), F.col("_metadata.file_name")
+    parts, size = [[]], 0
+    for name, n in sorted(map(tuple, grams.groupBy(file.alias("file")).count().collect())):
+        if parts[-1] and size + n > part_grams:
+            parts.append([])
+            size = 0
+        parts[-1].append(name)
+        size += n
+    sent = []
+    for names in parts:
+        table = grams.where(file.isin(names)).select("gram", (-F.log2("p")).cast("float").alias("bits")).toArrow()
+        gram, bits = (table.column(c).to_numpy() for c in ("gram", "bits"))
+        order = np.argsort(gram)
+        sent.append(docs.sparkSession.sparkContext.broadcast((gram[order], bits[order])))
+    return sent
+
+
+def gram_bits(grams: np.ndarray, model: list[Broadcast]) -> np.ndarray:
+    """The bits of each n-gram's last byte. Only one part of several is in memory."""
+    out = np.full(len(grams), np.nan)
+    for part in model:
+        own, bits = part.value
+        if len(own):
+            at = np.minimum(np.searchsorted(own, grams), len(own) - 1)
+            found = own[at] == grams
+            out[found] = bits[at[found]]
+        if len(model) > 1:
+            del own, bits
+            vars(part).pop("_value", None)
+    return out
+
+
+def _chunk(model: list[Broadcast]) -> int:
+    """Bytes of text to measure at once: more where parts must be loaded each time."""
+    return 1 << 20 if len(model) == 1 else 1 << 23
 
 
 def _repeats(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -186,27 +175,26 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def measures(ids: list, texts: list[bytes], langs: list, model: LetterModel) -> list[np.ndarray | list]:
+def measures(ids: list, texts: list[bytes], langs: list, model: list[Broadcast]) -> list[np.ndarray | list]:
     """The columns of ``FEATURES`` for some documents."""
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     words, counts = word_hashes(texts, fold=False)
     grams, where = np.unique(gram_codes(texts, langs), return_inverse=True)
-    bits = -_sums(model.log2(grams)[where], sizes) / np.maximum(sizes, 1)
+    bits = _sums(gram_bits(grams, model)[where], sizes) / np.maximum(sizes, 1)
     return [ids, langs, counts, _sums((~SPACE[data]) & (data & 0xC0 != 0x80), sizes), _sums(SYMBOL[data], sizes),
             [_repeated_lines(t) for t in texts], _repeats(words, counts), bits]
 
 
-def quality_features(docs: DataFrame, model: LetterModel) -> DataFrame:
+def quality_features(docs: DataFrame, model: list[Broadcast]) -> DataFrame:
     """``FEATURES`` of every row of ``docs(doc_id, text, lang)``: ``n_words`` and
     the code points in them, symbols like ``#`` and ``|``, lines equal to an
     earlier one, words in repeated three-word runs, and bits per byte (the log2
-    of the perplexity). NULL texts count as empty."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    of the perplexity). NULL texts count as empty. ``model`` is that of ``docs``."""
 
     def measure(batches):
-        for rows, texts in text_chunks(batches, 1 << 20):
-            columns = measures(rows.column("doc_id").to_pylist(), texts, rows.column("lang").to_pylist(), sent.value)
+        for rows, texts in text_chunks(batches, _chunk(model)):
+            columns = measures(rows.column("doc_id").to_pylist(), texts, rows.column("lang").to_pylist(), model)
             kinds = [pa.int64(), pa.string(), *[pa.int64()] * 5, pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], [x.split()[0] for x in FEATURES.split(", ")])
 
@@ -247,13 +235,12 @@ def good_documents(docs: DataFrame, fence: float = FENCE) -> DataFrame:
     """
     model = letter_model(docs)
     bands = {r["band_lang"]: (r["low"], r["high"]) for r in perplexity_bands(quality_features(docs, model), fence).toLocalIterator()}
-    sent = docs.sparkSession.sparkContext.broadcast((model, bands))
 
     def good(batches):
-        for rows, texts in text_chunks(batches, 1 << 20):
+        for rows, texts in text_chunks(batches, _chunk(model)):
             langs = rows.column("lang").to_pylist()
-            _, _, words, _, _, _, repeated, bits = measures([], texts, langs, sent.value[0])
-            low, high = np.array([sent.value[1].get(x, (-np.inf, np.inf)) for x in langs]).T
+            _, _, words, _, _, _, repeated, bits = measures([], texts, langs, model)
+            low, high = np.array([bands.get(x, (-np.inf, np.inf)) for x in langs]).T
             yield rows.filter(pa.array((words >= 50) & (100 * repeated <= 50 * words) & (bits >= low) & (bits <= high)))
 
     return docs.mapInArrow(good, docs.schema)

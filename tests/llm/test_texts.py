@@ -144,6 +144,18 @@ def test_quality_counts_and_bands(spark, docs, rows):
     assert Counter(quality.good_documents(docs).select("doc_id").collect()) == Counter(kept)
 
 
+def test_letter_model_knows_every_sequence(spark):
+    rng = random.Random(3)
+    rows = [("".join(map(chr, rng.choices(range(33, 127), k=100_000))), lang) for lang in ["en", "de"] * 15]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    grams = np.unique(quality.gram_codes([t.encode() for t, _ in rows], [x for _, x in rows]))
+    model = quality.letter_model(docs, part_grams=500_000)
+    assert len(model) > 1 and sum(len(part.value[0]) for part in model) == len(grams) > 1 << 21
+    assert np.array_equal(np.sort(np.concatenate([part.value[0] for part in model])), grams)
+    bits = quality.gram_bits(grams, model)
+    assert np.isfinite(bits).all() and np.array_equal(bits, quality.gram_bits(grams, model))
+
+
 def test_quality_keeps_clean_documents(spark, sf001):
     verdicts = quality.judge_quality(spark.read.parquet(f"{sf001}/documents.parquet")).where("not base_failed")
     share = verdicts.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
