@@ -30,7 +30,7 @@ def _byte_of_letter() -> dict[str, int]:
 @lru_cache(maxsize=2)
 def encoder(spec: str) -> Callable[[str], np.ndarray]:
     """Text to ids (unsigned 32-bit), as the ``tokenizers`` library gives them
-    without special tokens; names of special tokens in a text are plain text.
+    without adding special tokens; one that a text names gets its own id.
 
     Where the merges stand in order of their ids, as in the usual byte-level
     files, ``tiktoken`` gives the same ids several times faster and is used.
@@ -39,17 +39,19 @@ def encoder(spec: str) -> Callable[[str], np.ndarray]:
     vocab, merges = model["model"]["vocab"], model["model"].get("merges", [])
     pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
     pre = model.get("pre_tokenizer") or {}
-    if (pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and model.get("normalizer") is None
+    added = {t["content"]: t["id"] for t in model.get("added_tokens") or []}
+    simple = not any(t.get(k) for t in model.get("added_tokens") or [] for k in ("single_word", "lstrip", "rstrip")) and not any(
+        a != b and a.startswith(b) for a in added for b in added)
+    if (pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and model.get("normalizer") is None and simple
             and all(vocab.get(a + b) == 256 + i for i, (a, b) in enumerate(pairs))):
         import tiktoken
 
         letters = _byte_of_letter()
         ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if i < 256 + len(pairs)}
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_str(spec)
-    own.encode_special_tokens = True
     return lambda text: np.array(own.encode(text, add_special_tokens=False).ids, np.uint32)
 

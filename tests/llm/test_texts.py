@@ -1,5 +1,6 @@
 """Operations on documents, compared with plain Python on small made-up texts."""
 
+import json
 import math
 import random
 import re
@@ -100,6 +101,17 @@ def test_packing_keeps_every_token(docs, rows):
     assert len(places) <= math.ceil(sum(p.length for p in pieces) / 64) + 1
 
 
+def test_special_tokens_in_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    spec = tokens.vocabulary()
+    other = json.dumps(json.loads(spec) | {"normalizer": {"type": "NFC"}})  # not for the fast way
+    for text in ("One text.<|endoftext|>\n Another <|endoftext|> one", "<|endoftext|><|endoftext|>", "<|endoftext |>", ""):
+        want = Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+        assert tokens.encoder(spec)(text).tolist() == tokens.encoder(other)(text).tolist() == want
+        assert want.count(50256) == text.count("<|endoftext|>")
+
+
 def test_fullest_combination_matches_search():
     rng = random.Random(1)
     for _ in range(60):
