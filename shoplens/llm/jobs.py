@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    boilerplate, interpolation, licenses, mixing, packing, pseudonyms, quality, shingle_join, url_filter, vector_dedup)
+    boilerplate, interpolation, licenses, mixing, packing, phrases, pseudonyms, quality, shingle_join, url_filter,
+    vector_dedup, windows)
 from shoplens.sources.tables import read_table
 
 
@@ -80,3 +81,15 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of documents that state a license, and which."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of each language, from 30 occurrences on."""
+    return phrases.find_phrases(read_table(spark, data_dir, "documents"))
+
+
+def filled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in windows of 2,048 tokens that
+    have hardly any padding, with a checksum of its token ids."""
+    filled = windows.fill_windows(read_table(spark, data_dir, "documents"))
+    return filled.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
