@@ -35,11 +35,13 @@ def geo_ad_counts(clicks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("click_count")))
 
 
-def province_top_ads(geo_counts: DataFrame, n: int = 3) -> DataFrame:
-    """Sum city counts per (day, province, ad) and keep the ``n`` busiest ads
-    per (day, province), ties by ad id."""
-    per_province = geo_counts.groupBy("day", "province", "ad_id").agg(
-        F.sum("click_count").cast("bigint").alias("click_count"))
+def province_ad_counts(geo_counts: DataFrame) -> DataFrame:
+    return geo_counts.groupBy("day", "province", "ad_id").agg(F.sum("click_count").cast("bigint").alias("click_count"))
+
+
+def province_top_ads(per_province: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` busiest ads per day and province, ties by ad id, from
+    ``day, province, ad_id, click_count``."""
     w = Window.partitionBy("day", "province").orderBy(F.col("click_count").desc(), F.col("ad_id"))
     return (per_province.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("day", "province", F.col("rank").cast("int").alias("rank"), "ad_id", "click_count"))

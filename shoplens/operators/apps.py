@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.times import ms_of_date, period_start
+from shoplens.functions.times import ms_of_date, period_start, week_start
 
 # Routing rules for serialised records, first match wins: (field name, type).
 ROUTE_RULES = [
@@ -58,6 +58,36 @@ def new_devices_by_day(startups: DataFrame, as_of: str, app_id: str = "shopapp")
             .agg(F.count(F.lit(1)).alias("new_devices")))
 
 
+def device_weeks(startups: DataFrame) -> DataFrame:
+    """The weeks (from Sunday) in which each device was started, and when first."""
+    known = startups.where(F.col("app_id").isNotNull() & F.col("device_id").isNotNull() & F.col("created_at_ms").isNotNull())
+    week = week_start(F.to_date(F.timestamp_millis("created_at_ms")), "sunday")
+    return known.groupBy("app_id", "device_id", week.alias("week_start")).agg(F.min("created_at_ms").alias("first_ms"))
+
+
+def device_growth(active: DataFrame, first: DataFrame) -> DataFrame:
+    """Active devices per app and week: new ones, those that stayed from the week
+    before, and those that came back; and the devices lost since the week before.
+    ``active(app_id, device_id, week_start)`` may repeat rows, ``first(app_id,
+    device_id, first_ms)`` has one per device."""
+    device = ["app_id", "device_id"]
+    in_order = Window.partitionBy(*device).orderBy("week_start")
+    new = F.col("week_start") == week_start(F.to_date(F.timestamp_millis("first_ms")), "sunday")
+    weeks = active.select(*device, "week_start").distinct().join(first, device).select(
+        *device, "week_start", new.alias("new"),
+        F.coalesce(F.date_diff("week_start", F.lag("week_start").over(in_order)) == 7, F.lit(False)).alias("stayed"),
+        F.coalesce(F.date_diff(F.lead("week_start").over(in_order), "week_start") == 7, F.lit(False)).alias("stays"))
+    here = F.struct("week_start", F.lit(1).alias("active"), F.col("new").cast("int").alias("new"),
+                    F.col("stayed").cast("int").alias("stayed"), F.lit(0).alias("lost"))
+    gone = F.struct(F.date_add("week_start", 7).alias("week_start"), F.lit(0).alias("active"), F.lit(0).alias("new"),
+                    F.lit(0).alias("stayed"), F.lit(1).alias("lost"))
+    rows = weeks.select("app_id", F.inline(F.when(F.col("stays"), F.array(here)).otherwise(F.array(here, gone))))
+    counts = rows.groupBy("app_id", "week_start").agg(*[F.sum(c).alias(c) for c in ("active", "new", "stayed", "lost")])
+    return counts.where("active > 0").select(
+        "app_id", "week_start", F.col("active").alias("active_devices"), F.col("new").alias("new_devices"), "stayed",
+        (F.col("active") - F.col("new") - F.col("stayed")).alias("returned"), "lost")
+
+
 def period_bucket(df: DataFrame, ms_col: str, offset: int = 0, label_format: str = "yyyy/MM/dd") -> DataFrame:
     """Day, Sunday- and Monday-based week and month starts of an epoch-ms
     column, moved by ``offset`` periods, as epoch ms at 00:00 UTC, plus the

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.skew import split_hot_join
+from shoplens.functions.text import strip_ws
 
 
 def product_rating_counts(ratings: DataFrame) -> DataFrame:
@@ -40,6 +41,16 @@ def recent_user_ratings(ratings: DataFrame, n: int = 20, drop_null_scores: bool
             .select("user_id", F.col("rank").cast("int").alias("rank"), "product_id", "score", "rated_at"))
 
 
+def category_interest(recent: DataFrame, products: DataFrame, like_above: float = 3.0) -> DataFrame:
+    """What the recent ratings of each user are about, by the products' main
+    category: how many there are, how many are good, and the latest time."""
+    main = F.nullif(strip_ws(F.substring_index("categories", "|", 1)), F.lit(""))
+    rated = recent.join(products.select("product_id", main.alias("category")), "product_id", "left")
+    return rated.groupBy("user_id", "category").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_if(F.col("score") > like_above).alias("liked"),
+        F.max("rated_at").alias("last_rated_at"))
+
+
 def _multiplicity(ratings: DataFrame) -> DataFrame:
     """Rows per (user, product) with each product's total rating count.
 
@@ -103,6 +114,11 @@ def ranked_lists(ranked: DataFrame, key: str, item: str, score: str,
                 e["i"].alias(item_name), e["s"].alias("score"))).alias("recs")))
 
 
+def ratings_of(ratings: DataFrame, triggers: DataFrame) -> DataFrame:
+    """The ratings by the users of ``triggers``."""
+    return ratings.join(triggers.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20,
                       edges: DataFrame | None = None) -> DataFrame:
     """For each trigger (a user rating a product) the ``n`` products most
@@ -112,7 +128,8 @@ def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20,
     (built from them when not given)."""
     if edges is None:
         edges = similarity_edges(ratings, triggers.select("product_id"))
-    rated = ratings.select("user_id", F.col("product_id").alias("candidate_id")).distinct()
+    edges = edges.join(triggers.select("product_id").distinct(), "product_id", "left_semi")
+    rated = ratings_of(ratings, triggers).select("user_id", F.col("product_id").alias("candidate_id")).distinct()
     # A user who rated r products can lose at most r of the most similar ones, so
     # the first n + r are enough.
     by_sim = Window.partitionBy("product_id").orderBy(F.col("sim").desc(), F.col("other_id"))
@@ -163,11 +180,9 @@ def online_scores(triggers: DataFrame, ratings: DataFrame, n: int = 20, recent_n
     """Candidates and their scores for each trigger. ``edges`` holds the stored
     similarities; without it, pairs are built once for both steps, from only the
     triggered products and the triggering users' recent products."""
-    recent = recent_user_ratings(ratings, recent_n, drop_null_scores=True)
+    recent = recent_user_ratings(ratings_of(ratings, triggers), recent_n, drop_null_scores=True)
     if edges is None:
-        users = triggers.select("user_id").distinct()
-        sources = (triggers.select("product_id")
-                   .unionByName(recent.join(users, "user_id", "left_semi").select("product_id")).distinct())
+        sources = triggers.select("product_id").unionByName(recent.select("product_id")).distinct()
         edges = similarity_edges(ratings, sources)
     candidates = unseen_candidates(triggers, ratings, n, edges)
     return candidate_scores(candidates, ratings, recent_n, min_sim, edges=edges, recent=recent)
@@ -276,3 +291,14 @@ SELECT host, service, line_no, candidate_id,
        avg(sim * score) + log10(greatest(count(*) FILTER (score > 3), 1)) - log10(greatest(count(*) FILTER (score <= 3), 1)) AS score
 FROM j GROUP BY 1, 2, 3, 4
 """
+
+
+CATEGORY_INTEREST_SQL = """
+WITH recent AS (
+  SELECT * FROM product_ratings
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, product_id, score DESC NULLS LAST) <= 20
+)
+SELECT user_id, nullif(trim(string_split(categories, '|')[1]), '') AS category, count(*) AS ratings,
+       count(*) FILTER (score > 3) AS liked, max(rated_at) AS last_rated_at
+FROM recent LEFT JOIN product_info USING (product_id) GROUP BY 1, 2
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import apps as ops
-from shoplens.session import run_dir, use_utc
+from shoplens.session import run_dir, store_dir, use_utc
 from shoplens.sinks.files import read_back
+from shoplens.sinks.loads import read_loads, write_load
 from shoplens.sources import apps as src
 from shoplens.sources.tables import read_table
 
@@ -80,3 +81,23 @@ def new_devices_by_day(spark: SparkSession, data_dir: str, as_of: str = "2024-03
 def period_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day, Sunday/Monday week and month starts of every upload's receive time."""
     return ops.period_bucket(_envelopes(spark, data_dir), "received_ms")
+
+
+def device_growth_job(spark: SparkSession, data_dir: str, store: str | None = None, load: str = "all") -> DataFrame:
+    """New, staying, returning and lost devices per app and week. Each load stores
+    its devices' first start-ups and active weeks; with a lasting ``store``, the
+    report covers all loads, and late records move a device's first start-up back."""
+    out = store_dir(spark, "device_growth", store)
+    records = src.typed_records(src.envelope_records(_envelopes(spark, data_dir).select("body")).where("log_type = 'startup'"))
+    weeks = ops.device_weeks(records).persist()
+    write_load(weeks.groupBy("app_id", "device_id").agg(F.min("first_ms").alias("first_ms")), f"{out}/first_startups", "load", load)
+    write_load(weeks.select("app_id", "device_id", "week_start"), f"{out}/active_weeks", "load", load)
+    weeks.unpersist()
+    active = read_loads(spark, f"{out}/active_weeks", "app_id string, device_id string, week_start date, load string", "load")
+    return ops.device_growth(active, first_startups(spark, out))
+
+
+def first_startups(spark: SparkSession, out: str) -> DataFrame:
+    """``app_id, device_id, first_ms``: the first start-up of every device in all loads."""
+    stored = read_loads(spark, f"{out}/first_startups", "app_id string, device_id string, first_ms bigint, load string", "load")
+    return stored.groupBy("app_id", "device_id").agg(F.min("first_ms").alias("first_ms"))

@@ -14,7 +14,7 @@ from shoplens.operators import text as txt
 from shoplens.session import run_dir, use_utc
 from shoplens.sinks.compaction import compact_partitions as compact
 from shoplens.sinks.files import read_back
-from shoplens.sinks.loads import LoadTable
+from shoplens.sinks.loads import read_loads, write_load
 from shoplens.sources import access, service_logs
 from shoplens.sources.tables import ACTION_COLUMNS, read_table
 from shoplens.functions.times import action_ts
@@ -47,36 +47,35 @@ def _line_counts(observation: Observation, lines: DataFrame, stored: DataFrame)
     return observation.get
 
 
-def hourly_table(spark: SparkSession, path: str) -> LoadTable:
-    """The access rows of all hourly loads stored at ``path``."""
-    return LoadTable(spark, path, "id int, name string, salary double, time_ms bigint, day string, hour string, "
-                                  "load_time string", "load_time")
-
-
 def hourly_load(spark: SparkSession, lines: DataFrame, path: str, load_time: str) -> dict:
-    """Parse one load and write its accepted rows partitioned by load, day and
-    hour; a rerun replaces the load and leaves others. Returns the load's
-    total and rejected line counts, taken while writing."""
+    """Parse one load and write its accepted rows to ``<path>/load_time=<load>``,
+    partitioned by day and hour; a rerun replaces the load and leaves others.
+    Returns the load's total and rejected line counts, taken while writing and
+    stored in ``<path>_counts``."""
     parsed, observation = _load_counts(access.access_log_parse(lines), f"load_{uuid.uuid4().hex}")
-    accepted = (parsed.where(F.col("reject_reason").isNull())
-                .select("id", "name", "salary", "time_ms", "day", "hour", F.lit(load_time).alias("load_time")))
-    table = hourly_table(spark, path)
-    table.write(accepted, [load_time], ["day", "hour"], lambda stored: _line_counts(observation, lines, stored))
-    counts = table.runs().where(F.col("load") == load_time).first().asDict()
+    accepted = parsed.where(F.col("reject_reason").isNull()).select("id", "name", "salary", "time_ms", "day", "hour")
+    write_load(accepted, path, "load_time", load_time, ["day", "hour"])
+    counts = _line_counts(observation, lines, hourly_rows(spark, path, load_time))
+    row = spark.createDataFrame([(int(counts["total"]), int(counts["rejected"]))], "total bigint, rejected bigint")
+    write_load(row, f"{path}_counts", "load_time", load_time)
     log.info("access load %s: %s lines, %s rejected", load_time, counts["total"], counts["rejected"])
     return counts
 
 
+def hourly_rows(spark: SparkSession, path: str, load_time: str | None = None) -> DataFrame:
+    """The stored access rows of one load, or of all."""
+    return read_loads(spark, path, "id int, name string, salary double, time_ms bigint, day string, hour string, load_time string",
+                      "load_time", load_time)
+
+
 def hourly_parquet_etl(spark: SparkSession, data_dir: str, load_time: str = "2024040100",
                        path: str | None = None) -> DataFrame:
     """The whole access table as one hourly load; returns the load read back.
     Running it again on the same ``path`` replaces the load."""
     use_utc(spark)
-    lines = read_table(spark, data_dir, "access_log_lines")
     path = path or run_dir(spark, "access_hourly")
-    hourly_load(spark, lines, path, load_time)
-    return hourly_table(spark, path).read(load_time).select(
-        "id", "name", "salary", "time_ms", "day", "hour", "load_time")
+    hourly_load(spark, read_table(spark, data_dir, "access_log_lines"), path, load_time)
+    return hourly_rows(spark, path, load_time)
 
 
 def cdn_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

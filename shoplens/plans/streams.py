@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import ads as ad_ops
-from shoplens.operators.monitoring import ALERT_KEYWORDS
-from shoplens.operators.ratings import similarity_edges
+from shoplens.operators.monitoring import ALERT_KEYWORDS, error_report
+from shoplens.operators.ratings import category_interest, similarity_edges
+from shoplens.operators.visits import landing_pages
 from shoplens.session import run_dir, use_utc
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.ads import parse_ad_clicks
 from shoplens.sources.tables import read_stream, read_table
-from shoplens.streaming import ads, calls, logs, recommend
+from shoplens.streaming import ads, calls, logs, recommend, visits
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -100,3 +101,23 @@ def online_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "online_recs")
     edges = VersionedTable(spark, f"{out}/similar_products").publish(similarity_edges(ratings()))
     return recommend.online_recommendations(spark, _stream(spark, data_dir, "service_log_lines"), ratings, edges, out)
+
+
+def live_landing_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where web visits start, how many leave at once and how long they last, from
+    visits that are followed as their events arrive."""
+    followed = visits.follow_visits(spark, _stream(spark, data_dir, "tracking_log"), run_dir(spark, "live_visits"))
+    return landing_pages(followed)
+
+
+def live_error_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly exceptions per service and the hosts they hit, from log records that
+    are put together as their lines arrive."""
+    return error_report(logs.assemble_records(spark, _stream(spark, data_dir, "service_log_lines"), run_dir(spark, "live_records")))
+
+
+def live_interest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product categories each user rates and likes now, from the user's 20
+    latest ratings, which are kept as they arrive."""
+    recent = recommend.keep_recent_ratings(spark, _stream(spark, data_dir, "product_ratings"), run_dir(spark, "live_interest"))
+    return category_interest(recent, read_table(spark, data_dir, "product_info"))

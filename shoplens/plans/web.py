@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ids import extend_dimension
 from shoplens.functions.text import is_blank
+from shoplens.operators import activity
 from shoplens.operators import calls as call_ops
 from shoplens.operators import web as ops
 from shoplens.session import run_dir, store_dir, use_utc
 from shoplens.sinks.files import read_back
-from shoplens.sinks.loads import LoadTable
+from shoplens.sinks.loads import read_loads, write_load
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.tables import read_table
 from shoplens.sources.tracking import split_tracking_line, tracking_log_parse as parse, with_params
 
 RUN_DATE = "2024-03-20"
 STORE_DAY = "2024-03-15"
-NO_TIME = "unknown"
+#: The stored events, by day.
+EVENT_SCHEMA = ("server_ms bigint, ip string, visitor string, event string, params map<string,string>, "
+                "browser_name string, browser_version string, os_name string, country string, day string")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +71,16 @@ def user_agent_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_event_store(spark: SparkSession, data_dir: str, ranges: DataFrame | None = None,
                       day: str = STORE_DAY, store: str | None = None) -> DataFrame:
     """Store one day's valid events with country (from ``ranges``, when given),
-    browser and operating system. A rerun replaces the day, even by nothing;
-    other days stay. The day's invalid lines go to quarantine, and those
-    without a readable time to a part of their own. Returns the day read back."""
+    browser and operating system in ``<store>/day=<day>``. A rerun replaces the
+    day, even by nothing; other days stay. The day's invalid lines, and lines of
+    this log without a readable time, go to ``<store>_quarantine/day=<day>``.
+    Returns the day read back."""
     store = store or run_dir(spark, "tracking_events")
     lines = split_tracking_line(_lines(spark, data_dir))
-    part = F.when(F.col("server_ms").isNull(), NO_TIME).when(ops.in_day(F.col("server_ms"), day), day)
-    split = with_params(lines.where(part.isNotNull()))
+    own = F.col("server_ms").isNull() | ops.in_day(F.col("server_ms"), day)
     valid = (F.col("n_fields") == 3) & F.col("has_query") & ops.valid_event()
-    checked = split.withColumn("valid", F.coalesce(valid, F.lit(False))).persist()
-    event_quarantine(spark, store).write(checked.where(~F.col("valid")).select("line", part.alias("day")), [day, NO_TIME])
+    checked = with_params(lines.where(own)).withColumn("valid", F.coalesce(valid, F.lit(False))).persist()
+    write_load(checked.where(~F.col("valid")).select("line"), f"{store}_quarantine", "day", day)
     events = ops.daily_events(checked.where(F.col("valid")), day)
     name, version = ops.browser_of(F.col("agent"))
     known = ~is_blank(F.col("agent"))
@@ -87,20 +90,9 @@ def daily_event_store(spark: SparkSession, data_dir: str, ranges: DataFrame | No
         events = ops.ip_geo_enrich(events, ranges.select("start_ip", "end_ip", "country"))
     else:
         events = events.withColumn("country", F.lit(None).cast("string"))
-    event_table(spark, store).write(events.withColumn("day", F.lit(day)), [day])
+    write_load(events, store, "day", day)
     checked.unpersist()
-    return event_table(spark, store).read(day).select("server_ms", "ip", "visitor", "event", "params")
-
-
-def event_table(spark: SparkSession, store: str) -> LoadTable:
-    """The valid events stored at ``store``, by day."""
-    return LoadTable(spark, store, "server_ms bigint, ip string, visitor string, event string, params map<string,string>, "
-                                   "browser_name string, browser_version string, os_name string, country string, day string", "day")
-
-
-def event_quarantine(spark: SparkSession, store: str) -> LoadTable:
-    """The invalid lines kept beside the events of ``store``, by day."""
-    return LoadTable(spark, f"{store}_quarantine", "line string, day string", "day")
+    return read_loads(spark, store, EVENT_SCHEMA, "day", day).select("server_ms", "ip", "visitor", "event", "params")
 
 
 def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE,
@@ -111,7 +103,8 @@ def new_users_by_platform(spark: SparkSession, data_dir: str, run_date: str = RU
     a versioned table. Returns the platform KPI of the run's periods."""
     out = store_dir(spark, "new_install_user", store)
     kpis = ops.new_user_kpis(ops.launch_events(_parsed(spark, data_dir)), run_date).persist()
-    VersionedTable(spark, f"{out}/stats_browser").publish(kpis.where(F.col("kpi") == "browser").drop("kpi", "version"))
+    call_ops.merge_into_versions(spark, VersionedTable(spark, f"{out}/stats_browser"), kpis.where(F.col("kpi") == "browser").drop("kpi", "version"),
+                                 ["period", "period_start", "platform", "browser_name", "browser_version"], "replace")
     stats = kpis.where(F.col("kpi") == "platform").select("period", "period_start", "platform", "version", "new_users")
 
     def dimension(name: str, keys: DataFrame, columns: list[str]) -> DataFrame:
@@ -161,3 +154,18 @@ def column_filter_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per day (HyperLogLog sketches, within about 1%)."""
     return ops.daily_visitors_approx(_parsed(spark, data_dir))
+
+
+def visitor_activity_job(spark: SparkSession, data_dir: str, store: str | None = None, load: str = "all") -> DataFrame:
+    """Exact active visitors per day, week and month to date, for each platform and
+    for all. A load adds its visitors to the stored days; with a lasting ``store``,
+    weeks and months are built from all loads, and a rerun replaces its own."""
+    out = store_dir(spark, "visitor_activity", store)
+    day = F.to_date(F.timestamp_millis("server_ms")).alias("day")
+    events = (_parsed(spark, data_dir).where(ops.present("u_ud") & ops.present("pl"))
+              .select(day, ops.param("pl").alias("platform"), ops.param("u_ud").alias("visitor")).distinct().persist())
+    visitors = VersionedTable(spark, f"{out}/visitors")
+    numbers = visitors.publish(extend_dimension(visitors.read(), events, ["visitor"], id_type="bigint"))
+    write_load(activity.day_visitors(events, numbers), f"{out}/days", "load", load)
+    events.unpersist()
+    return activity.visitors_to_date(read_loads(spark, f"{out}/days", f"{activity.DAY_VISITORS}, load string", "load").drop("load"))

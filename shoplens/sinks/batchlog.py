@@ -7,14 +7,16 @@ size of the table. The table *as of* batch ``n`` is read from the batches up
 to ``n``: the newest row per key for running totals, the sum per key for
 partial counts.
 
-Partial counts are folded now and then into a snapshot with one row per key,
-beside the log in ``<root>_folded``. Totals then read the newest snapshot and the
-batches after it. Folders of older batches stay until the owner of the storage
-removes them.
+Partial results are folded now and then into a snapshot beside the log, in
+``<root>_folded``. Readers then take the newest snapshot and the batches after it.
+Folders of older batches stay until the owner of the storage removes them.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from shoplens.sinks.files import path_exists
 from shoplens.sinks.versioned import VersionedTable
 
 
+def _summed(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
 class BatchLog:
     def __init__(self, spark: SparkSession, root: str, schema: str, partition_cols: list[str] | None = None):
         self.spark = spark
@@ -55,22 +61,30 @@ class BatchLog:
         newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def partial_rows(self, before: int | None = None, where: F.Column | None = None) -> DataFrame:
+        """The rows of the newest snapshot and of the batches after it."""
+        rows, columns = self.rows(before, where), [x.split()[0] for x in re.split(r",\s*(?![^<]*>)", self.schema)]
+        version = self.folded.latest_version(None if before is None else before + 1)
+        if version is None:
+            return rows.select(*columns)
+        snapshot = self.folded.read(version, self.schema)
+        return (rows.where(F.col("batch_id") >= version).select(*columns)
+                .unionByName((snapshot if where is None else snapshot.where(where)).select(*columns)))
+
+    def fold_rows(self, merge: Callable[[DataFrame], DataFrame], before: int) -> None:
+        """Store what ``merge`` makes of all batches before ``before`` as a snapshot.
+        Those batches are complete, so a snapshot that exists already is the same."""
+        if self.folded.latest_version(before + 1) != before:
+            self.folded.write(merge(self.partial_rows(before)), before, self.partition_cols)
+
     def totals(self, keys: list[str], value: str, before: int | None = None,
                where: F.Column | None = None) -> DataFrame:
         """The sum of the logged partial values per key."""
-        rows = self.rows(before, where)
-        version = self.folded.latest_version(None if before is None else before + 1)
-        if version is not None:
-            snapshot = self.folded.read(version, self.schema)
-            rows = (rows.where(F.col("batch_id") >= version).select(*keys, value)
-                    .unionByName((snapshot if where is None else snapshot.where(where)).select(*keys, value)))
-        return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+        return _summed(self.partial_rows(before, where), keys, value)
 
     def fold(self, keys: list[str], value: str, before: int) -> None:
-        """Store the totals of all batches before ``before`` as a snapshot. Those
-        batches are complete, so a snapshot that exists already is the same."""
-        if before not in self.folded.versions():
-            self.folded.write(self.totals(keys, value, before), before, self.partition_cols)
+        """Store the totals of all batches before ``before`` as a snapshot."""
+        self.fold_rows(lambda rows: _summed(rows, keys, value), before)
 
     def latest_groups(self, group_keys: list[str], before: int | None = None) -> DataFrame:
         """All rows of the newest batch that wrote each group."""

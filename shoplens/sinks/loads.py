@@ -1,53 +1,29 @@
 """Partitioned tables filled by loads that can be run again.
 
-Every run of a load writes to folders of its own and is listed once it is
-complete. Readers take each load's newest complete run. So a rerun replaces all
-that an earlier one stored, even by nothing; an interrupted run is never seen,
-and no file is removed.
+Each load has a folder of its own, ``<path>/<column>=<load>``. A rerun overwrites
+it, even by nothing, and leaves the others alone. Any Parquet reader sees the
+same rows.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sinks.files import read_back
 
-RUNS = "load string, run string, stored_ns bigint, total bigint, rejected bigint"
-
-
-class LoadTable:
-    """``schema`` names the stored columns, ``load_col`` among them."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, load_col: str):
-        self.spark, self.path, self.schema, self.load_col = spark, path.rstrip("/"), schema, load_col
-
-    def write(self, rows: DataFrame, loads: list[str], partition_cols: list[str] | None = None,
-              counts: Callable[[DataFrame], dict] | None = None) -> None:
-        """Store ``rows`` as all there is of ``loads``. ``counts`` takes the stored
-        rows and returns the ``total`` and ``rejected`` lines to list."""
-        run, folders = uuid.uuid4().hex, [self.load_col, *(partition_cols or [])]
-        (rows.withColumn("run", F.lit(run)).hint("rebalance", *folders)
-         .write.mode("append").partitionBy(self.load_col, "run", *(partition_cols or [])).parquet(self.path))
-        stored = read_back(self.spark, self.path, f"{self.schema}, run string").where(F.col("run") == run)
-        seen = counts(stored) if counts else {}
-        done = [(load, run, time.time_ns(), seen.get("total"), seen.get("rejected")) for load in loads]
-        self.spark.createDataFrame(done, RUNS).write.mode("append").parquet(f"{self.path}_runs")
-
-    def runs(self) -> DataFrame:
-        """``load, run, total, rejected``: the newest complete run of each load."""
-        newest = F.max_by(F.struct("run", "total", "rejected"), F.col("stored_ns")).alias("newest")
-        return read_back(self.spark, f"{self.path}_runs", RUNS).groupBy("load").agg(newest).select("load", "newest.*")
-
-    def read(self, load: str | None = None) -> DataFrame:
-        """The rows of one load, or of all."""
-        rows, runs = read_back(self.spark, self.path, f"{self.schema}, run string"), self.runs()
-        if load is None:
-            same = (rows[self.load_col] == runs["load"]) & (rows["run"] == runs["run"])
-            return rows.join(runs, same, "left_semi").drop("run")
-        newest = runs.where(F.col("load") == load).first()
-        return rows.where((F.col(self.load_col) == load) & (F.col("run") == (newest.run if newest else ""))).drop("run")
+
+def write_load(rows: DataFrame, path: str, column: str, load: str, partition_cols: list[str] | None = None) -> None:
+    """Store ``rows`` as all there is of one load, partitioned further by ``partition_cols``."""
+    writer = (rows.hint("rebalance", *partition_cols) if partition_cols else rows).drop(column).write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(f"{path.rstrip('/')}/{column}={quote(load)}")
+
+
+def read_loads(spark: SparkSession, path: str, schema: str, column: str, load: str | None = None) -> DataFrame:
+    """The rows of one load, or of all. ``schema`` names ``column`` too."""
+    rows = read_back(spark, path, schema)
+    return rows if load is None else rows.where(F.col(column) == load)

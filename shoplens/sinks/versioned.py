@@ -22,17 +22,18 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:09d}"
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(n[1:]) for n in list_children(self.spark, self.root) if n.startswith("v") and n[1:].isdigit())
+
+    def _complete(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self.path(version)}/_SUCCESS")
+
     def versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    found.append(int(name[1:]))
-        return sorted(found)
+        return [v for v in self._numbers() if self._complete(v)]
 
     def latest_version(self, before: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if before is None or v < before]
-        return candidates[-1] if candidates else None
+        candidates = (v for v in reversed(self._numbers()) if before is None or v < before)
+        return next(filter(self._complete, candidates), None)
 
     def read(self, version: int | None = None, schema=None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
@@ -49,8 +50,7 @@ class VersionedTable:
 
     def publish(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it read back."""
-        taken = [int(n[1:]) for n in list_children(self.spark, self.root) if n.startswith("v") and n[1:].isdigit()]
-        version = 1 + max(taken, default=0)
+        version = 1 + max(self._numbers(), default=0)
         self.write(df, version)
         return self.read(version)
 

@@ -67,12 +67,10 @@ def rating_log_extract(lines: DataFrame) -> DataFrame:
                     F.timestamp_seconds("seconds").alias("rated_ts")))
 
 
-def multiline_log_assemble(lines: DataFrame, levels: list[str] | None = None,
-                           chunk_lines: int = 100_000) -> DataFrame:
-    """Assemble records per (host, service) file in line order: a line with a
-    level word opens a record; later non-blank lines continue it, cleaned
-    (double quotes removed, tabs as four spaces, '$' as '@') and joined after
-    ``<@@@>``. Lines before a file's first opener belong to no record.
+def with_record_no(lines: DataFrame, levels: list[str] | None = None, chunk_lines: int = 100_000) -> DataFrame:
+    """Every line with ``opener`` (it has a level word) and ``record_no``, the
+    number of the line that opened its record. Lines before a file's first opener
+    belong to no record and are dropped.
 
     Each line finds its opener within its chunk of ``chunk_lines`` lines; a
     small per-chunk table carries the last opener across chunk borders, so a
@@ -90,9 +88,18 @@ def multiline_log_assemble(lines: DataFrame, levels: list[str] | None = None,
         .rowsBetween(Window.unboundedPreceding, -1)
     carried = chunk_last.select("host", "service", "chunk",
                                 F.max("last_open").over(before).alias("carried_open"))
-    owned = (base.join(carried, ["host", "service", "chunk"], "left")
-             .withColumn("record_no", F.coalesce(F.col("local_open"), F.col("carried_open")))
-             .where(F.col("record_no").isNotNull()))
+    return (base.join(carried, ["host", "service", "chunk"], "left")
+            .withColumn("record_no", F.coalesce(F.col("local_open"), F.col("carried_open")))
+            .where(F.col("record_no").isNotNull()))
+
+
+def multiline_log_assemble(lines: DataFrame, levels: list[str] | None = None,
+                           chunk_lines: int = 100_000) -> DataFrame:
+    """Assemble records per (host, service) file in line order: a line with a
+    level word opens a record; later non-blank lines continue it, cleaned
+    (double quotes removed, tabs as four spaces, '$' as '@') and joined after
+    ``<@@@>``."""
+    owned = with_record_no(lines, levels, chunk_lines)
     blank = F.regexp_replace(F.col("line"), r"\s", "") == ""
     cleaned = F.replace(F.replace(F.replace(F.col("line"), F.lit('"'), F.lit("")), F.lit("\t"), F.lit("    ")),
                         F.lit("$"), F.lit("@"))
@@ -106,6 +113,13 @@ def multiline_log_assemble(lines: DataFrame, levels: list[str] | None = None,
                           F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("record"))
 
 
+def record_lines(lines: DataFrame, levels: list[str] | None = None, chunk_lines: int = 100_000) -> DataFrame:
+    """The same records with their lines as they are: ``host, service, line_no, lines``."""
+    grouped = with_record_no(lines, levels, chunk_lines).groupBy("host", "service", F.col("record_no").alias("line_no")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("no"), "line"))).alias("parts"))
+    return grouped.select("host", "service", "line_no", F.transform("parts", lambda p: p["line"]).alias("lines"))
+
+
 def log_origin_tag(lines: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """Prefix ``host service `` to lines with a level word (INFO, WARN, ERROR,
     DEBUG by default); drop empty lines; pass the rest unchanged."""

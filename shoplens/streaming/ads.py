@@ -22,6 +22,7 @@ from shoplens.streaming.runner import FOLD_EVERY, run_counts, run_until_done
 CLICK_SCHEMA = "arrival_ts timestamp, event_ts timestamp, province string, city string, user_id bigint, ad_id bigint"
 USER_COUNTS_SCHEMA = "user_id bigint, ad_id bigint, click_count bigint, day string"
 GEO_COUNTS_SCHEMA = "province string, city string, ad_id bigint, click_count bigint, day string"
+PROVINCE_COUNTS_SCHEMA = "province string, ad_id bigint, click_count bigint, day string"
 TREND_SCHEMA = "hour string, minute string, ad_id bigint, click_count bigint, date string"
 BANS_SCHEMA = "user_id bigint, banned_at timestamp"
 
@@ -57,9 +58,28 @@ def geo_ad_running_counts(spark: SparkSession, log_stream: DataFrame, out: str,
 
 def province_top_ads(spark: SparkSession, log_stream: DataFrame, out: str, n: int = 3,
                      trigger: str | None = None) -> DataFrame:
-    """Top ``n`` ads per day and province, ranked from the running counts."""
-    totals = _counted(spark, log_stream, out, "province_counts", GEO_COUNTS_SCHEMA, "day", ops.geo_ad_counts, trigger)
-    return ops.province_top_ads(totals, n)
+    """Top ``n`` ads per day and province. Every micro-batch adds its counts to the
+    running ones and ranks the ads of the groups that it touched anew. The stored
+    ranking keeps each group's newest list as a whole."""
+    keys = ["day", "province", "ad_id"]
+    counts, top = BatchLog(spark, f"{out}/province_counts", PROVINCE_COUNTS_SCHEMA, ["day"]), province_ranking(spark, out)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % FOLD_EVERY == 0:
+            counts.fold(keys, "click_count", batch_id)
+        counts.write(ops.province_ad_counts(ops.geo_ad_counts(batch)), batch_id)
+        touched = counts.rows(batch_id + 1, F.col("batch_id") == batch_id).select("day", "province").distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        totals = counts.totals(keys, "click_count", batch_id + 1, F.col("day").isin(days))
+        top.write(ops.province_top_ads(totals.join(touched, ["day", "province"], "left_semi"), n), batch_id)
+
+    run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append", trigger=trigger)
+    return top.latest_groups(["day", "province"]).select("day", "province", "rank", "ad_id", "click_count")
+
+
+def province_ranking(spark: SparkSession, out: str) -> BatchLog:
+    """The stored ranking; ``latest_groups(["day", "province"])`` is the current one."""
+    return BatchLog(spark, f"{out}/province_top", "province string, rank int, ad_id bigint, click_count bigint, day string", ["day"])
 
 
 def ad_click_trend(spark: SparkSession, log_stream: DataFrame, out: str, horizon_minutes: int = 60,
@@ -83,9 +103,10 @@ def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, thre
     bans = BatchLog(spark, f"{out}/blacklist", BANS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = bans.rows(before=batch_id).drop("batch_id")
         if batch_id and batch_id % FOLD_EVERY == 0:
             counts.fold(["day", "user_id", "ad_id"], "click_count", batch_id)
+            bans.fold_rows(lambda rows: rows, batch_id)
+        before = bans.partial_rows(batch_id)
         days = [r["day"] for r in batch.select(ops.event_day().alias("day")).distinct().collect()]
         prior = counts.totals(["day", "user_id", "ad_id"], "click_count", before=batch_id, where=F.col("day").isin(days))
         counted, banned = ops.blacklist_step(batch, prior, before, threshold, delta=True)
@@ -93,7 +114,7 @@ def dynamic_blacklist(spark: SparkSession, log_stream: DataFrame, out: str, thre
         bans.write(banned.join(before.select("user_id"), "user_id", "left_anti"), batch_id)
 
     run_until_done(parse_ad_clicks(log_stream), f"{out}/_checkpoint", handler=handle, output_mode="append", trigger=trigger)
-    return bans.rows().drop("batch_id")
+    return bans.partial_rows()
 
 
 def blacklist_filter(spark: SparkSession, log_stream: DataFrame, blacklist_path: str, out: str,

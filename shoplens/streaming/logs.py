@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import monitoring as ops
 from shoplens.sinks.batchlog import BatchLog
-from shoplens.sources.service_logs import service_log_records
+from shoplens.sinks.versioned import VersionedTable
+from shoplens.sources.service_logs import has_level, record_lines, service_log_records
 from shoplens.streaming.runner import ReloadingTable, run_counts, run_until_done
 
 RECORD_SCHEMA = "host string, service string, line_no bigint, log_ts timestamp, level string, info string"
@@ -65,3 +66,53 @@ def metric_series_sink(spark: SparkSession, line_stream: DataFrame, out: str, ke
                                  ops.keyword_window_counts(batch, words, size, slide))
     return run_counts(service_log_records(line_stream), f"{out}/_checkpoint", log,
                       ["measurement", "time", "host", "tag"], "value", prepare, trigger)
+
+
+def complete_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``known`` and ``complete``, without lines that were dealt with.
+
+    From line 1 (or the first ``known`` line) up to the first missing one, a file
+    is ``known``. Of this part, lines before the last opener are ``complete``: no
+    line can still join their records.
+    """
+    file = ["host", "service"]
+    known = lines.groupBy(*file).agg(F.min(F.when(F.col("known") | (F.col("line_no") == 1), F.col("line_no"))).alias("start"))
+    follower = lines.select(*file, (F.col("line_no") - 1).alias("line_no"))
+    stop = (lines.join(follower, [*file, "line_no"], "left_anti").join(known, file).where(F.col("line_no") >= F.col("start"))
+            .groupBy(*file).agg(F.min("start").alias("start"), F.min("line_no").alias("stop")))
+    within = lines.join(stop, file, "left")
+    last = (within.where(has_level(F.col("line")) & F.col("line_no").between(F.col("start"), F.col("stop")))
+            .groupBy(*file).agg(F.max("line_no").alias("last")))
+    return within.join(last, file, "left").where(F.col("start").isNull() | (F.col("line_no") >= F.col("start"))).select(
+        *file, "line_no", "line", F.coalesce(F.col("line_no") <= F.col("stop"), F.lit(False)).alias("known"),
+        F.coalesce(F.col("line_no") < F.col("last"), F.lit(False)).alias("complete"))
+
+
+def assemble_records(spark: SparkSession, line_stream: DataFrame, out: str, trigger: str | None = None) -> DataFrame:
+    """Records of several lines, put together while their lines arrive:
+    ``host, service, line_no, lines``, each file's last record included.
+
+    A record is stored once the next one has begun and no line before that is
+    missing. Until then its lines are carried to the next batch, so a batch costs
+    its own lines and the few that wait. Lines may arrive in any order and more than
+    once; they are numbered from 1 within a file. Behind a line that never comes,
+    a file's lines go on waiting; they are returned as records all the same.
+    """
+    records = BatchLog(spark, f"{out}/records", "host string, service string, line_no bigint, lines array<string>")
+    waiting = VersionedTable(spark, f"{out}/waiting_lines")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines, before = batch.withColumn("known", F.lit(False)), waiting.read_before(batch_id)
+        if before is not None:
+            lines = before.unionByName(lines)
+        lines = lines.groupBy("host", "service", "line_no").agg(F.first("line").alias("line"), F.max("known").alias("known")).persist()
+        sorted_out = complete_lines(lines).persist()
+        records.write(record_lines(sorted_out.where("complete")), batch_id)
+        waiting.write(sorted_out.where("not complete").drop("complete"), batch_id)
+        sorted_out.unpersist()
+        lines.unpersist()
+
+    run_until_done(line_stream.select("host", "service", "line_no", "line"), f"{out}/_checkpoint", handler=handle,
+                   output_mode="append", trigger=trigger)
+    done, last = records.rows().drop("batch_id"), waiting.read()
+    return done if last is None else done.unionByName(record_lines(last))

@@ -10,11 +10,35 @@ from pyspark.sql import functions as F
 from shoplens.operators import ratings as rt
 from shoplens.sinks.batchlog import BatchLog
 from shoplens.sources.service_logs import rating_log_extract
-from shoplens.streaming.runner import run_until_done
+from shoplens.streaming.runner import FOLD_EVERY, run_until_done
 
+RATING_SCHEMA = "user_id bigint, product_id bigint, score double, rated_at bigint"
 RECS_SCHEMA = "user_id bigint, recs array<struct<product_id:bigint,score:double>>"
 
 
+def keep_recent_ratings(spark: SparkSession, rating_stream: DataFrame, out: str, n: int = 20,
+                        fold_every: int = FOLD_EVERY, trigger: str | None = None) -> DataFrame:
+    """Each user's ``n`` latest ratings, kept current as ratings arrive.
+
+    A batch stores the latest of its own ratings only. As the latest of all are
+    among them, readers need these few rows and never the ratings themselves; now
+    and then they are folded into at most ``n`` rows per user. Neither the order
+    of arrival nor the cut into batches changes the lists.
+    """
+    log = BatchLog(spark, f"{out}/recent_ratings", RATING_SCHEMA)
+
+    def latest(ratings: DataFrame) -> DataFrame:
+        return rt.recent_user_ratings(ratings, n)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % fold_every == 0:
+            log.fold_rows(lambda rows: latest(rows).drop("rank"), batch_id)
+        log.write(latest(batch).drop("rank"), batch_id)
+
+    run_until_done(rating_stream, f"{out}/_checkpoint", handler=handle, output_mode="append", trigger=trigger)
+    return latest(log.partial_rows())
+
+
 def latest_triggers(events: DataFrame) -> DataFrame:
     """Each user's last rating event (by rating time, then log position)."""
     w = Window.partitionBy("user_id").orderBy(F.col("rated_ts").desc(), F.col("host").desc(),

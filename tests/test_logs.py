@@ -104,8 +104,9 @@ def test_hourly_load_rerun_replaces(spark, sf001, tmp_path):
     second = logs.hourly_parquet_etl(spark, sf001, path=path).count()
     accepted = sum(1 for line in lines_of(sf001, "access_log_lines") if py_access(line)[-1] is None)
     assert first == second == accepted
-    counts = logs.hourly_table(spark, path).runs().collect()
-    assert [(r.load, r.total) for r in counts] == [("2024040100", len(lines_of(sf001, "access_log_lines")))]
+    assert spark.read.parquet(path).count() == accepted  # as any reader sees it
+    counts = spark.read.parquet(f"{path}_counts").collect()
+    assert [r.total for r in counts] == [len(lines_of(sf001, "access_log_lines"))]
 
 
 def test_corrected_load_leaves_no_old_rows(spark, tmp_path):
@@ -114,14 +115,14 @@ def test_corrected_load_leaves_no_old_rows(spark, tmp_path):
 
     def load(some, name):
         logs.hourly_load(spark, spark.createDataFrame([(x,) for x in some], "line string"), path, name)
-        return {load: sorted(r.id for r in logs.hourly_table(spark, path).read(load).collect()) for load in ("a", "b")}
+        return {load: sorted(r.id for r in logs.hourly_rows(spark, path, load).collect()) for load in ("a", "b")}
 
     assert load(lines, "a") == {"a": [0, 1, 2], "b": []}
     assert load(lines[:1], "b") == {"a": [0, 1, 2], "b": [0]}
     assert load([*lines[:2], lines[2] + "\r"], "a") == {"a": [0, 1], "b": [0]}
     assert load([], "a") == {"a": [], "b": [0]}
-    assert {(r.load, r.total, r.rejected) for r in logs.hourly_table(spark, path).runs().collect()} == {("a", 0, 0), ("b", 1, 0)}
-    assert logs.hourly_table(spark, path).read().count() == 1
+    assert {(r.load_time, r.total, r.rejected) for r in spark.read.parquet(f"{path}_counts").collect()} == {("a", 0, 0), ("b", 1, 0)}
+    assert logs.hourly_rows(spark, path).count() == spark.read.parquet(path).count() == 1
 
 
 def test_salted_equals_plain(spark, sf001):

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from shoplens.operators import categories
 from shoplens.plans import calls, commerce, logs, recommend, web
+from shoplens.sources.tables import read_table
 
 NO_ROW_PYTHON = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -29,8 +31,14 @@ def test_date_filter_and_columns_reach_the_scan(spark, sf001):
     assert "search_keyword" not in plan
 
 
+def top_sessions(spark, data_dir):
+    """The ranking itself: the job returns its stored rows."""
+    actions = read_table(spark, data_dir, "visit_actions")
+    return categories.category_top_sessions(actions, categories.top_categories(categories.category_action_counts(actions), 10), 10)
+
+
 @pytest.mark.parametrize("job", [recommend.recent_user_ratings, recommend.item_cooccurrence_similarity,
-                                 commerce.category_top_sessions, commerce.area_top3_product])
+                                 top_sessions, commerce.area_top3_product])
 def test_top_k_is_limited_before_the_shuffle(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 2

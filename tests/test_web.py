@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import web as ops
 from shoplens.plans import web
+from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.tracking import tracking_log_parse
 from tests.brute_tracking import blank, parse_line
 
@@ -175,14 +176,32 @@ def test_daily_store_replaces_only_its_day(spark, sf001, tmp_path):
     again = web.daily_event_store(spark, sf001, day="2024-03-15", store=store).count()
     days = {r.day for r in spark.read.parquet(store).select(F.col("day").cast("string")).distinct().collect()}
     assert first == again and {"2024-03-15", "2024-03-16"} <= days
-    stored = web.event_table(spark, store).read("2024-03-15")
+    stored = spark.read.parquet(store).where("day = '2024-03-15'")
+    assert stored.count() == again
     # Two labels and a country come with the agent and the address.
     assert stored.where("browser_name is not null and os_name is not null").count() > 0
-    held = web.event_quarantine(spark, store).read().groupBy("line").agg(F.count_distinct("day").alias("days"))
-    assert held.where("days > 1").isEmpty() and not held.isEmpty()
+    held = {r.day.isoformat() for r in spark.read.parquet(f"{store}_quarantine").select("day").distinct().collect()}
+    assert held == {"2024-03-15", "2024-03-16"}
     assert stored.where(F.map_contains_key("params", "b_iev")).count() == 0
 
 
+def test_each_daily_log_keeps_its_invalid_lines(spark, tmp_path):
+    store = str(tmp_path / "events")
+    for i, day in enumerate(["2024-03-15", "2024-03-16", "2024-03-16"]):
+        folder = str(tmp_path / f"log{i}")
+        spark.createDataFrame([(f"no time, log {i}",)], "line string").write.parquet(f"{folder}/tracking_log.parquet")
+        web.daily_event_store(spark, folder, day=day, store=store)
+    assert {r.line for r in spark.read.parquet(f"{store}_quarantine").collect()} == {"no time, log 0", "no time, log 2"}
+
+
+def test_stored_statistics_keep_earlier_dates(spark, sf001, tmp_path):
+    for date in ("2024-03-05", "2024-03-20"):
+        web.new_users_by_platform(spark, sf001, date, str(tmp_path))
+    for name in ("stats_browser", "stats_user"):
+        starts = VersionedTable(spark, f"{tmp_path}/new_install_user/{name}").read().where("period = 'day'").select("period_start").distinct()
+        assert {str(r[0]) for r in starts.collect()} == {"2024-03-05", "2024-03-20"}, name
+
+
 def test_dense_ids_follow_sort_order_across_partitions(spark):
     from shoplens.functions.ids import dense_ids
     keys = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k")).repartition(5)
