@@ -28,4 +28,8 @@ def split_hot_join(left: DataFrame, right: DataFrame, keys: list[str], left_item
     salted_right = (right.join(hot, keys, "left")
                     .withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
                     .drop("_slices"))
+    # The join makes far more rows than it reads, so its input's size must not
+    # decide over how many tasks it is spread.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_left, salted_right = (side.repartition(parts, *keys, "_slice") for side in (salted_left, salted_right))
     return salted_left.join(salted_right, [*keys, "_slice"]).drop("_slice")

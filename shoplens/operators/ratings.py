@@ -128,7 +128,9 @@ def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20,
     (built from them when not given)."""
     if edges is None:
         edges = similarity_edges(ratings, triggers.select("product_id"))
-    edges = edges.join(triggers.select("product_id").distinct(), "product_id", "left_semi")
+    # Not a semi join: Spark would move that into the building of the pairs, which
+    # scoring then could not share.
+    edges = edges.join(triggers.select("product_id").distinct(), "product_id")
     rated = ratings_of(ratings, triggers).select("user_id", F.col("product_id").alias("candidate_id")).distinct()
     # A user who rated r products can lose at most r of the most similar ones, so
     # the first n + r are enough.
