@@ -20,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.sketches import packed, part_of, unpacked
 from shoplens.llm.tables import stored
 from shoplens.llm.words import mix, text_chunks, word_hashes
 
 #: Bytes of text in a block, and of the blocks whose counts one task adds up.
-BLOCK_BYTES, RANGE_BYTES = 12 << 20, 24 << 20
+BLOCK_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
 END = np.uint64(0x1F83D9ABFB41BD6B)
 BUCKETS, STEPS = 16, 4
 BLOCK = "block long, ids array<long>, held array<boolean>, sizes array<int>, words binary, tokens binary"
@@ -52,7 +53,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
                 [pa.array([x], kind) for x, kind in (
                     (number, pa.int64()), (rows.column("doc_id").to_pylist(), pa.list_(pa.int64())),
                     (rows.column("held").to_pylist(), pa.list_(pa.bool_())), ((counts + 1).astype(np.int32), pa.list_(pa.int32())),
-                    (words.tobytes(), pa.binary()), (tokens.astype(np.int32).tobytes(), pa.binary()))],
+                    (packed(np.diff(words, prepend=np.uint64(0))), pa.binary()), (packed(tokens.astype(np.uint32)), pa.binary()))],
                 [x.split()[0] for x in BLOCK.split(", ")])
             number += 1
 
@@ -65,8 +66,8 @@ class Block:
     def __init__(self, row: dict):
         self.ids, self.held = row["ids"], np.array(row["held"], bool)
         self.sizes = np.array(row["sizes"], np.int64)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        tokens = np.frombuffer(row["tokens"], np.int32)
+        self.words = np.cumsum(unpacked(row["words"], np.uint64), dtype=np.uint64)
+        tokens = unpacked(row["tokens"], np.uint32).astype(np.int32)
         self.before, self.tokens = _pairs(tokens, self.sizes, int(np.searchsorted(self.words, END)))
         self.learn = np.repeat(~self.held, self.sizes)
         self.pairs, self.pair = np.unique(mix(self.words[self.before]) + self.words[tokens], return_inverse=True)
@@ -77,41 +78,36 @@ class Block:
                 for keys, where in ((self.words, self.tokens), (self.pairs, self.pair))]
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _unplaned(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+def _rows(batches):
+    """One row after another, as only one block's arrays fit into a task."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def block_totals(blocks: DataFrame, ranges: int) -> DataFrame:
     """``(block, kind, part, totals, tokens, types)``: for each block the corpus
     counts of its words (kind 0) and pairs (1) in one range of hashes. Rows with
     block -1 hold the sum and number of distinct keys of a range."""
-    width = 2**64 // ranges + 1
 
     def ask(batches):
-        for rows in batches:
-            for row in rows.to_pylist():
-                out = []
-                for kind, (keys, counts) in enumerate(Block(row).keys()):
-                    edges = np.searchsorted(keys, np.array([i * width for i in range(1, ranges)], np.uint64))
-                    edges = [0, *edges.tolist(), len(keys)]
-                    out += [(kind, part, row["block"], _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b]))
-                            for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], ["kind", "part", "block", "keys", "counts"])
+        for row in _rows(batches):
+            out = []
+            for kind, (keys, counts) in enumerate(Block(row).keys()):
+                part = part_of(keys, ranges)
+                edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(keys)]
+                out += [(kind, int(part[a]), row["block"], packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
+                        for a, b in zip(edges, edges[1:])]
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], ["kind", "part", "block", "keys", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unplaned(x, np.uint64), dtype=np.uint64) for x in table.column("keys").to_pylist()]
-        counts = np.concatenate([_unplaned(x, np.uint32) for x in table.column("counts").to_pylist()])
+        keys = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in table.column("keys").to_pylist()]
+        counts = np.concatenate([unpacked(x, np.uint32) for x in table.column("counts").to_pylist()])
         ends = np.cumsum([len(x) for x in keys])
         _, where = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(where, counts).astype(np.uint64)
-        answers = [_planes(x) for x in np.split(total[where], ends[:-1])]
+        answers = [packed(x) for x in np.split(total[where], ends[:-1])]
         n = len(answers) + 1
         return pa.table({"block": [*table.column("block").to_pylist(), -1], "kind": [table.column("kind")[0].as_py()] * n,
                          "part": [table.column("part")[0].as_py()] * n, "totals": [*answers, None],
@@ -126,7 +122,7 @@ def block_totals(blocks: DataFrame, ranges: int) -> DataFrame:
 def _answers(row: dict) -> list[np.ndarray]:
     """The totals of a block's words and pairs, in the order of its keys."""
     parts = sorted(row["answers"], key=lambda x: (x["kind"], x["part"]))
-    return [np.concatenate([_unplaned(x["totals"], np.uint64) for x in parts if x["kind"] == kind]).astype(np.float64) for kind in (0, 1)]
+    return [np.concatenate([unpacked(x["totals"], np.uint64) for x in parts if x["kind"] == kind]).astype(np.float64) for kind in (0, 1)]
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
@@ -145,16 +141,15 @@ def held_out_shares(met: DataFrame, n: int) -> DataFrame:
         return np.where(share > 0, np.round(np.log2(np.maximum(share, 1e-300)) * STEPS), 1).astype(np.int64)
 
     def count(batches):
-        for rows in batches:
-            for row in rows.to_pylist():
-                block, (word, pair) = Block(row), _answers(row)
-                own = block.learn
-                first = word[block.before[own]] - 1
-                keys = np.stack([_bucket(first), steps(_ratio(pair[block.pair[own]] - 1, first)),
-                                 steps((word[block.tokens[own]] - 1) / max(n - 1, 1))])
-                code, number = np.unique(((keys[0] << 20) + (keys[1] + 2**19)) * 2**20 + keys[2] + 2**19, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    code >> 40, (code >> 20 & 0xFFFFF) - 2**19, (code & 0xFFFFF) - 2**19, number.astype(np.int64))], ["bucket", "pair", "word", "n"])
+        for row in _rows(batches):
+            block, (word, pair) = Block(row), _answers(row)
+            own = block.learn
+            first = word[block.before[own]] - 1
+            keys = np.stack([_bucket(first), steps(_ratio(pair[block.pair[own]] - 1, first)),
+                             steps((word[block.tokens[own]] - 1) / max(n - 1, 1))])
+            code, number = np.unique(((keys[0] << 20) + (keys[1] + 2**19)) * 2**20 + keys[2] + 2**19, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                code >> 40, (code >> 20 & 0xFFFFF) - 2**19, (code & 0xFFFFF) - 2**19, number.astype(np.int64))], ["bucket", "pair", "word", "n"])
 
     out = met.mapInArrow(count, "bucket long, pair long, word long, n long")
     return out.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"))
@@ -196,19 +191,18 @@ def score_texts(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
     weights = mixture_weights(np.column_stack([shares.column(c).to_numpy() for c in ("bucket", "pair", "word", "n")]).astype(float), types)
 
     def score(batches):
-        for rows in batches:
-            for row in rows.to_pylist():
-                block, (word, pair) = Block(row), _answers(row)
-                own, first = word[block.tokens], word[block.before]
-                w = weights[_bucket(first)]
-                p = w[:, 0] * _ratio(pair[block.pair], first) + w[:, 1] * own / max(n, 1) + w[:, 2] / (types + 1)
-                starts = np.cumsum(block.sizes) - block.sizes
-                base = np.log10((own + 0.5) / (n + 0.5 * (types + 1)))
-                columns = [block.ids, block.held, block.sizes, np.add.reduceat((own > 0).astype(np.int64), starts),
-                           np.full(len(starts), n), np.add.reduceat(base, starts), np.add.reduceat(np.log10(p), starts)]
-                kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, pa.float64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)],
-                                                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            block, (word, pair) = Block(row), _answers(row)
+            own, first = word[block.tokens], word[block.before]
+            w = weights[_bucket(first)]
+            p = w[:, 0] * _ratio(pair[block.pair], first) + w[:, 1] * own / max(n, 1) + w[:, 2] / (types + 1)
+            starts = np.cumsum(block.sizes) - block.sizes
+            base = np.log10((own + 0.5) / (n + 0.5 * (types + 1)))
+            columns = [block.ids, block.held, block.sizes, np.add.reduceat((own > 0).astype(np.int64), starts),
+                       np.full(len(starts), n), np.add.reduceat(base, starts), np.add.reduceat(np.log10(p), starts)]
+            kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)],
+                                             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return blocks.join(answers, "block").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
