@@ -6,6 +6,7 @@ usually with A-Z read as a-z. ``bytes.lower`` and ``bytes.split`` follow the sam
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -94,3 +95,13 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = 1 << 22) -> Iter
             n = max(1, int(np.searchsorted(sizes, limit)))
             yield batch.slice(at, n), [x or b"" for x in texts[at:at + n].to_pylist()]
             at += n
+    free_memory()
+
+
+def free_memory() -> None:
+    """Return what a task no longer needs to the machine. Python processes wait for
+    the next task, and would keep it beside those that are at work."""
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
