@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import boilerplate, mixing, packing, quality, shingle_join
-from shoplens.llm.tables import stored
+from shoplens.llm.tables import stored, stored_position
 from shoplens.sources.tables import read_table
 
 
@@ -38,8 +38,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents with their places in training sequences."""
-    return packing.pack_documents(docs)
+    """Token ids of all documents with their places in training sequences, which
+    follow the stored order and so the mix of sources."""
+    return packing.pack_documents(docs.withColumn("position", stored_position()))
 
 
 STAGES = [

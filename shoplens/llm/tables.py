@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.session import run_dir
 
@@ -13,3 +14,10 @@ def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_position() -> Column:
+    """Where a row stands in a stored table, in the order in which it was written:
+    the number of its file in the upper bits, then that of the row."""
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return F.shiftleft(file, 40) + F.col("_metadata.row_index")

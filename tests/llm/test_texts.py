@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import boilerplate, interpolation, licenses, mixing, packing, pseudonyms, quality, shingle_join, tokens
 from shoplens.llm.graph import connected_components
+from shoplens.llm.tables import stored_position
 from shoplens.llm.words import word_hashes
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
@@ -81,6 +82,31 @@ def test_similar_texts_match_all_pairs(spark, docs, rows):
     assert kept.columns == docs.columns
 
 
+def test_packing_follows_the_mix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_PIECES", 1500)
+    rng = random.Random(8)
+    # Made-up texts: b is every other one until it ends, and has the longer texts.
+    rows = [(i, "word " * rng.randint(1, 90 if i % 2 or i > 7000 else 45), None, "b" if i % 2 and i < 7000 else "a", 1) for i in range(14_000)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, DOC).repartition(28).sort("doc_id").write.parquet(path)
+    docs = spark.read.parquet(path).withColumn("position", stored_position())
+    assert [r.doc_id for r in docs.orderBy("position").collect()] == list(range(14_000))
+    packed, plain = packing.pack_documents(docs, size=128).cache(), packing.pack_documents(docs.drop("position"), size=128)
+    used, least = (df.select("sequence_id").distinct().count() for df in (packed, plain))
+    assert used <= least + 10
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 128").isEmpty()
+    own = F.sum(F.when(F.col("source") == "b", F.col("length")).otherwise(0))
+    places = packed.join(docs, "doc_id").groupBy("sequence_id").agg(own, F.sum("length")).orderBy("sequence_id").collect()
+    assert [r.sequence_id for r in places] == list(range(used))
+    half = next(i for i in range(used) if sum(r[2] for r in places[:i]) > sum(len(r[1].split()) + 1 for r in rows[:7000]))
+    for at in range(0, used - 200, 100):
+        share = sum(r[1] for r in places[at:at + 200]) / sum(r[2] for r in places[at:at + 200])
+        if at + 200 < 0.7 * half:
+            assert share == pytest.approx(2 / 3, abs=0.08), at
+        elif at > 1.3 * half:
+            assert share == 0, at
+
+
 def test_packing_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
 
