@@ -53,3 +53,15 @@ def visitors_to_date(days: DataFrame) -> DataFrame:
 
     return counts.select("day", "platform", F.col("n").alias("day_visitors"), total("week").alias("week_visitors"),
                          total("month").alias("month_visitors"))
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """How many visitors come back on each day after their first launch, from
+    ``events(day, visitor, launch)``. Visitors without a launch are left out."""
+    days = events.groupBy("visitor", "day").agg(F.max("launch").alias("launch"))
+    cohort = F.min(F.when(F.col("launch"), F.col("day"))).over(Window.partitionBy("visitor"))
+    back = days.withColumn("cohort_day", cohort).where(F.col("day") >= F.col("cohort_day"))
+    counts = back.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_offset")).agg(F.count(F.lit(1)).alias("visitors"))
+    # All visitors of a cohort are there on its first day.
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return counts.select("cohort_day", "day_offset", size.alias("cohort_size"), "visitors", (F.col("visitors") / size).alias("retention"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import is_blank
 from shoplens.functions.times import action_ts, utc_label
 
 
@@ -132,6 +133,25 @@ def session_length_distribution(sessions: DataFrame) -> DataFrame:
     return agg.select(total, *[half_up_share(F.col(n), total).alias(n) for n in names])
 
 
+def purchase_funnel(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """How many sessions per day and area go on from a click to an order, and from
+    that to a payment. Steps count in time order only; times that can't be read
+    belong to no step. ``cities(city_id, area)`` places a session by its smallest
+    city; unknown cities have a NULL area."""
+    ts = action_ts(F.col("action_time"))
+    click = F.col("click_product_id").isNotNull() & (F.col("click_product_id") != -1)
+    session = actions.groupBy("session_id").agg(
+        F.min("date").alias("day"), F.min("city_id").alias("city_id"), F.min(F.when(click, ts)).alias("clicked"),
+        # Distinct times, so that repeated rows don't pile up.
+        F.collect_set(F.when(~is_blank(F.col("order_product_ids")), ts)).alias("orders"),
+        F.collect_set(F.when(~is_blank(F.col("pay_product_ids")), ts)).alias("payments"))
+    steps = session.withColumn("ordered", F.array_min(F.filter("orders", lambda t: t >= F.col("clicked"))))
+    steps = steps.withColumn("paid", F.coalesce(F.exists("payments", lambda t: t >= F.col("ordered")), F.lit(False)))
+    return (steps.join(cities.select("city_id", "area"), "city_id", "left").groupBy("day", "area")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("clicked").alias("clicked"), F.count("ordered").alias("ordered"),
+                 F.count_if("paid").alias("paid"), (F.count_if("paid") / F.count(F.lit(1))).alias("conversion")))
+
+
 def session_stratified_sample(sessions: DataFrame, total: int = 1000, seed: int = 0) -> DataFrame:
     """About ``total`` sessions spread over days and start hours in proportion
     to traffic, without replacement.
@@ -324,3 +344,18 @@ SESSION_LENGTH_DISTRIBUTION_SQL = SESSION_ANALYSIS_SQL.replace(
     "FROM visit_actions GROUP BY session_id").replace(
     "j AS (SELECT s.* FROM s JOIN u ON s.user_id = u.user_id WHERE u.age BETWEEN 20 AND 50),",
     "j AS (SELECT s.* FROM s),")
+
+PURCHASE_FUNNEL_SQL = """
+WITH a AS (SELECT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS t FROM visit_actions),
+s AS (
+  SELECT session_id, min(date) AS day, min(city_id) AS city_id,
+         min(t) FILTER (click_product_id IS NOT NULL AND click_product_id <> -1) AS clicked FROM a GROUP BY 1
+), o AS (
+  SELECT session_id, min(t) AS ordered FROM a JOIN s USING (session_id) WHERE trim(order_product_ids) <> '' AND t >= clicked GROUP BY 1
+), p AS (
+  SELECT DISTINCT session_id FROM a JOIN o USING (session_id) WHERE trim(pay_product_ids) <> '' AND t >= ordered
+)
+SELECT day, area, count(*) AS sessions, count(clicked) AS clicked, count(ordered) AS ordered, count(p.session_id) AS paid,
+       count(p.session_id) / count(*) AS conversion
+FROM s LEFT JOIN o USING (session_id) LEFT JOIN p USING (session_id) LEFT JOIN city_info c ON s.city_id = c.city_id GROUP BY 1, 2
+"""

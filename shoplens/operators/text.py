@@ -15,11 +15,11 @@ def tokens(docs: DataFrame, text_col: str = "text", key_col: str = "doc_id") ->
 
 def salted_token_count(docs: DataFrame, salts: int = 10, text_col: str = "text",
                        key_col: str = "doc_id") -> DataFrame:
-    """Token counts in two stages: first per (token, salt), with a salt taken
-    from the token's position, so a very frequent token is counted by
-    ``salts`` tasks; then the partial counts are summed per token."""
-    salted = tokens(docs, text_col, key_col).withColumn(
-        "salt", F.pmod(F.xxhash64(F.col(key_col), F.col("pos")), F.lit(salts)))
+    """Token counts in two stages: first per (token, salt), so a very frequent
+    token is counted by ``salts`` tasks; then the partial counts are summed per
+    token. The salt is the reading task's number, so each task sends one row per
+    token."""
+    salted = tokens(docs, text_col, key_col).withColumn("salt", F.spark_partition_id() % salts)
     partial = salted.groupBy("token", "salt").agg(F.count(F.lit(1)).alias("n"))
     return partial.groupBy("token").agg(F.sum("n").cast("bigint").alias("token_count"))
 

@@ -113,6 +113,12 @@ def category_top_sessions(spark: SparkSession, data_dir: str, store: str | None
     return append_report(result, store_dir(spark, "top_session_report", store), uuid.uuid4().hex)
 
 
+def purchase_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per day and area that reach a click, an order and a payment."""
+    use_utc(spark)
+    return ses.purchase_funnel(read_table(spark, data_dir, "visit_actions"), read_table(spark, data_dir, "city_info"))
+
+
 def category_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct categories touched by actions; each row contributes its clicks, else orders, else payments."""
     return cat.category_universe(_actions(spark, data_dir))

@@ -169,3 +169,10 @@ def visitor_activity_job(spark: SparkSession, data_dir: str, store: str | None =
     write_load(activity.day_visitors(events, numbers), f"{out}/days", "load", load)
     events.unpersist()
     return activity.visitors_to_date(read_loads(spark, f"{out}/days", f"{activity.DAY_VISITORS}, load string", "load").drop("load"))
+
+
+def visitor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors by the day of their first launch, and how many come back on each later day."""
+    day = F.to_date(F.timestamp_millis("server_ms")).alias("day")
+    launch = F.coalesce(ops.param("en") == "e_l", F.lit(False)).alias("launch")
+    return activity.retention(_parsed(spark, data_dir).where(ops.present("u_ud")).select(day, ops.param("u_ud").alias("visitor"), launch))

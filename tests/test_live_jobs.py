@@ -4,7 +4,7 @@ restarted, and jobs that build on stored loads, against plain Python."""
 import datetime as dt
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -170,6 +170,20 @@ def test_visitor_activity_over_two_loads(spark, sf001, tmp_path):
     assert {tuple(r) for r in got.collect()} == brute_activity(lines)
 
 
+def test_retention_matches_plain_counts(spark, sf001):
+    seen, first = defaultdict(set), {}
+    for line in pq.read_table(f"{sf001}/tracking_log.parquet").column("line").to_pylist():
+        parsed = parse_line(line)
+        if parsed and not blank(parsed[2].get("u_ud")):
+            day, visitor = dt.datetime.fromtimestamp(parsed[1] / 1000, dt.timezone.utc).date(), parsed[2]["u_ud"]
+            seen[visitor].add(day)
+            if parsed[2].get("en") == "e_l":
+                first[visitor] = min(day, first.get(visitor, day))
+    size, back = Counter(first.values()), Counter((day, (d - day).days) for v, day in first.items() for d in seen[v] if d >= day)
+    want = {(day, offset, size[day], n, n / size[day]) for (day, offset), n in back.items()}
+    assert {tuple(r) for r in web.visitor_retention_job(spark, sf001).collect()} == want and len(want) > 100
+
+
 def test_many_visitor_numbers(spark):
     # Numbers far apart, so that the visitors of a day need several bitmaps.
     day = dt.date(2024, 2, 28)

@@ -11,6 +11,7 @@ from shoplens.operators import ads as ad_ops
 from shoplens.sources.ads import parse_ad_clicks
 from shoplens.plans import streams
 from shoplens.streaming import ads, logs
+from shoplens.streaming.runner import ReloadingTable
 
 LEVELS = ["INFO", "WARN", "ERROR", "DEBUG", "FATAL"]
 UTC = dt.timezone.utc
@@ -241,3 +242,12 @@ def test_table_may_be_a_folder_of_parts(spark, tiny, tmp_path, job):
         spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     want, got = (Counter(map(tuple, job(spark, folder).collect())) for folder in (tiny, str(tmp_path)))
     assert want and got == want
+
+
+@pytest.mark.parametrize("max_age, want", [(0, {"slow", "late"}), (3600, {"slow"})])
+def test_keywords_are_read_again_when_old(spark, tmp_path, max_age, want):
+    pq.write_table(pa.table({"keyword": ["slow"]}), tmp_path / "a.parquet")
+    keywords = ReloadingTable(spark, str(tmp_path), max_age)
+    assert keywords.get().count() == 1
+    pq.write_table(pa.table({"keyword": ["late"]}), tmp_path / "b.parquet")
+    assert {r.keyword for r in keywords.get().collect()} == want
