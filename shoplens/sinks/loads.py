@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.sinks.files import read_back
 
@@ -24,6 +25,7 @@ def write_load(rows: DataFrame, path: str, column: str, load: str, partition_col
 
 
 def read_loads(spark: SparkSession, path: str, schema: str, column: str, load: str | None = None) -> DataFrame:
-    """The rows of one load, or of all. ``schema`` names ``column`` too."""
-    rows = read_back(spark, path, schema)
+    """The rows of one load, or of all, with the columns of ``schema``, which names
+    ``column`` too."""
+    rows = read_back(spark, path, schema).select(*StructType.fromDDL(schema).names)
     return rows if load is None else rows.where(F.col(column) == load)
