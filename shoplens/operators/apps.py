@@ -111,3 +111,18 @@ SELECT received_ms,
   strftime(make_timestamp(received_ms * 1000), '%Y/%m/%d') AS day_label
 FROM app_envelopes
 """
+
+
+def daily_report(records: DataFrame) -> DataFrame:
+    """Devices, start-ups, page views, seconds of use and errors per UTC day, app and
+    version. Record times are corrected by the client's clock where its send time is
+    known. Records are first summed per device, so that each device is one row."""
+    kind = F.col("log_type")
+    timed = clock_skew_correct(records).withColumn("ms", F.coalesce("corrected_ms", "created_at_ms")).where(F.col("ms").isNotNull())
+    group = ["day", "app_id", "app_version"]
+    per_device = timed.withColumn("day", F.to_date(F.timestamp_millis("ms"))).groupBy(*group, "device_id").agg(
+        F.count_if(kind == "startup").alias("startups"), F.count_if(kind == "page").alias("page_views"),
+        F.coalesce(F.sum("single_use_duration_secs"), F.lit(0)).alias("usage_secs"), F.count_if(kind == "error").alias("errors"))
+    return per_device.groupBy(*group).agg(
+        F.count("device_id").alias("active_devices"), *[F.sum(c).alias(c) for c in ("startups", "page_views", "usage_secs", "errors")],
+        F.count(F.when(F.col("errors") > 0, F.col("device_id"))).alias("error_devices"))

@@ -202,6 +202,12 @@ FROM ({CALL_ROLLUP_SQL}) r LEFT JOIN ({_NAMES_SQL}) n USING (phone)
 WHERE r.phone = '13000007919' AND r.year = 2024 AND r.month <> -1 AND r.day = -1
 """
 
+CALL_DAY_REPORT_SQL = f"""
+SELECT r.phone, n.name, r.year, r.month, r.day, r.call_count, r.duration_sum
+FROM ({CALL_ROLLUP_SQL}) r LEFT JOIN ({_NAMES_SQL}) n USING (phone)
+WHERE r.phone = '13000007919' AND r.year = 2024 AND r.month = 3 AND r.day <> -1
+"""
+
 CALL_ANALYSIS_SQL = f"""
 SELECT r.phone, n.name, r.year, r.month, r.day, r.call_count, r.duration_sum
 FROM ({CALL_ROLLUP_SQL}) r LEFT JOIN ({_NAMES_SQL}) n USING (phone)

@@ -62,14 +62,14 @@ def _multiplicity(ratings: DataFrame) -> DataFrame:
     return per_pair.join(counts, "product_id")
 
 
-def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None,
-                     max_items: int = 2048, distinct: bool = False) -> DataFrame:
-    """Item similarity ``co / sqrt(count_a * count_b)`` for every co-rated pair.
-
-    ``co(a, b)`` counts same-user pairs of rating rows, or with ``distinct`` the
-    users who rated both. With ``sources`` (a
-    frame with ``product_id``) only pairs whose first product is listed are
-    built. Pairs come from a self-join on the user; a user with more than
+def co_ratings(ratings: DataFrame, sources: DataFrame | None = None,
+               max_items: int = 2048, distinct: bool = False) -> DataFrame:
+    """``a, b, co_count, na, nb`` for every pair of products rated by one user.
+
+    ``co_count`` counts same-user pairs of rating rows, or with ``distinct`` the
+    users who rated both; ``na`` and ``nb`` count each product's rows or users.
+    With ``sources`` (a frame with ``product_id``) only pairs whose first product
+    is listed are built. Pairs come from a self-join on the user; a user with more than
     ``max_items`` rated products is split over several tasks (their pairs
     grow with the square of the user's products), and pairs are aggregated
     map-side before the shuffle.
@@ -85,12 +85,55 @@ def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None,
           .agg(F.sum(F.col("ma") * F.col("mb")).alias("co_count"),
                F.first("na").alias("na"), F.first("nb").alias("nb")))
     if sources is None:
-        co = co.select(F.inline(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b"), "co_count", "na", "nb")
+        co = co.select(F.inline(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b"), "co_count",
+                                                   F.col(f"n{x}").alias("na"), F.col(f"n{y}").alias("nb"))
                                           for x, y in (("a", "b"), ("b", "a"))])))
+    return co
+
+
+def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None,
+                     max_items: int = 2048, distinct: bool = False) -> DataFrame:
+    """Item similarity ``co_count / sqrt(na * nb)`` for every pair of ``co_ratings``."""
+    co = co_ratings(ratings, sources, max_items, distinct)
     return co.select(F.col("a").alias("product_id"), F.col("b").alias("other_id"), "co_count",
                      (F.col("co_count") / F.sqrt(F.col("na") * F.col("nb"))).alias("sim"))
 
 
+def top_by_raters(ratings: DataFrame, n: int = 10, sources: DataFrame | None = None) -> DataFrame:
+    """The ``n`` products most similar to each product by the users who rated
+    both, who count once each. Products tie when the squared similarities, which
+    are fractions of whole numbers, are equal; ties go to the smaller id."""
+    co = co_ratings(ratings, sources, distinct=True)
+    squared = F.col("co_count") * F.col("co_count") / (F.col("na") * F.col("nb"))
+    best = Window.partitionBy("a").orderBy(F.col("squared").desc(), "b")
+    return (co.withColumn("squared", squared).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select(F.col("a").alias("product_id"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("other_id"),
+                    F.col("co_count").alias("shared_users"), (F.col("co_count") / F.sqrt(F.col("na") * F.col("nb"))).alias("sim")))
+
+
+def list_evaluation(ratings: DataFrame, n: int = 10) -> DataFrame:
+    """How often a list of ``n`` similar products would have shown what a user
+    rated next: each user's last product is held out, the lists are made from all
+    other ratings, and the list of the product rated before is looked up.
+
+    Only two products per user matter for the question itself, so they are found
+    by aggregation and no user's ratings are sorted in one task.
+    """
+    first = ratings.groupBy("user_id", "product_id").agg(F.min("rated_at").alias("rated_at"))
+    moment = F.struct("rated_at", "product_id")
+    last = first.groupBy("user_id").agg(F.max(moment).alias("held"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    held = last.select("user_id", F.col("held.product_id").alias("product_id"))
+    known = first.join(held, ["user_id", "product_id"], "left_anti")
+    asked = (known.groupBy("user_id").agg(F.max(moment).alias("before")).join(held, "user_id")
+             .groupBy(F.col("before.product_id").alias("product_id"), F.col("product_id").alias("other_id"))
+             .agg(F.count(F.lit(1)).alias("users")))
+    lists = top_by_raters(known, n, asked).select("product_id", "other_id", F.lit(True).alias("hit"))
+    found = asked.join(lists, ["product_id", "other_id"], "left")
+    counts = found.agg(F.coalesce(F.sum("users"), F.lit(0)).alias("users"),
+                       F.coalesce(F.sum(F.when(F.col("hit"), F.col("users"))), F.lit(0)).alias("hits"))
+    return counts.withColumn("hit_rate", F.try_divide(F.col("hits").cast("double"), F.col("users")))
+
+
 def top_similar(edges: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most similar other products per product, ties by id."""
     w = Window.partitionBy("product_id").orderBy(F.col("sim").desc(), F.col("other_id"))
@@ -304,3 +347,32 @@ SELECT user_id, nullif(trim(string_split(categories, '|')[1]), '') AS category,
        count(*) FILTER (score > 3) AS liked, max(rated_at) AS last_rated_at
 FROM recent LEFT JOIN product_info USING (product_id) GROUP BY 1, 2
 """
+
+_RATER_SIM_SQL = """
+  SELECT a.product_id AS a, b.product_id AS b, count(*) AS both_n, any_value(x.n) AS na, any_value(y.n) AS nb,
+         both_n * both_n / (na * nb) AS squared
+  FROM {rated} a JOIN {rated} b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+  JOIN (SELECT product_id, count(*) AS n FROM {rated} GROUP BY 1) x ON x.product_id = a.product_id
+  JOIN (SELECT product_id, count(*) AS n FROM {rated} GROUP BY 1) y ON y.product_id = b.product_id
+  GROUP BY 1, 2
+"""
+
+SHARED_RATERS_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, product_id FROM product_ratings), s AS ({_RATER_SIM_SQL.format(rated="r")})
+SELECT a AS product_id, CAST(row_number() OVER (PARTITION BY a ORDER BY squared DESC, b) AS INTEGER) AS rank,
+       b AS other_id, both_n AS shared_users, both_n / sqrt(na * nb) AS sim
+FROM s QUALIFY rank <= 10
+"""
+
+LIST_EVALUATION_SQL = f"""
+WITH f AS (SELECT user_id, product_id, min(rated_at) AS t FROM product_ratings GROUP BY 1, 2),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY t DESC, product_id DESC) AS back,
+             count(*) OVER (PARTITION BY user_id) AS n FROM f),
+r AS (SELECT user_id, product_id FROM o WHERE NOT (back = 1 AND n > 1)),
+s AS ({_RATER_SIM_SQL.format(rated="r")}),
+l AS (SELECT a, b FROM s QUALIFY row_number() OVER (PARTITION BY a ORDER BY squared DESC, b) <= 10),
+q AS (SELECT h.user_id, l.b IS NOT NULL AS hit
+      FROM o h JOIN o p ON h.user_id = p.user_id AND h.back = 1 AND p.back = 2
+      LEFT JOIN l ON l.a = p.product_id AND l.b = h.product_id)
+SELECT count(*) AS users, count(*) FILTER (hit) AS hits, hits / nullif(users, 0) AS hit_rate FROM q
+"""

@@ -101,3 +101,10 @@ def first_startups(spark: SparkSession, out: str) -> DataFrame:
     """``app_id, device_id, first_ms``: the first start-up of every device in all loads."""
     stored = read_loads(spark, f"{out}/first_startups", "app_id string, device_id string, first_ms bigint, load string", "load")
     return stored.groupBy("app_id", "device_id").agg(F.min("first_ms").alias("first_ms"))
+
+
+def app_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices, start-ups, page views, seconds of use and errors per day, app and version."""
+    records = src.envelope_records(_envelopes(spark, data_dir).select("received_ms", "client_send_ms", "body"))
+    return ops.daily_report(src.typed_records(records)).select(
+        "day", "app_id", "app_version", "active_devices", "startups", "page_views", "usage_secs", "errors", "error_devices")

@@ -68,6 +68,11 @@ def call_report(spark: SparkSession, data_dir: str, phone: str = REPORT_PHONE, y
     return ops.call_report(_calls(spark, data_dir), read_table(spark, data_dir, "user_info"), phone, year, month)
 
 
+def call_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One subscriber's daily call counts and durations in March 2024."""
+    return call_report(spark, data_dir, REPORT_PHONE, 2024, 3)
+
+
 def fact_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 3, 16)) -> DataFrame:
     """Load the rollup of all calls into a fact table that already holds the
     rollup of calls before ``cutoff``, keeping stored values of known keys.

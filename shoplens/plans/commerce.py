@@ -9,12 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import is_blank
+from shoplens.functions.times import action_ts
+from shoplens.operators import attribution, baskets
 from shoplens.operators import categories as cat
+from shoplens.operators import members
 from shoplens.operators import products as prod
+from shoplens.operators import searches
 from shoplens.operators import sessions as ses
 from shoplens.session import store_dir, use_utc
 from shoplens.sinks.files import append_report
 from shoplens.sinks.versioned import VersionedTable
+from shoplens.sources.ads import parse_ad_clicks
+from shoplens.sources.calls import call_record_parse
 from shoplens.sources.commerce import action_date_scan as scan_actions
 from shoplens.sources.tables import ACTION_COLUMNS, read_table
 
@@ -207,3 +214,28 @@ def area_top3_product_job(spark: SparkSession, data_dir: str, store: str | None
     stamped with the task id, and returns the table read back."""
     result = area_top3_product(spark, data_dir).withColumn("task_id", F.lit(uuid.uuid4().hex))
     return VersionedTable(spark, store_dir(spark, "area_top3_product", store)).publish(result).drop("task_id")
+
+
+def ad_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per ad, and the payments whose buyers clicked it last within the day before."""
+    clicks = parse_ad_clicks(read_table(spark, data_dir, "ad_click_log")).select("user_id", F.unix_millis("event_ts").alias("ms"), "ad_id")
+    paid = _actions(spark, data_dir).where(~is_blank(F.col("pay_product_ids")))
+    payments = paid.select("user_id", F.unix_millis(action_ts(F.col("action_time"))).alias("ms")).where(F.col("ms").isNotNull())
+    return attribution.ad_attribution(spark, clicks, payments)
+
+
+def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that sessions pay for together, as rules with confidence and lift."""
+    return baskets.basket_rules(baskets.paid_baskets(_actions(spark, data_dir)))
+
+
+def search_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches per keyword, spelling variants merged, and how many led to a product click."""
+    return searches.keyword_report(_actions(spark, data_dir))
+
+
+def member_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per member: sessions, clicks and payments, ratings, ad clicks and calls."""
+    return members.member_profiles(
+        read_table(spark, data_dir, "user_info"), _actions(spark, data_dir), read_table(spark, data_dir, "product_ratings"),
+        parse_ad_clicks(read_table(spark, data_dir, "ad_click_log")), call_record_parse(read_table(spark, data_dir, "call_log")))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import calendar as cal
+from shoplens.operators import cdn
 from shoplens.operators import text as txt
-from shoplens.session import run_dir, use_utc
+from shoplens.session import run_dir, store_dir, use_utc
 from shoplens.sinks.compaction import compact_partitions as compact
 from shoplens.sinks.files import read_back
 from shoplens.sinks.loads import read_loads, write_load
@@ -108,6 +109,21 @@ def etl_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.cdn_quality_counts(read_table(spark, data_dir, "cdn_log_lines"))
 
 
+def cdn_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median, 95th and 99th percentile of the response time per day and domain."""
+    use_utc(spark)
+    return cdn.response_times(read_table(spark, data_dir, "cdn_log_lines"))
+
+
+def cdn_bandwidth_billing_job(spark: SparkSession, data_dir: str, month: str = "2024-03", store: str | None = None) -> DataFrame:
+    """A month's traffic per domain with its peak and billed five-minute volume,
+    kept in a folder of its own that a rerun overwrites."""
+    use_utc(spark)
+    out = store_dir(spark, "cdn_bills", store)
+    write_load(cdn.bandwidth_bill(read_table(spark, data_dir, "cdn_log_lines"), month), out, "month", month)
+    return read_loads(spark, out, f"{cdn.BILL}, month string", "month", month).drop("month")
+
+
 def salted_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies over all documents, counted in two salted stages."""
     return txt.salted_token_count(read_table(spark, data_dir, "documents"), salts=10)

@@ -143,3 +143,13 @@ def factor_similarity(spark: SparkSession, data_dir: str, store: str | None = No
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and regularisation chosen by validation RMSE on an 80/20 split."""
     return factors.als_grid_search(src.scored_ratings(_ratings(spark, data_dir)))
+
+
+def shared_rater_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar products per product by the number of users who rated both."""
+    return rt.top_by_raters(_ratings(spark, data_dir))
+
+
+def item_list_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the list of the product rated before shows each user's last rated product."""
+    return rt.list_evaluation(_ratings(spark, data_dir))

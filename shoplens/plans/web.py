@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ids import extend_dimension
 from shoplens.functions.text import is_blank
-from shoplens.operators import activity
+from shoplens.operators import activity, traffic
 from shoplens.operators import calls as call_ops
 from shoplens.operators import web as ops
 from shoplens.session import run_dir, store_dir, use_utc
@@ -176,3 +176,18 @@ def visitor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.to_date(F.timestamp_millis("server_ms")).alias("day")
     launch = F.coalesce(ops.param("en") == "e_l", F.lit(False)).alias("launch")
     return activity.retention(_parsed(spark, data_dir).where(ops.present("u_ud")).select(day, ops.param("u_ud").alias("visitor"), launch))
+
+
+def active_visitors_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily visitors per operating system and version."""
+    return traffic.visitors_by_system(_parsed(spark, data_dir))
+
+
+def region_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page views and visitors per country, province and city of the visitor's address."""
+    return traffic.traffic_by_place(_parsed(spark, data_dir), read_table(spark, data_dir, "ip_ranges"))
+
+
+def order_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders requested, paid and refunded per day, currency and payment type, with their amounts."""
+    return traffic.order_revenue(_parsed(spark, data_dir))

@@ -145,7 +145,7 @@ SELECT id, f[2] AS name, salary, epoch_ms(ts) AS time_ms, strftime(ts, '%Y%m%d')
 FROM s WHERE n = 4 AND id IS NOT NULL AND ts IS NOT NULL AND salary IS NOT NULL
 """
 
-_CDN_ACCEPTED_SQL = """
+CDN_ACCEPTED_SQL = """
   SELECT f, try_strptime(f[5], '[%d/%b/%Y:%H:%M:%S %z]') AS ts
   FROM (SELECT string_split(line, chr(9)) AS f FROM cdn_log_lines)
   WHERE len(f) = 72 AND try_strptime(f[5], '[%d/%b/%Y:%H:%M:%S %z]') IS NOT NULL
@@ -158,7 +158,7 @@ SELECT epoch_ms(ts) AS time_ms, lower(split_part(f[11], ':', 1)) AS domain, f[13
        CAST(f[20] AS BIGINT) AS response_size, CAST(f[10] AS BIGINT) AS request_size,
        coalesce(CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END, 0) AS use_time,
        strftime(ts, '%y%m%d') AS d, strftime(ts, '%H') AS h, lpad(CAST(minute(ts) // 5 * 5 AS VARCHAR), 2, '0') AS m5
-FROM ({_CDN_ACCEPTED_SQL})
+FROM ({CDN_ACCEPTED_SQL})
 """
 
 _CDN_FIELDS_SQL = {
