@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -71,8 +72,6 @@ SHORT_LACKS, SHORT_ADDS = 1, 3
 LINKS = ("or", "and")
 #: Words that may stand between the two, such as "License" or a web address.
 GAP = 6
-#: Characters and lines before and after a line in which a wrapped notice may go on: more than any notice has.
-AROUND, LINES = 1200, 20
 WORD = re.compile(r"\w+(?:[-.]\w+)*\+?")
 # Capitalised words of notices that are no part of a license's name.
 PLAIN = {"license", "licence", "version", "free", "software", "foundation", "source", "code", "form", "international", "universal"}
@@ -111,7 +110,7 @@ def _notices(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[list[N
                 out.append(Notice(name, words, frozenset(words), 0, 0))
                 continue
             out.append(Notice(name, words, frozenset(exact | ({"under"} & set(words) if short else set())),
-                              (SHORT_LACKS if len(words) > 2 else 0) if short else allowed, (SHORT_ADDS if len(words) > 3 else 0) if short else allowed))
+                              (SHORT_LACKS if len(words) > 3 or "under" in words else 0) if short else allowed, (SHORT_ADDS if len(words) > 3 else 0) if short else allowed))
     return out, frozenset(names)
 
 
@@ -158,39 +157,66 @@ def _links(block: str, start: int) -> bool:
     return WORD.match(block, start)[0].lower() in LINKS
 
 
-def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[str, float, str, int, int, int]]:
+def savings(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> dict[str, float]:
+    """The share of a block's compressed size that the text of each license saves as
+    a raw dictionary, best first; licenses that save nothing are left out."""
+    plain, made = _compressors(templates)
+    data = block.encode()
+    size = len(plain.compress(data))
+    shares = {license: (size - len(own.compress(data))) / size for license, own in made.items()}
+    return {license: share for license, share in sorted(shares.items(), key=lambda x: (-x[1], x[0])) if share > 0}
+
+
+@lru_cache(maxsize=1024)
+def confirmed(block: str, place: int, templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[int, int, int, float, str, str, int, int]]:
+    """The notices in a candidate block whose first telling word stands at ``place``,
+    and those that may go on from another one: rank of the license by savings,
+    negative length, number of differences, saving, license, differences, start, end."""
+    notices, names = _notices(templates)
+    spans, words, telling, out = [m.span() for m in WORD.finditer(block)], _words(block), re.compile(TRIGGER), []
+    at: dict[str, list[int]] = {}
+    for i, w in enumerate(words):
+        at.setdefault(w, []).append(i)
+    for rank, (license, share) in enumerate(savings(block, templates).items()):
+        for notice in (n for n in notices if n.license == license):
+            for first, last, changed in _places(words, at, notice, names):
+                start, end = spans[first][0], spans[last][1]
+                own = telling.search(block, start, end)
+                if notice.words[0] in LINKS or own and own.start() == place:
+                    out.append((rank, first - last, len(changed), share, license, changed, start, end))
+    return out
+
+
+def identify(block: str, templates: tuple[tuple[str, tuple[str, ...]], ...], low: int = 0,
+             high: int | None = None) -> list[tuple[str, float, str, int, int, int]]:
     """License, saving, wording differences, start, end and first telling word of
     all notices in a block. Where one names several licenses, each is a notice,
     and they share the telling word.
 
-    A notice stands where the words of a template do with few differences, names
-    and versions all being there, and where the license's text saves bytes. Of
-    notices that overlap, the longest counts, then the one whose text saves most.
+    The words around each telling word, as many as the longest notice has on either
+    side, are compressed with every license's text. The license that saves most is
+    taken if its wording confirms it, names and versions all being there; else the
+    next one is tried. Of a license's notices at one place, the longest counts.
+    With ``low`` and ``high``, only notices that can matter between them are sought.
     """
-    notices, names = _notices(templates)
+    reach = max(len(n.words) + n.lacks + n.adds for n in _notices(templates)[0])
     spans = [m.span() for m in WORD.finditer(block)]
-    words, at = _words(block), {}
-    for i, w in enumerate(words):
-        at.setdefault(w, []).append(i)
-    plain, made = _compressors(templates)
-    telling, found = re.compile(TRIGGER), []
-    for notice in notices:
-        for first, last, changed in _places(words, at, notice, names):
-            start, end = spans[first][0], spans[last][1]
-            if notice.words[0] in LINKS or telling.search(block, start, end):
-                data = block[start:end].encode()
-                size = len(plain.compress(data))
-                share = (size - len(made[notice.license].compress(data))) / size
-                if share > 0:
-                    found.append((first - last, len(changed), -share, notice.license, changed, start, end))
+    begins, found = [start for start, _ in spans], set()
+    since = begins[max(bisect_right(begins, low) - 1 - reach, 0)] if begins else 0
+    for word in re.compile(TRIGGER).finditer(block, since, len(block) if high is None else high):
+        middle = max(bisect_right(begins, word.start()) - 1, 0)
+        first = begins[max(0, middle - reach)]
+        candidate = block[first:spans[min(len(spans) - 1, middle + reach)][1]]
+        found |= {(word.start(), *rest, first + start, first + end)
+                  for *rest, start, end in confirmed(candidate, word.start() - first, templates)}
     out = []
-    for *_, share, license, changed, start, end in sorted(x for x in found if not _links(block, x[-2])):
+    for place, *_, share, license, changed, start, end in sorted(x for x in found if not _links(block, x[-2])):
         if all(end <= x[3] or start >= x[4] for x in out):
-            out.append((license, round(-share, 4), changed, start, end, telling.search(block, start, end).start()))
+            out.append((license, round(share, 4), changed, start, end, place))
     for *_, share, license, changed, start, end in sorted((x for x in found if _links(block, x[-2])), key=lambda x: (x[-2], x)):
         before = max((x for x in out if x[3] < start), key=lambda x: x[4], default=None)
         if before and before[4] <= start and len(WORD.findall(block, before[4], start)) <= GAP and all(end <= x[3] or start >= x[4] for x in out):
-            out.append((license, round(-share, 4), changed, start, end, before[5]))
+            out.append((license, round(share, 4), changed, start, end, before[5]))
     return sorted(out, key=lambda x: x[3])
 
 
@@ -199,7 +225,7 @@ def notices_at(before: str, line: str, after: str, templates: tuple[tuple[str, t
     telling word ``line`` holds; the text is ``line`` unless a notice is wrapped."""
     block, out = f"{before}\n{line}\n{after}", []
     low, high = len(before) + 1, len(before) + 1 + len(line)
-    for license, share, changed, start, end, telling in identify(block, templates):
+    for license, share, changed, start, end, telling in identify(block, templates, low, high):
         if low <= telling < high:
             out.append((license, share, changed, line if low <= start and end <= high else block[start:end]))
     return out
@@ -212,11 +238,14 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     ``line`` is the line that holds the notice; of a notice wrapped over several
     lines it is the notice, and ``line_no`` that of its first telling word.
     A line with several notices has a row for each.
-    ``saved`` is the share of the notice's compressed size that the license's text
-    as a raw dictionary saves, ``difference`` lists the changed words. NULL and
+    ``saved`` is the share of compressed size that the license's text as a raw
+    dictionary saves around the notice, ``difference`` lists the changed words. NULL and
     empty texts have no lines; repeated rows are reported again.
     """
     known = tuple((name, tuple(notices)) for name, notices in templates.items())
+    # A wrapped notice may have a word to a line, empty lines between them, and marks before each.
+    longest = max((text for _, texts in known for text in texts), key=len)
+    around, n_lines = 3 * len(longest), 2 * len(longest.split())
 
     def scan(batches):
         for rows in batches:
@@ -230,10 +259,10 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
                                              ["doc_id", "line_no", "license", "saved", "difference", "line"])
 
     def block(i):
-        before = F.array_join(F.slice("lines", F.greatest(i - LINES, F.lit(0)) + 1, F.least(i, F.lit(LINES))), "\n")
-        after = F.array_join(F.slice("lines", i + 2, F.lit(LINES)), "\n")
+        before = F.array_join(F.slice("lines", F.greatest(i - n_lines, F.lit(0)) + 1, F.least(i, F.lit(n_lines))), "\n")
+        after = F.array_join(F.slice("lines", i + 2, F.lit(n_lines)), "\n")
         return F.struct(i.alias("line_no"), F.get("lines", i).alias("line"),
-                        F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after"))
+                        F.right(before, F.lit(around)).alias("before"), F.left(after, F.lit(around)).alias("after"))
 
     lines = docs.where(F.col("text").rlike(TRIGGER)).select(F.col("doc_id").cast("long"), F.split("text", "\n", -1).alias("lines"))
     telling = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(TRIGGER))

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 # What may be personal, by kind. Values that fail their kind's check stay.
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MON = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# Ways to write a date. Where a value fits several, the first one that gives a date counts.
+DATES = {
+    _DATE: "yyyy-MM-dd", "[0-9]{4}/[0-9]{2}/[0-9]{2}": "yyyy/MM/dd", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}": "dd.MM.yyyy",
+    "[0-9]{2}/[0-9]{2}/[0-9]{4}": "dd/MM/yyyy", "(?:0[0-9]|1[0-2])/(?:1[3-9]|2[0-9]|3[01])/[0-9]{4}": "MM/dd/yyyy",
+    f"{_MONTH} [0-9]{{1,2}}, [0-9]{{4}}": "MMMM d, yyyy", f"[0-9]{{1,2}} {_MONTH} [0-9]{{4}}": "d MMMM yyyy",
+    f"{_MON} [0-9]{{1,2}}, [0-9]{{4}}": "MMM d, yyyy", f"[0-9]{{1,2}} {_MON} [0-9]{{4}}": "d MMM yyyy",
+}
 _PHONES = [
     # With a country code: North America, three-digit area codes, then any other grouping of 8 to 15 digits.
     r"\+1[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}",
@@ -29,11 +38,12 @@ _PHONES = [
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{40}|[0-9A-F]{40})(?![A-Za-z0-9])",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])",
     "phone": rf"(?<![0-9A-Za-z])(?<![0-9][.-])(?:{'|'.join(_PHONES)})(?![0-9A-Za-z]|\.[0-9])",
     "social": (r"(?<![0-9A-Za-z])(?<![0-9]-)(?!000|666|9)[0-9]{3}(?:-(?!00)[0-9]{2}-| (?!00)[0-9]{2} )(?!0000)[0-9]{4}"
                r"(?![0-9A-Za-z]|-[0-9])"),
-    "date": rf"(?<![0-9A-Za-z-]){_DATE}(?:(?![0-9A-Za-z-])|(?=[Tt][0-9]{{2}}))",
+    "date": rf"(?<![0-9A-Za-z-])(?<![0-9][./])(?:{'|'.join(DATES)})(?:(?![0-9A-Za-z-]|[./][0-9])|(?=[Tt][0-9]{{2}}))",
     "address": r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
 }
 ANY = "|".join(KINDS.values())
@@ -116,9 +126,39 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
-    turned = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day, *DAYS, key).cast("int"))
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), turned.cast("string"))
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def turned(day: Column) -> Column:
+        return F.date_add(first, permuted(F.datediff(day, first).cast("long"), *DAYS, key).cast("int"))
+
+    new = F.lit(None).cast("string")
+    for pattern, form in reversed(DATES.items()):
+        day = F.try_to_date(value, form)
+        known = F.datediff(day, first).between(0, DAYS[0] * DAYS[1] - 1)
+        new = F.when(value.rlike(f"^{pattern}$") & known, F.date_format(bound(day, turned), form)).otherwise(new)
+    return new
+
+
+def remainder_97(account: Column) -> Column:
+    """An international account number modulo 97, its first four characters moved
+    to the end and letters read as 10 to 35; 1 for valid numbers."""
+    moved = F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))
+    codes = F.transform(F.filter(F.split(moved, ""), lambda c: c != ""), lambda c: F.ascii(c))
+    return F.aggregate(codes, F.lit(0), lambda rest, c: F.when(c >= 65, rest * 100 + c - 55).otherwise(rest * 10 + c - 48) % 97)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Country, letters and all but the last 18 digits stay; the check digits follow."""
+    def turned(account: Column) -> Column:
+        digits = _digits(F.substr(account, F.lit(5)))
+        n = F.least(F.length(digits), F.lit(18))
+        new = F.concat(F.substr(digits, F.lit(1), F.length(digits) - n), permuted_digits(F.substr(digits, F.length(digits) - n + 1), key))
+        unchecked = bound(new, lambda d: refilled(F.concat(F.substr(account, F.lit(1), F.lit(2)), F.lit("00"), F.substr(account, F.lit(5))),
+                                                  F.concat(F.lit("00"), d)))
+        checked = bound(unchecked, lambda a: F.concat(F.lpad((98 - remainder_97(a)).cast("string"), 2, "0"), _digits(F.substr(a, F.lit(5)))))
+        return F.when((remainder_97(account) == 1) & (n > 5), bound(checked, lambda d: refilled(value, d)))
+
+    return bound(F.replace(value, F.lit(" "), F.lit("")), turned)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -166,7 +206,7 @@ def _email(value: Column, key: str) -> Column:
 
 
 PSEUDONYM: dict[str, Callable[[Column, str], Column]] = {
-    "email": _email, "secret": _secret, "card": _card, "phone": _phone, "social": _social, "date": _date, "address": _address}
+    "email": _email, "secret": _secret, "account": _account, "card": _card, "phone": _phone, "social": _social, "date": _date, "address": _address}
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -177,7 +217,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     dates (1900 to 2100) must exist and do so afterwards, as must the parts of
     social security numbers. Phone numbers keep their country code, punctuation
     and the digits that make them valid, so a number has the same pseudonym with
-    and without the code +1. Mail addresses and 40-digit hexadecimal
+    and without the code +1. Dates keep their way of writing, and one day has the same
+    pseudonym in all of them; ``03/04/2024`` is read day first, and only if that gives
+    no date, month first. International account numbers keep their country and get
+    valid check digits. Mail addresses and 40-digit hexadecimal
     secrets have no numbering to permute and get keyed hashes of a fixed form.
     Anything else, and NULL or empty texts, stays as it is. Other columns are
     kept; one already named ``replaced`` is overwritten. Keep ``key`` secret:
@@ -192,10 +235,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         return F.struct(value.alias("old"), kind.alias("new"))
 
     values = F.when(text.rlike("[0-9@]"), F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), changed))
-    found = docs.withColumn("_values", values)
-    pieces = F.zip_with(F.split(text, ANY, -1), "_values",
+    # Columns of ``docs`` may have any names, so they are kept apart from the values.
+    found = docs.select(F.struct("*").alias("row"), values.alias("values"))
+    text = F.col("row.text")
+    pieces = F.zip_with(F.split(text, ANY, -1), "values",
                         lambda piece, value: F.concat(piece, F.coalesce(value["new"], value["old"], F.lit(""))))
-    out = F.when(F.size("_values") > 0, F.array_join(pieces, "")).otherwise(text)
-    n = F.coalesce(F.size(F.filter("_values", lambda v: v["new"].isNotNull())), F.lit(0)).cast("long")
+    out = F.when(F.size("values") > 0, F.array_join(pieces, "")).otherwise(text)
+    n = F.coalesce(F.size(F.filter("values", lambda v: v["new"].isNotNull())), F.lit(0)).cast("long")
     columns = [c for c in docs.columns if c != "replaced"]
-    return found.select(*[out.alias(c) if c == "text" else F.col(c) for c in columns], F.greatest(n, F.lit(0)).alias("replaced"))
+    return found.select(*[out.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], F.greatest(n, F.lit(0)).alias("replaced"))

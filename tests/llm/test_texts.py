@@ -1,5 +1,6 @@
 """Operations on documents, compared with plain Python on small made-up texts."""
 
+import datetime as dt
 import json
 import math
 import random
@@ -262,6 +263,44 @@ def test_pseudonyms_of_other_formats(spark):
     assert {r.doc_id: r.replaced for r in pseudonyms.pseudonymise(again, "key").collect()} == {i: r.replaced for i, r in got.items()}
 
 
+def test_dates_and_accounts_in_all_formats(spark):
+    # Made-up dates, and account numbers that banks publish as examples.
+    days = ["2024-02-29", "2024/02/29", "29.02.2024", "29/02/2024", "02/29/2024", "February 29, 2024", "29 February 2024", "Feb 29, 2024", "29 Feb 2024"]
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"]
+    kept = ["30.02.2024", "31/31/2024", "February 30, 2024", "DE88 3704 0044 0532 0130 00", "1.29.02.2024"]
+    rows = [(i, f"See {x}.", "mine") for i, x in enumerate(days + accounts + kept)] + [(99, "long " * 200_000 + days[2], "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, values string").withColumn("_values", F.lit(7))
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    new = {x: got[i].text[4:-1] for i, x in enumerate(days + accounts + kept)}
+    day = dt.date.fromisoformat(new[days[0]])
+    forms = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y", "%b %d, %Y", "%d %b %Y"]
+    assert [dt.datetime.strptime(new[x], form).date() for x, form in zip(days, forms)] == [day] * len(days) and day != dt.date(2024, 2, 29)
+    for x in accounts:
+        plain = new[x].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        assert new[x] != x and re.sub("[0-9]", "0", new[x]) == re.sub("[0-9]", "0", x)
+    assert [new[x] for x in kept] == kept
+    assert got[99].text.endswith("long " + new[days[2]]) and {(r["values"], r["_values"]) for r in got.values()} == {("mine", 7)}
+    assert pseudonyms.pseudonymise(docs.limit(0), "key").count() == 0
+
+
+def test_license_that_saves_most_is_confirmed():
+    known = tuple((name, tuple(texts)) for name, texts in licenses.TEMPLATES.items())
+    # Every notice in words of its own, against compression with every license's text.
+    for name, texts in licenses.HEADERS.items():
+        saved = licenses.savings(texts[0], known)
+        (found,) = {x[0] for x in licenses.identify(f"Our tool.\n{texts[0]}\nRead on.", known)}
+        assert found == name and saved[name] > 0
+        assert all(other == name or saved[name] >= share or name == "BSD-3-Clause" for other, share in saved.items())
+
+
+def test_deeply_wrapped_notice(spark):
+    notice = licenses.HEADERS["GPL-3.0"][0].replace(" ", "\n\n   # ")
+    rows = [(1, "word " * 300 + "\n" + notice + "\n" + "word " * 300)]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.license for r in got] == ["GPL-3.0"]
+
+
 def test_licenses_are_told_apart(spark):
     lines = {"Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Released under the MIT License.": "MIT",
              "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
