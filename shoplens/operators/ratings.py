@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.skew import split_hot_join
 from shoplens.functions.text import strip_ws
+from shoplens.operators import neighbours
 
 
 def product_rating_counts(ratings: DataFrame) -> DataFrame:
@@ -51,15 +52,15 @@ def category_interest(recent: DataFrame, products: DataFrame, like_above: float
         F.max("rated_at").alias("last_rated_at"))
 
 
-def _multiplicity(ratings: DataFrame) -> DataFrame:
-    """Rows per (user, product) with each product's total rating count.
+def rating_weights(ratings: DataFrame) -> DataFrame:
+    """``user_id, product_id, m, n``: rows per (user, product) with each product's total rating count.
 
     Repeated ratings multiply co-occurrences, so pairs are weighted by
     multiplicity instead of joining duplicate rows.
     """
     per_pair = ratings.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
     counts = ratings.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_pair.join(counts, "product_id")
+    return per_pair.join(counts, "product_id").select("user_id", "product_id", "m", "n")
 
 
 def co_ratings(ratings: DataFrame, sources: DataFrame | None = None,
@@ -74,7 +75,7 @@ def co_ratings(ratings: DataFrame, sources: DataFrame | None = None,
     grow with the square of the user's products), and pairs are aggregated
     map-side before the shuffle.
     """
-    m = _multiplicity(ratings.select("user_id", "product_id").distinct() if distinct else ratings)
+    m = rating_weights(ratings.select("user_id", "product_id").distinct() if distinct else ratings)
     left = m if sources is None else m.join(sources.select("product_id").distinct(), "product_id", "left_semi")
     a = left.select("user_id", F.col("product_id").alias("a"), F.col("m").alias("ma"), F.col("n").alias("na"))
     b = m.select("user_id", F.col("product_id").alias("b"), F.col("m").alias("mb"), F.col("n").alias("nb"))
@@ -99,16 +100,21 @@ def similarity_edges(ratings: DataFrame, sources: DataFrame | None = None,
                      (F.col("co_count") / F.sqrt(F.col("na") * F.col("nb"))).alias("sim"))
 
 
+def _similarity() -> Column:
+    return F.col("co_count") / F.sqrt(F.col("na") * F.col("nb"))
+
+
 def top_by_raters(ratings: DataFrame, n: int = 10, sources: DataFrame | None = None) -> DataFrame:
     """The ``n`` products most similar to each product by the users who rated
     both, who count once each. Products tie when the squared similarities, which
     are fractions of whole numbers, are equal; ties go to the smaller id."""
-    co = co_ratings(ratings, sources, distinct=True)
+    weights = rating_weights(ratings.select("user_id", "product_id").distinct())
+    co = neighbours.nearest(weights, n, neighbours.squared_cosine, sources)
     squared = F.col("co_count") * F.col("co_count") / (F.col("na") * F.col("nb"))
-    best = Window.partitionBy("a").orderBy(F.col("squared").desc(), "b")
+    best = Window.partitionBy("product_id").orderBy(F.col("squared").desc(), "other_id")
     return (co.withColumn("squared", squared).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-            .select(F.col("a").alias("product_id"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("other_id"),
-                    F.col("co_count").alias("shared_users"), (F.col("co_count") / F.sqrt(F.col("na") * F.col("nb"))).alias("sim")))
+            .select("product_id", F.col("rank").cast("int").alias("rank"), "other_id",
+                    F.col("co_count").alias("shared_users"), _similarity().alias("sim")))
 
 
 def list_evaluation(ratings: DataFrame, n: int = 10) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import factors, ratings as rt
@@ -85,3 +86,10 @@ def test_repeated_ratings_count_once_when_distinct(spark):
     rows = spark.createDataFrame([(1, 10), (1, 10), (1, 20), (2, 10)], "user_id long, product_id long")
     assert {r.co_count for r in rt.item_cooccurrence_similarity(rows).collect()} == {2}
     assert {(r.co_count, round(r.sim, 6)) for r in rt.item_cooccurrence_similarity(rows, distinct=True).collect()} == {(1, round(0.5 ** 0.5, 6))}
+
+
+@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job])
+def test_pairs_of_products_are_not_shuffled(spark, sf001, job):
+    """Ratings travel in lists per user; of the pairs of products only the best do."""
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [a#" not in plan and "GroupsInArrow" in plan
