@@ -169,31 +169,36 @@ def ratings_of(ratings: DataFrame, triggers: DataFrame) -> DataFrame:
 
 
 def unseen_candidates(triggers: DataFrame, ratings: DataFrame, n: int = 20,
-                      edges: DataFrame | None = None) -> DataFrame:
+                      edges: DataFrame | None = None, weights: DataFrame | None = None) -> DataFrame:
     """For each trigger (a user rating a product) the ``n`` products most
     similar to the rated one that the user never rated; the user's rated
     products are removed before the cut. Triggers are keyed by
-    ``host, service, line_no``. ``edges`` must cover the triggered products
-    (built from them when not given)."""
+    ``host, service, line_no``. Similarities come from ``edges``, which must cover
+    the triggered products, else from stored ``rating_weights``, else from ``ratings``."""
+    trigger = triggers.select("host", "service", "line_no", "user_id", "product_id")
     if edges is None:
-        edges = similarity_edges(ratings, triggers.select("product_id"))
-    # Not a semi join: Spark would move that into the building of the pairs, which
-    # scoring then could not share.
-    edges = edges.join(triggers.select("product_id").distinct(), "product_id")
+        near = neighbours.nearest_unseen(rating_weights(ratings) if weights is None else weights, triggers, ratings, n)
+        cand = trigger.join(near.select("user_id", "product_id", F.col("other_id").alias("candidate_id"),
+                                        _similarity().alias("sim")), ["user_id", "product_id"])
+    else:
+        cand = _unseen_of_edges(trigger, ratings, n, edges)
+    w = Window.partitionBy("host", "service", "line_no").orderBy(F.col("sim").desc(), F.col("candidate_id"))
+    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+            .select("host", "service", "line_no", "user_id", F.col("rank").cast("int").alias("rank"),
+                    "candidate_id", "sim"))
+
+
+def _unseen_of_edges(triggers: DataFrame, ratings: DataFrame, n: int, edges: DataFrame) -> DataFrame:
+    edges = edges.join(triggers.select("product_id").distinct(), "product_id", "left_semi")
     rated = ratings_of(ratings, triggers).select("user_id", F.col("product_id").alias("candidate_id")).distinct()
     # A user who rated r products can lose at most r of the most similar ones, so
     # the first n + r are enough.
     by_sim = Window.partitionBy("product_id").orderBy(F.col("sim").desc(), F.col("other_id"))
     near = edges.select("product_id", F.col("other_id").alias("candidate_id"), "sim", F.row_number().over(by_sim).alias("place"))
     reach = rated.groupBy("user_id").agg((F.count(F.lit(1)) + n).alias("reach"))
-    cand = (triggers.select("host", "service", "line_no", "user_id", "product_id")
-            .join(reach, "user_id", "left").join(near, "product_id")
+    return (triggers.join(reach, "user_id", "left").join(near, "product_id")
             .where(F.col("place") <= F.coalesce("reach", F.lit(n))).drop("place", "reach")
             .join(rated, ["user_id", "candidate_id"], "left_anti"))
-    w = Window.partitionBy("host", "service", "line_no").orderBy(F.col("sim").desc(), F.col("candidate_id"))
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("host", "service", "line_no", "user_id", F.col("rank").cast("int").alias("rank"),
-                    "candidate_id", "sim"))
 
 
 def candidate_scores(candidates: DataFrame, ratings: DataFrame, recent_n: int = 20,

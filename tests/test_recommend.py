@@ -88,7 +88,23 @@ def test_repeated_ratings_count_once_when_distinct(spark):
     assert {(r.co_count, round(r.sim, 6)) for r in rt.item_cooccurrence_similarity(rows, distinct=True).collect()} == {(1, round(0.5 ** 0.5, 6))}
 
 
-@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job])
+def crowd(spark):
+    """Made-up ratings: few products, some repeats, a user who rated nearly all and rows without a user."""
+    rng = np.random.default_rng(3)
+    rows = [(int(u), int(p)) for u, p in zip(rng.integers(0, 40, 500), rng.zipf(1.3, 500) % 90)]
+    rows += [(99, p) for p in range(85)] + [(None, 5), (None, 6)]
+    return spark.createDataFrame(rows, "user_id long, product_id long")
+
+
+def test_unseen_candidates_need_no_stored_pairs(spark):
+    ratings = crowd(spark)
+    asked = [("h", "s", i, u, p) for i, (u, p) in enumerate([(1, 2), (99, 3), (99, 89), (1000, 4), (2, 2), (3, 12345)])]
+    triggers = spark.createDataFrame(asked, "host string, service string, line_no long, user_id long, product_id long")
+    got = {tuple(r) for r in rt.unseen_candidates(triggers, ratings, 5).collect()}
+    assert got == {tuple(r) for r in rt.unseen_candidates(triggers, ratings, 5, rt.similarity_edges(ratings)).collect()} and got
+
+
+@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates])
 def test_pairs_of_products_are_not_shuffled(spark, sf001, job):
     """Ratings travel in lists per user; of the pairs of products only the best do."""
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
