@@ -203,24 +203,27 @@ def _unseen_of_edges(triggers: DataFrame, ratings: DataFrame, n: int, edges: Dat
 
 def candidate_scores(candidates: DataFrame, ratings: DataFrame, recent_n: int = 20,
                      min_sim: float = 0.05, like_above: float = 3.0, edges: DataFrame | None = None,
-                     recent: DataFrame | None = None) -> DataFrame:
+                     recent: DataFrame | None = None, weights: DataFrame | None = None) -> DataFrame:
     """Score candidates against the user's ``recent_n`` latest rated products:
     ``avg(sim * score) + log10(max(high, 1)) - log10(max(low, 1))`` over recent
     ratings with ``sim(candidate, rated) > min_sim``; ``high`` counts scores
     above ``like_above``. Candidates without such a pair drop out.
 
     Similarity is symmetric, so ``edges`` may be keyed by either product of a
-    pair; when given they must start at the users' recent products."""
+    pair; when given they must start at the users' recent products. Without them
+    only the pairs that scoring needs are counted, from stored ``rating_weights``
+    or from ``ratings``."""
     if recent is None:
         recent = recent_user_ratings(ratings, recent_n, drop_null_scores=True)
     recent = recent.select("user_id", F.col("product_id").alias("rated_id"), "score")
+    joined = candidates.select("host", "service", "line_no", "user_id", "candidate_id").join(recent, "user_id")
     if edges is None:
-        rated = recent.join(candidates.select("user_id").distinct(), "user_id", "left_semi")
-        edges = similarity_edges(ratings, rated.select(F.col("rated_id").alias("product_id")))
-    joined = (candidates.select("host", "service", "line_no", "user_id", "candidate_id")
-              .join(recent, "user_id")
-              .join(edges.select(F.col("product_id").alias("rated_id"),
-                                 F.col("other_id").alias("candidate_id"), "sim"), ["candidate_id", "rated_id"])
+        # Counted and scored alike, so made once.
+        joined = joined.checkpoint()
+        pairs = joined.select(F.col("rated_id").alias("product_id"), F.col("candidate_id").alias("other_id"))
+        edges = neighbours.counted_pairs(rating_weights(ratings) if weights is None else weights, pairs).withColumn("sim", _similarity())
+    joined = (joined.join(edges.select(F.col("product_id").alias("rated_id"),
+                                       F.col("other_id").alias("candidate_id"), "sim"), ["candidate_id", "rated_id"])
               .where(F.col("sim") > min_sim))
     agg = (joined.groupBy("host", "service", "line_no", "candidate_id")
            .agg(F.avg(F.col("sim") * F.col("score")).alias("base"),
@@ -232,16 +235,13 @@ def candidate_scores(candidates: DataFrame, ratings: DataFrame, recent_n: int =
 
 
 def online_scores(triggers: DataFrame, ratings: DataFrame, n: int = 20, recent_n: int = 20,
-                  min_sim: float = 0.05, edges: DataFrame | None = None) -> DataFrame:
-    """Candidates and their scores for each trigger. ``edges`` holds the stored
-    similarities; without it, pairs are built once for both steps, from only the
-    triggered products and the triggering users' recent products."""
+                  min_sim: float = 0.05, edges: DataFrame | None = None, weights: DataFrame | None = None) -> DataFrame:
+    """Candidates and their scores for each trigger. ``edges`` or ``weights`` hold
+    stored similarities, or the ``rating_weights`` that they come from; without
+    either they come from ``ratings``."""
     recent = recent_user_ratings(ratings_of(ratings, triggers), recent_n, drop_null_scores=True)
-    if edges is None:
-        sources = triggers.select("product_id").unionByName(recent.select("product_id")).distinct()
-        edges = similarity_edges(ratings, sources)
-    candidates = unseen_candidates(triggers, ratings, n, edges)
-    return candidate_scores(candidates, ratings, recent_n, min_sim, edges=edges, recent=recent)
+    candidates = unseen_candidates(triggers, ratings, n, edges, weights)
+    return candidate_scores(candidates, ratings, recent_n, min_sim, edges=edges, recent=recent, weights=weights)
 
 
 def prediction_rmse(actual: DataFrame, predicted: DataFrame) -> DataFrame:

@@ -104,7 +104,15 @@ def test_unseen_candidates_need_no_stored_pairs(spark):
     assert got == {tuple(r) for r in rt.unseen_candidates(triggers, ratings, 5, rt.similarity_edges(ratings)).collect()} and got
 
 
-@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates])
+def test_scores_without_stored_pairs(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/product_ratings.parquet")
+    triggers = recommend.extract_ratings(spark.read.parquet(f"{sf001}/service_log_lines.parquet"))
+    counted, stored = ({(r.host, r.service, r.line_no, r.candidate_id): round(r.score, 9) for r in rt.online_scores(triggers, ratings, edges=edges).collect()}
+                       for edges in (None, rt.similarity_edges(ratings)))
+    assert counted == stored and counted
+
+
+@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates, recommend.candidate_scores])
 def test_pairs_of_products_are_not_shuffled(spark, sf001, job):
     """Ratings travel in lists per user; of the pairs of products only the best do."""
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
