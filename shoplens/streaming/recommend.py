@@ -47,9 +47,10 @@ def latest_triggers(events: DataFrame) -> DataFrame:
 
 
 def recommendation_lists(triggers: DataFrame, ratings: DataFrame, n: int = 20, recent_n: int = 20,
-                         min_sim: float = 0.05, edges: DataFrame | None = None) -> DataFrame:
+                         min_sim: float = 0.05, edges: DataFrame | None = None,
+                         weights: DataFrame | None = None) -> DataFrame:
     """Best-first list of scored candidates for each trigger's user."""
-    scores = rt.online_scores(triggers, ratings, n, recent_n, min_sim, edges)
+    scores = rt.online_scores(triggers, ratings, n, recent_n, min_sim, edges, weights)
     owners = triggers.select("host", "service", "line_no", "user_id")
     ranked = (scores.join(owners, ["host", "service", "line_no"])
               .withColumn("rank", F.row_number().over(
@@ -58,20 +59,22 @@ def recommendation_lists(triggers: DataFrame, ratings: DataFrame, n: int = 20, r
 
 
 def online_recommendations(spark: SparkSession, line_stream: DataFrame, ratings: Callable[[], DataFrame],
-                           edges: DataFrame, out: str,
+                           edges: DataFrame | None, out: str,
                            n: int = 20, recent_n: int = 20, min_sim: float = 0.05,
-                           trigger: str | None = None) -> DataFrame:
+                           trigger: str | None = None, weights: DataFrame | None = None) -> DataFrame:
     """For every micro-batch of log lines: take each user's last rating event,
     find the unseen products most similar to the rated one, score them
     against the user's recent ratings and replace the user's stored list.
-    ``edges`` holds the stored similarities. ``ratings`` opens the ratings anew
+    ``edges`` holds the stored similarities, or ``weights`` the stored
+    ``rating_weights`` that give them, which do not grow with the pairs of
+    products. ``ratings`` opens the ratings anew
     for each batch, so that new ones count.
     Lists are logged per batch; readers take each user's newest list."""
     log = BatchLog(spark, f"{out}/user_recs", RECS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         triggers = latest_triggers(rating_log_extract(batch))
-        log.write(recommendation_lists(triggers, ratings(), n, recent_n, min_sim, edges), batch_id)
+        log.write(recommendation_lists(triggers, ratings(), n, recent_n, min_sim, edges, weights), batch_id)
     run_until_done(line_stream, f"{out}/_checkpoint", handler=handle, output_mode="append",
                    trigger=trigger)
     return log.latest(["user_id"])

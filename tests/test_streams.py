@@ -199,6 +199,10 @@ def test_online_recommendations_match_batch_composition(spark, sf001, tmp_path):
         want[r.user_id].append((-r.score, r.candidate_id))
     want = {u: [(c, round(-s, 9)) for s, c in sorted(v)] for u, v in want.items()}
     assert got == want and len(got) > 0
+    weights = rt.rating_weights(ratings)
+    again = {r.user_id: [(e.product_id, round(e.score, 9)) for e in r.recs]
+             for r in recommend.online_recommendations(spark, lines, lambda: ratings, None, str(tmp_path / "w"), weights=weights).collect()}
+    assert again == want
 
 
 def test_continuous_trigger_runs_until_stopped(spark, click_rows, tmp_path):
