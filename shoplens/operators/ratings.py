@@ -150,7 +150,8 @@ def top_similar(edges: DataFrame, n: int = 10) -> DataFrame:
 def item_cooccurrence_similarity(ratings: DataFrame, n: int = 10, distinct: bool = False) -> DataFrame:
     """The ``n`` products most often rated together with each product. Repeated
     ratings count again unless ``distinct``."""
-    return top_similar(similarity_edges(ratings, distinct=distinct), n)
+    weights = rating_weights(ratings.select("user_id", "product_id").distinct() if distinct else ratings)
+    return top_similar(neighbours.nearest(weights, n).withColumn("sim", _similarity()), n)
 
 
 def ranked_lists(ranked: DataFrame, key: str, item: str, score: str,

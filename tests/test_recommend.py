@@ -112,7 +112,20 @@ def test_scores_without_stored_pairs(spark, sf001):
     assert counted == stored and counted
 
 
-@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates, recommend.candidate_scores])
+def test_neighbours_are_the_best_of_all_pairs(spark, monkeypatch):
+    from shoplens.operators import neighbours
+    ratings = crowd(spark)
+    want = {tuple(r) for r in rt.top_similar(rt.similarity_edges(ratings), 7).collect()}
+    assert {tuple(r) for r in rt.item_cooccurrence_similarity(ratings, 7).collect()} == want
+    cell = neighbours._cells(rt.rating_weights(ratings), None).where("block = 0 and part = 0").toArrow()
+    counted = []
+    for pairs in (1 << 20, 50):  # also when one product's pairs are more than a task takes at once
+        monkeypatch.setattr(neighbours, "PAIRS", pairs)
+        counted.append([(p, place.tolist(), co.tolist()) for p, _, place, co in neighbours._Cell(cell).counts()])
+    assert counted[0] == counted[1] and len(counted[0]) > 10
+
+
+@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates, recommend.candidate_scores, recommend.item_cooccurrence_similarity])
 def test_pairs_of_products_are_not_shuffled(spark, sf001, job):
     """Ratings travel in lists per user; of the pairs of products only the best do."""
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
