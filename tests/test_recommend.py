@@ -125,6 +125,15 @@ def test_neighbours_are_the_best_of_all_pairs(spark, monkeypatch):
     assert counted[0] == counted[1] and len(counted[0]) > 10
 
 
+def test_stored_lists_are_the_best_of_all_pairs(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/product_ratings.parquet")
+    want = {}
+    for r in sorted(rt.similarity_edges(ratings).collect(), key=lambda r: (-r.sim, r.other_id)):
+        want.setdefault(r.product_id, []).append((r.other_id, r.sim))
+    got = {r.product_id: [tuple(e) for e in r.recs] for r in recommend.item_cf_recommender_job(spark, sf001).collect()}
+    assert got == {product: best[:10] for product, best in want.items()}
+
+
 @pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates, recommend.candidate_scores, recommend.item_cooccurrence_similarity])
 def test_pairs_of_products_are_not_shuffled(spark, sf001, job):
     """Ratings travel in lists per user; of the pairs of products only the best do."""
