@@ -134,7 +134,7 @@ def test_stored_lists_are_the_best_of_all_pairs(spark, sf001):
     assert got == {product: best[:10] for product, best in want.items()}
 
 
-@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates, recommend.candidate_scores, recommend.item_cooccurrence_similarity])
+@pytest.mark.parametrize("job", [recommend.item_list_evaluation_job, recommend.unseen_candidates, recommend.candidate_scores, recommend.item_cooccurrence_similarity, recommend.shared_rater_similarity])
 def test_pairs_of_products_are_not_shuffled(spark, sf001, job):
     """Ratings travel in lists per user; of the pairs of products only the best do."""
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
