@@ -5,7 +5,7 @@ at least ``percent``. Under any fixed order of all n-grams, two such sets share
 an n-gram among the first few of each (the prefix), so each order gives a filter
 that loses no pair. Several orders are used, and a pair must pass all:
 
-1. by hash, for all documents: one that shares too few prefix n-grams with any
+1. by hash, for one document of each set: one that shares too few prefix n-grams with any
    other document has no partner, and leaves before its text is touched again;
 2. rare n-grams first, ties by hash: pairs that share a prefix n-gram;
 3. rare n-grams first, ties by another hash: those pairs must share one here too.
@@ -18,7 +18,7 @@ that happens in blocks, which return links and not pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +42,13 @@ def _sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text; a text with fewer than
     ``n`` words has its whole word sequence as the only one."""
     words, counts = word_hashes(texts)
+    runs = sequence_hashes(words, n) + np.uint64(n)
     at = 0
     for count in counts.tolist():
         own = words[at:at + count]
+        grams = runs[at:at + count - n + 1] if count >= n else sequence_hashes(own, count) + np.uint64(count) if count else own
         at += count
-        grams = np.sort(sequence_hashes(own, min(n, count)) + np.uint64(min(n, count))) if count else own
+        grams = np.sort(grams)
         yield grams[np.concatenate(([True], grams[1:] != grams[:-1]))] if len(grams) else grams
 
 
@@ -56,12 +58,14 @@ def set_facts(docs: DataFrame, words: int = 5) -> DataFrame:
 
     def facts(batches):
         for rows, texts in text_chunks(batches):
-            n, a, b = [], [], []
-            for grams in _sets(texts, words):
-                n.append(len(grams))
-                a.append(int(np.bitwise_xor.reduce(mix(grams))) if len(grams) else 0)
-                b.append(int(np.sum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)))) if len(grams) else 0)
-            prints = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
+            sets = list(_sets(texts, words))
+            n = np.array([len(grams) for grams in sets], np.int64)
+            grams, start = np.concatenate([np.zeros(0, np.uint64), *sets]), (np.cumsum(n) - n)[n > 0]
+            a, b = np.zeros((2, len(n)), np.uint64)
+            if len(start):
+                a[n > 0] = np.bitwise_xor.reduceat(mix(grams), start)
+                b[n > 0] = np.add.reduceat(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), start)
+            prints = [pa.array(x.view(np.int64)) for x in (a, b)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n, pa.int64()), *prints],
                                              ["doc_id", "n_shingles", "print_a", "print_b"])
 
@@ -69,8 +73,34 @@ def set_facts(docs: DataFrame, words: int = 5) -> DataFrame:
             .mapInArrow(facts, "doc_id long, n_shingles long, print_a long, print_b long"))
 
 
-def with_possible_partner(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """Ids of the documents that pass the first filter.
+def id_bitmap(ids: DataFrame) -> np.ndarray:
+    """A bitmap of hashed ``doc_id``, as bytes."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1  # Spark numbers the bits from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros(ID_BITS // 8 + 4096, np.uint8)
+    for row in parts.toLocalIterator():
+        at = (row["bucket"] - 1) * 4096
+        out[at:at + 4096] = np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, Callable]:
+    """``docs`` with the place of each id in a bitmap, and a function that keeps the
+    rows of its Arrow batches whose id is in ``ids``, with a few others. Texts are
+    not shuffled for it."""
+    bits = docs.sparkSession.sparkContext.broadcast(id_bitmap(ids))
+
+    def wanted(batches):
+        for rows in batches:
+            slot = rows.column("slot").to_numpy()
+            yield rows.filter(pa.array((bits.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+
+    return docs.where("doc_id is not null").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))), wanted
+
+
+def with_possible_partner(docs: DataFrame, ids: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """Ids of the documents that pass the first filter, among those in ``ids``.
+    These should leave out repeated texts, which would all be partners.
 
     The prefix of a set of ``n`` holds its smallest hashes: the ``n - t*n`` that
     a partner may lack, and a fifth of ``n`` more. A partner's prefix then holds
@@ -81,13 +111,14 @@ def with_possible_partner(docs: DataFrame, words: int = 5, percent: int = 75) ->
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
     width = np.uint64(2**64 // ranges + 1) if ranges > 1 else None
+    slotted, wanted = _texts_of(docs.select(F.col("doc_id").cast("long"), "text"), ids)
 
     def emit(batches):
-        for rows, texts in text_chunks(batches):
+        for rows, texts in text_chunks(wanted(batches)):
             ids = rows.column("doc_id")
             keep, keys, owners, needs = [], [], [], []
             for doc_id, grams in zip(ids.to_pylist(), _sets(texts, words)):
-                if doc_id is None or not len(grams):
+                if not len(grams):
                     continue
                 n = len(grams)
                 prefix = grams[: n + (percent * n) // -100 + n // 5 + 1]
@@ -141,23 +172,12 @@ def with_possible_partner(docs: DataFrame, words: int = 5, percent: int = 75) ->
         doc, first, where = np.unique(ids, return_index=True, return_inverse=True)
         return pa.table({"doc_id": doc[np.bincount(where, found) >= needs[first]]})
 
-    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    blocks = slotted.mapInArrow(
         emit, "part long, steps binary, owners binary, ids binary, needs binary")
     return (blocks.groupBy("part").applyInArrow(shared, "part long, ids binary, needs binary, found binary")
             .groupBy("part").applyInArrow(passing, "doc_id long"))
 
 
-def id_bitmap(ids: DataFrame) -> np.ndarray:
-    """A bitmap of hashed ``doc_id``, as bytes."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1  # Spark numbers the bits from 1
-    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    out = np.zeros(ID_BITS // 8 + 4096, np.uint8)
-    for row in parts.toLocalIterator():
-        at = (row["bucket"] - 1) * 4096
-        out[at:at + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that share a prefix n-gram in the third order and whose
     sets are similar enough, compared exactly."""
@@ -239,16 +259,10 @@ def similar_text_components(docs: DataFrame, words: int = 5, percent: int = 75)
     facts = stored(set_facts(docs, words), "text_sets")
     alike = facts.where("n_shingles > 0 and doc_id is not null").groupBy("print_a", "print_b", "n_shingles")
     first = stored(alike.agg(F.min("doc_id").alias("first")), "text_classes")
-    candidates = with_possible_partner(docs, words, percent).join(
-        first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-
+    single_texts = first.select(F.col("first").alias("doc_id")).distinct()
+    candidates = with_possible_partner(docs, single_texts, words, percent).join(single_texts, "doc_id", "left_semi")
     candidates = stored(candidates, "text_candidates")
-    bits = docs.sparkSession.sparkContext.broadcast(id_bitmap(candidates))
-
-    def wanted(batches):
-        for rows in batches:
-            slot = rows.column("slot").to_numpy()
-            yield rows.filter(pa.array((bits.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+    slotted, wanted = _texts_of(docs, candidates)
 
     def grams(batches):
         for rows, texts in text_chunks(wanted(batches)):
@@ -257,7 +271,6 @@ def similar_text_components(docs: DataFrame, words: int = 5, percent: int = 75)
                                              ["doc_id", "grams"])
 
     # An id that stands on several texts is compared by one of them.
-    slotted = docs.where("doc_id is not null").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)))
     own = stored(slotted.mapInArrow(grams, "doc_id long, grams array<long>").join(candidates, "doc_id", "left_semi")
                  .groupBy("doc_id").agg(F.first("grams").alias("grams")), "text_grams")
     single = own.select("doc_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))

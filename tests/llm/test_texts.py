@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import boilerplate, interpolation, licenses, mixing, packing, pseudonyms, quality, shingle_join, tokens
+from shoplens.llm import boilerplate, interpolation, licenses, mixing, packing, pseudonyms, quality, shingle_join, tables, tokens
 from shoplens.llm.graph import connected_components
 from shoplens.llm.tables import stored_position
 from shoplens.llm.words import word_hashes
@@ -83,6 +83,21 @@ def test_similar_texts_match_all_pairs(spark, docs, rows):
     assert kept.columns == docs.columns
 
 
+def test_exact_copies_are_compared_with_nothing(spark, monkeypatch):
+    counts = {}
+
+    def stored(df, name):
+        counts[name] = df.count()
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(shingle_join, "stored", stored)
+    texts = [" ".join(f"w{i}n{j}" for j in range(30)) for i in range(20)]
+    docs = spark.createDataFrame([(i, texts[i % 20]) for i in range(60)], "doc_id long, text string")
+    got = shingle_join.similar_text_components(docs).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 20 for i in range(60)}
+    assert counts["text_candidates"] == 0
+
+
 def test_packing_follows_the_mix(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(packing, "STRETCH_PIECES", 1500)
     rng = random.Random(8)
