@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import factors, ratings as rt
+from shoplens.operators import blocked_als, factors, ratings as rt
 from shoplens.plans import recommend
 
 
@@ -67,6 +67,29 @@ def test_grid_search_shape(spark, tiny):
     assert best.rmse == min(r.rmse for r in grid)
 
 
+def test_factors_solve_the_normal_equations():
+    rng = np.random.default_rng(8)
+    own = np.repeat(np.arange(12, dtype=np.int32), [1, 2, 2, 3, 3, 3, 5, 6, 7, 9, 30, 40])
+    other, score = rng.integers(0, 25, len(own)).astype(np.int32), rng.integers(1, 6, len(own)).astype(np.float32)
+    block = blocked_als.make_block(own, other, score, np.zeros(len(own), bool), 3)
+    factors_of = rng.normal(size=(25, 6)).astype(np.float32)
+    got = dict(zip(block.ids.tolist(), blocked_als.solve(block, factors_of[block.others], 0.1)))
+    for i in range(12):
+        rated = factors_of[other[own == i]].astype(float)
+        want = np.linalg.solve(rated.T @ rated + 0.1 * len(rated) * np.eye(6), rated.T @ score[own == i])
+        assert np.allclose(got[i], want, atol=1e-4)
+
+
+def test_models_trained_in_blocks_find_planted_factors(spark):
+    rng = np.random.default_rng(9)
+    left, right = rng.uniform(0.5, 1.5, (150, 2)), rng.uniform(0.5, 1.5, (80, 2))
+    rows = [(u, p, float(left[u] @ right[p]), bool(rng.random() < 0.2)) for u in range(150) for p in range(80) if rng.random() < 0.4]
+    rows += [(150, 3, 100.0, True), (4, 80, 100.0, True)]  # a user and a product without training ratings
+    split = spark.createDataFrame(rows, "uidx int, pidx int, score float, held boolean")
+    loose, tight = blocked_als.validation_errors(split, [(3, 0.0001), (2, 1.0)], 10, 1, block_ratings=1500)
+    assert loose < 0.05 < tight < 5
+
+
 def test_hot_user_split_gives_same_edges(spark, sf001):
     ratings = spark.read.parquet(f"{sf001}/product_ratings.parquet")
     whole = {(r.product_id, r.other_id, r.co_count) for r in rt.similarity_edges(ratings, max_items=10**9).collect()}
