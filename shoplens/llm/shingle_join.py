@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.graph import connected_components, roots
 from shoplens.llm.tables import stored
-from shoplens.llm.words import mix, sequence_hashes, text_chunks, word_hashes
+from shoplens.llm.words import free_memory, mix, sequence_hashes, text_chunks, word_hashes
 
 #: Bytes of text whose prefix n-grams one task compares in the first filter.
-RANGE_BYTES = 1 << 25
+RANGE_BYTES = 1 << 24
 #: Bits of the bitmap of ids that tells a scan which texts to look at. Its size
 #: is fixed; with more ids than it can tell apart, more rows reach the exact join.
 ID_BITS = 1 << 26
@@ -98,6 +98,43 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, Callable]:
     return docs.where("doc_id is not null").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))), wanted
 
 
+def shared_prefixes(table: pa.Table, ranges: int) -> pa.Table:
+    """How many prefix n-grams of one range of hashes each document shares with
+    others, dealt into ``ranges`` groups by document. Blocks are unpacked one by
+    one into their place, as several tasks do this beside each other."""
+    blocks = list(zip(*(table.column(c) for c in ("steps", "owners", "ids", "needs"))))
+    size = sum(len(own.as_buffer()) // 2 for _, own, _, _ in blocks)
+    key, owner = np.empty(size, np.uint64), np.empty(size, np.int32)
+    ids, needs, at, end = [], [], 0, 0
+    for steps, own, doc, need in blocks:
+        own = np.frombuffer(own.as_buffer(), np.uint16)
+        start, end = end, end + len(own)
+        key[start:end].view(np.uint8).reshape(-1, 8)[:] = np.frombuffer(steps.as_buffer(), np.uint8).reshape(8, -1).T
+        np.cumsum(key[start:end], out=key[start:end])
+        owner[start:end] = own
+        owner[start:end] += at
+        ids.append(np.frombuffer(doc.as_buffer(), np.int64))
+        needs.append(np.frombuffer(need.as_buffer(), np.int32))
+        at += len(ids[-1])
+    order = np.argsort(key)
+    owner = owner[order]
+    key = key[order]
+    del order
+    same = key[1:] == key[:-1]
+    del key
+    found = np.bincount(owner[np.concatenate(([False], same)) | np.concatenate((same, [False]))], minlength=at)
+    del owner, same
+    doc, need = np.concatenate(ids), np.concatenate(needs)
+    group = (mix(doc.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    order = order[found[order] > 0]
+    cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1)).tolist()
+    rows = [(int(group[own[0]]), doc[own].tobytes(), need[own].tobytes(), found[own].astype(np.int32).tobytes())
+            for own in (order[a:b] for a, b in zip(cuts, cuts[1:]))]
+    free_memory()
+    return pa.table([pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(4)], ["part", "ids", "needs", "found"])
+
+
 def with_possible_partner(docs: DataFrame, ids: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Ids of the documents that pass the first filter, among those in ``ids``.
     These should leave out repeated texts, which would all be partners.
@@ -143,29 +180,6 @@ def with_possible_partner(docs: DataFrame, ids: DataFrame, words: int = 5, perce
                 [pa.array(x, t) for x, t in zip(zip(*out), [pa.int64(), *[pa.binary()] * 4])],
                 ["part", "steps", "owners", "ids", "needs"])
 
-    def shared(table: pa.Table) -> pa.Table:
-        keys, owners, ids, needs, at = [], [], [], [], 0
-        for steps, own, doc, need in zip(*(table.column(c).to_pylist() for c in ("steps", "owners", "ids", "needs"))):
-            planes = np.frombuffer(steps, np.uint8).reshape(8, -1)
-            keys.append(np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64))
-            ids.append(np.frombuffer(doc, np.int64))
-            needs.append(np.frombuffer(need, np.int32))
-            owners.append(np.frombuffer(own, np.uint16).astype(np.int32) + at)
-            at += len(ids[-1])
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(key)
-        key, owner = key[order], owner[order]
-        same = key[1:] == key[:-1]
-        found = np.bincount(owner[np.concatenate(([False], same)) | np.concatenate((same, [False]))], minlength=at)
-        doc, need = np.concatenate(ids), np.concatenate(needs)
-        group = (mix(doc.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        order = order[found[order] > 0]
-        cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1)).tolist()
-        rows = [(int(group[own[0]]), doc[own].tobytes(), need[own].tobytes(), found[own].astype(np.int32).tobytes())
-                for own in (order[a:b] for a, b in zip(cuts, cuts[1:]))]
-        return pa.table([pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(4)], ["part", "ids", "needs", "found"])
-
     def passing(table: pa.Table) -> pa.Table:
         ids, needs, found = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
                              for c, kind in (("ids", np.int64), ("needs", np.int32), ("found", np.int32)))
@@ -174,7 +188,7 @@ def with_possible_partner(docs: DataFrame, ids: DataFrame, words: int = 5, perce
 
     blocks = slotted.mapInArrow(
         emit, "part long, steps binary, owners binary, ids binary, needs binary")
-    return (blocks.groupBy("part").applyInArrow(shared, "part long, ids binary, needs binary, found binary")
+    return (blocks.groupBy("part").applyInArrow(lambda table: shared_prefixes(table, ranges), "part long, ids binary, needs binary, found binary")
             .groupBy("part").applyInArrow(passing, "doc_id long"))
 
 

@@ -5,10 +5,12 @@ import json
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,25 @@ def test_exact_copies_are_compared_with_nothing(spark, monkeypatch):
     assert counts["text_candidates"] == 0
 
 
+def test_shared_prefixes_need_little_memory():
+    rng, blocks, every = np.random.default_rng(4), [], []
+    for i in range(50):
+        key, owner = np.sort(rng.integers(0, 1 << 22, 20000).astype(np.uint64)), rng.integers(0, 2000, 20000).astype(np.uint16)
+        steps = np.diff(key, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+        blocks.append((steps.tobytes(), owner.tobytes(), np.arange(2000 * i, 2000 * i + 2000).tobytes(), np.ones(2000, np.int32).tobytes()))
+        every += zip(key.tolist(), (owner.astype(int) + 2000 * i).tolist())
+    table = pa.table([pa.array(x, pa.binary()) for x in zip(*blocks)], ["steps", "owners", "ids", "needs"])
+    tracemalloc.start()
+    got = shingle_join.shared_prefixes(table, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    often = Counter(key for key, _ in every)
+    want = Counter(doc for key, doc in every if often[key] > 1)
+    ids, found = (np.frombuffer(b"".join(got.column(c).to_pylist()), kind).tolist() for c, kind in (("ids", np.int64), ("found", np.int32)))
+    assert dict(zip(ids, found)) == want and len(ids) == len(want)
+    assert peak < 36 * len(every)
+
+
 def test_packing_follows_the_mix(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(packing, "STRETCH_PIECES", 1500)
     rng = random.Random(8)
